@@ -1,0 +1,88 @@
+"""A stored table that takes upserts at the cost of the batch, not of the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfmark.errors import BatchOrderError
+from shelfmark.operators.merge import last_changes
+from shelfmark.sources.locations import Location
+from shelfmark.sources.tables import BatchTable, SnapshotTable
+
+
+class _OrderedBatches(BatchTable):
+    def _admit(self, numbers: Sequence[int]) -> None:
+        applied = self.numbers()
+        if numbers and applied and min(numbers) < applied[-1]:
+            raise BatchOrderError(f"Batch {min(numbers)} cannot follow batch {applied[-1]} in {self.location}.")
+
+
+class KeyedTable:
+    """One row per non-null ``key``; rows with a null key never match and are all kept.
+
+    Batches of changes are appended beside the starting rows and laid over them on reading. Once
+    ``compact_after`` batches are pending, the table is rewritten in one piece, so that reading
+    stays cheap. Callers hand in at most one row per key and batch (see `last_changes`).
+    """
+
+    def __init__(self, location: Location, key: str, batch_column: str = "batch_id", compact_after: int = 16):
+        self.key = key
+        self.changes: BatchTable = _OrderedBatches(location / "changes", batch_column)
+        self._start = SnapshotTable(location / "start")
+        self._compacted = SnapshotTable(location / "compacted", version_column="through_batch")
+        self._batch_column = batch_column
+        self._compact_after = compact_after
+
+    def create_if_absent(self, rows: DataFrame) -> None:
+        """Store the starting rows, which fix the schema, unless the table has some already."""
+        self.changes.declare(rows.schema)
+        self._start.create_if_absent(rows)
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Apply one batch wholly or not at all. A batch that was applied before is skipped."""
+        self.changes.append(rows, batch)
+        self._compact_if_due()
+
+    def upsert_batches(self, rows: DataFrame) -> list[int]:
+        """Apply every new batch named in the rows' batch column, ascending; return their numbers."""
+        applied = self.changes.append_batches(rows)
+        self._compact_if_due()
+        return applied
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows, each with the batch that last wrote it; optionally as they were before a batch."""
+        batch = F.col(self._batch_column)
+        base, pending = self._parts(before)
+        changes = self.changes.read().where(batch.isin(pending))
+        if base is not None and not pending:
+            return base
+        latest = changes if len(pending) < 2 else last_changes(changes, self.key, [self._batch_column])
+        if base is None:
+            return latest
+        # Rows without a key bypass the join, where they would all meet in one task.
+        keyless = F.col(self.key).isNull()
+        untouched = base.where(~keyless).join(changes.select(self.key), self.key, "left_anti")
+        return base.where(keyless).unionByName(untouched).unionByName(latest)
+
+    def compact(self) -> None:
+        """Fold the pending batches into one new copy of the table."""
+        _, pending = self._parts()
+        if pending:
+            self._compacted.replace(self.read(), pending[-1])
+
+    def _compact_if_due(self) -> None:
+        if len(self._batches_after(self._compacted.version())) >= self._compact_after:
+            self.compact()
+
+    def _batches_after(self, folded: int | None) -> list[int]:
+        return [number for number in self.changes.numbers() if folded is None or number > folded]
+
+    def _parts(self, before: int | None = None) -> tuple[DataFrame | None, list[int]]:
+        folded = self._compacted.version(before)
+        pending = [number for number in self._batches_after(folded) if before is None or number < before]
+        if folded is not None:
+            return self._compacted.read(folded), pending
+        if self._start.exists():
+            return self._start.read().withColumn(self._batch_column, F.lit(None).cast("bigint")), pending
+        return None, pending

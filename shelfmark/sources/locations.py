@@ -1,0 +1,83 @@
+"""Paths on whatever file system the cluster uses. All access to Hadoop's file API is here."""
+
+from __future__ import annotations
+
+from contextlib import closing
+from dataclasses import dataclass
+from functools import cached_property
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, such as ``hdfs://warehouse/books`` or a local path. Join names with ``/``."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    def __str__(self) -> str:
+        return self.uri
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """What lies directly in the folder; nothing if there is no such folder."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that must not exist yet."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"Could not move {self} to {target}; is another job writing there?")
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file that readers see whole or not at all."""
+        draft = self.parent / f"_draft-{uuid4().hex}"
+        with closing(self._files.create(draft._path, False)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self)
+
+    def discard(self) -> None:
+        """Delete a folder that the caller made itself."""
+        self._files.delete(self._path, True)
+
+    def discard_on_exit(self) -> None:
+        """Delete a folder that the caller made itself when the Spark application ends."""
+        self._files.deleteOnExit(self._path)
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -1,0 +1,56 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from shelfmark.sources.locations import Location
+
+_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_roots: dict[tuple[str, str | None], str] = {}
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """An unused path under ``spark.checkpoint.dir``, removed when the application ends."""
+    context = spark.sparkContext
+    shared = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    key = (context.applicationId, shared)
+    if key not in _roots:
+        _roots[key] = _make_root(spark, shared).uri
+    return Location(spark, _roots[key]) / uuid4().hex
+
+
+def output_folder(spark: SparkSession, path: str | None) -> Location:
+    """Where a job keeps its tables: at ``path``, or in scratch space for a one-off run."""
+    return scratch_folder(spark) if path is None else Location(spark, str(path))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to scratch space and read them back.
+
+    Besides cutting lineage, this tells the planner their true size, so that it broadcasts them
+    only if they really are small.
+    """
+    path = scratch_folder(rows.sparkSession).uri
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and compute the named aggregates in the same pass."""
+    measured = Observation()
+    stored = materialize(rows.observe(measured, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, measured.get
+
+
+def _make_root(spark: SparkSession, shared: str | None) -> Location:
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+        shared = f"file://{tempfile.gettempdir()}"
+    root = Location(spark, shared) / f"shelfmark-{uuid4().hex}"
+    root.make_folder()
+    root.discard_on_exit()
+    return root
