@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.catalog import all_jobs
 from shelfmark.errors import ShelfmarkError
+from shelfmark.locations import Location
 from shelfmark.operators.contract import book_contract
-from shelfmark.operators.encoders import hashing_encoder, sentence_encoder
+from shelfmark.operators.encoders import hashing_encoder
+from shelfmark.operators.pretrained import cross_encoder_scorer, sentence_encoder
 from shelfmark.operators.quality import gate_rules
-from shelfmark.operators.rerank import cross_encoder_scorer
 from shelfmark.plans.answering import Retriever, answer_from_gold
 from shelfmark.plans.flows import StagedRun
 from shelfmark.plans.ingestion import publish_validated
 from shelfmark.plans.lakehouse import Lakehouse
 from shelfmark.schemas import INGESTION, REGISTRY_YEAR
+from shelfmark.scratch import scratch_folder
 from shelfmark.session import build_session
 from shelfmark.sources.inputs import read_csv, read_input, read_submitted_records
-from shelfmark.sources.locations import Location
-from shelfmark.sources.scratch import scratch_folder
 from shelfmark.sources.tables import SnapshotTable
 from shelfmark.sources.topics import FolderTopic, KafkaTopic, Topic
 
@@ -46,8 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--current-year", type=int, default=REGISTRY_YEAR, help="the last year of publication to accept")
     parser.add_argument("--topic", help=f"a folder, or {_KAFKA_PREFIX}SERVERS/NAME")
-    parser.add_argument("--encoder", help="name or path of a pretrained sentence encoder")
-    parser.add_argument("--reranker", help="name or path of a pretrained cross-encoder")
+    parser.add_argument("--encoder", help="folder of a pretrained sentence encoder")
+    parser.add_argument("--reranker", help="folder of a pretrained cross-encoder")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action, summary: str | None = None) -> argparse.ArgumentParser:

@@ -4,10 +4,13 @@ Left alone, ``from_json`` ignores text after the first value and respells number
 ``12345678.0`` into ``1.2345678E7``. Either would change what the data contract gets to see.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _RESPELT_NUMBER = r"(?:-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0)(?=\s*[,}])"
@@ -26,29 +29,31 @@ _NEXT_NUMBER = (
 )
 
 
+def json_fields(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the named top-level members as text, or null unless ``text`` is one strict JSON object.
+
+    Of a repeated name the last counts. Select the result on its own: it is a one-row generator,
+    which keeps the optimizer from copying the parse into every filter that follows.
+    """
+    fields = ", ".join(f"{name} string" for name in (*names, _SEAL))
+    return _parse_object(text, f"struct<{fields}>", lambda parsed: parsed)
+
+
 def json_object(text: Column, with_literals: bool = False) -> Column:
-    """The top-level members of ``text``, or null unless it is exactly one strict JSON object.
+    """Like `json_fields`, for members whose names are not known beforehand.
 
-    The result is a struct of parallel arrays for `member_text`, last member first, so that the
-    last of a repeated name is the one found. ``with_literals`` costs a second parse and adds what
-    `member_literal` needs. Select the result on its own: it is a one-row generator, which keeps
-    the optimizer from copying the parse into every filter that follows.
+    The result is a struct of parallel arrays for `member_text`, last member first. With
+    ``with_literals``, a second parse adds what `member_literal` needs.
     """
-    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-    # The object is parsed as the first element of an array. Only if nothing trails it does the
-    # second element come out as the hash appended here.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), quoted, F.lit(',{"seal":'), seal, F.lit("}]"))
-    parsed = F.from_json(sealed, "array<map<string,string>>", _STRICT)
-    members = F.get(parsed, 0)
-    is_object = members.isNotNull() & (F.get(parsed, 1)["seal"] == seal)
 
-    arrays = {"names": F.map_keys(members), "texts": F.map_values(members)}
-    if with_literals:
-        without_strings = F.regexp_replace(text, _STRING, '""')
-        arrays["literals"] = F.map_values(F.from_json(without_strings, "map<string,string>", _STRICT))
-    result = F.when(is_object, F.struct(*(F.reverse(array).alias(name) for name, array in arrays.items())))
-    return F.explode(F.array(result))
+    def unpack(members: Column) -> Column:
+        arrays = {"names": F.map_keys(members), "texts": F.map_values(members)}
+        if with_literals:
+            without_strings = F.regexp_replace(text, _STRING, '""')
+            arrays["literals"] = F.map_values(F.from_json(without_strings, "map<string,string>", _STRICT))
+        return F.struct(*(F.reverse(array).alias(name) for name, array in arrays.items()))
+
+    return _parse_object(text, "map<string,string>", unpack)
 
 
 def member_text(members: Column, name: Column | str) -> Column:
@@ -73,5 +78,22 @@ def member_boolean(members: Column, name: Column | str) -> Column:
     return F.when(literal == "true", True).when(literal == "false", False)
 
 
+def _parse_object(text: Column, data_type: str, unpack: Callable[[Column], Column]) -> Column:
+    # Few texts hold such a number, and looking for one is much cheaper than the exact replacement.
+    suspect = text.rlike(rf":\s*+(?=[-\d]){_RESPELT_NUMBER}")
+    quoted = F.when(suspect, F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+    # The object is parsed as the first element of an array. Only if nothing trails it does the
+    # second element come out as the hash appended here.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), quoted, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+
+    def unseal(parsed: Column) -> Column:
+        first, second = F.get(parsed, 0), F.get(parsed, 1)
+        return F.when(first.isNotNull() & (second[_SEAL] == seal), unpack(first))
+
+    # As the argument of a lambda, the parse runs once however often it is referred to.
+    return F.explode(F.transform(F.array(F.from_json(sealed, f"array<{data_type}>", _STRICT)), unseal))
+
+
 def _index(members: Column, name: Column | str) -> Column:
     return (F.array_position(members["names"], name) - 1).cast("int")

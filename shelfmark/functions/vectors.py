@@ -7,7 +7,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from shelfmark.schemas import EMBEDDING_SIZE
 
@@ -30,6 +29,12 @@ def is_usable(vector: Column) -> Column:
     return vector_defect(vector).isNull()
 
 
+def dot(left: Column, right: Column) -> Column:
+    """The inner product of two equally long vectors in double precision; null if either is null."""
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def norm_and_direction(vector: Column) -> Column:
     """A struct of a usable vector's Euclidean ``norm`` and its ``unit_vector``."""
 
@@ -59,16 +64,6 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Each row scaled to length 1."""
-    return matrix / np.sqrt(squared_norms(matrix))[:, None]
-
-
-@F.arrow_udf(DoubleType())
-def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The cosine of two usable vectors; null if either is null."""
-    known = pc.and_(left.is_valid(), right.is_valid()).to_numpy(zero_copy_only=False)
-    result = np.zeros(len(left))
-    if known.any():
-        first, second = (unit_rows(to_matrix(side.filter(known))) for side in (left, right))
-        result[known] = np.einsum("ij,ij->i", first, second)
-    return pa.array(result, mask=~known)
+    """Each row scaled to length 1. A row of zeros stays as it is."""
+    norms = np.sqrt(squared_norms(matrix))[:, None]
+    return matrix / np.where(norms > 0, norms, 1)

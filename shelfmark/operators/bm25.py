@@ -1,193 +1,189 @@
-"""Keyword search by Okapi BM25, for a whole table of questions at once."""
+"""Exact keyword search by Okapi BM25, for a whole table of questions at once.
 
-from __future__ import annotations
+The plain way joins the questions' terms to the postings and sums per question and passage. On a
+large corpus nearly all of those pairs come from a few common words, so a large search prunes
+(MaxScore; Turtle and Flood, 1995), with the same results:
 
+1. A trial on each question's rarest terms gives a score that its last result is sure to reach.
+2. Its commonest terms, as many as cannot reach that score together, fetch no passages.
+3. The others, its ``leads``, do. Each pair is scored in full from the passage's own term counts,
+   and dropped on the spot if it falls short, so that only contenders are shuffled.
+"""
+
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.text import has_word, tokens
+from shelfmark.functions.text import has_word
+from shelfmark.operators.keyword_index import (
+    BROADCAST_BYTES,
+    BYTES_PER_TERM,
+    KeywordIndex,
+    count_terms,
+    postings_of,
+    saturation,
+)
 from shelfmark.operators.ordering import rounded, scan_in_order, top_k
 from shelfmark.operators.skew import salted_join
-from shelfmark.sources.scratch import materialize, materialize_measured
-
-# Okapi's parameters: term saturation, length normalisation, and the share of the mean idf that
-# stands in for a negative one.
-K1, B, EPSILON = 1.5, 0.75, 0.25
-
-_SATURATION = f"tf * {K1 + 1}D / (tf + {K1}D * ({1 - B}D + {B}D * passage_length / mean_length))"
+from shelfmark.scratch import materialize, materialize_measured
 
 # Scores rank when rounded to six decimals, so anything this close to a bound may still tie with it.
 _TIE_MARGIN = 2e-6
 
+# A question is small but meets many passages, so tasks are sized by pairs and not by bytes.
+_FEWEST_PAIRS_PER_TASK, _MOST_PAIRS_PER_TASK = 20_000, 50_000_000
 
-def count_terms(texts: DataFrame, ids: Sequence[str], text: str, lowercase: bool = True) -> DataFrame:
-    """One row per text and distinct ``term``, with ``tf`` and ``passage_length``; no shuffle.
-
-    ``is_first`` marks one row of each text, so that texts can be counted without a ``distinct``.
-    """
-    # In the sorted tokens, a term's count is the distance from where its run starts to the next start.
-    starts = "filter(sequence(0, size(sorted)), i -> get(sorted, i) IS DISTINCT FROM get(sorted, i - 1))"
-    return (
-        texts.where(F.isnotnull(text))
-        .select(*ids, F.sort_array(tokens(F.col(text), lowercase)).alias("sorted"))
-        .selectExpr("*", f"{starts} AS starts")
-        .selectExpr("*", "posexplode(slice(starts, 2, size(starts))) AS (run, run_end)")
-        .selectExpr(
-            "sorted[run_end - 1] AS term",
-            *ids,
-            "run_end - starts[run] AS tf",
-            "size(sorted) AS passage_length",
-            "run = 0 AS is_first",
-        )
-    )
-
-
-def term_statistics(counts: DataFrame) -> DataFrame:
-    """Each term's ``df``, ``occurrences`` and ``idf``, beside the size and mean length of the corpus."""
-    terms, corpus = materialize_measured(
-        counts.groupBy("term").agg(
-            F.count("*").alias("df"), F.sum("tf").alias("occurrences"), F.count_if("is_first").alias("opened")
-        ),
-        texts=F.expr("coalesce(sum(opened), 0)"),
-        tokens=F.expr("coalesce(sum(occurrences), 0)"),
-    )
-    size = corpus["texts"]
-    raw_idf = F.expr(f"ln(({size} - df + 0.5D) / (df + 0.5D))")
-    floored = F.expr(f"2 * df > {size}")
-    floor = terms.agg(F.avg(raw_idf) * EPSILON).first()[0]
-    return terms.select(
-        "term",
-        "df",
-        "occurrences",
-        F.when(floored, floor).otherwise(raw_idf).alias("idf"),
-        floored.alias("floored"),
-        F.lit(size).cast("bigint").alias("corpus_size"),
-        F.lit(corpus["tokens"] / max(size, 1)).alias("mean_length"),
-    )
+# Going from a question's commonest term to its rarest, those lead with which the assured score comes within reach.
+_FEWEST_LEADS = """aggregate(
+    reverse(asked.reach),
+    struct(0D AS reach, 0 AS leads),
+    (rest, reach) -> struct(rest.reach + reach AS reach, rest.leads + int(rest.reach + reach >= assured) AS leads)
+).leads"""
 
 
 @dataclass(frozen=True)
-class KeywordIndex:
-    """An inverted index. The ``ids`` columns name a passage and, ascending, break ties between scores."""
+class _Workload:
+    """What a table of questions measures, how many postings it names, and how many terms weigh below zero."""
 
-    postings: DataFrame
-    terms: DataFrame
-    ids: tuple[str, ...]
-    lowercase: bool = True
-    # Up to this many pairs of question term and posting, scoring them all is cheaper than pruning.
-    exhaustive_pairs: int = 20_000_000
-    # The questions' terms are broadcast only if they measure no more than this.
-    broadcast_bytes: int = 16 << 20
-
-    @classmethod
-    def build(cls, corpus: DataFrame, ids: Sequence[str], text: str, lowercase: bool = True) -> KeywordIndex:
-        postings = materialize(count_terms(corpus, ids, text, lowercase))
-        return cls(postings, term_statistics(postings), tuple(ids), lowercase)
-
-    def weighted_postings(self) -> DataFrame:
-        """Every posting with its BM25 ``weight``."""
-        statistics = self.terms.select("term", "idf", "mean_length")
-        return salted_join(self.postings, statistics, ["term"], spread_by=self.ids).selectExpr(
-            "term", *self.ids, "tf", "passage_length", f"idf * {_SATURATION} AS weight"
-        )
+    question_bytes: int
+    pairs: float
+    negative_terms: int
 
-    def search(self, questions: DataFrame, k: int = 5, best_per: Sequence[str] = (), pad: bool = False) -> DataFrame:
-        """The exact top ``k`` for rows of ``question_id`` and ``question``, with ``score`` and ``rank``.
 
-        With ``best_per``, leading ids such as the book, only the best passage of each competes.
-        With ``pad``, passages that share no token with the question compete too, at score 0.
-        """
-        asked, size = materialize_measured(
-            count_terms(questions, ["question_id"], "question", self.lowercase)
-            .join(self.terms, "term")
-            .selectExpr("question_id", "term", "df", "mean_length", "tf * idf AS boost"),
-            bytes=F.expr("coalesce(sum(octet_length(term) + 64), 0)"),
-            pairs=F.expr("coalesce(sum(double(df)), 0)"),
-            negative=F.expr("count_if(boost < 0)"),
-        )
-        small = size["bytes"] <= self.broadcast_bytes
-        # Pruning needs partial sums to be lower bounds, which a negative idf floor would break.
-        if size["pairs"] <= self.exhaustive_pairs or size["negative"]:
-            gains = self._gains(self.postings, asked, small)
-        else:
-            gains = self._gains_of_contenders(asked, small, k, best_per)
-        if pad:
-            gains = gains.unionByName(self._fillers(questions, asked, k, bool(size["negative"])))
-        return self._rank(gains, k, best_per)
+@dataclass(frozen=True)
+class KeywordSearch:
+    """Finds the ``k`` best passages of an index for each question.
 
-    def _gains(self, postings: DataFrame, asked: DataFrame, small: bool, *keep: str) -> DataFrame:
-        """What each asked term adds to the score of each passage that holds it."""
-        if small:
-            pairs = postings.join(F.broadcast(asked), "term")
-        else:
-            pairs = salted_join(postings, asked, ["term"], spread_by=self.ids)
-        return pairs.selectExpr("question_id", *self.ids, f"boost * {_SATURATION} AS score", *keep)
+    With ``best_per``, leading ids such as the book, only the best passage of each competes.
+    """
 
-    def _rank(self, gains: DataFrame, k: int, best_per: Sequence[str]) -> DataFrame:
-        scores = gains.groupBy("question_id", *self.ids).agg(F.sum("score").alias("score"))
-        if best_per:
-            rest = [name for name in self.ids if name not in best_per]
-            best = F.min_by(F.struct(*rest, "score"), F.struct(-rounded("score"), *rest))
-            scores = scores.groupBy("question_id", *best_per).agg(best.alias("best"))
-            scores = scores.select("question_id", *best_per, "best.*")
-        return top_k(scores, ["question_id"], [rounded("score").desc(), *self.ids], k)
+    index: KeywordIndex
+    k: int = 5
+    best_per: Sequence[str] = ()
+    # Up to this many pairs of question term and posting, scoring them all is cheaper than pruning.
+    exhaustive_pairs: int = 2_000_000
+    broadcast_bytes: int = BROADCAST_BYTES
 
-    def _gains_of_contenders(self, asked: DataFrame, small: bool, k: int, best_per: Sequence[str]) -> DataFrame:
-        """The gains of just those passages that can reach the top ``k`` (MaxScore; Turtle and Flood, 1995).
+    def search(self, questions: DataFrame, pad: bool = False) -> DataFrame:
+        """For rows of ``question_id`` and ``question``, the ids of the results with ``score`` and ``rank``.
 
-        The few best postings of each term give a score that the k-th result is sure to reach. A
-        question's commonest terms, as many as cannot reach it together, then fetch no postings of
-        their own. They are only looked up for the passages that rarer terms bring close enough.
+        With ``pad``, passages that share no token with the question compete too, at score 0.
         """
-        wanted = asked.select("term", "mean_length").distinct()
-        if small:
-            relevant = self.postings.join(F.broadcast(wanted), "term")
+        asked, workload = self._analyse(questions)
+        one_side_fits = min(workload.question_bytes, self.index.vocabulary.posting_bytes) <= self.broadcast_bytes
+        # Pruning counts on every term to raise a score, which a negative idf floor does not.
+        if workload.pairs > self.exhaustive_pairs and one_side_fits and not workload.negative_terms:
+            scores = self._score_contenders(asked, workload)
         else:
-            relevant = salted_join(self.postings, wanted, ["term"], spread_by=self.ids)
-        relevant = relevant.withColumn("saturation", F.expr(_SATURATION)).drop("mean_length")
-        champions = materialize(top_k(relevant, ["term"], [F.desc("saturation"), *self.ids], 2 * k))
-
-        assured = (
-            self._rank(self._gains(champions, asked, small), k, best_per)
-            .where(f"rank = {k}")
-            .selectExpr("question_id", f"score - {_TIE_MARGIN}D AS assured")
-        )
-        ceilings = champions.where("rank = 1").selectExpr("term", "saturation AS ceiling")
-        question = Window.partitionBy("question_id")
-        planned = materialize(
-            asked.join(ceilings, "term")
-            .join(assured, "question_id", "left")
-            .withColumn("reach", F.expr("sum(boost * ceiling)").over(question.orderBy(F.desc("df"), "term")))
-            .withColumn("minor", F.expr("(reach < assured) IS TRUE"))
-            .withColumn("needed", F.expr("coalesce(assured, 0)") - F.expr("max(IF(minor, reach, 0))").over(question))
-            .select(*asked.columns, "minor", "needed")
+            scores = self._score_all(asked, workload)
+        if pad:
+            padded = scores.unionByName(self._fillers(questions, asked, workload))
+            scores = padded.groupBy("question_id", *self.index.ids).agg(F.sum("score").alias("score"))
+        return self._rank(scores)
+
+    def _analyse(self, questions: DataFrame) -> tuple[DataFrame, _Workload]:
+        """Each question that has a known term, with its ``asked`` terms, rarest first."""
+        terms = postings_of(count_terms(questions, ["question_id"], "question", self.index.lowercase))
+        entry = "struct(df, term, tf * idf AS boost, tf * idf * ceiling AS reach)"
+        asked, measured = materialize_measured(
+            self.index.vocabulary.describe(terms, ["question_id"])
+            .groupBy("question_id")
+            .agg(F.expr(f"sort_array(collect_list({entry})) AS asked")),
+            question_bytes=F.expr(f"sum(octet_length(array_join(asked.term, '')) + {BYTES_PER_TERM} * size(asked))"),
+            pairs=F.expr("sum(aggregate(asked.df, 0D, (total, df) -> total + df))"),
+            negative_terms=F.expr("sum(size(filter(asked.boost, boost -> boost < 0)))"),
         )
-        contenders = materialize(
-            self._gains(self.postings, planned.where("NOT minor"), small, "needed")
-            .groupBy("question_id", *self.ids)
-            .agg(F.sum("score").alias("score"), F.max("needed").alias("needed"))
-            .where("score >= needed")
-            .drop("needed")
+        return asked, _Workload(**measured)
+
+    def _score_all(self, asked: DataFrame, workload: _Workload) -> DataFrame:
+        """The score of every passage that shares a term with a question."""
+        ids, posting_bytes = self.index.ids, self.index.vocabulary.posting_bytes
+        postings = postings_of(self.index.passages)
+        terms = asked.selectExpr("question_id", "inline(asked)")
+        if posting_bytes <= self.broadcast_bytes:
+            pairs = _spread(terms, workload).join(F.broadcast(postings), "term")
+        elif workload.question_bytes <= self.broadcast_bytes:
+            pairs = postings.join(F.broadcast(terms), "term")
+        elif workload.question_bytes <= posting_bytes:
+            pairs = salted_join(postings, terms, ["term"], spread_by=ids)
+        else:
+            pairs = salted_join(terms, postings, ["term"], spread_by=["question_id"])
+        gain = F.col("boost") * self._saturation(F.col("tf"))
+        return pairs.groupBy("question_id", *ids).agg(F.sum(gain).alias("score"))
+
+    def _score_contenders(self, asked: DataFrame, workload: _Workload) -> DataFrame:
+        """The scores of just those passages that may be among a question's results."""
+        # The trial follows the very rare terms and one more, so that it finds enough passages to fill the list.
+        trial = asked.withColumn("leads", F.expr(f"1 + size(filter(asked.df, df -> df < {4 * self.k}))"))
+        # Any passages give a valid bound, so about the square root of a term's postings are enough.
+        tried = F.xxhash64(*self.index.ids) % F.expr(f"greatest(bigint(sqrt(df / {2 * self.k})), 1)") == 0
+        bounds = (
+            self._rank(self._score_in_full(self._follow_leads(trial, workload).where(tried)))
+            .where(F.col("rank") == self.k)
+            .select("question_id", (F.col("score") - _TIE_MARGIN).alias("assured"))
         )
-        lookups = contenders.drop("score").join(planned.where("minor"), "question_id")
-        rest = lookups.join(relevant, ["term", *self.ids])
-        return contenders.unionByName(rest.selectExpr("question_id", *self.ids, "boost * saturation AS score"))
-
-    def _fillers(self, questions: DataFrame, asked: DataFrame, k: int, has_negative: bool) -> DataFrame:
-        """Gains of zero for the first passages by id, the only ones that can win a tie at zero."""
-        passages = self.postings.where("is_first").select(*self.ids)
+        bounded = asked.join(bounds, "question_id", "left").fillna({"assured": 0.0})
+        planned = materialize(bounded.withColumn("leads", F.expr(_FEWEST_LEADS)))
+        scores = self._score_in_full(self._follow_leads(planned, workload))
+        return scores.where("score >= assured").select("question_id", *self.index.ids, "score")
+
+    def _follow_leads(self, asked: DataFrame, workload: _Workload) -> DataFrame:
+        """Question beside passage, once for each leading ``term`` that the passage holds."""
+        passages, ids = self.index.passages, list(self.index.ids)
+        questions = asked.withColumn("boosts", F.map_from_arrays("asked.term", "asked.boost"))
+        lead = F.expr("inline(slice(asked, 1, leads))")
+        held = F.explode(F.map_keys("counts")).alias("term")
+        if self.index.vocabulary.posting_bytes <= self.broadcast_bytes:
+            met = _spread(questions, workload).select("*", lead).join(F.broadcast(passages.select(*ids, held)), "term")
+            return met.join(F.broadcast(passages), ids)
+        met = passages.select("*", held).join(F.broadcast(questions.select("question_id", lead)), "term")
+        return met.join(F.broadcast(questions), "question_id")
+
+    def _score_in_full(self, met: DataFrame) -> DataFrame:
+        """Keep each pair of question and passage once, at the first term that they share, and add its ``score``."""
+
+        def add_gain(total: Column, term: Column) -> Column:
+            return total + F.col("boosts")[term] * self._saturation(F.col("counts")[term])
+
+        # As a one-row generator, the intersection is not computed again for the filter.
+        shared = F.expr("explode(array(array_intersect(map_keys(boosts), map_keys(counts))))")
+        pairs = met.withColumn("shared", shared).where("shared[0] = term")
+        return pairs.withColumn("score", F.aggregate("shared", F.lit(0.0), add_gain))
+
+    def _saturation(self, tf: Column) -> Column:
+        return saturation(tf, F.col("passage_length"), self.index.vocabulary.mean_length)
+
+    def _rank(self, scores: DataFrame) -> DataFrame:
+        if self.best_per:
+            rest = [name for name in self.index.ids if name not in self.best_per]
+            best = F.min_by(F.struct(*rest, "score"), F.struct(-rounded("score"), *rest))
+            scores = scores.groupBy("question_id", *self.best_per).agg(best.alias("best"))
+            scores = scores.select("question_id", *self.best_per, "best.*")
+        return top_k(scores, ["question_id"], [rounded("score").desc(), *self.index.ids], self.k)
+
+    def _fillers(self, questions: DataFrame, asked: DataFrame, workload: _Workload) -> DataFrame:
+        """Scores of zero for the first passages by id, the only ones that can win a tie at zero."""
+        ids = self.index.ids
+        passages = self.index.passages.select(*ids)
         posed = questions.where(has_word(F.col("question"))).select("question_id")
-        if not has_negative:
-            first = passages.orderBy(*self.ids).limit(k).agg(F.collect_list(F.struct(*self.ids))).scalar()
+        if not workload.negative_terms:
+            first = passages.orderBy(*ids).limit(self.k).agg(F.collect_list(F.struct(*ids))).scalar()
             fillers = posed.withColumn("first", first).select("question_id", F.inline("first"))
         else:
             # Each passage that scores below zero may give its place to one further down the list.
-            sinking = asked.where("boost < 0").groupBy("question_id").agg(F.sum("df").alias("sinking"))
-            places = posed.join(sinking, "question_id", "left").selectExpr(
-                "question_id", f"explode(sequence(0, coalesce(sinking, 0) + {k - 1})) AS position"
+            sinking = "aggregate(asked, 0L, (total, term) -> total + IF(term.boost < 0, term.df, 0))"
+            places = posed.join(asked, "question_id", "left").selectExpr(
+                "question_id", f"explode(sequence(0, coalesce({sinking}, 0) + {self.k - 1})) AS position"
             )
-            fillers = places.join(scan_in_order(passages, [], self.ids), "position")
-        return fillers.selectExpr("question_id", *self.ids, "0D AS score")
+            fillers = places.join(scan_in_order(passages, [], ids), "position")
+        return fillers.selectExpr("question_id", *ids, "0D AS score")
+
+
+def _spread(questions: DataFrame, workload: _Workload) -> DataFrame:
+    """Deal questions out ahead of a join with a broadcast corpus; their pairs then need no shuffle."""
+    cores = questions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, workload.pairs / _MOST_PAIRS_PER_TASK, min(cores, workload.pairs / _FEWEST_PAIRS_PER_TASK))
+    return questions.repartition(math.ceil(tasks), "question_id")

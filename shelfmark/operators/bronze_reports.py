@@ -9,7 +9,7 @@ from shelfmark.operators.merge import group_moves
 from shelfmark.operators.ordering import latest_per_key
 from shelfmark.operators.skew import salted_join
 from shelfmark.schemas import GOLD_GROUP
-from shelfmark.sources.scratch import materialize
+from shelfmark.scratch import materialize
 
 
 def layer_sizes_by_load(landed: DataFrame) -> DataFrame:

@@ -11,13 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from shelfmark.functions.vectors import squared_norms, to_matrix, unit_rows
 from shelfmark.schemas import EMBEDDING_SIZE
 
-LARGEST_SAMPLE = 1 << 17
-
+_SAMPLE_PER_CELL = 256
 _SAMPLE_PASSES = 25
 _SAME_DIRECTION = 1e-12
 _ROWS_PER_STEP = 2_048
@@ -49,12 +48,15 @@ class Cells:
         return entries.withColumn("_place", place("embedding")).select(*entries.columns, "_place.*")
 
 
-def sample_vectors(entries: DataFrame, size: int) -> np.ndarray:
-    """Up to ``size`` distinct embeddings, those with the smallest hashes."""
+def count_distinct_vectors(entries: DataFrame) -> int:
+    """An estimate of the number of different embeddings that does not depend on their order."""
+    return entries.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
+
+
+def sample_distinct_vectors(entries: DataFrame, distinct: int, size: int) -> DataFrame:
+    """Between one and two times ``size`` of the ``distinct`` embeddings, each with its hash as ``mark``."""
     marked = entries.select(F.xxhash64("embedding").alias("mark"), "embedding")
-    chosen = marked.select("mark").distinct().orderBy("mark").limit(min(size, LARGEST_SAMPLE))
-    sample = marked.join(F.broadcast(chosen), "mark", "left_semi").dropDuplicates(["mark"]).toArrow()
-    return to_matrix(sample.sort_by("mark")["embedding"]) if sample.num_rows else np.empty((0, EMBEDDING_SIZE))
+    return marked.where(F.col("mark") % max(1, distinct // size) == 0).dropDuplicates(["mark"])
 
 
 def fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
@@ -86,11 +88,14 @@ def refine_cells(entries: DataFrame, cells: int, tolerance: float = 0.02, most_p
 
     Each pass is one scan whose tasks emit a sum per cell, so no vector is shuffled.
     """
-    sample = sample_vectors(entries, 256 * cells)
-    anchors = fit_centres(sample, cells)
-    if not len(anchors):
-        return Cells(anchors, anchors)
-    spare = unit_rows(sample)
+    if cells < 1:
+        raise ValueError(f"At least one cell must be asked for, not {cells}.")
+    drawn = sample_distinct_vectors(entries, count_distinct_vectors(entries), _SAMPLE_PER_CELL * cells).toArrow()
+    if not drawn.num_rows:
+        nothing = np.empty((0, EMBEDDING_SIZE))
+        return Cells(nothing, nothing)
+    sample = to_matrix(drawn.sort_by("mark")["embedding"])
+    anchors, spare = fit_centres(sample, cells), unit_rows(sample)
     sums, sizes, _ = _scan(entries, anchors, anchors)
     for _ in range(most_passes):
         centres, all_used = _means(sums, sizes, spare), sizes.all()
@@ -101,40 +106,11 @@ def refine_cells(entries: DataFrame, cells: int, tolerance: float = 0.02, most_p
     raise RuntimeError(f"The cells did not settle within {most_passes} passes.")
 
 
-def with_probed_cells(
-    questions: DataFrame, centres: np.ndarray, sizes: np.ndarray, probes: int, enough: int
-) -> DataFrame:
-    """One row per question and ``cell`` to search: its ``probes`` nearest, and more until they hold ``enough``."""
-    shared = questions.sparkSession.sparkContext.broadcast((centres, sizes))
-
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def probe(embeddings: pa.Array) -> pa.Array:
-        centres, sizes = shared.value
-        used = np.flatnonzero(sizes)
-        ranked = used[rank_centres(unit_rows(to_matrix(embeddings)), centres[used], max(probes, enough))]
-        held_before = sizes[ranked].cumsum(axis=1) - sizes[ranked]
-        taken = (np.arange(ranked.shape[1]) < probes) | (held_before < enough)
-        offsets = np.concatenate([[0], taken.sum(axis=1).cumsum()])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ranked[taken].astype(np.int32))
-
-    return questions.withColumn("cell", F.explode(probe("embedding")))
-
-
 def nearest_centre(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of the centre nearest to each row."""
-    return np.concatenate([part.argmin(axis=1) for part in _remoteness(directions, centres)])
-
-
-def rank_centres(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """The numbers of the ``count`` centres nearest to each row, nearest first."""
-    return np.concatenate([part.argsort(axis=1)[:, :count].copy() for part in _remoteness(directions, centres)])
-
-
-def _remoteness(directions: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
-    """Squared distances to the centres, less a constant per row, a few rows at a time."""
+    """The number of the centre nearest to each row, found for a few rows at a time."""
     norms = squared_norms(centres)
-    for first in range(0, len(directions), _ROWS_PER_STEP):
-        yield norms - 2 * (directions[first : first + _ROWS_PER_STEP] @ centres.T)
+    parts = (directions[first : first + _ROWS_PER_STEP] for first in range(0, len(directions), _ROWS_PER_STEP))
+    return np.concatenate([(norms - 2 * (part @ centres.T)).argmin(axis=1) for part in parts])
 
 
 def _sums_by_cell(directions: np.ndarray, members: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.skew import salted_join
-from shelfmark.sources.scratch import materialize, materialize_measured
+from shelfmark.scratch import materialize, materialize_measured
 
 # Once no more edges than this are left, one task finishes faster than further rounds would.
 FINAL_EDGES = 200_000

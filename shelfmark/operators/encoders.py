@@ -16,9 +16,6 @@ from shelfmark.schemas import EMBEDDING_SIZE
 
 Encoder = Callable[[Column], Column]
 
-# The pretrained sentence encoder that the registry's 384-value embeddings are sized for.
-SENTENCE_MODEL = "all-MiniLM-L6-v2"
-
 _VECTOR = ArrayType(FloatType())
 
 
@@ -45,19 +42,6 @@ def model_encoder(load: Callable[[], Callable[[Sequence[str]], np.ndarray]]) ->
     return encode
 
 
-def sentence_encoder(model: str = SENTENCE_MODEL) -> Encoder:
-    """A pretrained encoder by name or path. Executors need ``sentence-transformers`` and the weights."""
-
-    def load():
-        try:
-            from sentence_transformers import SentenceTransformer
-        except ImportError as error:
-            raise ImportError("A pretrained encoder needs sentence-transformers on every executor.") from error
-        return SentenceTransformer(model).encode
-
-    return model_encoder(load)
-
-
 @F.arrow_udf(_VECTOR)
 def _hash_words(texts: pa.Array) -> pa.Array:
     words = pc.list_flatten(texts).dictionary_encode()

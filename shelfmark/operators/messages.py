@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.json_text import json_object, member_text
+from shelfmark.functions.json_text import json_fields
 from shelfmark.functions.times import time_text
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.ordering import scan_in_order
 from shelfmark.schemas import BOOK_FIELDS
+from shelfmark.scratch import materialize
+
+# A block holds 2 to the power of this many consecutive offsets.
+_BLOCK_BITS = 12
 
 
 def encode_messages(records: DataFrame, members: Sequence[str] = BOOK_FIELDS) -> DataFrame:
@@ -30,12 +34,11 @@ def decode_typed(messages: DataFrame, schema: str) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``decoded`` and the ten book fields as text, from payloads that may hold anything."""
-    members = F.col("_members")
-    fields = {name: member_text(members, name) for name in BOOK_FIELDS}
+    fields = F.col("_fields")
     return (
-        messages.withColumn("_members", json_object(F.col("payload")))
-        .withColumns({"decoded": members.isNotNull(), **fields})
-        .drop("_members")
+        messages.withColumn("_fields", json_fields(F.col("payload"), BOOK_FIELDS))
+        .withColumns({"decoded": fields.isNotNull(), **{name: fields[name] for name in BOOK_FIELDS}})
+        .drop("_fields")
     )
 
 
@@ -73,28 +76,28 @@ def reconcile_by_book(accepted: DataFrame, messages: DataFrame, contract: Contra
 
 def find_offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of offsets that are absent between the first and last seen in each partition."""
-    # Offsets are folded into 64-bit words before the shuffle, which also absorbs redeliveries.
-    words = (
-        messages.groupBy("topic_partition", F.expr("topic_offset & ~63 AS base"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(topic_offset & 63))) AS bits"))
-        .selectExpr("*", "base + length(bin(bits)) - 1 AS highest")
-    )
-    # A gap can end only at an offset whose lower neighbour is not in the same word.
-    ends = scan_in_order(words, ["topic_partition"], ["base"], carry="highest").selectExpr(
-        "*", "explode(filter(sequence(0, 63), bit -> getbit(bits & ~shiftleft(bits, 1), bit) = 1)) AS bit"
-    )
-    return (
-        ends.selectExpr("*", "bits & ~shiftleft(-1L, bit) AS lower_bits")
+    # Offsets are gathered in blocks of bounded size, so a busy partition spreads over many tasks.
+    blocks = materialize(
+        messages.groupBy("topic_partition", F.shiftright("topic_offset", _BLOCK_BITS).alias("block"))
+        .agg(F.sort_array(F.collect_set("topic_offset")).alias("seen"))
         .selectExpr(
             "topic_partition",
-            "IF(lower_bits = 0, previous + 1, base + length(bin(lower_bits))) AS first_missing",
-            "base + bit AS next_seen",
+            "seen[0] AS lowest",
+            "array_max(seen) AS highest",
+            "filter(seen, (offset, i) -> get(seen, i + 1) - 1 > offset) AS before_gaps",
+            "filter(seen, (offset, i) -> get(seen, i - 1) + 1 < offset) AS after_gaps",
         )
-        .where("first_missing < next_seen")
+    )
+    # One more gap may lie between a block and the one before it.
+    bounds = "arrays_zip(array_prepend(before_gaps, previous), array_prepend(after_gaps, lowest))"
+    return (
+        scan_in_order(blocks, ["topic_partition"], ["lowest"], carry="highest")
+        .selectExpr("topic_partition", f"inline({bounds}) AS (last_seen, next_seen)")
+        .where("last_seen + 1 < next_seen")
         .selectExpr(
             "topic_partition",
-            "first_missing",
+            "last_seen + 1 AS first_missing",
             "next_seen - 1 AS last_missing",
-            "next_seen - first_missing AS missing_count",
+            "next_seen - last_seen - 1 AS missing_count",
         )
     )

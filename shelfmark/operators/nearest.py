@@ -1,6 +1,6 @@
 """Exact nearest-neighbour search. Tasks compare blocks of vectors and emit only their best few."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shelfmark.functions.vectors import squared_norms, to_matrix, unit_rows
 from shelfmark.operators.ordering import rounded, top_k
+from shelfmark.scratch import materialize
 
 # Distances are computed this many at a time, few enough to stay in the processor's cache.
 _DISTANCES_PER_STEP = 1 << 19
@@ -43,38 +44,35 @@ class VectorSearch:
     def candidates(self, questions: DataFrame, entries: DataFrame, within: str | None = None) -> DataFrame:
         """Unranked matches that include the best ``k``; ``within`` is a filter that is never null.
 
-        If the questions fit in one block they are broadcast, and the entries are scanned where
-        they lie. Otherwise both sides are cut into blocks that meet in a shuffle.
+        A side that fits in one block is broadcast, and the other is scanned where it lies. If
+        neither does, both are cut into blocks that meet in a shuffle.
         """
-        few = self._questions(questions).limit(self.question_block + 1).toArrow()
-        if few.num_rows > self.question_block:
-            return self.candidates_by_blocks(questions, entries, within)
-        shared = entries.sparkSession.sparkContext.broadcast(few)
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from self._best(shared.value, pa.Table.from_batches([batch])).to_batches()
-
-        return self._entries(entries).mapInArrow(scan, self._result_schema(questions, entries))
+        if _has_at_most(questions, self.question_block):
+            asked, schema = self._questions(questions), self._result_schema(questions, entries)
+            return _scan_against(self._entries(entries), asked, lambda batch, block: self._best(block, batch), schema)
+        if _has_at_most(entries, self.entry_block):
+            return self.candidates_in_block(questions, entries)
+        return self.candidates_by_blocks(questions, entries, within)
+
+    def candidates_in_block(self, questions: DataFrame, entries: DataFrame) -> DataFrame:
+        """`candidates` among entries that are known to fit in one block."""
+        schema = self._result_schema(questions, entries)
+        return _scan_against(self._questions(questions), self._entries(entries), self._best, schema)
 
     def candidates_by_blocks(self, questions: DataFrame, entries: DataFrame, within: str | None = None) -> DataFrame:
-        """`candidates` for any number of questions. Each value of ``within`` gets its own grid of blocks.
-
-        The grid sizes are broadcast, so ``within`` must have a bounded number of values.
-        """
+        """`candidates` for sides of any size. Each value of ``within`` gets its own grid of blocks."""
         group = (F.col(within) if within else F.lit(0)).alias("_group")
 
         def block_counts(side: DataFrame, block: int, name: str) -> DataFrame:
             return side.groupBy(group).agg(F.ceil(F.count("*") / block).alias(name))
 
-        grids = block_counts(questions, self.question_block, "_rows").join(
-            block_counts(entries, self.entry_block, "_columns"), "_group"
-        )
+        rows = block_counts(questions, self.question_block, "_rows")
+        grids = materialize(rows.join(block_counts(entries, self.entry_block, "_columns"), "_group"))
 
         def placed(side: DataFrame, ids: tuple[str, ...], own: str, other: str) -> GroupedData:
             tiles = (
                 side.select("*", group)
-                .join(F.broadcast(grids), "_group")
+                .join(grids, "_group")
                 .withColumn(own, F.pmod(F.xxhash64(*ids), F.col(own)))
                 .withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
             )
@@ -137,6 +135,24 @@ class VectorSearch:
                 yield first + rows, nearest, exact
 
 
+def _has_at_most(rows: DataFrame, count: int) -> bool:
+    """Reads no more than ``count`` rows and one, however large the table is."""
+    return rows.select().offset(count).isEmpty()
+
+
+def _scan_against(
+    rows: DataFrame, block: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Compare each batch of ``rows`` with a broadcast ``block`` whose size has been checked."""
+    shared = rows.sparkSession.sparkContext.broadcast(block.toArrow())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from compare(pa.Table.from_batches([batch]), shared.value).to_batches()
+
+    return rows.mapInArrow(scan, schema)
+
+
 def _filter_codes(wanted: pa.ChunkedArray, offered: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Both columns as small integers; -1 for nulls and for values that no question asks for."""
     values = wanted.unique().drop_null()

@@ -1,11 +1,13 @@
 """Order within a key, without ever gathering all rows of the key in one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfmark.sources.scratch import materialize
+from shelfmark.operators.skew import ROWS_PER_TASK, hot_keys, key_hash
+from shelfmark.scratch import materialize
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
@@ -41,67 +43,92 @@ def scan_in_order(
     keys: Sequence[str],
     order: Sequence[str],
     carry: str | None = None,
-    descending: bool = False,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Walk through each key's rows in ``order``, which must leave no ties.
 
     Adds ``position`` (from 0), ``is_last`` and, if ``carry`` names a column, ``previous``: its
     last non-null value before the row. Without keys, the whole table is one sequence.
 
-    A plain window would send a hot key to one task. Here the table is cut into equal ranges, each
-    range is scanned alone, and a key that runs across ranges is stitched together from one
-    summary row per range.
+    The rows are read more than once, so store them first if they are costly to compute.
     """
-    sort = [F.desc(name) for name in order] if descending else order
-    ranges = materialize(
-        rows.withColumn("_key", F.struct(*keys) if keys else F.lit(0))
-        .repartitionByRange("_key", *sort)
-        .withColumn("_range", F.spark_partition_id())
-    )
-    value = F.col(carry) if carry else F.lit(None).cast("int")
-    final_value = (F.min_by if descending else F.max_by)(value, F.when(value.isNotNull(), F.struct(*order)))
-
-    # Only the first and the last key of a range can continue in another, so both broadcasts hold
-    # at most two rows per range.
-    edges = ranges.groupBy("_range").agg(F.expr("explode(array(min(_key), max(_key))) AS _key"))
-    across = Window.partitionBy("_key").orderBy("_range")
-    seams = (
-        ranges.join(F.broadcast(edges), ["_range", "_key"], "left_semi")
-        .groupBy("_range", "_key")
-        .agg(F.count("*").alias("rows"), final_value.alias("value"))
-        .select(
-            "_range",
-            "_key",
-            F.sum("rows").over(_before(across)).alias("_rows_before"),
-            F.lead("_range").over(across).alias("_next_range"),
-            F.last("value", ignorenulls=True).over(_before(across)).alias("_carried"),
-        )
-    )
-
-    within = Window.partitionBy("_range", "_key").orderBy(*sort)
-    scanned = ranges.select(
-        "*",
-        F.row_number().over(within).alias("_number"),
-        F.lead("_range").over(within).alias("_next_row"),
-        F.last(value, ignorenulls=True).over(_before(within)).alias("_previous"),
-    )
-    stitched = scanned.join(F.broadcast(seams), ["_range", "_key"], "left").selectExpr(
-        *rows.columns,
-        "coalesce(_rows_before, 0) + _number - 1 AS position",
-        "_next_row IS NULL AND _next_range IS NULL AS is_last",
-        "coalesce(_previous, _carried) AS previous",
-    )
-    return stitched if carry else stitched.drop("previous")
-
-
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: str) -> DataFrame:
+    scanned = _Scan(keys, order, carry).run(rows, rows_per_task)
+    return scanned if carry else scanned.drop("previous")
+
+
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Add ``next``: the first non-null ``carry`` after each row among the rows of its key.
 
     Over the union of two tables this is a forward as-of join that forms no pairs.
     """
-    scanned = scan_in_order(rows, keys, order, carry, descending=True)
+    scanned = _Scan(keys, order, carry, descending=True).run(rows, rows_per_task)
     return scanned.select(*rows.columns, F.col("previous").alias("next"))
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """A plain window for keys that fit a task, and a scan in several pieces for the hot ones."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    carry: str | None
+    descending: bool = False
+
+    def run(self, rows: DataFrame, rows_per_task: int) -> DataFrame:
+        hot = [hashed for hashed, _ in hot_keys(rows, self.keys, self.order, rows_per_task).collect()]
+        if not hot:
+            return self._within(rows, self.keys)
+        is_hot = key_hash(self.keys).isin(hot)
+        return self._within(rows.where(~is_hot), self.keys).unionByName(self._in_pieces(rows.where(is_hot)))
+
+    def _within(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*self._sort)
+        return rows.withColumns(
+            {
+                "position": F.row_number().over(window).cast("bigint") - 1,
+                "is_last": F.lead(F.lit(True)).over(window).isNull(),
+                "previous": F.last(self._value, ignorenulls=True).over(_before(window)),
+            }
+        )
+
+    def _in_pieces(self, rows: DataFrame) -> DataFrame:
+        """Cut the rows into equal ranges, scan each key's piece of each range alone, and stitch the pieces."""
+        # Range bounds are drawn at random, so the pieces are stored: every reader and retry sees the same.
+        ranges = rows.repartitionByRange(*self.keys, *self._sort).withColumn("_range", F.spark_partition_id())
+        pieces, piece = materialize(ranges), ["_range", *self.keys]
+
+        last_by = F.min_by if self.descending else F.max_by
+        final_value = last_by(self._value, F.when(self._value.isNotNull(), F.struct(*self.order)))
+        across = Window.partitionBy(*self.keys).orderBy("_range")
+        # The broadcast has one row per piece, so no more than there are ranges and hot keys together.
+        seams = (
+            pieces.groupBy(*piece)
+            .agg(F.count("*").alias("_rows"), final_value.alias("_final"))
+            .select(
+                F.struct(*piece).alias("_piece"),
+                F.sum("_rows").over(_before(across)).alias("_rows_before"),
+                F.lead("_range").over(across).alias("_next_range"),
+                F.last("_final", ignorenulls=True).over(_before(across)).alias("_carried"),
+            )
+        )
+        scanned = self._within(pieces, piece).withColumn("_piece", F.struct(*piece))
+        return scanned.join(F.broadcast(seams), "_piece").selectExpr(
+            *rows.columns,
+            "coalesce(_rows_before, 0) + position AS position",
+            "is_last AND _next_range IS NULL AS is_last",
+            "coalesce(previous, _carried) AS previous",
+        )
+
+    @property
+    def _sort(self) -> list[Column]:
+        return [F.desc(name) if self.descending else F.asc(name) for name in self.order]
+
+    @property
+    def _value(self) -> Column:
+        return F.col(self.carry) if self.carry else F.lit(None).cast("int")
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,4 +1,4 @@
-"""Raters' judgments: measuring search against them, and learning a reranker from them."""
+"""Measuring search against raters' judgments or exact results, and learning a reranker from the judgments."""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import bare_tokens
-from shelfmark.functions.vectors import cosine, is_usable
+from shelfmark.functions.vectors import dot, is_usable
+from shelfmark.operators.ordering import rounded
 
 _FEATURES = {
     "cosine": "coalesce(similarity, 0)",
@@ -58,23 +59,35 @@ def measure_methods(fused: DataFrame, relevant: DataFrame, k: int = 5) -> DataFr
     )
 
 
+def measure_recall(found: DataFrame, exact: DataFrame) -> DataFrame:
+    """Per question, the share of an approximate search's results that are as near as the last exact one."""
+    limits = exact.groupBy("question_id").agg(F.max("distance").alias("exact_distance"))
+    return (
+        found.join(limits, "question_id")
+        .groupBy("question_id", "exact_distance")
+        .agg(
+            F.max("distance").alias("found_distance"),
+            F.avg((rounded("distance") <= rounded("exact_distance")).cast("int")).alias("recall"),
+        )
+    )
+
+
 def pair_features(pairs: DataFrame, questions: DataFrame, passages: DataFrame) -> DataFrame:
     """Add the model's features to the pairs whose question and passage exist. None is ever null."""
 
     def described(rows: DataFrame, key: str, text: str, name: str) -> DataFrame:
-        vector = F.when(is_usable(F.col("embedding")), F.col("embedding")).alias("vector")
+        vector = F.col("embedding")
+        norm = F.when(is_usable(vector), F.sqrt(dot(vector, vector))).alias("norm")
         words = F.array_distinct(bare_tokens(F.coalesce(text, F.lit("")))).alias("words")
-        return rows.select(key, F.struct(vector, words, "category", "language").alias(name))
+        return rows.select(key, "embedding", norm, words, "category", "language").alias(name)
 
     # Passages are joined first, so that each of their vectors is shuffled once, not once per pair.
     joined = pairs.join(described(passages, "passage_id", "passage_text", "found"), "passage_id").join(
         described(questions, "question_id", "question", "asked"), "question_id"
     )
-    compared = joined.withColumns(
-        {
-            "similarity": cosine("asked.vector", "found.vector"),
-            "shared": F.expr("size(array_intersect(asked.words, found.words))"),
-        }
+    cosine = dot(F.col("asked.embedding"), F.col("found.embedding")) / F.expr("asked.norm * found.norm")
+    compared = joined.select(
+        "*", cosine.alias("similarity"), F.expr("size(array_intersect(asked.words, found.words)) AS shared")
     )
     return compared.selectExpr(*pairs.columns, *(f"double({sql}) AS {name}" for name, sql in _FEATURES.items()))
 

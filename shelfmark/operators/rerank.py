@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from shelfmark.functions.text import bare_tokens, tokens
+from shelfmark.operators.keyword_index import Vocabulary
 from shelfmark.operators.ordering import top_k
 
 PairScorer = Callable[[DataFrame], DataFrame]
 
-# The pretrained cross-encoder for reranking.
-CROSS_ENCODER_MODEL = "cross-encoder/ms-marco-MiniLM-L-6-v2"
-
 
 def rerank(candidates: DataFrame, text: str, scorer: PairScorer, keep: int) -> DataFrame:
     """The ``keep`` best fused candidates of each question, with their new ``score`` and ``rank``."""
@@ -28,23 +26,23 @@ def rerank(candidates: DataFrame, text: str, scorer: PairScorer, keep: int) -> D
     return top_k(scorer(pairs).drop("passage"), ["question_id"], [F.desc("score"), "fused_rank"], keep)
 
 
-def coverage_scorer(terms: DataFrame) -> PairScorer:
+def coverage_scorer(vocabulary: Vocabulary) -> PairScorer:
     """Scores the share of a question that a passage covers, rare words counting for more.
 
-    ``terms`` is the vocabulary of a keyword index. Words match as written or without their
-    punctuation. This needs no model weights, and does not rank as a trained model would.
+    Words match as written or without their punctuation. This needs no model weights, and does
+    not rank as a trained model would.
     """
 
     def forms(name: str) -> Column:
         return F.array_union(tokens(F.col(name)), bare_tokens(F.col(name)))
 
     def score(pairs: DataFrame) -> DataFrame:
+        questions = pairs.select("question_id", "question").distinct()
+        terms = questions.select("question_id", F.explode(forms("question")).alias("term"))
         # The terms are sorted, so that equal texts are summed in the same order and tie exactly.
         weighted = (
-            pairs.select("question_id", "question")
-            .distinct()
-            .select("question_id", F.explode(forms("question")).alias("term"))
-            .join(terms.selectExpr("term", "log1p(corpus_size / df) AS weight"), "term")
+            vocabulary.describe(terms, ["question_id"])
+            .withColumn("weight", F.log1p(vocabulary.corpus_size / F.col("df")))
             .groupBy("question_id")
             .agg(F.expr("sort_array(collect_list(struct(term, weight))) AS asked"))
         )
@@ -69,16 +67,3 @@ def model_scorer(load: Callable[[], Callable[[Sequence[tuple[str, str]]], np.nda
             yield pa.array(np.asarray(model([tuple(pair) for pair in texts.to_pylist()]), np.float64))
 
     return lambda pairs: pairs.withColumn("score", predict(F.array("question", "passage")))
-
-
-def cross_encoder_scorer(model: str = CROSS_ENCODER_MODEL) -> PairScorer:
-    """A pretrained scorer by name or path. Executors need ``sentence-transformers`` and the weights."""
-
-    def load():
-        try:
-            from sentence_transformers import CrossEncoder
-        except ImportError as error:
-            raise ImportError("A pretrained reranker needs sentence-transformers on every executor.") from error
-        return CrossEncoder(model).predict
-
-    return model_scorer(load)

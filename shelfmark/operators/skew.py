@@ -1,17 +1,43 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Keeping work balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this is hot.
 ROWS_PER_TASK = 250_000
 
-# Only this many keys are salted, which bounds their broadcast at 16 bytes each. Any other key
-# holds less than 1 / _MOST_HOT_KEYS of the rows and is joined as it is.
+# Keys are sized from so many rows of each task's worth, which is accurate to about 6%.
+_SAMPLED_PER_TASK = 250
+
+# Only this many keys count as hot, which bounds their list at 16 bytes each. Any other key holds
+# less than 1 / _MOST_HOT_KEYS of the rows and is processed as it is.
 _MOST_HOT_KEYS = 10_000
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A number that stands for a row's key in `hot_keys`. Without keys, all rows share one."""
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], ids: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The ``_key_hash`` of each hot key, and the number of ``_shares`` to cut it into.
+
+    The ``ids`` columns tell the rows of a key apart. Sizes are estimated from rows picked by
+    their hash; the estimate decides only how work is divided, never a result.
+    """
+    one_in = max(1, rows_per_task // _SAMPLED_PER_TASK)
+    return (
+        rows.where(F.xxhash64(*keys, *ids) % one_in == 0)
+        .groupBy(key_hash(keys).alias("_key_hash"))
+        .agg(F.ceil(F.count("*") * one_in / rows_per_task).alias("_shares"))
+        .where("_shares > 1")
+        .orderBy(F.desc("_shares"), "_key_hash")
+        .limit(_MOST_HOT_KEYS)
+    )
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -25,19 +51,14 @@ def salted_join(
     The rows of a hot key are dealt out by a hash of ``spread_by``, and its ``lookup`` rows are
     copied to each share. The hash makes a retried task deal exactly as the lost one did.
     """
-    key_hash = F.xxhash64(*keys)
-    hot = F.broadcast(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_shares"))
-        .where("_shares > 1")
-        .orderBy(F.desc("_shares"), "_key_hash")
-        .limit(_MOST_HOT_KEYS)
-    )
+    hot = F.broadcast(hot_keys(rows, keys, spread_by, rows_per_task))
 
     def with_shares(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
+        return side.withColumn("_key_hash", key_hash(keys)).join(hot, "_key_hash", "left")
 
     shares = F.expr("coalesce(_shares, 1)")
     left = with_shares(rows).select(*rows.columns, F.pmod(F.xxhash64(*spread_by), shares).alias("_salt"))
-    right = with_shares(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt"))
+    # Equal numbers of different widths hash differently, so the lookup takes the rows' key types.
+    alike = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    right = with_shares(alike).select(*lookup.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt"))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")

@@ -7,7 +7,7 @@ from shelfmark.functions.times import MICROS_PER_SECOND, micros_between
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.ordering import scan_in_order, with_next
 from shelfmark.schemas import BOOK_FIELDS, GOLD_GROUP
-from shelfmark.sources.scratch import materialize
+from shelfmark.scratch import materialize
 
 # Sketches of 2**14 registers have a standard error of 0.8%, so 5% is six errors away.
 _SKETCH_BITS = 14
@@ -102,7 +102,7 @@ def audit_isbn_versions(accepted: DataFrame) -> DataFrame:
     # A digest stands in for the ten fields, which keeps the sort narrow.
     content = F.unhex(F.sha2(F.to_json(F.struct(*BOOK_FIELDS)), 256)).alias("content")
     records = accepted.select("submission_id", "isbn", F.struct("submission_id", "book_id", content).alias("this"))
-    return scan_in_order(records, ["isbn"], ["submission_id"], carry="this").selectExpr(
+    return scan_in_order(materialize(records), ["isbn"], ["submission_id"], carry="this").selectExpr(
         "submission_id",
         "isbn",
         "position + 1 AS version_no",

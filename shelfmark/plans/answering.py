@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import has_word
 from shelfmark.functions.vectors import is_usable
 from shelfmark.operators.answers import cite_passages, distinct_questions, hand_out, with_grounded_answer
-from shelfmark.operators.bm25 import KeywordIndex
+from shelfmark.operators.bm25 import KeywordSearch
 from shelfmark.operators.documents import current_texts, describe_gold, split_into_chunks
 from shelfmark.operators.encoders import Encoder, hashing_encoder
 from shelfmark.operators.fusion import RANK_CONSTANT, fuse, stack_lists
+from shelfmark.operators.keyword_index import KeywordIndex
 from shelfmark.operators.nearest import VectorSearch
 from shelfmark.operators.rerank import PairScorer, coverage_scorer, rerank
 from shelfmark.plans.indexing import embed_collection
 from shelfmark.schemas import GOLD_GROUP
-from shelfmark.sources.scratch import materialize
+from shelfmark.scratch import materialize
 from shelfmark.sources.tables import SnapshotTable
 
 GOLD_CHUNK_IDS = ("position", "chunk_index")
@@ -42,9 +43,9 @@ class Retriever:
         index = KeywordIndex.build(collection, ids, "chunk_text")
         embedded = questions.withColumn("embedding", self.encoder(F.col("question")))
         dense = VectorSearch(tuple(ids), self.top_k).search(embedded, collection)
-        fused = fuse(stack_lists(dense, index.search(questions, self.top_k), ids), ids)
+        fused = fuse(stack_lists(dense, KeywordSearch(index, self.top_k).search(questions), ids), ids)
         candidates = look_up(fused.join(questions, "question_id"), collection.drop("embedding"), ids)
-        return rerank(candidates, "chunk_text", self.scorer or coverage_scorer(index.terms), keep)
+        return rerank(candidates, "chunk_text", self.scorer or coverage_scorer(index.vocabulary), keep)
 
 
 DEFAULT_RETRIEVER = Retriever()
@@ -64,7 +65,7 @@ class PassageSearch:
         return KeywordIndex.build(self.passages, _PASSAGE_IDS, "passage_text", self.lowercase)
 
     def by_keyword(self, pad: bool = False) -> DataFrame:
-        return self.index.search(self.questions, self.top_k, pad=pad)
+        return KeywordSearch(self.index, self.top_k).search(self.questions, pad)
 
     def by_vector(self, cosine: bool = False, filters: tuple[str, ...] = ()) -> DataFrame:
         """Exact search; questions and passages without a usable embedding take no part."""
@@ -84,7 +85,7 @@ class PassageSearch:
     def reranked(self, scorer: PairScorer | None = None, keep: int = 3) -> DataFrame:
         fused = self.hybrid().join(self.questions.select("question_id", "question"), "question_id")
         candidates = look_up(fused, self.passages.select(*_PASSAGE_IDS, "passage_text"), _PASSAGE_IDS)
-        return rerank(candidates, "passage_text", scorer or coverage_scorer(self.index.terms), keep)
+        return rerank(candidates, "passage_text", scorer or coverage_scorer(self.index.vocabulary), keep)
 
     def cited_answers(self, keep: int = 3) -> DataFrame:
         """One answer document per question, empty if nothing was found."""
@@ -164,5 +165,5 @@ def search_books(texts: DataFrame, questions: DataFrame, k: int = 5) -> DataFram
     """The ``k`` books whose current text matches each question best, each with its best chunk."""
     ids = ("book_id", "chunk_index")
     chunks = materialize(split_into_chunks(current_texts(texts.drop(*GOLD_GROUP)).drop("written_at")))
-    found = KeywordIndex.build(chunks, ids, "chunk_text").search(questions, k, best_per=["book_id"])
+    found = KeywordSearch(KeywordIndex.build(chunks, ids, "chunk_text"), k, best_per=["book_id"]).search(questions)
     return look_up(found, chunks, ids)

@@ -21,8 +21,8 @@ from shelfmark.operators.quality import (
     unexpected_values,
 )
 from shelfmark.plans.lakehouse import Lakehouse
+from shelfmark.scratch import materialize
 from shelfmark.sources.run_log import Run
-from shelfmark.sources.scratch import materialize
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 
 logger = logging.getLogger(__name__)

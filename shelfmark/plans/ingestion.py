@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shelfmark.locations import Location
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.guards import require_columns, require_rows
 from shelfmark.operators.messages import count_deliveries, encode_messages
 from shelfmark.schemas import BOOK_FIELDS
+from shelfmark.scratch import materialize
 from shelfmark.sources.inputs import read_csv
-from shelfmark.sources.locations import Location
-from shelfmark.sources.scratch import materialize
 from shelfmark.sources.tables import SnapshotTable
 from shelfmark.sources.topics import Topic
 

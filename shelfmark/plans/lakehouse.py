@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.errors import LayerInvariantError
+from shelfmark.locations import Location
 from shelfmark.operators.layers import count_books, latest_per_isbn, retype, retype_accepted, stamp
 from shelfmark.operators.ordering import latest_per_key
 from shelfmark.plans.ingestion import read_validated
 from shelfmark.sources.formats import CSV, JSON
-from shelfmark.sources.locations import Location
 from shelfmark.sources.run_log import RunLog
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 from shelfmark.sources.topics import FolderTopic, Topic

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.locations import Location
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.layers import count_books, latest_per_book, retype, retype_accepted, stamp
 from shelfmark.operators.merge import group_moves, last_changes, repeated_keys
@@ -12,7 +13,6 @@ from shelfmark.operators.ordering import latest_per_key
 from shelfmark.operators.update_reports import ISSUE_ORDER
 from shelfmark.schemas import BOOK_FIELDS, GOLD_GROUP
 from shelfmark.sources.keyed_table import KeyedTable
-from shelfmark.sources.locations import Location
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 
 logger = logging.getLogger(__name__)

@@ -11,7 +11,7 @@ from shelfmark.operators.skew import salted_join
 from shelfmark.operators.uploads import describe_files, read_records
 from shelfmark.plans.lakehouse import Lakehouse, LayerCounts
 from shelfmark.schemas import BOOK_FIELDS, SILVER_BOOK
-from shelfmark.sources.scratch import materialize
+from shelfmark.scratch import materialize
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 
 # Of two uploaded records, the greater by these columns is the newer.

@@ -1,80 +1,90 @@
-"""A stored inverted-file index: vectors kept by cell, so that a search reads only a few cells."""
+"""Vector collections that are stored by cell, so that a search reads only a few cells."""
 
 import logging
-import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.vectors import to_matrix, to_vectors, unit_rows
-from shelfmark.operators.cells import (
-    LARGEST_SAMPLE,
-    Cells,
-    fit_centres,
-    rank_centres,
-    refine_cells,
-    sample_vectors,
-    with_probed_cells,
-)
+from shelfmark.functions.vectors import to_vectors
+from shelfmark.locations import Location
+from shelfmark.operators.cell_tree import FAN_OUT, CellTree
+from shelfmark.operators.cells import refine_cells
 from shelfmark.operators.nearest import VectorSearch
 from shelfmark.operators.ordering import top_k
-from shelfmark.schemas import EMBEDDING_SIZE
-from shelfmark.sources.locations import Location
+from shelfmark.scratch import materialize
 from shelfmark.sources.tables import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
-_SAMPLE_PER_CELL = 32
-_MOST_CELLS = LARGEST_SAMPLE // _SAMPLE_PER_CELL
+# Cells per square root of the collection's size. A few questions gain from small cells, which let
+# them skip more. Linking all entries gains from large ones, as each probe moves a vector.
+FINE_CELLS, COARSE_CELLS = 1 / 2, 1 / 8
 
-# Recall is measured on the exact neighbours of this many stored vectors.
-_TRIALS, _NEIGHBOURS_PER_TRIAL = 256, 5
+# Recall is measured on the exact neighbours of about this many stored vectors, for up to so many probes.
+_TRIALS, _NEIGHBOURS_PER_TRIAL, _MOST_PROBES = 256, 5, 256
 
 # Questions lie farther from their neighbours than stored vectors do, so they probe this many times
 # the cells that the measurement asks for, and never fewer than the second figure.
 _QUESTION_ALLOWANCE, _FEWEST_QUESTION_PROBES = 2, 8
 
+# Up to this many probed cells are named in the scan's filter. Beyond that, all cells are read.
+_MOST_NAMED_CELLS = 10_000
+
+
+def store_by_stable_cells(entries: DataFrame, location: Location, cells: int) -> DataFrame:
+    """Store the entries in so many settled cells, one folder each, beside the centres; return the entries."""
+    division = refine_cells(entries, cells)
+    centres = {"cell": np.arange(len(division.centres), dtype=np.int32), "centre": to_vectors(division.centres)}
+    SnapshotTable(location / "centres").replace(location.spark.createDataFrame(pa.table(centres)))
+    stored = SnapshotTable(location / "entries")
+    # Rebalancing gives each cell few files, and splits a crowded cell over several tasks.
+    stored.replace(division.assign(entries).hint("rebalance", "cell"), partition_by=["cell"])
+    return stored.read()
+
 
 class VectorIndex:
-    """Entries have a ``passage_id`` and a usable ``embedding``. Reported distances are always exact."""
+    """An inverted-file index of rows with a ``passage_id`` and a usable ``embedding``.
+
+    It measures its own recall when built, and searches probe as many cells as that calls for.
+    Reported distances are always exact.
+    """
 
     def __init__(self, location: Location):
         self.entries = SnapshotTable(location / "entries")
         self.centres = SnapshotTable(location / "centres")
-        self.recall = SnapshotTable(location / "recall")
-        self._spark = location.spark
-
-    def build_stable(self, entries: DataFrame, cells: int) -> None:
-        """Store the entries in ``cells`` cells that are refined on all of them until they settle."""
-        self._store(entries, refine_cells(entries, cells))
-
-    def build_for_search(self, entries: DataFrame, cells: int | None = None) -> None:
-        """Store the entries in cells fitted to a sample, and measure what recall each probe buys.
-
-        By default the number of cells grows with the square root of the number of entries.
-        """
-        cells = cells or min(_MOST_CELLS, max(1, math.isqrt(entries.count()) // 2))
-        sample = sample_vectors(entries, _SAMPLE_PER_CELL * cells + _TRIALS)
-        # The trials are the end of the sample, which the centres have not seen if there are enough entries.
-        centres = fit_centres(sample[: _SAMPLE_PER_CELL * cells], cells)
-        self._store(entries, Cells(centres, centres))
-        self._measure_recall(sample[-_TRIALS:], centres)
+        self.trials = SnapshotTable(location / "trials")
+
+    def build(self, entries: DataFrame, fineness: float = FINE_CELLS, fan_out: int = FAN_OUT) -> None:
+        """Replace the index. Its tables share a version, which searches use once the last is written."""
+        version = (self.entries.version() or 0) + 1
+        tree = CellTree.grow(entries, fineness, fan_out)
+        homes = tree.descend(_as_questions(entries), probes=1).selectExpr("question_id AS passage_id", "cell")
+        by_cell = entries.join(homes, "passage_id").hint("rebalance", "cell").sortWithinPartitions("cell")
+        size = self.entries.replace(by_cell, version)
+
+        sizes = homes.groupBy(F.col("cell").alias("child")).agg(F.count("*").alias("size"))
+        used = tree.centres.join(sizes.withColumn("level", F.lit(tree.depth)), ["level", "child"], "left")
+        self.centres.replace(used.where(f"level < {tree.depth} OR size > 0"), version)
+        stored_tree = CellTree(self.centres.read(version), tree.depth)
+        self.trials.replace(_probes_needed(self.entries.read(version), size, stored_tree), version)
 
     def search(self, questions: DataFrame, k: int = 5, recall: float = 0.98) -> DataFrame:
         """About the ``k`` nearest entries for each question, aiming at the given ``recall``."""
         probes = max(_FEWEST_QUESTION_PROBES, _QUESTION_ALLOWANCE * self._probes_for(recall))
-        routed = self._route(questions.select("question_id", "embedding"), probes, k)
-        wanted = [cell for (cell,) in routed.select("cell").distinct().collect()]
-        nearby = self.entries.read().where(F.col("cell").isin(wanted))
+        routed = self._route(questions, probes, k)
+        nearby = self._read(self.entries)
+        wanted = [cell for (cell,) in routed.select("cell").distinct().take(_MOST_NAMED_CELLS + 1)]
+        if len(wanted) <= _MOST_NAMED_CELLS:
+            nearby = nearby.where(F.col("cell").isin(wanted))
         found = VectorSearch(("passage_id",), k, filters=("cell",)).candidates(routed, nearby, within="cell")
         return top_k(found, ["question_id"], ["distance", "passage_id"], k)
 
     def neighbours(self, k: int = 5, recall: float = 0.9) -> DataFrame:
         """About the ``k`` nearest other entries of every entry."""
-        entries = self.entries.read()
-        routed = self._route(entries.selectExpr("passage_id AS question_id", "embedding"), self._probes_for(recall), k + 1)
+        entries = self._read(self.entries)
+        routed = self._route(_as_questions(entries), self._probes_for(recall), k + 1)
         # Of many equal vectors only the first few can be anyone's neighbour, so the work on a crowd
         # of copies stays linear.
         eligible = top_k(entries.withColumn("copy", F.xxhash64("embedding")), ["cell", "copy"], ["passage_id"], k + 1)
@@ -84,34 +94,37 @@ class VectorIndex:
             "question_id AS passage_id", "rank", "passage_id AS neighbor_id", "distance"
         )
 
-    def _store(self, entries: DataFrame, cells: Cells) -> None:
-        # Rebalancing gives each cell few files, and splits a crowded cell over several tasks.
-        self.entries.replace(cells.assign(entries).hint("rebalance", "cell"), partition_by=["cell"])
-        columns = {"anchor": to_vectors(cells.anchors), "centre": to_vectors(cells.centres)}
-        numbers = np.arange(len(cells.centres), dtype=np.int32)
-        self.centres.replace(self._small_table({"cell": numbers, **columns}))
-
-    def _measure_recall(self, trials: np.ndarray, centres: np.ndarray) -> None:
-        found_at = np.zeros(len(centres))
-        if len(trials):
-            asked = self._small_table({"question_id": np.arange(len(trials)), "embedding": to_vectors(trials)})
-            search = VectorSearch(("passage_id", "cell"), _NEIGHBOURS_PER_TRIAL + 1)
-            exact = search.search(asked, self.entries.read()).where("rank > 1").toArrow()
-            probe_number = rank_centres(unit_rows(trials), centres, len(centres)).argsort(axis=1)
-            np.add.at(found_at, probe_number[exact["question_id"].to_numpy(), exact["cell"].to_numpy()], 1)
-        recall = found_at.cumsum() / found_at.sum() if found_at.any() else np.ones(len(centres))
-        self.recall.replace(self._small_table({"probes": np.arange(1, len(centres) + 1), "recall": recall}))
+    def _read(self, table: SnapshotTable) -> DataFrame:
+        return table.read(self.trials.version())
 
     def _probes_for(self, recall: float) -> int:
-        probes = self.recall.read().where(F.col("recall") >= recall).agg(F.min("probes")).first()[0] or 1
-        logger.info("Probing %d cells reaches a measured recall of %.2f.", probes, recall)
+        probes = self.trials.read().agg(F.percentile_approx("probe", recall)).first()[0] or 1
+        logger.info("Probing %d cells for a recall of %.2f.", probes, recall)
         return probes
 
     def _route(self, questions: DataFrame, probes: int, enough: int) -> DataFrame:
-        sizes = self.entries.read().groupBy("cell").count()
-        cells = self.centres.read().join(sizes, "cell", "left").fillna(0).toArrow().sort_by("cell")
-        anchors = to_matrix(cells["anchor"]) if cells.num_rows else np.empty((0, EMBEDDING_SIZE))
-        return with_probed_cells(questions, anchors, cells["count"].to_numpy(), probes, enough)
-
-    def _small_table(self, columns: dict) -> DataFrame:
-        return self._spark.createDataFrame(pa.table(columns)).coalesce(1)
+        """One row per question and ``cell`` to search: the ``probes`` nearest, and more until they hold ``enough``."""
+        centres = self._read(self.centres)
+        depth, smallest = centres.selectExpr("coalesce(max(level), 1)", "coalesce(min(size), 1)").first()
+        may_fall_short = probes * smallest < enough
+        chosen = CellTree(centres, depth).descend(questions, enough if may_fall_short else probes)
+        if may_fall_short:
+            sized = chosen.join(centres.where("size > 0").selectExpr("child AS cell", "size"), "cell")
+            held = F.sum("size").over(Window.partitionBy("question_id").orderBy("probe"))
+            chosen = materialize(sized.withColumn("held", held).where(f"probe <= {probes} OR held - size < {enough}"))
+        return questions.join(chosen, "question_id").select("question_id", "embedding", "cell")
+
+
+def _as_questions(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("passage_id AS question_id", "embedding")
+
+
+def _probes_needed(entries: DataFrame, size: int, tree: CellTree) -> DataFrame:
+    """For each true neighbour of some of the ``size`` entries, the ``probe`` at which a search finds it."""
+    trials = materialize(_as_questions(entries.where(F.xxhash64("passage_id") % max(1, size // _TRIALS) == 0)))
+    exact = VectorSearch(("passage_id", "cell"), _NEIGHBOURS_PER_TRIAL + 1).search(trials, entries)
+    return (
+        exact.where("question_id != passage_id")
+        .join(tree.descend(trials, _MOST_PROBES), ["question_id", "cell"], "left")
+        .selectExpr("question_id", "passage_id", f"coalesce(probe, {_MOST_PROBES}) AS probe")
+    )

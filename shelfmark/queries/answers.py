@@ -13,8 +13,8 @@ from shelfmark.plans.answering import (
 )
 from shelfmark.plans.lakehouse import Lakehouse
 from shelfmark.schemas import RETRIEVAL
+from shelfmark.scratch import output_folder
 from shelfmark.sources.inputs import read_input
-from shelfmark.sources.scratch import output_folder
 
 
 def gold_cited_answers(

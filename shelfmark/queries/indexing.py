@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.vectors import is_usable
-from shelfmark.operators.bm25 import KeywordIndex, count_terms, term_statistics
 from shelfmark.operators.documents import describe_gold, find_shared_chunks, split_into_chunks
 from shelfmark.operators.encoders import Encoder, hashing_encoder
+from shelfmark.operators.keyword_index import KeywordIndex, Vocabulary, count_terms
 from shelfmark.operators.layers import gold_of_landed
 from shelfmark.plans.indexing import ChunkCollection, embed_collection, load_embeddings, refresh_chunks
-from shelfmark.plans.vector_index import VectorIndex
+from shelfmark.plans.vector_index import store_by_stable_cells
 from shelfmark.schemas import GOLD_GROUP
+from shelfmark.scratch import materialize, output_folder
 from shelfmark.sources.inputs import read_input, read_input_spread
-from shelfmark.sources.scratch import materialize, output_folder
 from shelfmark.sources.tables import SnapshotTable
 
 
@@ -54,7 +54,7 @@ def ambiguous_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 def bm25_term_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the vocabulary of the keyword index: frequencies and idf per term, with corpus statistics."""
     counts = count_terms(read_input_spread(spark, data_dir, "passages"), ["passage_id"], "passage_text")
-    return SnapshotTable(output_folder(spark, output_dir) / "terms").store(term_statistics(counts))
+    return SnapshotTable(output_folder(spark, output_dir) / "terms").store(Vocabulary.of(counts).as_table())
 
 
 def bm25_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,6 +76,6 @@ def vector_collection_build(
 
 def vector_index_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None, cells: int = 16) -> DataFrame:
     """Divide the passages into stable cells of similar vectors, and store them by cell with the centres."""
-    index = VectorIndex(output_folder(spark, output_dir) / "index")
-    index.build_stable(read_input(spark, data_dir, "passages").where(is_usable(F.col("embedding"))), cells)
-    return index.entries.read().select("passage_id", "cell", "distance")
+    usable = read_input(spark, data_dir, "passages").where(is_usable(F.col("embedding")))
+    stored = store_by_stable_cells(usable, output_folder(spark, output_dir) / "cells", cells)
+    return stored.select("passage_id", "cell", "distance")

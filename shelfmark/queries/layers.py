@@ -9,8 +9,8 @@ from shelfmark.operators.layers import distinct_records, in_listing_order, lates
 from shelfmark.plans.lakehouse import Lakehouse, build_on_landed, rebuild_layers
 from shelfmark.plans.merging import LoadedLayers
 from shelfmark.schemas import BOOK_FIELDS, LAKEHOUSE
+from shelfmark.scratch import output_folder
 from shelfmark.sources.inputs import read_input, read_submitted_records
-from shelfmark.sources.scratch import output_folder
 
 
 def lakehouse_rebuild(

@@ -18,9 +18,9 @@ from shelfmark.operators.quality import (
 from shelfmark.plans.gate import check_stored_layers, promote_loads
 from shelfmark.plans.lakehouse import Lakehouse, build_on_landed
 from shelfmark.schemas import GOLD_GROUP, QUALITY_GATE, START
+from shelfmark.scratch import output_folder
 from shelfmark.sources.formats import JSON
 from shelfmark.sources.inputs import read_input
-from shelfmark.sources.scratch import output_folder
 from shelfmark.sources.tables import BatchTable
 
 

@@ -10,8 +10,8 @@ from shelfmark.operators.quality import GATE_RULES, Rule
 from shelfmark.plans.flows import StagedRun, refresh_with_updates
 from shelfmark.plans.lakehouse import Lakehouse
 from shelfmark.schemas import QUALITY_GATE, STAGES
+from shelfmark.scratch import output_folder
 from shelfmark.sources.inputs import read_input, read_submitted_records
-from shelfmark.sources.scratch import output_folder
 
 
 def staged_run(

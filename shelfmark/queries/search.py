@@ -9,10 +9,10 @@ from shelfmark.operators import relevance
 from shelfmark.operators.fusion import RANK_CONSTANT
 from shelfmark.operators.rerank import PairScorer
 from shelfmark.plans.answering import PassageSearch, search_books
-from shelfmark.plans.vector_index import VectorIndex
+from shelfmark.plans.vector_index import COARSE_CELLS, FINE_CELLS, VectorIndex
 from shelfmark.schemas import GOLD_GROUP
+from shelfmark.scratch import materialize, output_folder
 from shelfmark.sources.inputs import read_input
-from shelfmark.sources.scratch import materialize, output_folder
 
 # The questions whose id is a multiple of this are kept out of training, to judge the reranker by.
 _HOLD_OUT_EVERY = 5
@@ -37,15 +37,21 @@ def dense_search_filtered(spark: SparkSession, data_dir: str, top_k: int = 5) ->
 def dense_search_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None, top_k: int = 5) -> DataFrame:
     """Build a stored index of the passages, and answer each question from the few cells nearest to it."""
     questions = read_input(spark, data_dir, "test_questions").where(is_usable(F.col("embedding")))
-    found = _vector_index(spark, data_dir, output_dir).search(questions, top_k)
+    found = _vector_index(spark, data_dir, output_dir, FINE_CELLS).search(questions, top_k)
     return found.select("question_id", "rank", "passage_id", "distance")
 
 
+def vector_index_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None, top_k: int = 5) -> DataFrame:
+    """Show for each question how much the approximate index loses against exact search."""
+    found = dense_search_approx(spark, data_dir, output_dir, top_k)
+    return relevance.measure_recall(found, dense_search(spark, data_dir, top_k))
+
+
 def passage_neighbor_graph(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top_k: int = 5
 ) -> DataFrame:
     """Link every passage to about its nearest others, comparing it only with the cells near it."""
-    return _vector_index(spark, data_dir, output_dir).neighbours(top_k)
+    return _vector_index(spark, data_dir, output_dir, COARSE_CELLS).neighbours(top_k)
 
 
 def hybrid_fusion(spark: SparkSession, data_dir: str, top_k: int = 5, rank_constant: int = RANK_CONSTANT) -> DataFrame:
@@ -108,8 +114,8 @@ def _search(spark: SparkSession, data_dir: str, top_k: int, lowercase: bool = Tr
     return PassageSearch(passages, questions, top_k, lowercase)
 
 
-def _vector_index(spark: SparkSession, data_dir: str, output_dir: str | None) -> VectorIndex:
+def _vector_index(spark: SparkSession, data_dir: str, output_dir: str | None, fineness: float) -> VectorIndex:
     passages = read_input(spark, data_dir, "passages").select("passage_id", "embedding")
     index = VectorIndex(output_folder(spark, output_dir) / "index")
-    index.build_for_search(passages.where(is_usable(F.col("embedding"))))
+    index.build(passages.where(is_usable(F.col("embedding"))), fineness)
     return index

@@ -7,8 +7,8 @@ from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.plans.ingestion import split_submissions
 from shelfmark.plans.lakehouse import Lakehouse
 from shelfmark.schemas import BOOK_FIELDS
+from shelfmark.scratch import output_folder
 from shelfmark.sources.inputs import read_input, read_submitted_records
-from shelfmark.sources.scratch import output_folder
 
 
 def validate_submissions(

@@ -14,8 +14,8 @@ from shelfmark.operators.messages import (
 from shelfmark.plans.ingestion import confirm_delivery, publish_validated
 from shelfmark.plans.lakehouse import Lakehouse
 from shelfmark.schemas import ACCEPTED_BOOK, BOOK_FIELDS, INGESTION
+from shelfmark.scratch import output_folder
 from shelfmark.sources.inputs import input_location, read_input, read_submitted_records
-from shelfmark.sources.scratch import output_folder
 from shelfmark.sources.topics import FolderTopic, Topic
 from shelfmark.streaming.runner import drain_to_files
 

@@ -7,8 +7,8 @@ from shelfmark.operators import update_reports
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.plans.merging import LoadedLayers, merge_updates, merge_updates_strictly
 from shelfmark.schemas import BOOK_FIELDS, GOLD_GROUP
+from shelfmark.scratch import materialize, output_folder
 from shelfmark.sources.inputs import read_input
-from shelfmark.sources.scratch import materialize, output_folder
 from shelfmark.sources.tables import SnapshotTable
 
 

@@ -7,8 +7,8 @@ from shelfmark.operators.uploads import describe_files, infer_column_types, read
 from shelfmark.plans.lakehouse import Lakehouse
 from shelfmark.plans.uploads import append_fitting_files, load_uploads
 from shelfmark.schemas import BOOK_FIELDS
+from shelfmark.scratch import output_folder
 from shelfmark.sources.inputs import read_input, read_input_spread
-from shelfmark.sources.scratch import output_folder
 from shelfmark.sources.tables import BatchTable
 
 

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from shelfmark.sources.locations import Location
+from shelfmark.locations import Location
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,11 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and compute the named aggregates in the same pass."""
+def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and compute the named totals in the same pass. A total of no rows is 0."""
     measured = Observation()
-    stored = materialize(rows.observe(measured, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, measured.get
+    stored = materialize(rows.observe(measured, *(value.alias(name) for name, value in totals.items())))
+    return stored, {name: total or 0 for name, total in measured.get.items()}
 
 
 def _make_root(spark: SparkSession, shared: str | None) -> Location:

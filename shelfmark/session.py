@@ -9,6 +9,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing, chunking and scoring cost far more per byte than the default of 1 MB assumes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A whole run compiles more than the default 100 classes, and many of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

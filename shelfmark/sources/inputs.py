@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.errors import EmptyInputError, MissingInputError
+from shelfmark.locations import Location
 from shelfmark.schemas import INPUT_TABLES
 from shelfmark.sources.formats import CSV
-from shelfmark.sources.locations import Location
 
 # A backlog is worked off in micro-batches of this many input bytes for each core of the cluster.
 _BATCH_BYTES_PER_CORE = 256 << 20

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.errors import BatchOrderError
+from shelfmark.locations import Location
 from shelfmark.operators.merge import last_changes
-from shelfmark.sources.locations import Location
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from shelfmark import __version__
 from shelfmark.functions.times import utc_now
+from shelfmark.locations import Location
 from shelfmark.schemas import COMPLETE, FAIL, RUN_EVENT, START
-from shelfmark.sources.locations import Location
 
 logger = logging.getLogger(__name__)
 

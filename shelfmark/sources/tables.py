@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfmark.errors import MissingInputError
+from shelfmark.locations import Location
 from shelfmark.operators.guards import conform
 from shelfmark.sources.formats import PARQUET, FileFormat
-from shelfmark.sources.locations import Location
 
 
 class _NumberedFolders:

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.times import time_literal, utc_now
+from shelfmark.locations import Location
 from shelfmark.schemas import MESSAGE
 from shelfmark.sources.inputs import stream_parquet
-from shelfmark.sources.locations import Location
 from shelfmark.sources.tables import BatchTable
 
 # A message id is its partition followed by this many bits of offset.

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.times import micros_between
+from shelfmark.locations import Location
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.messages import decode_messages
 from shelfmark.operators.ordering import with_next
 from shelfmark.operators.skew import salted_join
 from shelfmark.sources.keyed_table import KeyedTable
-from shelfmark.sources.locations import Location
 from shelfmark.sources.tables import BatchTable
 from shelfmark.streaming.runner import drain
 

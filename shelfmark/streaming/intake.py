@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.locations import Location
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.layers import retype_accepted, stamp
 from shelfmark.operators.merge import newer_than_stored
@@ -12,7 +13,6 @@ from shelfmark.operators.update_reports import ISSUE_ORDER
 from shelfmark.plans.merging import as_silver_rows, starting_silver
 from shelfmark.schemas import ACCEPTED_BOOK, BOOK_FIELDS, GOLD_GROUP, SILVER_BOOK
 from shelfmark.sources.keyed_table import KeyedTable
-from shelfmark.sources.locations import Location
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 from shelfmark.streaming.runner import drain, once_per_message
 

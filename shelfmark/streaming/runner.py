@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.locations import Location
+from shelfmark.scratch import scratch_folder
 from shelfmark.sources.keyed_table import KeyedTable
-from shelfmark.sources.locations import Location
-from shelfmark.sources.scratch import scratch_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 

@@ -1,7 +1,7 @@
 import pytest
 
+from shelfmark.locations import Location
 from shelfmark.session import build_session
-from shelfmark.sources.locations import Location
 from tests.odd_tables import ODD_TABLES
 from tests.support import sample_tables, write_tables
 

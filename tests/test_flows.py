@@ -6,10 +6,10 @@ from uuid import UUID
 import pytest
 
 from shelfmark.errors import EmptyInputError
+from shelfmark.locations import Location
 from shelfmark.plans.lakehouse import Lakehouse
 from shelfmark.queries import layers, runs, updates, updates_sql
 from shelfmark.queries.shared_sql import ACCEPTED, FIELDS
-from shelfmark.sources.locations import Location
 from tests.odd_tables import ODD_TABLES
 from tests.support import assert_same_rows, raw_book, rows_of, run_sql, write_tables
 

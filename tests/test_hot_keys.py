@@ -47,7 +47,8 @@ def test_an_ordered_scan_equals_a_window_but_splits_the_hot_key(many_tasks, skew
             "previous": F.last("value", True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
         }
     )
-    scanned = scan_in_order(skewed, ["key"], ["id"], carry="value")
+    scanned = scan_in_order(skewed, ["key"], ["id"], carry="value", rows_per_task=100)
+    assert_same_rows(scan_in_order(skewed, ["key"], ["id"], carry="value"), expected)
     assert_same_rows(scanned, expected)
     assert largest_share(scanned) < 0.66
 
@@ -56,10 +57,11 @@ def test_the_next_value_is_found_across_tasks(many_tasks, skewed):
     later = Window.partitionBy("key").orderBy("id").rowsBetween(1, Window.unboundedFollowing)
     expected = skewed.withColumn("next", F.first("value", True).over(later))
     assert_same_rows(with_next(skewed, ["key"], ["id"], "value"), expected)
+    assert_same_rows(with_next(skewed, ["key"], ["id"], "value", rows_per_task=100), expected)
 
 
-def test_a_whole_table_is_numbered_without_a_single_partition(many_tasks, skewed):
-    numbered = scan_in_order(skewed, [], ["id"])
+def test_a_table_too_large_for_a_task_is_numbered_without_a_single_partition(many_tasks, skewed):
+    numbered = scan_in_order(skewed, [], ["id"], rows_per_task=100)
     assert numbered.where("position != id").isEmpty()
     assert "SinglePartition" not in plan_of(numbered)
 

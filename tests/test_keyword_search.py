@@ -2,13 +2,13 @@
 
 import math
 from collections import Counter
-from dataclasses import replace
 from random import Random
 
 import pytest
 
-from shelfmark.operators.bm25 import KeywordIndex
+from shelfmark.operators.bm25 import KeywordSearch
 from shelfmark.operators.fusion import fuse, stack_lists
+from shelfmark.operators.keyword_index import KeywordIndex
 from tests.support import frame, rows_of
 
 _random = Random(5)
@@ -57,22 +57,30 @@ def case(spark, request):
     return texts, questions, KeywordIndex.build(corpus, ["book", "n"], "text"), asked
 
 
-@pytest.mark.parametrize(
-    "strategy",
-    [{}, {"exhaustive_pairs": 0}, {"broadcast_bytes": 0}, {"exhaustive_pairs": 0, "broadcast_bytes": 0}],
-    ids=["exhaustive", "pruned", "shuffled", "pruned and shuffled"],
-)
+# The questions measure less than this and the larger corpus more.
+QUESTIONS_ONLY = 30_000
+STRATEGIES = {
+    "corpus broadcast": {},
+    "corpus broadcast and pruned": {"exhaustive_pairs": 0},
+    "questions broadcast": {"broadcast_bytes": QUESTIONS_ONLY},
+    "questions broadcast and pruned": {"broadcast_bytes": QUESTIONS_ONLY, "exhaustive_pairs": 0},
+    "shuffled": {"broadcast_bytes": 0},
+    "shuffled with many pairs": {"broadcast_bytes": 0, "exhaustive_pairs": 0},
+}
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES.values(), ids=STRATEGIES)
 @pytest.mark.parametrize("per_book", [False, True], ids=["passages", "books"])
 def test_every_strategy_finds_the_exact_top(case, strategy, per_book):
     texts, questions, index, asked = case
-    found = replace(index, **strategy).search(asked, 3, best_per=["book"] if per_book else [])
+    found = KeywordSearch(index, 3, ["book"] if per_book else [], **strategy).search(asked)
     assert rows_of(found, "question_id", "rank", "n", "score") == search_by_hand(texts, questions, 3, per_book)
 
 
 @pytest.mark.parametrize("strategy", [{}, {"exhaustive_pairs": 0}], ids=["exhaustive", "pruned"])
 def test_a_padded_list_is_filled_with_passages_at_zero(case, strategy):
     texts, questions, index, asked = case
-    found = replace(index, **strategy).search(asked, 5, pad=True)
+    found = KeywordSearch(index, 5, **strategy).search(asked, pad=True)
     assert rows_of(found, "question_id", "rank", "n", "score") == search_by_hand(texts, questions, 5, pad=True)
 
 

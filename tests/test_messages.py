@@ -7,13 +7,13 @@ from datetime import datetime
 import pytest
 
 from shelfmark.errors import EmptyInputError, MissingColumnsError, MissingInputError
+from shelfmark.locations import Location
 from shelfmark.operators.messages import decode_messages, encode_messages, find_offset_gaps
 from shelfmark.plans.ingestion import confirm_delivery, publish_validated
 from shelfmark.queries import topic as jobs
 from shelfmark.queries.layers_sql import LATEST_PER_ISBN
 from shelfmark.queries.shared_sql import ACCEPTED, FIELDS
 from shelfmark.schemas import ACCEPTED_BOOK, BOOK_FIELDS
-from shelfmark.sources.locations import Location
 from shelfmark.sources.topics import FolderTopic, from_kafka_records
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, typed_book
 

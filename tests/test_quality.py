@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 
 from shelfmark.errors import LayerInvariantError, QualityGateError
+from shelfmark.locations import Location
 from shelfmark.operators.quality import GATE_RULES, Rule, check_layers, judge_decisions, run_suite
 from shelfmark.plans.gate import check_stored_layers, check_with_evidence, enforce_decision
 from shelfmark.plans.lakehouse import Lakehouse, LayerCounts
 from shelfmark.queries.quality import gated_load_promotion, quality_gate
 from shelfmark.sources.inputs import read_input
-from shelfmark.sources.locations import Location
 from shelfmark.sources.run_log import Run
 from shelfmark.sources.tables import BatchTable
 from tests.support import at, frame, plan_of, rows_of, typed_book, write_tables

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import BatchOrderError, DuplicateKeyError, MissingInputError, SchemaMismatchError
 from shelfmark.operators.merge import merge
+from shelfmark.scratch import materialize
 from shelfmark.sources.formats import CSV, JSON
 from shelfmark.sources.keyed_table import KeyedTable
-from shelfmark.sources.scratch import materialize
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 from tests.support import frame, plan_of, rows_of
 

@@ -4,11 +4,11 @@ import csv
 import io
 from pathlib import Path
 
+from shelfmark.locations import Location
 from shelfmark.operators.uploads import infer_column_types, read_records
 from shelfmark.plans.uploads import append_fitting_files
 from shelfmark.queries.uploads import uploads_to_gold
 from shelfmark.schemas import BOOK_FIELDS
-from shelfmark.sources.locations import Location
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 from tests.odd_tables import ODD_TABLES
 from tests.support import SOUND_BOOK, frame, rows_of
