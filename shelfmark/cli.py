@@ -19,10 +19,10 @@ from shelfmark.plans.answering import Retriever, answer_from_gold
 from shelfmark.plans.flows import StagedRun
 from shelfmark.plans.ingestion import publish_validated
 from shelfmark.plans.lakehouse import Lakehouse
-from shelfmark.schemas import INGESTION, REGISTRY_YEAR
+from shelfmark.schemas import INGESTION, REGISTRY_YEAR, STAGES
 from shelfmark.scratch import scratch_folder
 from shelfmark.session import build_session
-from shelfmark.sources.inputs import read_csv, read_input, read_submitted_records
+from shelfmark.sources.inputs import read_csv, read_csv_inferred, read_input, read_submitted_records
 from shelfmark.sources.tables import SnapshotTable
 from shelfmark.sources.topics import FolderTopic, KafkaTopic, Topic
 
@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfmark", description="Jobs of the book registry.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
-    parser.add_argument("--current-year", type=int, default=REGISTRY_YEAR, help="the last year of publication to accept")
+    parser.add_argument("--current-year", type=int, default=REGISTRY_YEAR, help="last year of publication to accept")
     parser.add_argument("--topic", help=f"a folder, or {_KAFKA_PREFIX}SERVERS/NAME")
     parser.add_argument("--encoder", help="folder of a pretrained sentence encoder")
     parser.add_argument("--reranker", help="folder of a pretrained cross-encoder")
@@ -62,7 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data-dir", help="folder with the submissions and reader_questions tables")
     source.add_argument("--csv", help="raw submissions as CSV with header")
     flow.add_argument("--question", action="append", default=[], help="answer this instead of the readers' questions")
-    flow.add_argument("--resume", action="store_true", help="go on with the latest flow, quarantining what fails the gate")
+    part = flow.add_mutually_exclusive_group()
+    part.add_argument("--resume", action="store_true", help="go on with the latest flow, quarantining what fails")
+    part.add_argument("--stage", choices=STAGES, help="run only this stage, as one task of a scheduler")
+
+    command("inspect", _inspect).add_argument("csv")
 
     publish = command("publish", _publish)
     publish.add_argument("lakehouse")
@@ -82,6 +86,8 @@ def _parser() -> argparse.ArgumentParser:
             flag = f"--{parameter.name.replace('_', '-')}"
             if parameter.name == "output_dir":
                 named.add_argument(flag, help="where the job keeps its tables")
+            elif parameter.name == "model_dir":
+                named.add_argument(flag, required=True, help="folder with model.onnx and tokenizer.json")
             elif parameter.annotation is int:
                 named.add_argument(flag, type=int, default=parameter.default)
             elif parameter.annotation is bool:
@@ -99,12 +105,22 @@ def _flow(spark: SparkSession, options: argparse.Namespace) -> None:
         asks = _asks(spark, options.question)
     else:
         asks = read_input(spark, options.data_dir, "reader_questions")
-    year = options.current_year
-    run = StagedRun(_lakehouse(spark, options), submissions, asks, book_contract(year), gate_rules(year), _retriever(options))
-    outcome = run.resume() if options.resume else run.start()
+    contract, rules = book_contract(options.current_year), gate_rules(options.current_year)
+    run = StagedRun(_lakehouse(spark, options), submissions, asks, contract, rules, _retriever(options))
+    if options.stage:
+        outcome = run.advance(options.stage)
+    else:
+        outcome = run.resume() if options.resume else run.start()
     outcome.raise_if_failed()
 
 
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the inferred column types and the first records of a CSV."""
+    records = read_csv_inferred(Location(spark, options.csv))
+    records.printSchema()
+    records.show(5, truncate=60)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish a validated CSV to the topic."""
     house = _lakehouse(spark, options)

@@ -29,6 +29,10 @@ class BatchOrderError(ShelfmarkError):
     """A new batch is numbered below one that has been applied already."""
 
 
+class StageOrderError(ShelfmarkError):
+    """A stage was asked for before those that it builds on had completed."""
+
+
 class LayerInvariantError(ShelfmarkError):
     """The row counts of Bronze, Silver and Gold contradict each other."""
 

@@ -9,28 +9,28 @@ from pyspark.sql import functions as F
 from shelfmark.operators.skew import salted_join
 from shelfmark.scratch import materialize, materialize_measured
 
-# Once no more edges than this are left, one task finishes faster than further rounds would.
+# Once no more edges than this are left, one task finishes faster than further steps would.
 FINAL_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
     """Label each ``node`` of the edges (``a``, ``b``) with a ``component``, one of that component's nodes.
 
-    In each round, every node merges into its neighbour with the lowest hash. The graph shrinks by
-    a constant factor whatever its shape, so even long chains take logarithmically many rounds.
+    In each step, every node merges into its neighbour with the lowest hash. The graph shrinks by
+    a constant factor whatever its shape, so even long chains take logarithmically many steps.
     """
-    rounds = []
+    contractions = []
     edges, size = _store_edges(edges)
     while size > final_edges:
-        leaders = materialize(_choose_leaders(edges, seed=len(rounds)))
-        rounds.append(leaders)
+        leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
+        contractions.append(leaders)
         for end, other in (("a", "b"), ("b", "a")):
             renamed = salted_join(edges, leaders.withColumnRenamed("node", end), [end], spread_by=[other])
             edges = renamed.select(F.col("leader").alias(end), other)
         edges, size = _store_edges(edges)
 
     labels = materialize(edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint"))
-    for leaders in reversed(rounds):
+    for leaders in reversed(contractions):
         known = labels.withColumnRenamed("node", "leader")
         traced = salted_join(leaders, known, ["leader"], spread_by=["node"], how="left")
         labels = materialize(traced.selectExpr("node", "coalesce(component, leader) AS component"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.json_text import json_fields
 from shelfmark.functions.times import time_text
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
-from shelfmark.operators.ordering import scan_in_order
+from shelfmark.operators.ordering import latest_per_key, scan_in_order
 from shelfmark.schemas import BOOK_FIELDS
 from shelfmark.scratch import materialize
 
@@ -74,6 +74,16 @@ def reconcile_by_book(accepted: DataFrame, messages: DataFrame, contract: Contra
     )
 
 
+def find_undelivered(accepted: DataFrame, messages: DataFrame, contract: Contract = BOOK_CONTRACT) -> DataFrame:
+    """Each book's last accepted record, if no valid message carries exactly its ten values.
+
+    Earlier records are left out: sent again now, they would overwrite newer ones downstream.
+    """
+    arrived = contract.accepted(decode_messages(messages)).select(*BOOK_FIELDS).distinct()
+    last = latest_per_key(accepted.select("submission_id", *BOOK_FIELDS), ["book_id"], ["submission_id"])
+    return last.join(arrived, list(BOOK_FIELDS), "left_anti").select(*last.columns)
+
+
 def find_offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of offsets that are absent between the first and last seen in each partition."""
     # Offsets are gathered in blocks of bounded size, so a busy partition spreads over many tasks.

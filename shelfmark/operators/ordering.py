@@ -96,12 +96,13 @@ class _Scan:
     def _in_pieces(self, rows: DataFrame) -> DataFrame:
         """Cut the rows into equal ranges, scan each key's piece of each range alone, and stitch the pieces."""
         # Range bounds are drawn at random, so the pieces are stored: every reader and retry sees the same.
-        ranges = rows.repartitionByRange(*self.keys, *self._sort).withColumn("_range", F.spark_partition_id())
-        pieces, piece = materialize(ranges), ["_range", *self.keys]
+        ranges = rows.repartitionByRange(*self.keys, *self._sort)
+        pieces = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_key": key_hash(self.keys)}))
+        piece = ["_range", "_key", *self.keys]
 
         last_by = F.min_by if self.descending else F.max_by
         final_value = last_by(self._value, F.when(self._value.isNotNull(), F.struct(*self.order)))
-        across = Window.partitionBy(*self.keys).orderBy("_range")
+        across = Window.partitionBy("_key", *self.keys).orderBy("_range")
         # The broadcast has one row per piece, so no more than there are ranges and hot keys together.
         seams = (
             pieces.groupBy(*piece)

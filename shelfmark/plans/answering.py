@@ -22,7 +22,7 @@ from shelfmark.schemas import GOLD_GROUP
 from shelfmark.scratch import materialize
 from shelfmark.sources.tables import SnapshotTable
 
-GOLD_CHUNK_IDS = ("position", "chunk_index")
+_GOLD_CHUNK_IDS = ("position", "chunk_index")
 _GOLD_SOURCE = ("doc_id", *GOLD_GROUP, "number_of_books")
 _PASSAGE_IDS = ("passage_id",)
 
@@ -115,12 +115,37 @@ def gold_chunks(gold: DataFrame, text: str = "long_text", size: int = 15, overla
     return split_into_chunks(documents, text, "position", size, overlap)
 
 
+class KeywordAnswers:
+    """Answers from the best chunk about Gold by keyword alone. Gold is indexed once, for any number of calls."""
+
+    def __init__(self, gold: DataFrame):
+        self._chunks = materialize(gold_chunks(gold))
+        self._search = KeywordSearch(KeywordIndex.build(self._chunks, _GOLD_CHUNK_IDS, "chunk_text"), k=1)
+
+    def best_chunks(self, asks: DataFrame) -> DataFrame:
+        """Each different question that shares a token with a chunk, with the best one and its grounded answer."""
+        questions = distinct_questions(asks)
+        best = self._search.search(questions).join(questions, "question_id")
+        return with_grounded_answer(look_up(best, self._chunks, _GOLD_CHUNK_IDS))
+
+
+def find_stale_answers(drift: DataFrame, asks: DataFrame) -> DataFrame:
+    """The asks whose keyword answer from the earlier Gold of `compare_gold` cites a count that no longer holds."""
+    earlier = drift.where("books_before > 0").selectExpr(*GOLD_GROUP, "books_before AS number_of_books")
+    group = F.struct(*GOLD_GROUP).alias("gold_group")
+    changed = drift.where("difference != 0").select(group, F.col("books_after").alias("current_books"))
+    cited = KeywordAnswers(earlier).best_chunks(asks).select("question", "citation", "number_of_books", group)
+    return hand_out(asks, cited.join(changed, "gold_group")).selectExpr(
+        "ask_id", "citation", "number_of_books AS cited_books", "current_books"
+    )
+
+
 def answer_from_gold(
     gold: DataFrame, asks: DataFrame, collection: SnapshotTable, retriever: Retriever = DEFAULT_RETRIEVER
 ) -> DataFrame:
     """One grounded, cited answer for each row of ``ask_id`` and ``question`` that has a word."""
     embed_collection(gold_chunks(gold), collection, retriever.encoder)
-    best = retriever.retrieve(collection.read(), GOLD_CHUNK_IDS, materialize(distinct_questions(asks)), keep=1)
+    best = retriever.retrieve(collection.read(), _GOLD_CHUNK_IDS, materialize(distinct_questions(asks)), keep=1)
     columns = ["question", "doc_id", "answer", "citation", "retrieved_passage"]
     return hand_out(asks, with_grounded_answer(best).select(*columns)).select("ask_id", *columns)
 
@@ -134,7 +159,7 @@ def write_answer_documents(
 ) -> int:
     """Store an answer of three cited passages about Gold for each ask; return the chunks indexed."""
     indexed = embed_collection(gold_chunks(gold, "short_text", size=20), collection, retriever.encoder)
-    best = retriever.retrieve(collection.read(), GOLD_CHUNK_IDS, materialize(distinct_questions(asks)), keep=3)
+    best = retriever.retrieve(collection.read(), _GOLD_CHUNK_IDS, materialize(distinct_questions(asks)), keep=3)
     cited = cite_passages(best, ["question_id", "question"], "rank", "chunk_text", _GOLD_SOURCE)
     answers.replace(
         hand_out(asks, cited).selectExpr(

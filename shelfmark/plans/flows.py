@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.errors import MissingInputError, ShelfmarkError
+from shelfmark.errors import MissingInputError, ShelfmarkError, StageOrderError
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.layers import distinct_records, retype, retype_accepted, stamp
 from shelfmark.operators.lineage import restart_points
@@ -55,7 +55,7 @@ class StagedRun:
     """Ingestion, lakehouse, quality gate and retrieval.
 
     The stages hand over only through the lakehouse, so a flow can be resumed by another process,
-    and a scheduler can call `run_stages` with one stage per task.
+    and a scheduler can call `advance` with one stage per task.
     """
 
     house: Lakehouse
@@ -67,26 +67,55 @@ class StagedRun:
 
     def start(self) -> Outcome:
         """Run all stages as a new flow."""
-        return self.run_stages(_latest_flow(self.house) + 1, STAGES)
+        return self._run_stages(_latest_flow(self.house) + 1, STAGES)
 
     def resume(self) -> Outcome:
         """Go on with the latest flow from its first unfinished stage, as the stored lineage shows it.
 
         If that is the gate, the Silver rows that offend it are quarantined first.
         """
+        flow_id, attempt, pending = self._progress()
+        repair = (REPAIR,) if pending[:1] == (QUALITY_GATE,) else ()
+        return self._run_stages(flow_id, (*repair, *pending), attempt + 1)
+
+    def advance(self, stage: str) -> Outcome:
+        """Run one stage. Ingestion opens a new flow; any other needs all before it done in the latest flow.
+
+        A stage that is done already is not run again, so a retried task cannot get past the gate.
+        """
+        if stage == INGESTION:
+            return self._run_stages(_latest_flow(self.house) + 1, [stage])
+        flow_id, attempt, pending = self._progress()
+        if stage in pending[1:]:
+            raise StageOrderError(f"{stage} cannot run before {pending[0]} has completed.")
+        return self._run_stages(flow_id, [stage] if stage in pending else [], attempt)
+
+    def report(self, flow_id: int) -> DataFrame:
+        """From lineage, each ended stage of a flow: attempt, stage, status, amount and run_id."""
+        amounts = (F.when(F.col("job_name") == stage, _facet(name)) for stage, name in _AMOUNT_FACETS.items())
+        return (
+            self._events(flow_id)
+            .where("event_type != 'START'")
+            .select(
+                _facet("attempt").cast("int").alias("attempt"),
+                F.col("job_name").alias("stage"),
+                F.col("event_type").alias("status"),
+                F.coalesce(*amounts, F.lit(0)).alias("amount"),
+                "run_id",
+            )
+        )
+
+    def _progress(self) -> tuple[int, int, tuple[str, ...]]:
+        """The latest flow's id, its last attempt, and its stages from the first unfinished one on."""
         flow_id = _latest_flow(self.house)
         events = self._events(flow_id)
         attempt = events.agg(F.max(_facet("attempt"))).scalar()
         state = restart_points(events).select("resume_at", attempt.alias("attempt")).first()
         if state is None:
             raise MissingInputError(f"No flow has been started in {self.house.root}.")
-        if state.resume_at is None:
-            return Outcome(flow_id)
-        stages = STAGES[STAGES.index(state.resume_at) :]
-        repair = (REPAIR,) if state.resume_at == QUALITY_GATE else ()
-        return self.run_stages(flow_id, (*repair, *stages), (state.attempt or 1) + 1)
+        return flow_id, state.attempt or 1, STAGES[STAGES.index(state.resume_at) :] if state.resume_at else ()
 
-    def run_stages(self, flow_id: int, stages: Sequence[str], attempt: int = 1) -> Outcome:
+    def _run_stages(self, flow_id: int, stages: Sequence[str], attempt: int = 1) -> Outcome:
         """Run the named stages in turn, up to the first that refuses to go on.
 
         Any other error is recorded in lineage too, and raised.
@@ -108,21 +137,6 @@ class StagedRun:
                 return Outcome(flow_id, stage, failure)
         return Outcome(flow_id)
 
-    def report(self, flow_id: int) -> DataFrame:
-        """From lineage, each ended stage of a flow: attempt, stage, status, amount and run_id."""
-        amounts = (F.when(F.col("job_name") == stage, _facet(name)) for stage, name in _AMOUNT_FACETS.items())
-        return (
-            self._events(flow_id)
-            .where("event_type != 'START'")
-            .select(
-                _facet("attempt").cast("int").alias("attempt"),
-                F.col("job_name").alias("stage"),
-                F.col("event_type").alias("status"),
-                F.coalesce(*amounts, F.lit(0)).alias("amount"),
-                "run_id",
-            )
-        )
-
     def _events(self, flow_id: int) -> DataFrame:
         return self.house.run_log.events().where(F.col("flow_id") == flow_id)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from shelfmark.locations import Location
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.guards import require_columns, require_rows
-from shelfmark.operators.messages import count_deliveries, encode_messages
+from shelfmark.operators.messages import count_deliveries, encode_messages, find_undelivered
 from shelfmark.schemas import BOOK_FIELDS
 from shelfmark.scratch import materialize
 from shelfmark.sources.inputs import read_csv
@@ -59,3 +59,12 @@ def confirm_delivery(accepted: DataFrame, topic: Topic) -> DataFrame:
     level = logging.WARNING if counts.is_short else logging.INFO
     logger.log(level, "Consumed %d of %d expected records.", counts.consumed_count, counts.expected_count)
     return report
+
+
+def resend_undelivered(
+    accepted: DataFrame, messages: DataFrame, topic: Topic, contract: Contract = BOOK_CONTRACT
+) -> DataFrame:
+    """Publish the records that were lost or garbled among the ``messages``, and return them."""
+    undelivered = materialize(find_undelivered(accepted, messages, contract))
+    logger.info("Sent %d records again.", topic.publish(encode_messages(undelivered)))
+    return undelivered

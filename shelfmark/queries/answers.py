@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators.layers import gold_of_landed
+from shelfmark.operators.update_reports import compare_gold
 from shelfmark.plans.answering import (
     DEFAULT_RETRIEVER,
     PassageSearch,
     Retriever,
     answer_from_books,
     answer_from_gold,
+    find_stale_answers,
     write_answer_documents,
 )
 from shelfmark.plans.lakehouse import Lakehouse
 from shelfmark.schemas import RETRIEVAL
-from shelfmark.scratch import output_folder
+from shelfmark.scratch import materialize, output_folder
 from shelfmark.sources.inputs import read_input
 
 
@@ -52,3 +54,9 @@ def book_text_answers(
     texts, questions = read_input(spark, data_dir, "book_texts"), read_input(spark, data_dir, "test_questions")
     best = answer_from_books(texts, questions, house.collection, house.answers, retriever)
     return best.select("question_id", "rank", "chunk_id", "book_id", "chunk_text", "dense_rank", "bm25_rank")
+
+
+def stale_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the readers who get a wrong count if they are answered from a Gold that predates the updates."""
+    drift = compare_gold(read_input(spark, data_dir, "landed_books"), read_input(spark, data_dir, "book_updates"))
+    return find_stale_answers(materialize(drift), read_input(spark, data_dir, "reader_questions"))

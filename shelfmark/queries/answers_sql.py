@@ -1,6 +1,8 @@
 """Reference SQL for the answers that involve no encoder or reranker."""
 
 from shelfmark.queries.search_sql import FUSED
+from shelfmark.queries.shared_sql import BEST_GOLD_CHUNKS
+from shelfmark.queries.updates_sql import GOLD_DRIFT
 
 CITED_PASSAGES = f"""
 WITH {FUSED},
@@ -14,3 +16,12 @@ SELECT question_id, question AS query, coalesce(joined, '') AS answer, coalesce(
        (SELECT count(*) FROM passages) AS chunks_indexed
 FROM test_questions LEFT JOIN cited USING (question_id)
 """
+
+OUTDATED_CITATIONS = f"""
+WITH drift AS ({GOLD_DRIFT}),
+gold AS (SELECT category, language, books_before AS number_of_books FROM drift WHERE books_before > 0),
+{BEST_GOLD_CHUNKS}
+SELECT ask_id, citation, number_of_books AS cited_books, books_after AS current_books
+FROM best b JOIN drift d ON b.category IS NOT DISTINCT FROM d.category AND b.language IS NOT DISTINCT FROM d.language
+WHERE difference != 0
+"""

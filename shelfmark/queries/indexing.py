@@ -8,6 +8,7 @@ from shelfmark.operators.documents import describe_gold, find_shared_chunks, spl
 from shelfmark.operators.encoders import Encoder, hashing_encoder
 from shelfmark.operators.keyword_index import KeywordIndex, Vocabulary, count_terms
 from shelfmark.operators.layers import gold_of_landed
+from shelfmark.operators.pretrained import sentence_encoder
 from shelfmark.plans.indexing import ChunkCollection, embed_collection, load_embeddings, refresh_chunks
 from shelfmark.plans.vector_index import store_by_stable_cells
 from shelfmark.schemas import GOLD_GROUP
@@ -40,6 +41,16 @@ def embed_chunks(
     )
 
 
+def pretrained_chunk_embeddings(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Embed the standing questions and every chunk with the pretrained sentence encoder in ``model_dir``."""
+    root, encoder = output_folder(spark, output_dir), sentence_encoder(model_dir)
+    questions = read_input(spark, data_dir, "test_questions")
+    SnapshotTable(root / "questions").replace(questions.withColumn("embedding", encoder(F.col("question"))))
+    return embed_chunks(spark, data_dir, root.uri, encoder)
+
+
 def chunk_index_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored chunks up to date with revised texts, changing only those that differ."""
     collection = ChunkCollection(output_folder(spark, output_dir) / "chunks")

@@ -7,22 +7,27 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.quality import GATE_RULES, Rule
+from shelfmark.plans.answering import DEFAULT_RETRIEVER, Retriever
 from shelfmark.plans.flows import StagedRun, refresh_with_updates
 from shelfmark.plans.lakehouse import Lakehouse
 from shelfmark.schemas import QUALITY_GATE, STAGES
 from shelfmark.scratch import output_folder
 from shelfmark.sources.inputs import read_input, read_submitted_records
+from shelfmark.sources.topics import Topic
 
 
 def staged_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    topic: Topic | None = None,
     contract: Contract = BOOK_CONTRACT,
     rules: Sequence[Rule] = GATE_RULES,
+    retriever: Retriever = DEFAULT_RETRIEVER,
 ) -> DataFrame:
     """Run ingestion, lakehouse, quality gate and retrieval; a stage that fails leaves the rest skipped."""
-    run = _staged(spark, data_dir, output_dir, contract, rules)
+    house = Lakehouse(output_folder(spark, output_dir), topic)
+    run = StagedRun(house, *_submissions_and_asks(spark, data_dir), contract, rules, retriever)
     ended = run.report(run.start().flow_id)
     stages = spark.tvf.posexplode(F.lit(list(STAGES))).selectExpr("pos + 1 AS stage_no", "col AS stage")
     return stages.join(ended, "stage", "left").selectExpr(
@@ -34,11 +39,14 @@ def staged_run_resume(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    topic: Topic | None = None,
     contract: Contract = BOOK_CONTRACT,
     rules: Sequence[Rule] = GATE_RULES,
+    retriever: Retriever = DEFAULT_RETRIEVER,
 ) -> DataFrame:
     """Run the stages and, if the gate halts them, quarantine the offending rows and go on from there."""
-    run = _staged(spark, data_dir, output_dir, contract, rules)
+    house = Lakehouse(output_folder(spark, output_dir), topic)
+    run = StagedRun(house, *_submissions_and_asks(spark, data_dir), contract, rules, retriever)
     outcome = run.start()
     if outcome.failed_stage == QUALITY_GATE:
         run.resume()
@@ -49,19 +57,16 @@ def full_refresh_with_updates(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    topic: Topic | None = None,
     contract: Contract = BOOK_CONTRACT,
     rules: Sequence[Rule] = GATE_RULES,
 ) -> DataFrame:
     """Validate, publish, build the layers and merge the updates; return Gold with the checks passed."""
-    house = Lakehouse(output_folder(spark, output_dir))
+    house = Lakehouse(output_folder(spark, output_dir), topic)
     submissions, updates = read_submitted_records(spark, data_dir), read_input(spark, data_dir, "book_updates")
     passed = refresh_with_updates(house, submissions, updates, contract, rules)
     return house.gold.read().withColumn("checks_passed", F.lit(passed))
 
 
-def _staged(
-    spark: SparkSession, data_dir: str, output_dir: str | None, contract: Contract, rules: Sequence[Rule]
-) -> StagedRun:
-    house = Lakehouse(output_folder(spark, output_dir))
-    asks = read_input(spark, data_dir, "reader_questions")
-    return StagedRun(house, read_submitted_records(spark, data_dir), asks, contract, rules)
+def _submissions_and_asks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_submitted_records(spark, data_dir), read_input(spark, data_dir, "reader_questions")

@@ -1,22 +1,20 @@
 """Searching the passages and the books for the standing questions."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.vectors import is_usable
 from shelfmark.operators import relevance
 from shelfmark.operators.fusion import RANK_CONSTANT
+from shelfmark.operators.pretrained import cross_encoder_scorer
 from shelfmark.operators.rerank import PairScorer
 from shelfmark.plans.answering import PassageSearch, search_books
+from shelfmark.plans.training import LearnedReranker
 from shelfmark.plans.vector_index import COARSE_CELLS, FINE_CELLS, VectorIndex
 from shelfmark.schemas import GOLD_GROUP
-from shelfmark.scratch import materialize, output_folder
+from shelfmark.scratch import output_folder
 from shelfmark.sources.inputs import read_input
 
-# The questions whose id is a multiple of this are kept out of training, to judge the reranker by.
-_HOLD_OUT_EVERY = 5
-
 
 def bm25_search(spark: SparkSession, data_dir: str, top_k: int = 5) -> DataFrame:
     """The best passages for each question by Okapi BM25."""
@@ -97,16 +95,23 @@ def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reranker_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a relevance model on raters' labels, and score the pairs of held-out questions."""
-    pairs = relevance.majority_labels(read_input(spark, data_dir, "judgments"))
-    questions, passages = read_input(spark, data_dir, "test_questions"), read_input(spark, data_dir, "passages")
-    features = materialize(relevance.pair_features(pairs, questions, passages))
-    held_out = F.col("question_id") % _HOLD_OUT_EVERY == 0
-
-    models = output_folder(spark, output_dir) / "models"
-    saved = models / f"model-{len(models.names()) + 1}"
-    relevance.train_relevance_model(features.where(~held_out)).save(saved.uri)
-    scored = relevance.predict_relevance(PipelineModel.load(saved.uri), features.where(held_out))
-    return scored.select("question_id", "passage_id", "label", "score")
+    return _learned(spark, data_dir, output_dir).score_held_out().select("question_id", "passage_id", "label", "score")
+
+
+def trained_rerank(spark: SparkSession, data_dir: str, output_dir: str | None = None, top_k: int = 5) -> DataFrame:
+    """Train the relevance model, and keep the three fused candidates of each question that it rates highest."""
+    best = _learned(spark, data_dir, output_dir).rerank(_search(spark, data_dir, top_k).hybrid())
+    return best.select("question_id", "rank", "passage_id", "fused_rank", "score", "held_out")
+
+
+def pretrained_pair_rerank(spark: SparkSession, data_dir: str, model_dir: str, top_k: int = 5) -> DataFrame:
+    """Rerank each question's fused candidates with the pretrained cross-encoder in ``model_dir``."""
+    return rerank_candidates(spark, data_dir, top_k, cross_encoder_scorer(model_dir))
+
+
+def _learned(spark: SparkSession, data_dir: str, output_dir: str | None) -> LearnedReranker:
+    tables = (read_input(spark, data_dir, name) for name in ("passages", "test_questions", "judgments"))
+    return LearnedReranker(*tables, output_folder(spark, output_dir) / "models")
 
 
 def _search(spark: SparkSession, data_dir: str, top_k: int, lowercase: bool = True) -> PassageSearch:

@@ -204,3 +204,15 @@ scores AS (
     FROM (SELECT {key}, unnest(regexp_extract_all({text}, {WORD})) AS term FROM {questions})
     JOIN postings USING (term) GROUP BY ALL
 )"""
+
+
+# Each ask's ``best`` chunk by keyword among the documents about the table named ``gold``.
+BEST_GOLD_CHUNKS = f"""
+{GOLD_DOCUMENTS}, chunks AS ({chunks("gold_documents", "long_text")}),
+{postings("chunks", "chunk_id", "lower(chunk_text)")}, {keyword_scores("reader_questions", "ask_id")},
+best AS (
+    SELECT *, '[Source: doc_' || doc_id || ' | Category=' || c || ', Language=' || l || ']' AS citation
+    FROM scores JOIN chunks ON passage = chunk_id
+    QUALIFY row_number() OVER (PARTITION BY ask_id ORDER BY round(score, 6) DESC, doc_id, chunk_index) = 1
+)
+"""

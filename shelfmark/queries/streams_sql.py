@@ -2,9 +2,9 @@
 
 from shelfmark.queries.shared_sql import (
     ACCEPTED,
+    BEST_GOLD_CHUNKS,
     CURRENT_TEXTS,
     DECODED,
-    GOLD_DOCUMENTS,
     LANDED_LAYERS,
     RULE_VERDICTS,
     RUNS,
@@ -12,9 +12,7 @@ from shelfmark.queries.shared_sql import (
     TYPED_FIELDS,
     chunks,
     integer,
-    keyword_scores,
     latest,
-    postings,
 )
 
 ROUTES = f"""
@@ -83,15 +81,10 @@ WITH {CURRENT_TEXTS} SELECT book_id, chunk_index, chunk_id, chunk_text FROM ({ch
 """
 
 KEYWORD_ANSWERS = f"""
-WITH {LANDED_LAYERS}, {GOLD_DOCUMENTS}, chunks AS ({chunks("gold_documents", "long_text")}),
-{postings("chunks", "chunk_id", "lower(chunk_text)")}, {keyword_scores("reader_questions", "ask_id")},
-best AS (
-    FROM scores JOIN chunks ON passage = chunk_id
-    QUALIFY row_number() OVER (PARTITION BY ask_id ORDER BY round(score, 6) DESC, doc_id, chunk_index) = 1
-)
+WITH {LANDED_LAYERS}, {BEST_GOLD_CHUNKS}
 SELECT ask_id, chunk_id, chunk_text AS retrieved_passage, score,
        'Based on the retrieved passage, the library holds ' || number_of_books || ' books in the ' || c
            || ' category, mostly in ' || l || '.' AS answer,
-       '[Source: doc_' || doc_id || ' | Category=' || c || ', Language=' || l || ']' AS citation
+       citation
 FROM reader_questions LEFT JOIN best USING (ask_id)
 """

@@ -11,12 +11,12 @@ from shelfmark.operators.messages import (
     find_offset_gaps,
     reconcile_by_book,
 )
-from shelfmark.plans.ingestion import confirm_delivery, publish_validated
+from shelfmark.plans.ingestion import confirm_delivery, publish_validated, resend_undelivered
 from shelfmark.plans.lakehouse import Lakehouse
 from shelfmark.schemas import ACCEPTED_BOOK, BOOK_FIELDS, INGESTION
 from shelfmark.scratch import output_folder
-from shelfmark.sources.inputs import input_location, read_input, read_submitted_records
-from shelfmark.sources.topics import FolderTopic, Topic
+from shelfmark.sources.inputs import read_input, read_submitted_records
+from shelfmark.sources.topics import FolderTopic, Topic, book_topic
 from shelfmark.streaming.runner import drain_to_files
 
 
@@ -49,25 +49,46 @@ def consume_topic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: Topic | None = None
 ) -> DataFrame:
     """Decode every message from the earliest into a table, and stop when the topic is drained."""
-    topic = topic or FolderTopic(input_location(spark, data_dir, "book_messages"))
-    decoded = decode_messages(topic.stream()).select("message_id", "decoded", *BOOK_FIELDS)
-    return drain_to_files(decoded, output_folder(spark, output_dir))
+    decoded = decode_messages(book_topic(spark, data_dir, topic).stream())
+    return drain_to_files(decoded.select("message_id", "decoded", *BOOK_FIELDS), output_folder(spark, output_dir))
 
 
 def delivery_check(
     spark: SparkSession, data_dir: str, topic: Topic | None = None, contract: Contract = BOOK_CONTRACT
 ) -> DataFrame:
     """Compare the number of messages on the topic with that of accepted records, and warn if short."""
-    topic = topic or FolderTopic(input_location(spark, data_dir, "book_messages"))
-    return confirm_delivery(contract.accepted(read_input(spark, data_dir, "submissions")), topic)
+    accepted = contract.accepted(read_input(spark, data_dir, "submissions"))
+    return confirm_delivery(accepted, book_topic(spark, data_dir, topic))
 
 
-def topic_reconciliation(spark: SparkSession, data_dir: str, contract: Contract = BOOK_CONTRACT) -> DataFrame:
+def topic_reconciliation(
+    spark: SparkSession, data_dir: str, topic: Topic | None = None, contract: Contract = BOOK_CONTRACT
+) -> DataFrame:
     """Reconcile accepted records with the topic book by book, so that leftovers cannot hide losses."""
     accepted = contract.accepted(read_input(spark, data_dir, "submissions"))
-    return reconcile_by_book(accepted, read_input(spark, data_dir, "book_messages"), contract)
+    return reconcile_by_book(accepted, book_topic(spark, data_dir, topic).read(), contract)
 
 
-def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_gaps(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
     """Find the stretches of the topic that never reached the consumer and must be fetched again."""
-    return find_offset_gaps(read_input(spark, data_dir, "book_messages"))
+    return find_offset_gaps(book_topic(spark, data_dir, topic).read())
+
+
+def topic_resend(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: Topic | None = None,
+    contract: Contract = BOOK_CONTRACT,
+) -> DataFrame:
+    """Publish again each book's last accepted record that did not arrive intact, and return those sent.
+
+    Input tables are never written to. So without a ``topic``, the records go to an outbox beside
+    the job's other output, whose messages count as delivered from then on.
+    """
+    messages = book_topic(spark, data_dir, topic).read()
+    if topic is None:
+        topic = FolderTopic(output_folder(spark, output_dir) / "outbox")
+        if topic.location.exists():
+            messages = messages.unionByName(topic.read())
+    return resend_undelivered(contract.accepted(read_input(spark, data_dir, "submissions")), messages, topic, contract)

@@ -1,6 +1,6 @@
 """Reference SQL for the topic jobs."""
 
-from shelfmark.queries.shared_sql import ACCEPTED, DECODED
+from shelfmark.queries.shared_sql import ACCEPTED, DECODED, FIELDS, latest
 
 DECODED_MESSAGES = f"WITH {DECODED} SELECT * EXCLUDE (sent_at) FROM decoded_messages"
 
@@ -27,3 +27,9 @@ SELECT topic_partition, topic_offset + 1 AS first_missing,
        last_missing - topic_offset AS missing_count
 FROM book_messages QUALIFY missing_count > 0
 """
+
+UNDELIVERED = f"""
+WITH {ACCEPTED}, {DECODED}
+SELECT submission_id, {FIELDS}
+FROM ({latest("accepted", "book_id", "submission_id")}) ANTI JOIN accepted_messages USING ({FIELDS})
+"""

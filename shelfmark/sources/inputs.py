@@ -17,8 +17,11 @@ _SPLITTABLE_BYTES = 128 << 20
 
 
 def input_location(spark: SparkSession, data_dir: str, table: str) -> Location:
-    """An input table is the Parquet file or folder ``<data_dir>/<table>.parquet``."""
-    return Location(spark, str(data_dir)) / f"{table}.parquet"
+    """An input table is the Parquet file or folder ``<data_dir>/<table>.parquet``, which must exist."""
+    location = Location(spark, str(data_dir)) / f"{table}.parquet"
+    if not location.exists():
+        raise MissingInputError(f"There is no input table at {location}.")
+    return location
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -64,13 +67,23 @@ def stream_parquet(location: Location, schema: str, **options: object) -> DataFr
 def read_csv(source: Location, **types: str) -> DataFrame:
     """Read a CSV file or folder by its header. Columns are text unless ``types`` says otherwise.
 
-    Types are never inferred, since inference strips the leading zeros of ISBNs. A cell that does
+    Types are not inferred, since inference strips the leading zeros of ISBNs. A cell that does
     not fit its type fails the job.
     """
+    schema = ", ".join(f"`{name.replace('`', '``')}` {types.get(name, 'string')}" for name in _csv_header(source))
+    return CSV.reader(source.spark).schema(schema).option("mode", "FAILFAST").load(source.uri)
+
+
+def read_csv_inferred(source: Location) -> DataFrame:
+    """Read an unfamiliar CSV with the types that Spark infers for it in an extra pass."""
+    _csv_header(source)
+    return CSV.reader(source.spark).option("inferSchema", True).load(source.uri)
+
+
+def _csv_header(source: Location) -> list[str]:
     if not source.exists():
         raise MissingInputError(f"There is no CSV source at {source}.")
     header = CSV.reader(source.spark).load(source.uri).columns if source.size() else []
     if not header:
         raise EmptyInputError(f"The CSV source at {source} is empty.")
-    schema = ", ".join(f"`{name.replace('`', '``')}` {types.get(name, 'string')}" for name in header)
-    return CSV.reader(source.spark).schema(schema).option("mode", "FAILFAST").load(source.uri)
+    return header

@@ -52,9 +52,8 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows, each with the batch that last wrote it; optionally as they were before a batch."""
-        batch = F.col(self._batch_column)
         base, pending = self._parts(before)
-        changes = self.changes.read().where(batch.isin(pending))
+        changes = self.changes.read(pending)
         if base is not None and not pending:
             return base
         latest = changes if len(pending) < 2 else last_changes(changes, self.key, [self._batch_column])

@@ -58,9 +58,10 @@ class _NumberedFolders:
         reader = self._format.reader(self.location.spark).schema(self.schema)
         return reader.load(self._folder(number).uri)
 
-    def _read_all(self) -> DataFrame:
+    def _read_many(self, numbers: Sequence[int] | None = None) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(self.number_column, LongType())])
-        return self._format.reader(self.location.spark).schema(schema).load(self.location.uri)
+        reader = self._format.reader(self.location.spark).schema(schema).option("basePath", self.location.uri)
+        return reader.load([self._folder(number).uri for number in (self.numbers() if numbers is None else numbers)])
 
     def _write_one(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> int:
         written = Observation()
@@ -120,9 +121,9 @@ class BatchTable(_NumberedFolders):
         """
         return self._write_each(rows)
 
-    def read(self) -> DataFrame:
-        """All rows, with their batch number."""
-        return self._read_all()
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all batches or of the given ones, with their batch number."""
+        return self._read_many(batches)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch, without its number."""
@@ -175,11 +176,11 @@ class SnapshotTable(_NumberedFolders):
 
     def read_or_empty(self) -> DataFrame:
         """The current rows of a declared table; none if nothing has been written yet."""
-        return self.read() if self.exists() else self._read_all().drop(self.number_column)
+        return self.read() if self.exists() else self._read_many().drop(self.number_column)
 
     def history(self) -> DataFrame:
         """The rows of all versions, with their version number."""
-        return self._read_all()
+        return self._read_many()
 
     def _current(self) -> int:
         version = self.version()

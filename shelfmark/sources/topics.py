@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.times import time_literal, utc_now
 from shelfmark.locations import Location
 from shelfmark.schemas import MESSAGE
-from shelfmark.sources.inputs import stream_parquet
+from shelfmark.sources.inputs import input_location, stream_parquet
 from shelfmark.sources.tables import BatchTable
 
 # A message id is its partition followed by this many bits of offset.
@@ -69,6 +69,7 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
+    messages_per_batch: int = 50_000_000
 
     def publish(self, messages: DataFrame, batch: int | None = None) -> int:
         sent = Observation()
@@ -83,7 +84,7 @@ class KafkaTopic:
         return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_batch))
 
     def _load(self, reader) -> DataFrame:
         reader = reader.format("kafka").option("kafka.bootstrap.servers", self.servers)
@@ -91,6 +92,11 @@ class KafkaTopic:
         return from_kafka_records(records)
 
 
+def book_topic(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> Topic:
+    """The topic to consume: the one given, or else the input table ``book_messages``."""
+    return topic or FolderTopic(input_location(spark, data_dir, "book_messages"))
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
     sender = F.get(F.filter("headers", lambda header: header["key"] == "sender"), 0)["value"]

@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.locations import Location
-from shelfmark.operators.answers import distinct_questions, hand_out, with_grounded_answer
-from shelfmark.operators.bm25 import KeywordSearch
+from shelfmark.operators.answers import hand_out
 from shelfmark.operators.documents import WRITING_ORDER, chunk_id, with_chunk_list
-from shelfmark.operators.keyword_index import KeywordIndex
 from shelfmark.operators.merge import newer_than_stored
-from shelfmark.plans.answering import GOLD_CHUNK_IDS, gold_chunks
-from shelfmark.scratch import materialize
+from shelfmark.plans.answering import KeywordAnswers
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.tables import BatchTable
 from shelfmark.streaming.runner import drain
@@ -36,17 +33,14 @@ def index_text_stream(texts: DataFrame, folder: Location) -> DataFrame:
 
 def answer_question_stream(asks: DataFrame, gold: DataFrame, folder: Location) -> DataFrame:
     """Answer each ask once from the best chunk about Gold by keyword; with nulls if none matches."""
-    chunks = materialize(gold_chunks(gold))
-    by_keyword = KeywordSearch(KeywordIndex.build(chunks, GOLD_CHUNK_IDS, "chunk_text"), k=1)
+    by_keyword = KeywordAnswers(gold)
     answers = BatchTable(folder / "answers")
     ask_id, *columns = answers.declare(
         "ask_id bigint, chunk_id string, retrieved_passage string, score double, answer string, citation string"
     ).names
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        questions = distinct_questions(arrived)
-        best = by_keyword.search(questions).join(questions, "question_id").join(chunks, list(GOLD_CHUNK_IDS))
-        answered = hand_out(arrived, with_grounded_answer(best).select("question", *columns), how="left")
+        answered = hand_out(arrived, by_keyword.best_chunks(arrived).select("question", *columns), how="left")
         answers.append(answered.select(ask_id, *columns), batch)
 
     drain(asks, folder, handle)

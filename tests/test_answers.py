@@ -6,8 +6,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from shelfmark.operators.answers import ANSWER, CITATION
+from shelfmark.operators.relevance import pair_features
 from shelfmark.operators.rerank import model_scorer
 from shelfmark.plans.answering import Retriever
 from shelfmark.plans.lakehouse import Lakehouse
@@ -15,6 +17,7 @@ from shelfmark.queries import answers, search, shared_sql
 from shelfmark.queries.indexing_sql import DOCUMENTS_OF_GOLD
 from shelfmark.queries.search_sql import FUSED_BY_PASSAGE
 from shelfmark.queries.streams_sql import CURRENT_CHUNKS
+from shelfmark.sources.inputs import read_input
 from tests.odd_tables import ODD_TABLES
 from tests.support import at, rows_of, run_sql, typed_book, write_tables
 
@@ -162,3 +165,19 @@ def test_held_out_labels_do_not_influence_any_score(spark, odd_dir, tmp_path):
     assert [row[:3] for row in found] == [tuple(row.values()) for row in run_sql(held_out, odd_dir).to_pylist()]
     assert [row[3] for row in found] == [row[3] for row in found_flipped]
     assert all(0 <= row[3] <= 1 for row in found)
+
+
+def test_the_trained_model_keeps_the_candidates_that_it_rates_highest(spark, data_dir, folder):
+    found = search.trained_rerank(spark, data_dir, folder.uri)
+    fused = spark.createDataFrame(run_sql(FUSED_BY_PASSAGE, data_dir)).select("question_id", "passage_id", "fused_rank")
+    features = pair_features(fused, *(read_input(spark, data_dir, name) for name in ("test_questions", "passages")))
+    model = PipelineModel.load((folder / "models/model-1").uri).stages[-1]
+    candidates = defaultdict(list)
+    for question_id, passage_id, fused_rank, *values in rows_of(features):
+        score = round(1 / (1 + np.exp(-model.intercept - model.coefficients.dot(values))), 9)
+        candidates[question_id].append((-score, fused_rank, passage_id))
+    assert rows_of(found) == [
+        (key, rank, passage_id, fused_rank, pytest.approx(-negated), key % 5 == 0)
+        for key, rows in candidates.items()
+        for rank, (negated, fused_rank, passage_id) in enumerate(sorted(rows)[:3], 1)
+    ]

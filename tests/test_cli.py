@@ -6,8 +6,8 @@ import pytest
 
 from shelfmark.catalog import all_jobs
 from shelfmark.cli import main
-from shelfmark.schemas import BOOK_FIELDS
-from tests.support import raw_book
+from shelfmark.schemas import BOOK_FIELDS, STAGES
+from tests.support import raw_book, write_tables
 
 
 def test_a_csv_file_goes_through_a_halted_and_resumed_flow_to_an_answer(spark, tmp_path, capsys):
@@ -41,3 +41,27 @@ def test_help_lists_every_job(capsys):
         main(["--help"])
     shown = capsys.readouterr().out
     assert all(name in shown for name in all_jobs())
+
+
+def test_stages_run_one_by_one_but_never_past_a_failed_gate(spark, tmp_path, capsys):
+    books = [raw_book(submission_id=1), raw_book(submission_id=2, isbn="2", publication_year="1446")]
+    flow = ["flow", str(tmp_path / "lakehouse"), "--data-dir", write_tables(tmp_path, submissions=books)]
+    flow += ["--question", "Any Science books?"]
+
+    assert [main([*flow, "--stage", stage], spark) for stage in STAGES] == [0, 0, 1, 1]
+    assert "retrieval cannot run before quality_gate" in capsys.readouterr().err
+    assert main([*flow, "--stage", "lakehouse"], spark) == 0
+    assert [path.name for path in (tmp_path / "lakehouse" / "silver").glob("version=*")] == ["version=1"]
+
+
+def test_inspecting_a_csv_shows_that_inference_would_make_isbns_numbers(spark, tmp_path, capsys):
+    source = tmp_path / "books.csv"
+    source.write_text("isbn,submission_date\n0123456789012,2026-09-07\n")
+    assert main(["inspect", str(source)], spark) == 0
+    shown = capsys.readouterr().out
+    assert "isbn: long" in shown and "submission_date: date" in shown
+
+
+def test_a_missing_input_table_is_named(spark, tmp_path, capsys):
+    assert main(["run_pairing", str(tmp_path)], spark) == 1
+    assert "run_events.parquet" in capsys.readouterr().err

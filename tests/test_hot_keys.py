@@ -73,6 +73,12 @@ def test_a_salted_join_equals_the_plain_join(spark, many_tasks, skewed, how):
     assert_same_rows(salted, skewed.join(lookup, "key", how))
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark, many_tasks, skewed):
+    lookup = spark.range(50).selectExpr("int(id) AS key")
+    salted = salted_join(skewed, lookup, ["key"], spread_by=["id"], rows_per_task=100)
+    assert_same_rows(salted, skewed.join(lookup, "key"))
+
+
 def test_a_salted_join_spreads_the_hot_key(spark, many_tasks, skewed):
     lookup = spark.range(50).selectExpr("id AS key")
     assert largest_share(skewed.join(lookup, "key")) > 0.66

@@ -8,14 +8,15 @@ import pytest
 
 from shelfmark.errors import EmptyInputError, MissingColumnsError, MissingInputError
 from shelfmark.locations import Location
-from shelfmark.operators.messages import decode_messages, encode_messages, find_offset_gaps
+from shelfmark.operators.messages import decode_messages, decode_typed, encode_messages, find_offset_gaps
 from shelfmark.plans.ingestion import confirm_delivery, publish_validated
 from shelfmark.queries import topic as jobs
 from shelfmark.queries.layers_sql import LATEST_PER_ISBN
 from shelfmark.queries.shared_sql import ACCEPTED, FIELDS
+from shelfmark.queries.streams import stream_validate_to_bronze
 from shelfmark.schemas import ACCEPTED_BOOK, BOOK_FIELDS
 from shelfmark.sources.topics import FolderTopic, from_kafka_records
-from tests.support import assert_same_rows, at, frame, rows_of, run_sql, typed_book
+from tests.support import assert_same_rows, at, frame, plan_of, rows_of, run_sql, typed_book
 
 NOT_AN_OBJECT = [
     *(None, "", " ", "null", "12", '"isbn"', "[]", '[{"isbn": "1"}]', "{", '{"isbn": "1', "{'isbn': '1'}", "{isbn: 1}"),
@@ -117,10 +118,10 @@ def test_a_short_topic_warns_without_failing(spark, folder, caplog):
     assert "2 of 3" in caplog.text
 
 
-def test_gaps_are_found_at_and_across_word_boundaries(spark):
-    offsets = [-65, -1, 0, 62, 63, 64, 64, 127, 129, 1_000]
+def test_gaps_are_found_at_and_across_block_boundaries(spark):
+    offsets = [-65, -1, 0, 62, 63, 64, 64, 127, 129, 1_000, 4_095, 4_096, 8_191, 8_193]
     messages = frame(spark, ({"topic_partition": 3, "topic_offset": offset} for offset in offsets), "book_messages")
-    gaps = [(-64, -2), (1, 61), (65, 126), (128, 128), (130, 999)]
+    gaps = [(-64, -2), (1, 61), (65, 126), (128, 128), (130, 999), (1_001, 4_094), (4_097, 8_190), (8_192, 8_192)]
     assert rows_of(find_offset_gaps(messages)) == [(3, first, last, last - first + 1) for first, last in gaps]
 
 
@@ -130,3 +131,20 @@ def test_broker_records_become_messages(spark):
     records = frame(spark, [record | {"headers": [{"key": "sender", "value": "دار".encode()}]}, record | {"offset": 8}], schema)
     noon = datetime(2026, 9, 7, 12)
     assert rows_of(from_kafka_records(records)) == [(7, 0, 7, noon, "دار", "{}"), (8, 0, 8, noon, None, "{}")]
+
+
+def test_what_was_resent_arrives_intact_and_is_not_resent_again(spark, odd_dir, folder):
+    resent = jobs.topic_resend(spark, odd_dir, folder.uri).drop("submission_id")
+    assert_same_rows(decode_typed(FolderTopic(folder / "outbox").read(), ACCEPTED_BOOK).drop("payload"), resent)
+    assert jobs.topic_resend(spark, odd_dir, folder.uri).isEmpty()
+
+
+def test_a_stream_reads_what_the_producer_published(spark, odd_dir, folder):
+    topic = FolderTopic(folder)
+    published = jobs.publish_accepted_books(spark, odd_dir, topic=topic)
+    routed = stream_validate_to_bronze(spark, odd_dir, topic=topic)
+    assert_same_rows(routed.select("book_id", "isbn"), published.select("book_id", "isbn"))
+
+
+def test_each_payload_is_parsed_once_however_many_rules_follow(spark, odd_dir):
+    assert plan_of(jobs.topic_reconciliation(spark, odd_dir)).count("from_json(") == 1

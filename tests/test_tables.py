@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -63,6 +64,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, books, folder):
     assert rows_of(table.read()) == rows_of(spark.read.parquet(folder.uri), "id", "title") == [(1, "old")]
 
 
+def test_a_retried_task_adds_and_counts_its_rows_once(spark, folder):
+    def die_halfway_at_first(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("The executor was lost.")
+            yield batch
+
+    table = BatchTable(folder)
+    assert table.append(spark.range(50_000, numPartitions=2).mapInArrow(die_halfway_at_first, "id bigint")) == 50_000
+    assert rows_of(table.read(), "id") == [(number,) for number in range(50_000)]
+
+
 def test_a_table_can_be_rebuilt_from_itself(books, folder):
     table = SnapshotTable(folder)
     table.replace(books((1, "a"), (2, "b")))

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.vectors import is_usable
 from shelfmark.operators.nearest import VectorSearch
+from shelfmark.operators.relevance import measure_recall
+from shelfmark.plans.vector_index import VectorIndex
 from shelfmark.queries import indexing, search, search_sql
 from shelfmark.schemas import EMBEDDING_SIZE, GOLD_GROUP
 from shelfmark.sources.inputs import read_input
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
 
 
 def usable(spark, data_dir: str, table: str):
@@ -39,9 +41,10 @@ def recall(found: list[tuple], asked: dict, stored: dict, k: int = 5, others_onl
     return hits / len(found)
 
 
-def test_search_by_blocks_is_exact(spark, odd_dir):
+@pytest.mark.parametrize("entry_block", [40, 1_000], ids=["grid", "entries broadcast"])
+def test_search_by_blocks_is_exact(spark, odd_dir, entry_block):
     sides = usable(spark, odd_dir, "test_questions"), usable(spark, odd_dir, "passages")
-    blocks = {"question_block": 7, "entry_block": 40}
+    blocks = {"question_block": 7, "entry_block": entry_block}
     nearest = VectorSearch(("passage_id",), **blocks).search(*sides)
     assert_same_rows(nearest, run_sql(search_sql.NEAREST, odd_dir))
     similar = VectorSearch(("passage_id",), cosine=True, filters=GOLD_GROUP, **blocks).search(*sides)
@@ -64,6 +67,36 @@ def test_the_neighbour_graph_finds_eight_in_ten(spark, request, tables):
     assert recall(rows_of(search.passage_neighbor_graph(spark, data_dir)), passages, passages, others_only=True) >= 0.8
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_an_index_of_several_levels_keeps_every_entry_and_its_recall(spark, request, folder, tables):
+    data_dir = request.getfixturevalue(tables)
+    questions, passages = (vectors_by_id(spark, data_dir, table) for table in ("test_questions", "passages"))
+    VectorIndex(folder).build(usable(spark, data_dir, "passages"), fineness=2, fan_out=4)
+
+    index = VectorIndex(folder)
+    assert rows_of(index.centres.read().select("level").distinct()) == [(1,), (2,), (3,)]
+    assert rows_of(index.entries.read(), "passage_id") == [(key,) for key in passages]
+    found = index.search(usable(spark, data_dir, "test_questions"))
+    assert recall(rows_of(found, "question_id", "rank", "passage_id", "distance"), questions, passages) >= 0.9
+    assert recall(rows_of(index.neighbours()), passages, passages, others_only=True) >= 0.8
+
+
+def test_the_recall_report_agrees_with_a_count_by_hand(spark, sample_dir):
+    sides = [vectors_by_id(spark, sample_dir, table) for table in ("test_questions", "passages")]
+    by_hand = recall(rows_of(search.dense_search_approx(spark, sample_dir)), *sides)
+    reported = dict(rows_of(search.vector_index_recall(spark, sample_dir), "question_id", "recall"))
+    assert reported.keys() == sides[0].keys()
+    assert np.mean(list(reported.values())) == pytest.approx(by_hand)
+
+
+def test_a_result_beyond_the_last_exact_one_lowers_recall(spark):
+    def results(*distances: float):
+        rows = ({"question_id": 1, "distance": distance} for distance in distances)
+        return frame(spark, rows, "question_id bigint, distance double")
+
+    assert rows_of(measure_recall(results(0.1, 0.3, 0.3, 0.5), results(0.1, 0.2, 0.3, 0.3))) == [(1, 0.3, 0.5, 0.75)]
+
+
 def test_with_three_passages_everyone_gets_all_there_are(spark, tmp_path):
     axes = np.eye(EMBEDDING_SIZE)[:3]
     data_dir = write_tables(
