@@ -15,10 +15,11 @@ from shelfmark.operators.contract import book_contract
 from shelfmark.operators.encoders import hashing_encoder
 from shelfmark.operators.pretrained import cross_encoder_scorer, sentence_encoder
 from shelfmark.operators.quality import gate_rules
-from shelfmark.plans.answering import Retriever, answer_from_gold
+from shelfmark.plans.answering import answer_from_gold
 from shelfmark.plans.flows import StagedRun
 from shelfmark.plans.ingestion import publish_validated
 from shelfmark.plans.lakehouse import Lakehouse
+from shelfmark.plans.retrieval import Retriever
 from shelfmark.schemas import INGESTION, REGISTRY_YEAR, STAGES
 from shelfmark.scratch import scratch_folder
 from shelfmark.session import build_session

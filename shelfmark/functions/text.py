@@ -5,18 +5,18 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD = r"\P{IsWhite_Space}+"
-_LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]+"
+_WHITE_SPACE = r"\p{IsWhite_Space}"
+_LETTERS_AND_DIGITS = r"\p{L}\p{M}\p{N}"
 
 
 def has_word(text: Column) -> Column:
     """Whether the text holds anything but Unicode white space."""
-    return text.rlike(_WORD)
+    return text.rlike(f"[^{_WHITE_SPACE}]")
 
 
 def words(text: Column) -> Column:
     """The text split at runs of Unicode white space; case and punctuation stay."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.array_remove(F.split(text, f"{_WHITE_SPACE}+"), "")
 
 
 def tokens(text: Column, lowercase: bool = True) -> Column:
@@ -26,7 +26,7 @@ def tokens(text: Column, lowercase: bool = True) -> Column:
 
 def bare_tokens(text: Column) -> Column:
     """Lower-cased runs of letters and digits, so that ``English?`` meets ``English.``."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_LETTERS_AND_DIGITS), 0)
+    return F.array_remove(F.split(F.lower(text), f"[^{_LETTERS_AND_DIGITS}]+"), "")
 
 
 def fill_template(template: str) -> Column:

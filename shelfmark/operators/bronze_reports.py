@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.components import FINAL_EDGES, connected_components
-from shelfmark.operators.layers import LANDING_ORDER, latest_per_isbn
+from shelfmark.operators.layers import latest_per_isbn
 from shelfmark.operators.merge import group_moves
 from shelfmark.operators.ordering import latest_per_key
 from shelfmark.operators.skew import salted_join
-from shelfmark.schemas import GOLD_GROUP
+from shelfmark.schemas import GOLD_GROUP, LANDING_ORDER
 from shelfmark.scratch import materialize
 
 

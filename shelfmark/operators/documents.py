@@ -7,6 +7,7 @@ from shelfmark.functions.text import fill_template, words
 from shelfmark.operators.guards import require_rows
 from shelfmark.operators.layers import in_listing_order
 from shelfmark.operators.ordering import latest_per_key
+from shelfmark.schemas import WRITING_ORDER
 
 # The wording of the documents that describe a Gold row.
 SHORT_TEXT = "The {category} category contains {number_of_books} books in {language}."
@@ -17,9 +18,6 @@ LONG_TEXT = (
     "{language} for the upcoming semester."
 )
 
-# Of two texts of a book, the greater by these columns is the newer.
-WRITING_ORDER = ("written_at", "doc_id")
-
 
 def describe_gold(gold: DataFrame) -> DataFrame:
     """Add ``position``, ``doc_id``, ``short_text`` and ``long_text`` to Gold, which must have rows."""

@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.parsing import parse_date, parse_submitted_date
 from shelfmark.functions.times import time_literal, utc_now
 from shelfmark.operators.ordering import latest_per_key, scan_in_order
-from shelfmark.schemas import BOOK_FIELDS, GOLD_GROUP
-
-# Of two landed records, the greater by these columns is the newer.
-LANDING_ORDER = ("ingestion_time", "record_id")
+from shelfmark.schemas import BOOK_FIELDS, GOLD_GROUP, LANDING_ORDER
 
 
 def stamp(records: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -45,6 +42,15 @@ def latest_per_isbn(landed: DataFrame, *extra: Column) -> DataFrame:
     return latest_per_key(landed, ["isbn"], LANDING_ORDER, *extra)
 
 
+def latest_with_versions(landed: DataFrame) -> DataFrame:
+    """`latest_per_isbn` with each ISBN's number of distinct records as ``versions``."""
+    # A distinct count would drag whole records through two shuffles. Bare tally rows take the first
+    # instead; having no time, they never win.
+    tallies = landed.select("isbn", "record_id").distinct().selectExpr("isbn", "true AS tally")
+    both = landed.unionByName(tallies, allowMissingColumns=True)
+    return latest_per_isbn(both, F.count("tally").alias("versions")).drop("tally")
+
+
 def latest_per_book(landed: DataFrame) -> DataFrame:
     """The newest landed record of each book that has an id."""
     return latest_per_key(landed.where("book_id IS NOT NULL"), ["book_id"], LANDING_ORDER)

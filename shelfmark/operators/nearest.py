@@ -3,21 +3,15 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from shelfmark.functions.vectors import squared_norms, to_matrix, unit_rows
+from shelfmark.functions.block_matching import BlockMatcher
 from shelfmark.operators.ordering import rounded, top_k
 from shelfmark.scratch import materialize
 
-# Distances are computed this many at a time, few enough to stay in the processor's cache.
-_DISTANCES_PER_STEP = 1 << 19
-_FEWEST_QUESTIONS_PER_STEP = 64
-
 
 @dataclass(frozen=True)
 class VectorSearch:
@@ -48,8 +42,8 @@ class VectorSearch:
         neither does, both are cut into blocks that meet in a shuffle.
         """
         if _has_at_most(questions, self.question_block):
-            asked, schema = self._questions(questions), self._result_schema(questions, entries)
-            return _scan_against(self._entries(entries), asked, lambda batch, block: self._best(block, batch), schema)
+            matcher, asked, schema = self._matcher, self._questions(questions), self._result_schema(questions, entries)
+            return _scan_against(self._entries(entries), asked, lambda batch, block: matcher.best(block, batch), schema)
         if _has_at_most(entries, self.entry_block):
             return self.candidates_in_block(questions, entries)
         return self.candidates_by_blocks(questions, entries, within)
@@ -57,7 +51,7 @@ class VectorSearch:
     def candidates_in_block(self, questions: DataFrame, entries: DataFrame) -> DataFrame:
         """`candidates` among entries that are known to fit in one block."""
         schema = self._result_schema(questions, entries)
-        return _scan_against(self._questions(questions), self._entries(entries), self._best, schema)
+        return _scan_against(self._questions(questions), self._entries(entries), self._matcher.best, schema)
 
     def candidates_by_blocks(self, questions: DataFrame, entries: DataFrame, within: str | None = None) -> DataFrame:
         """`candidates` for sides of any size. Each value of ``within`` gets its own grid of blocks."""
@@ -81,9 +75,8 @@ class VectorSearch:
 
         asked = placed(self._questions(questions), ("question_id",), "_rows", "_columns")
         stored = placed(self._entries(entries), self.ids, "_columns", "_rows")
-        return asked.cogroup(stored).applyInArrow(
-            lambda left, right: self._best(left, right), self._result_schema(questions, entries)
-        )
+        matcher, schema = self._matcher, self._result_schema(questions, entries)
+        return asked.cogroup(stored).applyInArrow(lambda left, right: matcher.best(left, right), schema)
 
     def _questions(self, questions: DataFrame) -> DataFrame:
         return questions.select("question_id", "embedding", *self.filters)
@@ -95,44 +88,9 @@ class VectorSearch:
         ids = (entries.schema[name] for name in self.ids)
         return StructType([questions.schema["question_id"], *ids, StructField("distance", DoubleType())]).toNullable()
 
-    def _best(self, questions: pa.Table, entries: pa.Table) -> pa.Table:
-        for name in self.filters:
-            questions = questions.filter(pc.or_(questions[name].is_null(), pc.is_in(questions[name], entries[name])))
-        entries = entries.sort_by([(name, "ascending") for name in self.ids])
-        nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        matches = self._matches(questions, entries) if questions.num_rows and entries.num_rows else ()
-        asked, found, distances = map(np.concatenate, zip(nothing, *matches, strict=True))
-        ids = {name: entries[name].take(found) for name in self.ids}
-        return pa.table({"question_id": questions["question_id"].take(asked), **ids, "distance": distances})
-
-    def _matches(self, questions: pa.Table, entries: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-        """Row numbers of questions and of their nearest entries, and the distances between them."""
-        asked, stored = to_matrix(questions["embedding"]), to_matrix(entries["embedding"])
-        if self.cosine:
-            asked, stored = unit_rows(asked), unit_rows(stored)
-        stored_norms = squared_norms(stored)
-        filters = [_filter_codes(questions[name], entries[name]) for name in self.filters]
-        step = max(_FEWEST_QUESTIONS_PER_STEP, _DISTANCES_PER_STEP // len(stored))
-        for first in range(0, len(asked), step):
-            part = asked[first : first + step]
-            keys = (part * (-1 if self.cosine else -2)) @ stored.T
-            if not self.cosine:
-                keys += stored_norms
-                keys += squared_norms(part)[:, None]
-            keys *= 1e6
-            np.rint(keys, out=keys)
-            for wanted, offered in filters:
-                wish = wanted[first : first + step, None]
-                keys[(wish >= 0) & (wish != offered)] = np.inf
-            # argmin takes the first of equal values, which is the entry with the smallest ids.
-            for _ in range(min(self.k, len(stored))):
-                nearest = keys.argmin(axis=1)
-                rows = np.flatnonzero(keys[np.arange(len(part)), nearest] < np.inf)
-                nearest = nearest[rows]
-                keys[rows, nearest] = np.inf
-                left, right = part[rows], stored[nearest]
-                exact = -np.einsum("ij,ij->i", left, right) if self.cosine else squared_norms(left - right)
-                yield first + rows, nearest, exact
+    @property
+    def _matcher(self) -> BlockMatcher:
+        return BlockMatcher(self.ids, self.k, self.cosine, self.filters)
 
 
 def _has_at_most(rows: DataFrame, count: int) -> bool:
@@ -151,9 +109,3 @@ def _scan_against(
             yield from compare(pa.Table.from_batches([batch]), shared.value).to_batches()
 
     return rows.mapInArrow(scan, schema)
-
-
-def _filter_codes(wanted: pa.ChunkedArray, offered: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Both columns as small integers; -1 for nulls and for values that no question asks for."""
-    values = wanted.unique().drop_null()
-    return tuple(pc.index_in(side, values).fill_null(-1).to_numpy() for side in (wanted, offered))

@@ -3,14 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.operators.layers import LANDING_ORDER, count_books, latest_per_book, retype
+from shelfmark.operators.layers import count_books, latest_per_book, retype
 from shelfmark.operators.merge import last_changes
 from shelfmark.operators.ordering import latest_per_key
-from shelfmark.schemas import BOOK_FIELDS, GOLD_GROUP
-
-# Within a batch, the update that is greater by these columns wins. Across batches, the later batch does.
-ISSUE_ORDER = ("issued_at", "update_id")
-DELIVERY_ORDER = ("batch_no", *ISSUE_ORDER)
+from shelfmark.schemas import BOOK_FIELDS, DELIVERY_ORDER, GOLD_GROUP, ISSUE_ORDER, LANDING_ORDER
 
 
 def count_merge_effects(landed: DataFrame, updates: DataFrame) -> DataFrame:

@@ -1,112 +1,21 @@
-"""Retrieval from end to end: index, search by vector and by keyword, fuse, rerank and cite."""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+"""Cited answers to questions about Gold and about the books' texts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import has_word
-from shelfmark.functions.vectors import is_usable
 from shelfmark.operators.answers import cite_passages, distinct_questions, hand_out, with_grounded_answer
 from shelfmark.operators.bm25 import KeywordSearch
 from shelfmark.operators.documents import current_texts, describe_gold, split_into_chunks
-from shelfmark.operators.encoders import Encoder, hashing_encoder
-from shelfmark.operators.fusion import RANK_CONSTANT, fuse, stack_lists
 from shelfmark.operators.keyword_index import KeywordIndex
-from shelfmark.operators.nearest import VectorSearch
-from shelfmark.operators.rerank import PairScorer, coverage_scorer, rerank
 from shelfmark.plans.indexing import embed_collection
+from shelfmark.plans.retrieval import DEFAULT_RETRIEVER, Retriever, look_up
 from shelfmark.schemas import GOLD_GROUP
 from shelfmark.scratch import materialize
 from shelfmark.sources.tables import SnapshotTable
 
 _GOLD_CHUNK_IDS = ("position", "chunk_index")
 _GOLD_SOURCE = ("doc_id", *GOLD_GROUP, "number_of_books")
-_PASSAGE_IDS = ("passage_id",)
-
-
-@dataclass(frozen=True)
-class Retriever:
-    """How text is searched: the encoder, the reranker, and the length of each candidate list.
-
-    Without a ``scorer``, `coverage_scorer` reranks with the statistics of the searched corpus.
-    """
-
-    encoder: Encoder = hashing_encoder
-    scorer: PairScorer | None = None
-    top_k: int = 5
-
-    def retrieve(self, collection: DataFrame, ids: Sequence[str], questions: DataFrame, keep: int) -> DataFrame:
-        """The ``keep`` best chunks for each question, from a collection embedded with this encoder."""
-        index = KeywordIndex.build(collection, ids, "chunk_text")
-        embedded = questions.withColumn("embedding", self.encoder(F.col("question")))
-        dense = VectorSearch(tuple(ids), self.top_k).search(embedded, collection)
-        fused = fuse(stack_lists(dense, KeywordSearch(index, self.top_k).search(questions), ids), ids)
-        candidates = look_up(fused.join(questions, "question_id"), collection.drop("embedding"), ids)
-        return rerank(candidates, "chunk_text", self.scorer or coverage_scorer(index.vocabulary), keep)
-
-
-DEFAULT_RETRIEVER = Retriever()
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """Search over passages and questions that an outside model has embedded already."""
-
-    passages: DataFrame
-    questions: DataFrame
-    top_k: int = 5
-    lowercase: bool = True
-
-    @cached_property
-    def index(self) -> KeywordIndex:
-        return KeywordIndex.build(self.passages, _PASSAGE_IDS, "passage_text", self.lowercase)
-
-    def by_keyword(self, pad: bool = False) -> DataFrame:
-        return KeywordSearch(self.index, self.top_k).search(self.questions, pad)
-
-    def by_vector(self, cosine: bool = False, filters: tuple[str, ...] = ()) -> DataFrame:
-        """Exact search; questions and passages without a usable embedding take no part."""
-        usable = is_usable(F.col("embedding"))
-        search = VectorSearch(_PASSAGE_IDS, self.top_k, cosine, filters)
-        return search.search(self.questions.where(usable), self.passages.where(usable))
-
-    def hybrid(self, rank_constant: int = RANK_CONSTANT) -> DataFrame:
-        return fuse(stack_lists(self.by_vector(), self.by_keyword(), _PASSAGE_IDS), _PASSAGE_IDS, rank_constant)
-
-    def hybrid_by_text(self, rank_constant: int = RANK_CONSTANT) -> DataFrame:
-        """Fusion of a full keyword list, with ranks from zero, in which equal texts add up."""
-        entries = stack_lists(self.by_vector(), self.by_keyword(pad=True), _PASSAGE_IDS)
-        texts = self.passages.where("passage_text IS NOT NULL").select(*_PASSAGE_IDS, "passage_text")
-        return fuse(look_up(entries, texts, _PASSAGE_IDS), ["passage_text"], rank_constant, first_rank=0)
-
-    def reranked(self, scorer: PairScorer | None = None, keep: int = 3) -> DataFrame:
-        fused = self.hybrid().join(self.questions.select("question_id", "question"), "question_id")
-        candidates = look_up(fused, self.passages.select(*_PASSAGE_IDS, "passage_text"), _PASSAGE_IDS)
-        return rerank(candidates, "passage_text", scorer or coverage_scorer(self.index.vocabulary), keep)
-
-    def cited_answers(self, keep: int = 3) -> DataFrame:
-        """One answer document per question, empty if nothing was found."""
-        best = look_up(self.hybrid().where(f"fused_rank <= {keep}"), self.passages, _PASSAGE_IDS)
-        source = ["passage_id", "book_id", *GOLD_GROUP]
-        cited = cite_passages(best, ["question_id"], "fused_rank", "passage_text", source)
-        return self.questions.join(cited, "question_id", "left").select(
-            "question_id",
-            F.col("question").alias("query"),
-            F.expr("coalesce(answer, '') AS answer"),
-            F.expr("coalesce(citations, array()) AS citations"),
-            self.passages.agg(F.count("*")).scalar().alias("chunks_indexed"),
-        )
-
-
-def look_up(results: DataFrame, corpus: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Attach the corpus columns to search results.
-
-    The results are stored first. If they prove small they are broadcast, and the corpus stays put.
-    """
-    return materialize(results).join(corpus, list(ids))
 
 
 def gold_chunks(gold: DataFrame, text: str = "long_text", size: int = 15, overlap: int = 5) -> DataFrame:
@@ -184,11 +93,3 @@ def answer_from_books(
     cited = cite_passages(best, ["question_id", "question"], "rank", "chunk_text", source)
     answers.replace(cited.withColumnRenamed("question", "query"))
     return best
-
-
-def search_books(texts: DataFrame, questions: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` books whose current text matches each question best, each with its best chunk."""
-    ids = ("book_id", "chunk_index")
-    chunks = materialize(split_into_chunks(current_texts(texts.drop(*GOLD_GROUP)).drop("written_at")))
-    found = KeywordSearch(KeywordIndex.build(chunks, ids, "chunk_text"), k, best_per=["book_id"]).search(questions)
-    return look_up(found, chunks, ids)

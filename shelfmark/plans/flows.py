@@ -15,12 +15,13 @@ from shelfmark.operators.layers import distinct_records, retype, retype_accepted
 from shelfmark.operators.lineage import restart_points
 from shelfmark.operators.merge import last_changes, merge
 from shelfmark.operators.quality import GATE_RULES, Rule
-from shelfmark.operators.update_reports import DELIVERY_ORDER
-from shelfmark.plans.answering import DEFAULT_RETRIEVER, Retriever, write_answer_documents
+from shelfmark.plans.answering import write_answer_documents
 from shelfmark.plans.gate import check_stored_layers, enforce_decision, quarantine_offenders
 from shelfmark.plans.ingestion import confirm_delivery, publish_validated, read_validated, split_submissions
 from shelfmark.plans.lakehouse import Lakehouse, rebuild_layers
-from shelfmark.schemas import BOOK_FIELDS, INGESTION, LAKEHOUSE, QUALITY_GATE, RETRIEVAL, STAGES
+from shelfmark.plans.retrieval import DEFAULT_RETRIEVER, Retriever
+from shelfmark.schemas import BOOK_FIELDS, DELIVERY_ORDER, INGESTION, LAKEHOUSE, QUALITY_GATE, RETRIEVAL, STAGES
+from shelfmark.scratch import materialize, scratch_scope
 from shelfmark.sources.run_log import Run
 
 logger = logging.getLogger(__name__)
@@ -130,7 +131,7 @@ class StagedRun:
         run_log = replace(self.house.run_log, flow_id=flow_id)
         for stage in stages:
             try:
-                with run_log.stage(stage, attempt=attempt) as run:
+                with run_log.stage(stage, attempt=attempt) as run, scratch_scope(self.house.root.spark):
                     bodies[stage](run)
             except ShelfmarkError as failure:
                 logger.error("Flow %d halted at %s: %s", flow_id, stage, failure)
@@ -174,7 +175,7 @@ def refresh_with_updates(
         run.facets["bronze"] = house.bronze.replace(stamp(read_validated(house.accepted.current_folder())))
         run.facets["silver"] = house.silver.replace(retype_accepted(distinct_records(house.bronze.read())))
     with run_log.stage("merge") as run:
-        changes = last_changes(updates, "book_id", DELIVERY_ORDER).select(*BOOK_FIELDS)
+        changes = materialize(last_changes(updates, "book_id", DELIVERY_ORDER).select(*BOOK_FIELDS))
         run.facets["silver"] = house.silver.replace(merge(house.silver.read(), stamp(retype(changes)), "book_id"))
         run.facets["gold"] = house.refresh_gold()
     with run_log.stage(QUALITY_GATE) as run:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfmark.errors import QualityGateError
-from shelfmark.operators.layers import LANDING_ORDER, count_books, retype
+from shelfmark.operators.layers import count_books, retype
 from shelfmark.operators.ordering import latest_per_key
 from shelfmark.operators.quality import (
     GATE_RULES,
@@ -21,6 +21,7 @@ from shelfmark.operators.quality import (
     unexpected_values,
 )
 from shelfmark.plans.lakehouse import Lakehouse
+from shelfmark.schemas import LANDING_ORDER
 from shelfmark.scratch import materialize
 from shelfmark.sources.run_log import Run
 from shelfmark.sources.tables import BatchTable, SnapshotTable
@@ -38,7 +39,8 @@ def check_stored_layers(house: Lakehouse, layers: Layers, run: Run, rules: Seque
     results = house.check_results.store(check_layers(layers, rules).drop("rule_id"))
     decision = house.gate_decision.store(decide(results)).first()
     _record(decision, run)
-    return results.withColumns({name: F.lit(decision[name]) for name in ("checks_passed", "total_checks", "all_passed")})
+    verdict = {name: F.lit(decision[name]) for name in ("checks_passed", "total_checks", "all_passed")}
+    return results.withColumns(verdict)
 
 
 def enforce_decision(stored: SnapshotTable) -> None:

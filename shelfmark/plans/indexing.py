@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.vectors import is_usable, norm_and_direction, vector_defect
 from shelfmark.locations import Location
-from shelfmark.operators.documents import WRITING_ORDER, compare_chunk_lists, with_chunk_list
+from shelfmark.operators.documents import compare_chunk_lists, with_chunk_list
 from shelfmark.operators.encoders import Encoder
+from shelfmark.schemas import WRITING_ORDER
 from shelfmark.scratch import materialize
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.tables import SnapshotTable

@@ -10,8 +10,7 @@ from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.layers import count_books, latest_per_book, retype, retype_accepted, stamp
 from shelfmark.operators.merge import group_moves, last_changes, repeated_keys
 from shelfmark.operators.ordering import latest_per_key
-from shelfmark.operators.update_reports import ISSUE_ORDER
-from shelfmark.schemas import BOOK_FIELDS, GOLD_GROUP
+from shelfmark.schemas import BOOK_FIELDS, GOLD_GROUP, ISSUE_ORDER
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 

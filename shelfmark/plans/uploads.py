@@ -10,13 +10,10 @@ from shelfmark.operators.ordering import latest_per_key
 from shelfmark.operators.skew import salted_join
 from shelfmark.operators.uploads import describe_files, read_records
 from shelfmark.plans.lakehouse import Lakehouse, LayerCounts
-from shelfmark.schemas import BOOK_FIELDS, SILVER_BOOK
+from shelfmark.schemas import BOOK_FIELDS, SILVER_BOOK, UPLOAD_ORDER
 from shelfmark.scratch import materialize
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 
-# Of two uploaded records, the greater by these columns is the newer.
-UPLOAD_ORDER = ("uploaded_at", "file_id", "record_no")
-
 
 def append_fitting_files(files: DataFrame, table: BatchTable, batch: int | None = None) -> DataFrame:
     """Append the files that fit the typed book schema, refuse the others whole, and report on each.

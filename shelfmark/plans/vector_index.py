@@ -13,7 +13,7 @@ from shelfmark.operators.cell_tree import FAN_OUT, CellTree
 from shelfmark.operators.cells import refine_cells
 from shelfmark.operators.nearest import VectorSearch
 from shelfmark.operators.ordering import top_k
-from shelfmark.scratch import materialize
+from shelfmark.scratch import materialize, materialize_measured
 from shelfmark.sources.tables import SnapshotTable
 
 logger = logging.getLogger(__name__)
@@ -22,8 +22,11 @@ logger = logging.getLogger(__name__)
 # them skip more. Linking all entries gains from large ones, as each probe moves a vector.
 FINE_CELLS, COARSE_CELLS = 1 / 2, 1 / 8
 
-# Recall is measured on the exact neighbours of about this many stored vectors, for up to so many probes.
-_TRIALS, _NEIGHBOURS_PER_TRIAL, _MOST_PROBES = 256, 5, 256
+# Recall is measured on the exact neighbours of about this many stored vectors.
+_TRIALS, _NEIGHBOURS_PER_TRIAL = 256, 5
+
+# The measurement starts with this many probes, and widens until it misses at most this share of the neighbours.
+_FIRST_PROBES, _MISSED_SHARE = 64, 0.01
 
 # Questions lie farther from their neighbours than stored vectors do, so they probe this many times
 # the cells that the measurement asks for, and never fewer than the second figure.
@@ -122,9 +125,15 @@ def _as_questions(entries: DataFrame) -> DataFrame:
 def _probes_needed(entries: DataFrame, size: int, tree: CellTree) -> DataFrame:
     """For each true neighbour of some of the ``size`` entries, the ``probe`` at which a search finds it."""
     trials = materialize(_as_questions(entries.where(F.xxhash64("passage_id") % max(1, size // _TRIALS) == 0)))
-    exact = VectorSearch(("passage_id", "cell"), _NEIGHBOURS_PER_TRIAL + 1).search(trials, entries)
-    return (
-        exact.where("question_id != passage_id")
-        .join(tree.descend(trials, _MOST_PROBES), ["question_id", "cell"], "left")
-        .selectExpr("question_id", "passage_id", f"coalesce(probe, {_MOST_PROBES}) AS probe")
-    )
+    search = VectorSearch(("passage_id", "cell"), _NEIGHBOURS_PER_TRIAL + 1)
+    exact = search.search(trials, entries).where("question_id != passage_id")
+    neighbours, probes = exact.select("question_id", "passage_id", "cell"), _FIRST_PROBES
+    while True:
+        found, counts = materialize_measured(
+            neighbours.join(tree.descend(trials, probes), ["question_id", "cell"], "left"),
+            sought=F.count("*"),
+            missed=F.count_if(F.isnull("probe")),
+        )
+        if counts["missed"] <= _MISSED_SHARE * counts["sought"]:
+            return found.fillna({"probe": probes})
+        neighbours, probes = found.drop("probe"), 4 * probes

@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators.layers import gold_of_landed
 from shelfmark.operators.update_reports import compare_gold
-from shelfmark.plans.answering import (
-    DEFAULT_RETRIEVER,
-    PassageSearch,
-    Retriever,
-    answer_from_books,
-    answer_from_gold,
-    find_stale_answers,
-    write_answer_documents,
-)
+from shelfmark.plans.answering import answer_from_books, answer_from_gold, find_stale_answers, write_answer_documents
 from shelfmark.plans.lakehouse import Lakehouse
+from shelfmark.plans.retrieval import DEFAULT_RETRIEVER, PassageSearch, Retriever
 from shelfmark.schemas import RETRIEVAL
 from shelfmark.scratch import materialize, output_folder
 from shelfmark.sources.inputs import read_input

@@ -1,11 +1,10 @@
 """Building and inspecting Bronze, Silver and Gold."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmark.operators import bronze_reports
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
-from shelfmark.operators.layers import distinct_records, in_listing_order, latest_per_isbn, preview, retype
+from shelfmark.operators.layers import distinct_records, in_listing_order, latest_with_versions, preview, retype
 from shelfmark.plans.lakehouse import Lakehouse, build_on_landed, rebuild_layers
 from shelfmark.plans.merging import LoadedLayers
 from shelfmark.schemas import BOOK_FIELDS, LAKEHOUSE
@@ -49,7 +48,7 @@ def silver_build(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def silver_dedup_by_isbn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace Silver by the newest landed record of each ISBN, with its number of versions."""
     landed = read_input(spark, data_dir, "landed_books").select("record_id", *BOOK_FIELDS, "ingestion_time")
-    silver = retype(latest_per_isbn(landed, F.count_distinct("record_id").alias("versions")))
+    silver = retype(latest_with_versions(landed))
     return Lakehouse(output_folder(spark, output_dir)).silver.store(silver)
 
 

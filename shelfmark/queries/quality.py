@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.layers import LANDING_ORDER, count_books, latest_per_isbn
+from shelfmark.operators.layers import count_books, latest_per_isbn
 from shelfmark.operators.quality import (
     GATE_RULES,
     Rule,
@@ -17,7 +17,7 @@ from shelfmark.operators.quality import (
 )
 from shelfmark.plans.gate import check_stored_layers, promote_loads
 from shelfmark.plans.lakehouse import Lakehouse, build_on_landed
-from shelfmark.schemas import GOLD_GROUP, QUALITY_GATE, START
+from shelfmark.schemas import GOLD_GROUP, LANDING_ORDER, QUALITY_GATE, START
 from shelfmark.scratch import output_folder
 from shelfmark.sources.formats import JSON
 from shelfmark.sources.inputs import read_input

@@ -50,7 +50,8 @@ counts AS (
     FROM valid_rules LEFT JOIN verdicts USING (rule_id) GROUP BY ALL
 )
 SELECT rule_id, layer, check_name,
-       CASE WHEN unexpected_count = 0 THEN 'passed' WHEN unexpected_count > 0 THEN 'failed' ELSE 'invalid' END AS status,
+       CASE WHEN unexpected_count = 0 THEN 'passed' WHEN unexpected_count > 0 THEN 'failed'
+            ELSE 'invalid' END AS status,
        element_count, unexpected_count
 FROM quality_rules LEFT JOIN counts USING (rule_id)
 """

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.quality import GATE_RULES, Rule
-from shelfmark.plans.answering import DEFAULT_RETRIEVER, Retriever
 from shelfmark.plans.flows import StagedRun, refresh_with_updates
 from shelfmark.plans.lakehouse import Lakehouse
+from shelfmark.plans.retrieval import DEFAULT_RETRIEVER, Retriever
 from shelfmark.schemas import QUALITY_GATE, STAGES
 from shelfmark.scratch import output_folder
 from shelfmark.sources.inputs import read_input, read_submitted_records

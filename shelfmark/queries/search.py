@@ -8,7 +8,7 @@ from shelfmark.operators import relevance
 from shelfmark.operators.fusion import RANK_CONSTANT
 from shelfmark.operators.pretrained import cross_encoder_scorer
 from shelfmark.operators.rerank import PairScorer
-from shelfmark.plans.answering import PassageSearch, search_books
+from shelfmark.plans.retrieval import PassageSearch, search_books
 from shelfmark.plans.training import LearnedReranker
 from shelfmark.plans.vector_index import COARSE_CELLS, FINE_CELLS, VectorIndex
 from shelfmark.schemas import GOLD_GROUP

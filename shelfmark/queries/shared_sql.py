@@ -36,7 +36,8 @@ PASSES = {field: f"{field} IS NOT NULL" for field in BOOK_FIELDS} | {
 def judged(source: str) -> str:
     """The rows of ``source`` with the list of their ``failed`` fields, and whether they are ``ok``."""
     failures = ", ".join(f"if({passes}, NULL, '{field}')" for field, passes in PASSES.items())
-    return f"SELECT *, list_filter([{failures}], lambda f: f IS NOT NULL) AS failed, len(failed) = 0 AS ok FROM {source}"
+    failed = f"list_filter([{failures}], lambda f: f IS NOT NULL)"
+    return f"SELECT *, {failed} AS failed, len(failed) = 0 AS ok FROM {source}"
 
 
 def accepted(judged_source: str) -> str:

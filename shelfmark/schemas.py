@@ -21,6 +21,15 @@ REGISTRY_YEAR = 2026
 # The columns by which Gold counts books.
 GOLD_GROUP = ("category", "language")
 
+# Of two rows about the same thing, the greater by these columns is the newer.
+LANDING_ORDER = ("ingestion_time", "record_id")
+UPLOAD_ORDER = ("uploaded_at", "file_id", "record_no")
+SENDING_ORDER = ("sent_at", "message_id")
+WRITING_ORDER = ("written_at", "doc_id")
+ISSUE_ORDER = ("issued_at", "update_id")
+# When updates are applied batch by batch, a later batch wins even if it was issued earlier.
+DELIVERY_ORDER = ("batch_no", *ISSUE_ORDER)
+
 EMBEDDING_SIZE = 384
 
 

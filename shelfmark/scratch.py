@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,10 +13,13 @@ from shelfmark.locations import Location
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str | None], str] = {}
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """An unused path under ``spark.checkpoint.dir``, removed when the application ends."""
+    """An unused path under ``spark.checkpoint.dir``, removed when the application or `scratch_scope` ends."""
+    if scope := _scope.get():
+        return scope / uuid4().hex
     context = spark.sparkContext
     shared = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     key = (context.applicationId, shared)
@@ -22,6 +28,18 @@ def scratch_folder(spark: SparkSession) -> Location:
     return Location(spark, _roots[key]) / uuid4().hex
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the body takes as soon as it ends. Its results must be stored elsewhere."""
+    folder = scratch_folder(spark)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.discard()
+
+
 def output_folder(spark: SparkSession, path: str | None) -> Location:
     """Where a job keeps its tables: at ``path``, or in scratch space for a one-off run."""
     return scratch_folder(spark) if path is None else Location(spark, str(path))

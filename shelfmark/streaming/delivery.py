@@ -14,6 +14,7 @@ from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.messages import decode_messages
 from shelfmark.operators.ordering import with_next
 from shelfmark.operators.skew import salted_join
+from shelfmark.scratch import materialize
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.tables import BatchTable
 from shelfmark.streaming.runner import drain
@@ -50,7 +51,8 @@ def match_deliveries(
         if len(timeline.numbers()) > 1:
             in_reach = timeline.read().where(f"moment BETWEEN {start} AND {end} + {_DEADLINE}")
             books = fresh.select("book_id").distinct()
-            nearby = salted_join(in_reach.select(*fresh.columns).distinct(), books, ["book_id"], ["id"], "left_semi")
+            entries = in_reach.select(*fresh.columns).distinct()
+            nearby = materialize(salted_join(entries, books, ["book_id"], spread_by=["id"], how="left_semi"))
         matches.upsert(_first_messages(nearby.where(f"is_message OR moment <= {end}")), batch)
 
     drain(received.unionByName(sent), folder, handle)

@@ -9,16 +9,12 @@ from shelfmark.operators.layers import retype_accepted, stamp
 from shelfmark.operators.merge import newer_than_stored
 from shelfmark.operators.messages import decode_messages
 from shelfmark.operators.ordering import latest_per_key
-from shelfmark.operators.update_reports import ISSUE_ORDER
 from shelfmark.plans.merging import as_silver_rows, starting_silver
-from shelfmark.schemas import ACCEPTED_BOOK, BOOK_FIELDS, GOLD_GROUP, SILVER_BOOK
+from shelfmark.schemas import ACCEPTED_BOOK, BOOK_FIELDS, GOLD_GROUP, ISSUE_ORDER, SENDING_ORDER, SILVER_BOOK
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 from shelfmark.streaming.runner import drain, once_per_message
 
-# Of two messages about a book, the greater by these columns is the newer.
-SENDING_ORDER = ("sent_at", "message_id")
-
 _MESSAGE_COLUMNS = (*SENDING_ORDER, "sender", "payload")
 _ORIGIN = "sent_at timestamp_ntz, message_id bigint"
 _GROUP = "category string, language string"

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.locations import Location
 from shelfmark.operators.answers import hand_out
-from shelfmark.operators.documents import WRITING_ORDER, chunk_id, with_chunk_list
+from shelfmark.operators.documents import chunk_id, with_chunk_list
 from shelfmark.operators.merge import newer_than_stored
 from shelfmark.plans.answering import KeywordAnswers
+from shelfmark.schemas import WRITING_ORDER
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.tables import BatchTable
 from shelfmark.streaming.runner import drain

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.locations import Location
-from shelfmark.scratch import scratch_folder
+from shelfmark.scratch import scratch_folder, scratch_scope
 from shelfmark.sources.keyed_table import KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -30,15 +30,13 @@ def drain(stream: DataFrame, folder: Location, handle: BatchHandler) -> None:
     number, so ``handle`` must write under that number. It gets a stored copy of the batch, which
     it may read any number of times without touching the stream's state again.
     """
-    spark = stream.sparkSession
 
     def handle_copy(batch: DataFrame, number: int) -> None:
-        copy = scratch_folder(spark)
-        try:
-            batch.write.parquet(copy.uri)
-            handle(spark.read.schema(batch.schema).parquet(copy.uri), number)
-        finally:
-            copy.discard()
+        with scratch_scope(stream.sparkSession):
+            copy = scratch_folder(stream.sparkSession).uri
+            batch.write.parquet(copy)
+            # The batch's own session has adaptive execution turned off, so the copy is read in the caller's.
+            handle(stream.sparkSession.read.schema(batch.schema).parquet(copy), number)
 
     _run(stream, folder, handle_copy)
 

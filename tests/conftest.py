@@ -8,8 +8,14 @@ from tests.support import sample_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        # On tables this small, the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+    }
     # A task may fail once and be retried, as on a cluster.
-    session = build_session("local[4,2]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

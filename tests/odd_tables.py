@@ -19,7 +19,7 @@ _CATEGORIES = ["Science", "science", "Science ", "Data Science", "History", "ت
 _WORDS = "sea tide Tide tide. dune star river atlas poem كتاب بحر İstanbul straße available? ΟΔΟΣ".split()
 _ODD_TEXT = [None, "", " ", " padded ", 'say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "tab\t", "null"]
 _ODD_VALUES = {
-    "book_id": [None, "", "0", "-4", "+7", "12.0", " 9 ", "2.5", "abc", "٣", "9223372036854775807", "9223372036854775808"],
+    "book_id": [None, "", "0", "-4", "+7", "12.0", " 9 ", "2.5", "abc", "٣", str(2**63 - 1), str(2**63)],
     "isbn": [None, "", "  ", "007"],
     "title": [*_ODD_TEXT, "\u00a0\u2003", "عنوان"],
     "language": [None, "French", "arabic", "English "],
@@ -144,7 +144,8 @@ _messages = [
     for number, submission in enumerate(_random.choices(_submissions, k=200))
 ]
 _landed = [
-    {"record_id": number, "load_no": load, "ingestion_time": at(load % 4 * 1000 + load / 240), **_typed_book(load % 2 / 10)}
+    {"record_id": number, "load_no": load, "ingestion_time": at(load % 4 * 1000 + load / 240)}
+    | _typed_book(load % 2 / 10)
     for number, load in enumerate(_random.choices(range(1, 7), k=160))
 ]
 _updates = [
@@ -154,11 +155,16 @@ _updates = [
     {"update_id": 100 + number, "batch_no": 2, "issued_at": at(0), **_typed_book(), "book_id": book_id}
     for number, book_id in enumerate([None, None, 46, 3, 500])
 ]
-_popular_passage = {"passage_text": "the sea and the star", "embedding": [value / 16 for value in map(round, _SUBJECTS[0])]}
+_popular_passage = {
+    "passage_text": "the sea and the star",
+    "embedding": [value / 16 for value in map(round, _SUBJECTS[0])],
+}
 
 ODD_TABLES = {
     "submissions": _submissions,
-    "upload_files": [{"file_id": number, "uploaded_at": at(number % 3), "csv_text": _csv_file()} for number in range(50)],
+    "upload_files": [
+        {"file_id": number, "uploaded_at": at(number % 3), "csv_text": _csv_file()} for number in range(50)
+    ],
     "book_messages": _with_copies(_messages),
     "landed_books": _with_copies(_landed),
     "book_updates": _updates,
@@ -194,7 +200,12 @@ ODD_TABLES = {
         for number in _random.sample(range(-5, 175), 180)
     ],
     "test_questions": [
-        {"question_id": number, "question": _pick(["unheard-of", *[_text(1, 2, 6)] * 5]), "embedding": _vector(), **_metadata()}
+        {
+            "question_id": number,
+            "question": _pick(["unheard-of", *[_text(1, 2, 6)] * 5]),
+            "embedding": _vector(),
+            **_metadata(),
+        }
         for number in range(30)
     ],
     "judgments": [

@@ -11,8 +11,8 @@ from pyspark.ml import PipelineModel
 from shelfmark.operators.answers import ANSWER, CITATION
 from shelfmark.operators.relevance import pair_features
 from shelfmark.operators.rerank import model_scorer
-from shelfmark.plans.answering import Retriever
 from shelfmark.plans.lakehouse import Lakehouse
+from shelfmark.plans.retrieval import Retriever
 from shelfmark.queries import answers, search, shared_sql
 from shelfmark.queries.indexing_sql import DOCUMENTS_OF_GOLD
 from shelfmark.queries.search_sql import FUSED_BY_PASSAGE
@@ -65,7 +65,8 @@ def test_each_question_gets_one_answer_grounded_in_the_cited_document(spark, dat
         document = documents[row["doc_id"]]
         assert (row["answer"], row["citation"]) == (ANSWER.format(**document), CITATION.format(**document))
         assert row["retrieved_passage"] in " ".join(document["long_text"].split())
-    assert len({(row["question"], row["doc_id"], row["retrieved_passage"]) for row in found}) == len({row["question"] for row in found})
+    different_answers = {(row["question"], row["doc_id"], row["retrieved_passage"]) for row in found}
+    assert len(different_answers) == len({row["question"] for row in found})
     cited = [(row["question"], [documents[row["doc_id"]]["category"]]) for row in found]
     assert share_citing_the_named_category(cited, documents) >= 0.8
 
@@ -102,7 +103,8 @@ def test_answers_from_book_texts_cite_true_chunks_with_their_keyword_rank(spark,
     )
     found = answers.book_text_answers(spark, data_dir).toArrow().to_pylist()
     posed = sorted(key for key, question in questions.items() if plain(question))
-    assert sorted((row["question_id"], row["rank"]) for row in found) == [(key, rank) for key in posed for rank in (1, 2, 3)]
+    places = [(key, rank) for key in posed for rank in (1, 2, 3)]
+    assert sorted((row["question_id"], row["rank"]) for row in found) == places
     assert len({(row["question_id"], row["chunk_id"]) for row in found}) == len(found)
     for row in found:
         chunk, listed = chunks[row["chunk_id"]], keyword_lists.get(row["question_id"], [])
@@ -124,7 +126,8 @@ def test_reranking_keeps_three_candidates_and_puts_a_matching_one_first(spark, d
         kept[question_id].append((-score, fused_rank, passage_id))
         scores[questions[question_id], texts[passage_id]].add(score)
 
-    assert {key: len(rows) for key, rows in kept.items()} == {key: min(3, len(rows)) for key, rows in candidates.items()}
+    lengths = {key: min(3, len(rows)) for key, rows in candidates.items()}
+    assert {key: len(rows) for key, rows in kept.items()} == lengths
     assert all(rows == sorted(rows) for rows in kept.values())
     assert all(len(different) == 1 for different in scores.values())
     answerable = [key for key in kept if any(share_a_token(questions[key], texts[found]) for found in candidates[key])]
@@ -155,7 +158,7 @@ def test_held_out_labels_do_not_influence_any_score(spark, odd_dir, tmp_path):
         row | {"relevant": not row["relevant"]} if row["question_id"] % 5 == 0 and row["relevant"] is not None else row
         for row in ODD_TABLES["judgments"]
     ]
-    other_dir = write_tables(tmp_path, judgments=flipped, **{name: ODD_TABLES[name] for name in ("passages", "test_questions")})
+    other_dir = write_tables(tmp_path, **ODD_TABLES | {"judgments": flipped})
     held_out = """SELECT question_id, passage_id, 2 * count_if(relevant) > count(*) FROM judgments
                   SEMI JOIN passages USING (passage_id) SEMI JOIN test_questions USING (question_id)
                   WHERE relevant IS NOT NULL AND question_id % 5 = 0 GROUP BY ALL ORDER BY ALL"""

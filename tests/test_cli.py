@@ -15,7 +15,8 @@ def test_a_csv_file_goes_through_a_halted_and_resumed_flow_to_an_answer(spark, t
     with source.open("w", newline="") as file:
         writer = csv.DictWriter(file, BOOK_FIELDS)
         writer.writeheader()
-        writer.writerows([raw_book(), raw_book(isbn="2", category="Poetry"), raw_book(isbn="3", publication_year="1446")])
+        writer.writerows([raw_book(), raw_book(isbn="2", category="Poetry")])
+        writer.writerow(raw_book(isbn="3", publication_year="1446"))
     flow = ["flow", lakehouse, "--csv", str(source), "--question", "Any Poetry books?"]
 
     assert main(flow, spark) == 1

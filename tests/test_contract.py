@@ -28,7 +28,7 @@ PASSING = {
     "submission_date": ["2026-7-2", "2026-01- 5", "0001-01-01", "2024-02-29", "1582-10-10", "9999-12-31"],
 }
 FAILING = {
-    "book_id": [None, "", "0", "-0", "-1", "2.5", "12.", ".0", "1e3", "1_000", "٣", "\t1", "1\n", "9223372036854775808"],
+    "book_id": [None, "", "0", "-0", "-1", "2.5", "12.", ".0", "1e3", "1_000", "٣", "\t1", "1\n", str(2**63)],
     "isbn": [None, ""],
     "title": [None, "", " \t\n", "\u00a0\u2003\u0085"],
     "author": [None],
@@ -65,7 +65,8 @@ def test_every_failing_field_is_reported_with_its_reason(spark):
 def test_accepted_records_get_numbers_and_keep_their_text(spark):
     records = frame(spark, [raw_book(book_id=" +12.0", isbn=" 007", submission_date="2026-9- 8")], RAW_BOOK)
     accepted = BOOK_CONTRACT.accepted(records)
-    assert rows_of(accepted, "book_id", "isbn", "publication_year", "submission_date") == [(12, " 007", 2020, "2026-9- 8")]
+    found = rows_of(accepted, "book_id", "isbn", "publication_year", "submission_date")
+    assert found == [(12, " 007", 2020, "2026-9- 8")]
 
 
 def test_the_current_year_is_a_parameter(spark):
@@ -85,7 +86,13 @@ def test_judging_needs_neither_a_shuffle_nor_python(spark):
 
 def test_five_faults_in_a_hundred_records_leave_ninety_five(spark, folder):
     sound = frame(spark, (raw_book(number=number) for number in range(100)), NUMBERED)
-    damage = {"isbn": None, "title": "", "language": "French", "publication_year": "2050", "submission_date": "2026/15/40"}
+    damage = {
+        "isbn": None,
+        "title": "",
+        "language": "French",
+        "publication_year": "2050",
+        "submission_date": "2026/15/40",
+    }
     faults = [Fault(field, value, sound.number == number) for number, (field, value) in enumerate(damage.items())]
     house = Lakehouse(folder)
 

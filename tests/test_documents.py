@@ -53,7 +53,11 @@ def test_impossible_chunk_sizes_are_refused(spark, size, overlap):
 
 def test_fourteen_gold_rows_give_seventy_chunks(spark):
     categories = ["Art", "Business", "Data Science", "History", "Law", "Poetry", "Travel"]
-    groups = [{"category": c, "language": lang, "number_of_books": 7} for c in categories for lang in ("Arabic", "English")]
+    groups = [
+        {"category": category, "language": language, "number_of_books": 7}
+        for category in categories
+        for language in ("Arabic", "English")
+    ]
     assert gold_chunks(frame(spark, groups, GOLD)).count() == 70
 
 

@@ -39,12 +39,14 @@ def test_a_sound_run_completes_every_stage(spark, tmp_path, folder):
     assert rows_of(house.answers.read(), "answer") == [("The Science category contains 2 books in Arabic.",)]
     run_ids = [run_id for (run_id,) in rows_of(report, "run_id")]
     assert len(set(map(UUID, run_ids))) == 4
-    assert rows_of(house.run_log.events(), "run_id", "event_type") == [(r, t) for r in run_ids for t in ("COMPLETE", "START")]
+    events = [(run_id, event_type) for run_id in run_ids for event_type in ("COMPLETE", "START")]
+    assert rows_of(house.run_log.events(), "run_id", "event_type") == events
 
 
 def test_a_failed_gate_skips_retrieval(spark, tmp_path, folder):
     data_dir = write_tables(tmp_path, submissions=submissions({}, {"publication_year": "1446"}), reader_questions=ASKS)
-    assert stages(runs.staged_run(spark, data_dir, folder.uri))[2:] == [("quality_gate", "FAIL", 5), ("retrieval", "SKIPPED", None)]
+    report = runs.staged_run(spark, data_dir, folder.uri)
+    assert stages(report)[2:] == [("quality_gate", "FAIL", 5), ("retrieval", "SKIPPED", None)]
     house = Lakehouse(folder)
     assert not house.answers.location.exists() and not house.collection.location.exists()
 

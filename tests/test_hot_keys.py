@@ -29,7 +29,9 @@ def many_tasks(spark):
 def skewed(spark):
     """Two thirds of the rows have key 0, and values are mostly null."""
     return spark.range(3_000, numPartitions=4).selectExpr(
-        "id", "CASE WHEN id % 3 > 0 THEN 0 WHEN id % 7 > 0 THEN id % 50 END AS key", "IF(id % 701 < 2, id, NULL) AS value"
+        "id",
+        "CASE WHEN id % 3 > 0 THEN 0 WHEN id % 7 > 0 THEN id % 50 END AS key",
+        "IF(id % 701 < 2, id, NULL) AS value",
     )
 
 

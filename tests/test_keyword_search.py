@@ -34,11 +34,15 @@ def search_by_hand(texts, questions, k: int, per_book: bool = False, pad: bool =
     df = Counter(term for counts in corpus.values() for term in counts)
     raw = {term: math.log((len(corpus) - count + 0.5) / (count + 0.5)) for term, count in df.items()}
     idf = {term: value if value >= 0 else 0.25 * sum(raw.values()) / len(raw) for term, value in raw.items()}
+
+    def weight(term: str, counts: Counter) -> float:
+        return idf[term] * counts[term] * 2.5 / (counts[term] + 1.5 * (0.25 + 0.75 * counts.total() / mean_length))
+
     found = []
     for question_id, question in enumerate(questions):
         asked = (question or "").lower().split()
         scores = {
-            n: sum(idf[t] * c[t] * 2.5 / (c[t] + 1.5 * (0.25 + 0.75 * c.total() / mean_length)) for t in asked if t in c)
+            n: sum(weight(term, c) for term in asked if term in c)
             for n, c in corpus.items()
             if asked and (pad or c.keys() & asked)
         }
@@ -52,7 +56,8 @@ def search_by_hand(texts, questions, k: int, per_book: bool = False, pad: bool =
 @pytest.fixture(scope="module", params=CORPORA)
 def case(spark, request):
     texts, questions = CORPORA[request.param]
-    corpus = frame(spark, ({"book": n // 40, "n": n, "text": t} for n, t in enumerate(texts)), "book int, n int, text string")
+    rows = ({"book": n // 40, "n": n, "text": text} for n, text in enumerate(texts))
+    corpus = frame(spark, rows, "book int, n int, text string")
     asked = frame(spark, ({"question_id": n, "question": q} for n, q in enumerate(questions)), "test_questions")
     return texts, questions, KeywordIndex.build(corpus, ["book", "n"], "text"), asked
 
@@ -92,4 +97,5 @@ def test_fusion_adds_reciprocal_ranks_and_breaks_ties_for_the_vector_list(spark,
 
     fused = fuse(stack_lists(ranked("ZYX"), ranked("XWZ"), ["name"]), ["name"], first_rank=first_rank)
     both, one = 1 / (60 + first_rank) + 1 / (62 + first_rank), 1 / (61 + first_rank)
-    assert rows_of(fused, "fused_rank", "name", "score") == [(1, "Z", both), (2, "X", both), (3, "Y", one), (4, "W", one)]
+    expected = [(1, "Z", both), (2, "X", both), (3, "Y", one), (4, "W", one)]
+    assert rows_of(fused, "fused_rank", "name", "score") == expected

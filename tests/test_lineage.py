@@ -16,7 +16,8 @@ from tests.support import at, frame, rows_of, run_sql
 
 
 def event(number: int, run_id: str, event_type: str, minutes: float, **more) -> dict:
-    return {"event_id": number, "run_id": run_id, "job_name": "ingestion", "event_type": event_type, "event_time": at(minutes), **more}
+    names = {"event_id": number, "run_id": run_id, "job_name": "ingestion"}
+    return names | {"event_type": event_type, "event_time": at(minutes), **more}
 
 
 def test_a_stage_is_bracketed_by_start_and_its_end(folder):
@@ -85,7 +86,11 @@ def test_quantiles_of_odd_runs(spark, odd_dir):
 
 def test_quantiles_of_more_runs_than_the_sketch_keeps(spark):
     minutes = Random(3).sample(range(10**6), 30_000)
-    events = [event(0, str(n), kind, end * took) for n, took in enumerate(minutes) for end, kind in enumerate(["START", "COMPLETE"])]
+    events = [
+        event(0, str(n), kind, end * took)
+        for n, took in enumerate(minutes)
+        for end, kind in enumerate(["START", "COMPLETE"])
+    ]
     (found,) = rows_of(duration_quantiles(frame(spark, events, "run_events")))
     assert_quantiles(found, [took * 60_000_000 for took in minutes])
 

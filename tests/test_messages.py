@@ -20,8 +20,9 @@ from tests.support import assert_same_rows, at, frame, plan_of, rows_of, run_sql
 
 NOT_AN_OBJECT = [
     *(None, "", " ", "null", "12", '"isbn"', "[]", '[{"isbn": "1"}]', "{", '{"isbn": "1', "{'isbn': '1'}", "{isbn: 1}"),
-    *('{"isbn": 1,}', '{"isbn": 01}', '{"isbn": 01.5}', '{"isbn": NaN}', '{"isbn": +1}', '{"isbn": 1.}', '{"isbn": "a\nb"}'),
-    *("{} x", "{} {}", "{},{}", "{}]", '{"a": 1}}', '{"isbn": "\\x"}', '{"a": 1 /* note */}', '{"a": [1,]}', "\ufeff{}"),
+    *('{"isbn": 1,}', '{"isbn": 01}', '{"isbn": 01.5}', '{"isbn": NaN}', '{"isbn": +1}', '{"isbn": 1.}'),
+    *('{"isbn": "a\nb"}', '{"isbn": "\\x"}', '{"a": 1 /* note */}', '{"a": [1,]}', "\ufeff{}", '""', "true"),
+    *("{} x", "{} {}", "{},{}", "{}]", '{"a": 1}}'),
 ]
 ISBN_AS_TEXT = {
     "{}": None,
@@ -67,7 +68,8 @@ def test_a_very_long_payload_is_decoded_whole(spark):
 
 def test_published_records_arrive_unchanged(spark, odd_dir):
     arrived = jobs.publish_accepted_books(spark, odd_dir).toArrow()
-    assert_same_rows(arrived.drop_columns("payload"), run_sql(f"WITH {ACCEPTED} SELECT {FIELDS} FROM accepted", odd_dir))
+    accepted = run_sql(f"WITH {ACCEPTED} SELECT {FIELDS} FROM accepted", odd_dir)
+    assert_same_rows(arrived.drop_columns("payload"), accepted)
     for message in arrived.to_pylist():
         assert json.loads(message.pop("payload")) == message
 
@@ -76,7 +78,8 @@ def test_typed_records_keep_nulls_and_spell_out_times(spark, odd_dir):
     expected = {}
     for row in run_sql(LATEST_PER_ISBN, odd_dir).drop_columns("versions").to_pylist():
         day = row["submission_date"]
-        expected[row["record_id"]] = row | {"submission_date": day and str(day), "ingestion_time": str(row["ingestion_time"])}
+        spelt = {"submission_date": day and str(day), "ingestion_time": str(row["ingestion_time"])}
+        expected[row["record_id"]] = row | spelt
     arrived = jobs.publish_typed_records(spark, odd_dir).toArrow().to_pylist()
     assert len(arrived) == len(expected)
     for message in arrived:
@@ -126,9 +129,11 @@ def test_gaps_are_found_at_and_across_block_boundaries(spark):
 
 
 def test_broker_records_become_messages(spark):
-    schema = "partition int, offset bigint, timestamp timestamp, value binary, headers array<struct<key string, value binary>>"
+    headers = "array<struct<key string, value binary>>"
+    schema = f"partition int, offset bigint, timestamp timestamp, value binary, headers {headers}"
     record = {"partition": 0, "offset": 7, "timestamp": at(0), "value": "{}".encode()}
-    records = frame(spark, [record | {"headers": [{"key": "sender", "value": "دار".encode()}]}, record | {"offset": 8}], schema)
+    with_sender = record | {"headers": [{"key": "sender", "value": "دار".encode()}]}
+    records = frame(spark, [with_sender, record | {"offset": 8}], schema)
     noon = datetime(2026, 9, 7, 12)
     assert rows_of(from_kafka_records(records)) == [(7, 0, 7, noon, "دار", "{}"), (8, 0, 8, noon, None, "{}")]
 

@@ -55,7 +55,8 @@ def test_the_gate_stores_its_decision_and_records_its_run(spark, tmp_path, folde
     quality_gate(spark, write_tables(tmp_path, landed_books=[landed(1), landed(2, language=language)]), folder.uri)
     house = Lakehouse(folder)
     (file,) = Path(house.gate_decision.current_folder().uri).glob("*.json")
-    assert json.loads(file.read_text()).items() >= {"all_passed": passed == 6, "checks_passed": passed, "total_checks": 6}.items()
+    expected = {"all_passed": passed == 6, "checks_passed": passed, "total_checks": 6}
+    assert json.loads(file.read_text()).items() >= expected.items()
     assert rows_of(house.run_log.events(), "event_type") == [(end,), ("START",)]
     if passed == 6:
         enforce_decision(house.gate_decision)
@@ -73,7 +74,12 @@ def test_a_decision_needs_a_boolean_and_two_integers(spark):
     def decision(all_passed: str = "true", checks_passed: str = "6") -> str:
         return f'{{"all_passed": {all_passed}, "checks_passed": {checks_passed}, "total_checks": 6}}'
 
-    outcomes = {None: "missing", decision(): "passed", decision("false"): "failed", decision(checks_passed="-1"): "passed"}
+    outcomes = {
+        None: "missing",
+        decision(): "passed",
+        decision("false"): "failed",
+        decision(checks_passed="-1"): "passed",
+    }
     unfit = [decision(value) for value in ('"true"', "1", "null")] + [decision() + "x", '{"all_passed": true}']
     unfit += [decision(checks_passed=value) for value in ('"6"', "6.0", "2147483648", "[6]")]
     outcomes |= dict.fromkeys(unfit, "invalid")
@@ -83,7 +89,8 @@ def test_a_decision_needs_a_boolean_and_two_integers(spark):
 
 def test_a_failed_check_names_the_value_that_broke_it(spark):
     run = Run("quality_gate")
-    results = check_with_evidence("silver", frame(spark, [landed(1), landed(2, language="French")], "landed_books"), run)
+    silver = frame(spark, [landed(1), landed(2, language="French")], "landed_books")
+    results = check_with_evidence("silver", silver, run)
     assert rows_of(results.where("NOT success"), "check_name", "unexpected_value") == [("language_valid", "French")]
     assert run.failed and "language_valid" in run.facets["reason"]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import BatchOrderError, DuplicateKeyError, MissingInputError, SchemaMismatchError
 from shelfmark.operators.merge import merge
-from shelfmark.scratch import materialize
+from shelfmark.scratch import materialize, scratch_scope
 from shelfmark.sources.formats import CSV, JSON
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.tables import BatchTable, SnapshotTable
@@ -91,7 +91,8 @@ def test_reading_a_table_that_was_never_written_says_so(folder):
 
 @pytest.mark.parametrize("file_format", [CSV, JSON], ids=["csv", "json"])
 def test_text_survives_a_round_trip(books, folder, file_format):
-    texts = [None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\t", "#x", "null", "كتاب", "\ufeff"]
+    texts = [None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\t"]
+    texts += ["#x", "null", "كتاب", "\ufeff"]
     stored = SnapshotTable(folder, file_format).store(books(*enumerate(texts)))
     assert rows_of(stored) == list(enumerate(texts))
 
@@ -152,3 +153,14 @@ def test_intermediate_results_go_to_the_shared_folder_that_the_session_names(spa
     stored = materialize(session.range(3))
     assert all(Path(file.removeprefix("file://")).is_relative_to(tmp_path) for file in stored.inputFiles())
     assert stored.count() == 3
+
+
+def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
+    def file_of(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file://"))
+
+    before = file_of(materialize(spark.range(1)))
+    with scratch_scope(spark):
+        inside = file_of(materialize(spark.range(1)))
+    after = file_of(materialize(spark.range(1)))
+    assert [file.exists() for file in (before, inside, after)] == [True, False, True]

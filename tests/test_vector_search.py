@@ -109,7 +109,9 @@ def test_with_three_passages_everyone_gets_all_there_are(spark, tmp_path):
     assert len(set(rows_of(indexing.vector_index_cells(spark, data_dir), "cell"))) == 3
 
 
-@pytest.mark.parametrize("job", [search.dense_search_approx, search.passage_neighbor_graph, indexing.vector_index_cells])
+@pytest.mark.parametrize(
+    "job", [search.dense_search_approx, search.passage_neighbor_graph, indexing.vector_index_cells]
+)
 def test_without_a_usable_passage_nothing_is_found(spark, tmp_path, job):
     question = {"question_id": 1, "embedding": [1.0] * EMBEDDING_SIZE}
     assert job(spark, write_tables(tmp_path, passages=[{"passage_id": 1}], test_questions=[question])).isEmpty()
