@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from shelfmark.errors import ShelfmarkError
 from shelfmark.locations import Location
 from shelfmark.operators.contract import book_contract
 from shelfmark.operators.encoders import hashing_encoder
+from shelfmark.operators.lineage import pair_runs
 from shelfmark.operators.pretrained import cross_encoder_scorer, sentence_encoder
 from shelfmark.operators.quality import gate_rules
 from shelfmark.plans.answering import answer_from_gold
@@ -68,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     part.add_argument("--stage", choices=STAGES, help="run only this stage, as one task of a scheduler")
 
     command("inspect", _inspect).add_argument("csv")
+    command("history", _history).add_argument("lakehouse")
 
     publish = command("publish", _publish)
     publish.add_argument("lakehouse")
@@ -79,23 +81,27 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("--top-k", type=int, default=Retriever.top_k)
 
     for name, job in all_jobs().items():
-        named = command(name, _run_job, inspect.getdoc(job).splitlines()[0])
-        named.set_defaults(job=job)
-        named.add_argument("data_dir", help="folder with the input tables")
-        named.add_argument("--result", help="write the result here as Parquet instead of showing its first rows")
-        for parameter in inspect.signature(job).parameters.values():
-            flag = f"--{parameter.name.replace('_', '-')}"
-            if parameter.name == "output_dir":
-                named.add_argument(flag, help="where the job keeps its tables")
-            elif parameter.name == "model_dir":
-                named.add_argument(flag, required=True, help="folder with model.onnx and tokenizer.json")
-            elif parameter.annotation is int:
-                named.add_argument(flag, type=int, default=parameter.default)
-            elif parameter.annotation is bool:
-                named.add_argument(flag, action="store_true")
+        _add_job_options(command(name, _run_job, inspect.getdoc(job).splitlines()[0]), job)
     return parser
 
 
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    """Offer a job's folders, numbers and switches as options. Its other parameters follow from the global ones."""
+    parser.set_defaults(job=job)
+    parser.add_argument("data_dir", help="folder with the input tables")
+    parser.add_argument("--result", help="write the result here as Parquet instead of showing its first rows")
+    for parameter in inspect.signature(job).parameters.values():
+        flag = f"--{parameter.name.replace('_', '-')}"
+        if parameter.name == "output_dir":
+            parser.add_argument(flag, help="where the job keeps its tables")
+        elif parameter.name == "model_dir":
+            parser.add_argument(flag, required=True, help="folder with model.onnx and tokenizer.json")
+        elif parameter.annotation is int:
+            parser.add_argument(flag, type=int, default=parameter.default, help="default: %(default)s")
+        elif parameter.annotation is bool:
+            parser.add_argument(flag, action="store_true")
+
+
 def _flow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run ingestion, lakehouse, quality gate and retrieval, and fail if a stage does."""
     if options.csv:
@@ -122,6 +128,12 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
     records.show(5, truncate=60)
 
 
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the latest runs in a lakehouse's lineage, with their outcomes and durations."""
+    runs = pair_runs(_lakehouse(spark, options).run_log.events())
+    runs.orderBy("started_at", ascending=False).show(truncate=False)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish a validated CSV to the topic."""
     house = _lakehouse(spark, options)

@@ -1 +1 @@
-"""Column expressions: text, dates, JSON, CSV and vectors."""
+"""Column expressions for text, dates, JSON and CSV, and arithmetic on vectors."""

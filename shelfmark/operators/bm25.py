@@ -36,7 +36,8 @@ _TIE_MARGIN = 2e-6
 # A question is small but meets many passages, so tasks are sized by pairs and not by bytes.
 _FEWEST_PAIRS_PER_TASK, _MOST_PAIRS_PER_TASK = 20_000, 50_000_000
 
-# Going from a question's commonest term to its rarest, those lead with which the assured score comes within reach.
+# Adds up what a question's terms can reach, commonest first. Once the total gets to the assured
+# score, that term and all rarer ones lead.
 _FEWEST_LEADS = """aggregate(
     reverse(asked.reach),
     struct(0D AS reach, 0 AS leads),
@@ -85,7 +86,10 @@ class KeywordSearch:
         return self._rank(scores)
 
     def _analyse(self, questions: DataFrame) -> tuple[DataFrame, _Workload]:
-        """Each question that has a known term, with its ``asked`` terms, rarest first."""
+        """Each question that has a known term, with its ``asked`` terms, rarest first.
+
+        A term's ``boost`` is its idf times its repeats, and its ``reach`` the most that it adds to any score.
+        """
         terms = postings_of(count_terms(questions, ["question_id"], "question", self.index.lowercase))
         entry = "struct(df, term, tf * idf AS boost, tf * idf * ceiling AS reach)"
         asked, measured = materialize_measured(

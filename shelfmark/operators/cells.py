@@ -54,7 +54,7 @@ def count_distinct_vectors(entries: DataFrame) -> int:
 
 
 def sample_distinct_vectors(entries: DataFrame, distinct: int, size: int) -> DataFrame:
-    """Between one and two times ``size`` of the ``distinct`` embeddings, each with its hash as ``mark``."""
+    """One to two times ``size`` of the ``distinct`` embeddings, or all if fewer, with their hash as ``mark``."""
     marked = entries.select(F.xxhash64("embedding").alias("mark"), "embedding")
     return marked.where(F.col("mark") % max(1, distinct // size) == 0).dropDuplicates(["mark"])
 
@@ -62,8 +62,6 @@ def sample_distinct_vectors(entries: DataFrame, distinct: int, size: int) -> Dat
 def fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
     """Centres for a sample by k-means++ and Lloyd's method; fewer if it has fewer directions."""
     directions = unit_rows(sample)
-    if not len(directions):
-        return directions
     random = np.random.default_rng(0)
     seeds = [directions[0]]
     gaps = np.full(len(directions), np.inf)

@@ -94,7 +94,7 @@ class VectorSearch:
 
 
 def _has_at_most(rows: DataFrame, count: int) -> bool:
-    """Reads no more than ``count`` rows and one, however large the table is."""
+    """Reading stops once there are more, however large the table is."""
     return rows.select().offset(count).isEmpty()
 
 

@@ -82,7 +82,7 @@ class StagedRun:
     def advance(self, stage: str) -> Outcome:
         """Run one stage. Ingestion opens a new flow; any other needs all before it done in the latest flow.
 
-        A stage that is done already is not run again, so a retried task cannot get past the gate.
+        A stage that is done already is not run again.
         """
         if stage == INGESTION:
             return self._run_stages(_latest_flow(self.house) + 1, [stage])

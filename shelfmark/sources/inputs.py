@@ -44,7 +44,7 @@ def read_input_spread(spark: SparkSession, data_dir: str, table: str) -> DataFra
     size = input_location(spark, data_dir, table).size()
     cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    if tasks < 2 or size >= cores * _SPLITTABLE_BYTES:
+    if tasks < 2 or size >= cores * _SPLITTABLE_BYTES or len(rows.inputFiles()) >= tasks:
         return rows
     return rows.repartition(tasks, F.col(rows.columns[0]))
 
