@@ -1,8 +1,8 @@
 """Reference SQL for the jobs that prepare text for search."""
 
-from shelfmark.queries.shared_sql import CURRENT_TEXTS, GOLD_DOCUMENTS, LANDED_LAYERS, chunks, postings
+from shelfmark.queries.shared_sql import CURRENT_TEXTS, GOLD_DOCUMENTS, LANDED_LAYERS, chunks, lowered, postings
 
-_PASSAGE_INDEX = postings("passages", "passage_id", "lower(passage_text)")
+_PASSAGE_INDEX = postings("passages", "passage_id", lowered("passage_text"))
 
 DOCUMENTS_OF_GOLD = f"""
 WITH {LANDED_LAYERS}, {GOLD_DOCUMENTS}

@@ -1,6 +1,6 @@
 """Reference SQL for the exact searches. It compares every question with every passage."""
 
-from shelfmark.queries.shared_sql import CURRENT_TEXTS, WORD, chunks, keyword_scores, postings
+from shelfmark.queries.shared_sql import CURRENT_TEXTS, WORD, chunks, keyword_scores, lowered, postings
 
 
 def _usable(table: str) -> str:
@@ -31,7 +31,7 @@ dense AS ({_top_five("distances", "round(distance, 6), passage_id")})
 """
 
 _KEYWORD = f"""
-{postings("passages", "passage_id", "lower(passage_text)")}, {keyword_scores()},
+{postings("passages", "passage_id", lowered("passage_text"))}, {keyword_scores()},
 scored AS (SELECT question_id, passage AS passage_id, score FROM scores),
 keyword AS ({_top_five("scored", "round(score, 6) DESC, passage_id")})
 """
@@ -88,7 +88,7 @@ FROM merged
 
 BEST_BOOKS = f"""
 WITH {CURRENT_TEXTS}, chunks AS ({chunks("current_texts")}),
-{postings("chunks", "chunk_id", "lower(chunk_text)")}, {keyword_scores()},
+{postings("chunks", "chunk_id", lowered("chunk_text"))}, {keyword_scores()},
 best_chunks AS (
     SELECT question_id, book_id, chunk_id, chunk_text, score FROM scores JOIN chunks ON passage = chunk_id
     QUALIFY row_number() OVER (PARTITION BY question_id, book_id ORDER BY round(score, 6) DESC, chunk_index) = 1

@@ -8,6 +8,11 @@ FIELDS = ", ".join(BOOK_FIELDS)
 WORD = r"'[^\t-\r\x{85}\p{Z}]+'"
 
 
+def lowered(text: str) -> str:
+    """Lower case by Unicode's full mapping, which DuckDB lacks for a dotted I and a final sigma."""
+    return rf"lower(regexp_replace(replace({text}, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+
+
 def integer(text: str, data_type: str) -> str:
     return rf"try_cast(regexp_extract({text}, '^ *([+-]?[0-9]+)(\.0+)? *$', 1) AS {data_type})"
 
@@ -198,7 +203,7 @@ postings AS (
 )"""
 
 
-def keyword_scores(questions: str = "test_questions", key: str = "question_id", text: str = "lower(question)") -> str:
+def keyword_scores(questions: str = "test_questions", key: str = "question_id", text: str = lowered("question")) -> str:
     return f"""
 scores AS (
     SELECT {key}, passage, sum(weight) AS score
@@ -210,7 +215,7 @@ scores AS (
 # Each ask's ``best`` chunk by keyword among the documents about the table named ``gold``.
 BEST_GOLD_CHUNKS = f"""
 {GOLD_DOCUMENTS}, chunks AS ({chunks("gold_documents", "long_text")}),
-{postings("chunks", "chunk_id", "lower(chunk_text)")}, {keyword_scores("reader_questions", "ask_id")},
+{postings("chunks", "chunk_id", lowered("chunk_text"))}, {keyword_scores("reader_questions", "ask_id")},
 best AS (
     SELECT *, '[Source: doc_' || doc_id || ' | Category=' || c || ', Language=' || l || ']' AS citation
     FROM scores JOIN chunks ON passage = chunk_id

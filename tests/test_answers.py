@@ -96,7 +96,7 @@ def test_answers_from_book_texts_cite_true_chunks_with_their_keyword_rank(spark,
     questions = lookup("SELECT question_id, question FROM test_questions", data_dir)
     keyword_lists = lookup(
         f"""WITH {shared_sql.CURRENT_TEXTS}, chunks AS ({shared_sql.chunks("current_texts")}),
-        {shared_sql.postings("chunks", "chunk_id", "lower(chunk_text)")}, {shared_sql.keyword_scores()}
+        {shared_sql.postings("chunks", "chunk_id", shared_sql.lowered("chunk_text"))}, {shared_sql.keyword_scores()}
         SELECT question_id, list(chunk_id ORDER BY round(score, 6) DESC, doc_id, chunk_index)[:5]
         FROM scores JOIN chunks ON passage = chunk_id GROUP BY ALL""",
         data_dir,
