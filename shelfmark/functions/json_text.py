@@ -1,7 +1,7 @@
 """Strict reading of JSON objects with Spark's own parser.
 
-Left alone, ``from_json`` ignores text after the first value and respells numbers, turning
-``12345678.0`` into ``1.2345678E7``. Either would change what the data contract gets to see.
+Left alone, ``from_json`` ignores text after the first value, reads on past some errors, and respells
+numbers, turning ``12345678.0`` into ``1.2345678E7``. Each would change what the data contract sees.
 """
 
 from collections.abc import Callable, Sequence
@@ -79,20 +79,24 @@ def member_boolean(members: Column, name: Column | str) -> Column:
 
 
 def _parse_object(text: Column, data_type: str, unpack: Callable[[Column], Column]) -> Column:
-    # Few texts hold such a number, and looking for one is much cheaper than the exact replacement.
+    # Numbers that would be respelt are quoted first. Few texts hold one, and looking is cheaper than replacing.
     suspect = text.rlike(rf":\s*+(?=[-\d]){_RESPELT_NUMBER}")
     quoted = F.when(suspect, F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
-    # The object is parsed as the first element of an array. Only if nothing trails it does the
-    # second element come out as the hash appended here.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), quoted, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    # The text is parsed as an array element between two seals that hold its hash. Only if it is
+    # exactly one value do both come out in their places.
+    digest = F.xxhash64(text).cast("string")
+    seal = (F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
+    envelope = F.concat(F.lit('{"parts":['), *seal, F.lit(","), quoted, F.lit(","), *seal, F.lit("]}"))
+    schema = f"parts array<{data_type}>, corrupt string"
 
     def unseal(parsed: Column) -> Column:
-        first, second = F.get(parsed, 0), F.get(parsed, 1)
-        return F.when(first.isNotNull() & (second[_SEAL] == seal), unpack(first))
+        opening, content, closing = (F.get(parsed["parts"], place) for place in range(3))
+        intact = parsed["corrupt"].isNull() & (opening[_SEAL] == digest) & (closing[_SEAL] == opening[_SEAL])
+        return F.when(intact & content.isNotNull(), unpack(content))
 
+    parse = F.from_json(envelope, schema, {**_STRICT, "columnNameOfCorruptRecord": "corrupt"})
     # As the argument of a lambda, the parse runs once however often it is referred to.
-    return F.explode(F.transform(F.array(F.from_json(sealed, f"array<{data_type}>", _STRICT)), unseal))
+    return F.explode(F.transform(F.array(parse), unseal))
 
 
 def _index(members: Column, name: Column | str) -> Column:

@@ -14,10 +14,11 @@ from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.layers import distinct_records, retype, retype_accepted, stamp
 from shelfmark.operators.lineage import restart_points
 from shelfmark.operators.merge import last_changes, merge
+from shelfmark.operators.messages import encode_messages
 from shelfmark.operators.quality import GATE_RULES, Rule
 from shelfmark.plans.answering import write_answer_documents
 from shelfmark.plans.gate import check_stored_layers, enforce_decision, quarantine_offenders
-from shelfmark.plans.ingestion import confirm_delivery, publish_validated, read_validated, split_submissions
+from shelfmark.plans.ingestion import confirm_delivery, publish_validated, split_submissions
 from shelfmark.plans.lakehouse import Lakehouse, rebuild_layers
 from shelfmark.plans.retrieval import DEFAULT_RETRIEVER, Retriever
 from shelfmark.schemas import BOOK_FIELDS, DELIVERY_ORDER, INGESTION, LAKEHOUSE, QUALITY_GATE, RETRIEVAL, STAGES
@@ -122,7 +123,7 @@ class StagedRun:
         Any other error is recorded in lineage too, and raised.
         """
         bodies: dict[str, Callable[[Run], None]] = {
-            INGESTION: lambda run: _ingest(self.house, self.submissions, self.contract, flow_id, run),
+            INGESTION: lambda run: self._ingest(flow_id, run),
             LAKEHOUSE: self._build_layers,
             REPAIR: self._repair,
             QUALITY_GATE: self._pass_gate,
@@ -141,6 +142,12 @@ class StagedRun:
     def _events(self, flow_id: int) -> DataFrame:
         return self.house.run_log.events().where(F.col("flow_id") == flow_id)
 
+    def _ingest(self, flow_id: int, run: Run) -> None:
+        house = self.house
+        counts = split_submissions(self.submissions, house.accepted, house.rejected, self.contract)
+        run.facets["rejected"] = counts.rejected
+        run.facets["recordCount"] = publish_validated(house.accepted.current_folder(), house.topic, flow_id)
+
     def _build_layers(self, run: Run) -> None:
         run.facets.update(rebuild_layers(self.house, self.house.accepted.current_folder()).as_facets())
 
@@ -169,10 +176,12 @@ def refresh_with_updates(
     flow_id = _latest_flow(house) + 1
     run_log = replace(house.run_log, flow_id=flow_id)
     with run_log.stage(INGESTION) as run:
-        _ingest(house, submissions, contract, flow_id, run)
-        confirm_delivery(house.accepted.read(), house.topic)
+        run.facets["rejected"] = split_submissions(submissions, house.accepted, house.rejected, contract).rejected
+        accepted = house.accepted.read()
+        run.facets["recordCount"] = house.topic.publish(encode_messages(accepted), flow_id)
+        confirm_delivery(accepted, house.topic)
     with run_log.stage(LAKEHOUSE) as run:
-        run.facets["bronze"] = house.bronze.replace(stamp(read_validated(house.accepted.current_folder())))
+        run.facets["bronze"] = house.bronze.replace(stamp(accepted))
         run.facets["silver"] = house.silver.replace(retype_accepted(distinct_records(house.bronze.read())))
     with run_log.stage("merge") as run:
         changes = materialize(last_changes(updates, "book_id", DELIVERY_ORDER).select(*BOOK_FIELDS))
@@ -183,12 +192,6 @@ def refresh_with_updates(
     return run.facets["checks_passed"]
 
 
-def _ingest(house: Lakehouse, submissions: DataFrame, contract: Contract, flow_id: int, run: Run) -> None:
-    counts = split_submissions(submissions, house.accepted, house.rejected, contract)
-    run.facets["rejected"] = counts.rejected
-    run.facets["recordCount"] = publish_validated(house.accepted.current_folder(), house.topic, flow_id)
-
-
 def _latest_flow(house: Lakehouse) -> int:
     if not house.run_log.location.exists():
         return 0

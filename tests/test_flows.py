@@ -8,7 +8,7 @@ import pytest
 from shelfmark.errors import EmptyInputError
 from shelfmark.locations import Location
 from shelfmark.plans.lakehouse import Lakehouse
-from shelfmark.queries import layers, runs, updates, updates_sql
+from shelfmark.queries import layers, runs, runs_sql, updates, updates_sql
 from shelfmark.queries.shared_sql import ACCEPTED, FIELDS
 from tests.odd_tables import ODD_TABLES
 from tests.support import assert_same_rows, raw_book, rows_of, run_sql, write_tables
@@ -80,6 +80,11 @@ def test_a_rebuild_from_nothing_fails_and_says_so_in_lineage(spark, tmp_path, fo
     assert rows_of(Lakehouse(folder).run_log.events(), "event_type") == [("FAIL",), ("START",)]
 
 
+def test_a_refresh_without_accepted_records_still_merges_the_updates(spark, tmp_path):
+    data_dir = write_tables(tmp_path, submissions=submissions({"isbn": ""}), book_updates=ODD_TABLES["book_updates"])
+    assert_same_rows(runs.full_refresh_with_updates(spark, data_dir), run_sql(runs_sql.REFRESHED_GOLD, data_dir))
+
+
 def test_bronze_takes_each_load_once_and_leaves_earlier_ones_alone(spark, tmp_path, folder):
     early, late = ([row for row in ODD_TABLES["submissions"] if (row["load_no"] < 4) == side] for side in (True, False))
     first = layers.bronze_append(spark, write_tables(tmp_path, submissions=early), folder.uri).toArrow()

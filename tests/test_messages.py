@@ -3,6 +3,7 @@
 import json
 import logging
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -22,7 +23,7 @@ NOT_AN_OBJECT = [
     *(None, "", " ", "null", "12", '"isbn"', "[]", '[{"isbn": "1"}]', "{", '{"isbn": "1', "{'isbn': '1'}", "{isbn: 1}"),
     *('{"isbn": 1,}', '{"isbn": 01}', '{"isbn": 01.5}', '{"isbn": NaN}', '{"isbn": +1}', '{"isbn": 1.}'),
     *('{"isbn": "a\nb"}', '{"isbn": "\\x"}', '{"a": 1 /* note */}', '{"a": [1,]}', "\ufeff{}", '""', "true"),
-    *("{} x", "{} {}", "{},{}", "{}]", '{"a": 1}}'),
+    *("{} x", "{} {}", "{},{}", "{}]", '{"a": 1}}', '{}],"parts":[{}', '{"isbn": "1\t}'),
 ]
 ISBN_AS_TEXT = {
     "{}": None,
@@ -60,6 +61,26 @@ def test_members_are_read_as_they_are_spelt(spark):
     assert decode(spark, ISBN_AS_TEXT) == {payload: [True, text] for payload, text in ISBN_AS_TEXT.items()}
 
 
+def decode_by_hand(payload: str) -> list:
+    try:
+        members = json.loads(payload, parse_int=str, parse_float=str)
+    except ValueError:
+        return [False, None]
+    return [True, members.get("isbn")] if isinstance(members, dict) else [False, None]
+
+
+def test_randomly_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
+    random = Random(3)
+    sound = [r'{"a": "x\": 1.0, \\", "isbn": 12.50}', '{"n":{"isbn":1.0,"b":[2e3]},"isbn":-0.10 ,"isbn2":"é"}']
+
+    def damaged(text: str) -> str:
+        place = random.randrange(len(text) + 1)
+        return text[:place] + random.choice(["", *'{}[]",:\\.-+eE019 \t']) + text[place + random.randrange(2) :]
+
+    payloads = {damaged(damaged(random.choice(sound))) for _ in range(20_000)}
+    assert decode(spark, payloads) == {payload: decode_by_hand(payload) for payload in payloads}
+
+
 def test_a_very_long_payload_is_decoded_whole(spark):
     text = 'word "quoted" \\ ' * 50_000
     payload = json.dumps({**{f"member{n}": n / 2 for n in range(3_000)}, "isbn": text})
