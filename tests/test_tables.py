@@ -1,6 +1,7 @@
 """Stored tables: schema enforcement, all-or-nothing writes, upserts and scratch space."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -93,6 +94,7 @@ def test_reading_a_table_that_was_never_written_says_so(folder):
 def test_text_survives_a_round_trip(books, folder, file_format):
     texts = [None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\t"]
     texts += ["#x", "null", "كتاب", "\ufeff"]
+    texts += map("".join, product('",\\\r\n \ta', repeat=3))
     stored = SnapshotTable(folder, file_format).store(books(*enumerate(texts)))
     assert rows_of(stored) == list(enumerate(texts))
 

@@ -3,6 +3,7 @@
 import csv
 import io
 from pathlib import Path
+from random import Random
 
 from shelfmark.locations import Location
 from shelfmark.operators.uploads import infer_column_types, read_records
@@ -43,6 +44,22 @@ def test_records_are_read_like_a_standard_reader_does(spark):
     assert read(spark, texts) == read_by_hand(texts)
 
 
+def test_random_cells_are_read_like_a_standard_reader_does(spark):
+    random = Random(2)
+
+    def cell() -> str:
+        return "".join(random.choices(['"', ",", "\n", "\r\n", "\\", " ", "a", "ك", "📚"], k=random.randrange(4)))
+
+    def file() -> str:
+        text = io.StringIO()
+        writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]))
+        writer.writerows([["isbn", "title"], *([cell() for _ in range(random.randrange(4))] for _ in range(5))])
+        return text.getvalue()
+
+    texts = [file() for _ in range(2_000)]
+    assert read(spark, texts) == read_by_hand(texts)
+
+
 def test_a_large_file_keeps_all_its_records_in_order(spark):
     texts = ["isbn,title\n" + "".join(f'{n},"{"long, " * 30}\n{n}"\n' for n in range(9_000)), "isbn\n1"]
     assert read(spark, texts) == read_by_hand(texts)
