@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.operators.components import FINAL_EDGES, connected_components
+from shelfmark.operators.components import connected_components
 from shelfmark.operators.layers import latest_per_isbn
 from shelfmark.operators.merge import group_moves
 from shelfmark.operators.ordering import latest_per_key
@@ -55,14 +55,14 @@ def find_isbn_conflicts(landed: DataFrame) -> DataFrame:
     )
 
 
-def cluster_book_ids(landed: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
+def cluster_book_ids(landed: DataFrame) -> DataFrame:
     """Group the book ids that chains of shared ISBNs tie together. Placeholder ISBNs tie nothing."""
     books = landed.where("book_id IS NOT NULL")
     claims = materialize(books.where(~F.col("isbn").rlike(r"\A( *|0*)\z")).select("isbn", "book_id").distinct())
     # The books of an ISBN are linked to its smallest one, not to each other: no pairs are formed.
     anchors = claims.groupBy("isbn").agg(F.min("book_id").alias("anchor"), F.count("*").alias("claimants"))
     links = salted_join(claims, anchors.where("claimants > 1"), ["isbn"], spread_by=["book_id"])
-    labels = connected_components(links.selectExpr("anchor AS a", "book_id AS b"), final_edges)
+    labels = connected_components(links.selectExpr("anchor AS a", "book_id AS b"))
 
     # Each ISBN is counted once, at its anchor.
     credits = books.selectExpr("book_id", "0 AS isbns").union(anchors.selectExpr("anchor", "1"))

@@ -1,65 +1,35 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by hooking and pointer jumping (Liu and Tarjan, SOSA 2019)."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.skew import salted_join
+from shelfmark.operators.lookups import Lookup
 from shelfmark.scratch import materialize, materialize_measured
 
-# Once no more edges than this are left, one task finishes faster than further steps would.
-FINAL_EDGES = 200_000
-
 
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
-    """Label each ``node`` of the edges (``a``, ``b``) with a ``component``, one of that component's nodes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of the edges (``a``, ``b``) with its ``component``: the smallest node that it can reach.
 
-    In each step, every node merges into its neighbour with the lowest hash. The graph shrinks by
-    a constant factor whatever its shape, so even long chains take logarithmically many steps.
+    Nodes that are their own label are left out. In each step, every node takes its smallest
+    smaller neighbour as its parent. The edge to the parent moves on to the grandparent, and any
+    other edge moves to the parents of both its ends. That halves every chain, and ends when each
+    node has one edge left, to its label.
     """
-    contractions = []
-    edges, size = _store_edges(edges)
-    while size > final_edges:
-        leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
-        contractions.append(leaders)
-        for end, other in (("a", "b"), ("b", "a")):
-            renamed = salted_join(edges, leaders.withColumnRenamed("node", end), [end], spread_by=[other])
-            edges = renamed.select(F.col("leader").alias(end), other)
-        edges, size = _store_edges(edges)
-
-    labels = materialize(edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint"))
-    for leaders in reversed(contractions):
-        known = labels.withColumnRenamed("node", "leader")
-        traced = salted_join(leaders, known, ["leader"], spread_by=["node"], how="left")
-        labels = materialize(traced.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels
-
-
-def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored, measured = materialize_measured(simple, edges=F.count("*"))
-    return stored, measured["edges"]
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    options = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, option)")
-    return options.groupBy("node").agg(F.expr(f"min_by(option, xxhash64({seed}, option)) AS leader"))
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = node = parents[parent]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            parents[root(b)] = root(a)
-    nodes = list(parents)
-    yield pa.record_batch(
-        {"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())}
-    )
+    edges = materialize(_downward(edges))
+    while True:
+        parents = Lookup.store(edges.groupBy("a").agg(F.min("b").alias("above_a")))
+        hooked = parents.join(edges, ["a"], spread_by=["b"])
+        hooked = parents.renamed(a="b", above_a="above_b").join(hooked, ["b"], spread_by=["a"], how="left")
+        moved = hooked.selectExpr(
+            "if(b = above_a, a, above_a) AS a",
+            "coalesce(above_b, b) AS b",
+            "b != above_a OR above_b IS NOT NULL AS moved",
+        )
+        stored, measured = materialize_measured(moved, moved=F.count_if("moved"))
+        edges = _downward(stored)
+        if not measured["moved"]:
+            return parents.rows.toDF("node", "component")
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")

@@ -35,14 +35,13 @@ def read_submitted_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_input_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table for work that costs far more than reading it, such as chunking.
+    """An input table for work that costs far more than reading it, such as chunking."""
+    return spread_if_small(read_input(spark, data_dir, table), input_location(spark, data_dir, table).size())
 
-    A table too small to give every core a row group is dealt out by its id. A large one is not
-    shuffled.
-    """
-    rows = read_input(spark, data_dir, table)
-    size = input_location(spark, data_dir, table).size()
-    cores = spark.sparkContext.defaultParallelism
+
+def spread_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Deal out by its id a table of too few bytes to give every core a row group. A large one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
     if tasks < 2 or size >= cores * _SPLITTABLE_BYTES or len(rows.inputFiles()) >= tasks:
         return rows

@@ -115,5 +115,5 @@ def test_a_long_chain_and_a_crowded_isbn_are_contracted_on_the_cluster(spark):
     chain = [{"book_id": ids[n + end], "isbn": f"link{n}"} for n in range(250) for end in (0, 1)]
     crowd = [{"book_id": book_id, "isbn": "crowded"} for book_id in ids[300:]]
     landed = [*chain, *crowd, {"book_id": 9_001, "isbn": "000"}, {"book_id": 9_002, "isbn": "000"}]
-    found = cluster_book_ids(frame(spark, landed, "landed_books"), final_edges=20)
+    found = cluster_book_ids(frame(spark, landed, "landed_books"))
     assert rows_of(found) == clusters_by_hand(landed)
