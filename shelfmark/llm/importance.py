@@ -1,8 +1,8 @@
 """Selecting text that resembles a target, by importance resampling (Xie et al., NeurIPS 2023).
 
 Target and raw text are each modelled as a bag of hashed unigrams and bigrams. A document's weight
-is the ratio of its probabilities under the two. Adding Gumbel noise to the log weights and taking
-the top k samples k documents without replacement, in proportion to their weights.
+is the ratio of its probabilities under the two, per passage. Adding Gumbel noise to the log weights and
+taking the top k samples k documents without replacement, in proportion to their weights.
 """
 
 import math
@@ -23,6 +23,8 @@ BUCKET_BITS = 14
 # The target model leans on the raw one as if it had seen this many more n-grams per bucket.
 _PRIOR_PER_BUCKET = 2
 _REPEATED_WORD = 1
+# A longer text weighs as an average passage of it of this many tokens, so that length alone decides nothing.
+_PASSAGE_TOKENS = 256
 # Sampling keys are whole numbers, so that the k-th largest can be found exactly, digit by digit.
 _KEY_STEPS = 1 << 24
 _DIGIT_BITS = 16
@@ -46,7 +48,8 @@ def importance_resample(
 
     def compute(texts: list[bytes]) -> tuple:
         unigrams, bigrams, bounds = _hash_ngrams(texts, bucket_bits)
-        return (row_sums(log_ratios[unigrams] + log_ratios[bigrams], bounds),)
+        passages = np.maximum(np.diff(bounds) / _PASSAGE_TOKENS, 1)
+        return (row_sums(log_ratios[unigrams] + log_ratios[bigrams], bounds) / passages,)
 
     weighted = with_computed(docs, [text_bytes()], "log_weight double", lambda: compute)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
