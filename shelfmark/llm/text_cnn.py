@@ -1,6 +1,6 @@
 """A convolutional text classifier with max pooling (Kim, EMNLP 2014) over hashed word embeddings.
 
-A word's vector is the sum of the embeddings of its hash and of the hash of its first bytes, so
+A word's vector is the sum of the embeddings of its hash and of the hashes of its first bytes, so
 that inflections never seen in training resemble those that were.
 """
 
@@ -15,7 +15,7 @@ import pandas as pd
 from shelfmark.llm.arrays import bounds_of, distinct, mix
 from shelfmark.llm.words import AT_PUNCTUATION, Words
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
 _BATCH_TEXTS = 32
 _LEAST_STEPS = 400
 _LEARNING_RATE = 0.01
@@ -46,7 +46,10 @@ class TextCNN:
 
     @classmethod
     def fit(cls, texts: Sequence[bytes], labels: np.ndarray, shape: NetworkShape, epochs: int, seed: int) -> TextCNN:
-        """Minimize the logistic loss, by Adam for the filters and by plain gradient steps for the embeddings."""
+        """Minimize the logistic loss, by Adam for the filters and by plain gradient steps for the embeddings.
+
+        Both labels are drawn equally often, so a score means the same however rare label 1 is.
+        """
         random = np.random.default_rng(seed)
         examples = [_buckets(Words.split([text], AT_PUNCTUATION), shape) for text in texts]
         network = cls(shape, _initial_parameters(examples, labels, shape, random))
@@ -54,9 +57,10 @@ class TextCNN:
             examples[number] = np.pad(network._rows(buckets), ((0, 0), (0, network._gap)))
 
         moments: dict[str, tuple] = {}
+        _, kinds, sizes = np.unique(labels, return_inverse=True, return_counts=True)
         steps = max(epochs * len(texts) // _BATCH_TEXTS, _LEAST_STEPS) if len(texts) else 0
         for step in range(1, steps + 1):
-            batch = random.choice(len(texts), min(_BATCH_TEXTS, len(texts)), replace=False)
+            batch = random.choice(len(texts), _BATCH_TEXTS, p=1 / (len(sizes) * sizes[kinds]))
             rows = [examples[number] for number in batch]
             bounds = bounds_of([own.shape[1] for own in rows])
             gradients, touched, pushes = network.gradients(np.hstack(rows), bounds, labels[batch])
@@ -76,9 +80,8 @@ class TextCNN:
     def lay_out(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The embedding rows of the padded texts end to end, for words and for stems, and the texts' bounds."""
         words = Words.split(texts, AT_PUNCTUATION)
-        rows = self._rows(_buckets(words, self.shape))
-        (whole, bounds), (stems, _) = (words.spaced(kind, self._gap) for kind in rows)
-        return np.stack([whole, stems]), bounds
+        rows, bounds = zip(*(words.spaced(kind, self._gap) for kind in self._rows(_buckets(words, self.shape))))
+        return np.stack(rows), bounds[0]
 
     def probabilities(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         vectors = self._vectors(rows)
@@ -111,8 +114,7 @@ class TextCNN:
         return (self._stored.get_indexer(buckets.ravel()) + 1).astype(np.int32).reshape(buckets.shape)
 
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
-        embeddings = self.parameters["embeddings"]
-        return embeddings.take(rows[0], axis=0) + embeddings.take(rows[1], axis=0)
+        return sum(self.parameters["embeddings"].take(kind, axis=0) for kind in rows)
 
     def _convolve(self, vectors: np.ndarray, width: int) -> np.ndarray:
         """The response of each filter to the window that starts at each position."""
@@ -138,17 +140,17 @@ class TextCNN:
 
 
 def _buckets(words: Words, shape: NetworkShape) -> np.ndarray:
-    hashes = np.stack([words.hashes, mix(~words.first_bytes(_STEM_BYTES))])
-    return (hashes >> (64 - shape.bucket_bits)).astype(np.uint32)
+    stems = (mix(words.first_bytes(size) << 8 | (words.lengths > size) | np.uint64(size << 1)) for size in _STEM_BYTES)
+    return (np.stack([words.hashes, *stems]) >> (64 - shape.bucket_bits)).astype(np.uint32)
 
 
 def _initial_parameters(
     examples: list[np.ndarray], labels: np.ndarray, shape: NetworkShape, random: np.random.Generator
 ) -> Parameters:
-    """Small random weights, but the first dimension holds each bucket's log odds for label 1 and the filters read it.
+    """Random weights, but the first dimension holds each bucket's log odds for label 1, and half the filters read it.
 
     Max pooling passes gradients to one window per filter, so from a purely random start a rare
-    telling word in a long text would hardly ever be learnt.
+    telling word in a long text would hardly ever be learnt. The other half are free to learn phrases.
     """
     held = [distinct(buckets.ravel()) for buckets in examples]
     numbers, buckets = pd.factorize(np.concatenate([np.empty(0, np.uint32), *held]))
@@ -157,13 +159,16 @@ def _initial_parameters(
     share = (marked.sum() + 1) / (texts.sum() + 2)
     evidence = np.log1p(marked / (_PRIOR_TEXTS * share)) - np.log1p((texts - marked) / (_PRIOR_TEXTS * (1 - share)))
 
-    embeddings = random.normal(0, 0.01, (np.count_nonzero(texts > 1) + 1, shape.dimensions))
-    embeddings[0], embeddings[1:, 0] = 0, evidence[texts > 1]
+    # Rare buckets start near zero, so that filters cannot recognize single training texts by them.
+    spread = np.append(0, (texts / (texts + _PRIOR_TEXTS**2))[texts > 1])
+    embeddings = random.normal(0, 0.3, (len(spread), shape.dimensions)) * spread[:, None]
+    embeddings[1:, 0] = evidence[texts > 1]
+    reads_evidence = np.arange(shape.filters) % 2
     parameters = {"embeddings": embeddings, "bias": np.full(1, -2.0)}
     for width in shape.widths:
         filters = random.normal(0, 0.1, (width, shape.filters, shape.dimensions))
-        filters[0, :, 0] = 1
+        filters[0, :, 0] = reads_evidence / 2
         parameters[f"filters{width}"] = filters
-        parameters[f"offsets{width}"] = -np.linspace(0, 4, shape.filters)
-        parameters[f"output{width}"] = np.full(shape.filters, 1 / (shape.filters * len(shape.widths)))
+        parameters[f"offsets{width}"] = -np.linspace(0, 3, shape.filters) * reads_evidence
+        parameters[f"output{width}"] = 2 * reads_evidence / (shape.filters * len(shape.widths))
     return {name: values.astype(np.float32) for name, values in parameters.items()} | {"buckets": buckets[texts > 1]}
