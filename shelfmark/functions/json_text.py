@@ -2,6 +2,7 @@
 
 Left alone, ``from_json`` ignores text after the first value, reads on past some errors, and respells
 numbers, turning ``12345678.0`` into ``1.2345678E7``. Each would change what the data contract sees.
+So every value that the parser would rewrite or refuse is handed to it as a string.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,24 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from shelfmark.functions.json_nesting import bind, flattened
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _SEAL = "_seal"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_RESPELT_NUMBER = r"(?:-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0)(?=\s*[,}])"
-
-
-def _container(depth: int) -> str:
-    inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
-
-
-# Group 2 is the next top-level number that the parser would respell, group 1 all that leads up to it.
-# Numbers that follow a value nested more than eight deep keep their value but not their spelling.
-_NEXT_NUMBER = (
-    rf'\G((?:\A\s*\{{)?+(?:[^"\[{{:]++|{_STRING}|:(?!\s*+{_RESPELT_NUMBER})|{_container(8)})*+:\s*)'
-    rf"({_RESPELT_NUMBER})"
-)
+# Numbers with a fraction or an exponent, integers too long for 64 bits, and minus zero.
+_RESPELT_NUMBER = r"(?:-?(?:(?:0|[1-9]\d*+)(?=[.eE])|[1-9]\d{19,}+)(?:\.\d+)?(?:[eE][+-]?\d+)?|-0)(?=\s*[,}])"
+# In a flat object, group 2 is the next such number and group 1 all that leads up to it.
+_NEXT_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_RESPELT_NUMBER}))*+:\s*)({_RESPELT_NUMBER})'
 
 
 def json_fields(text: Column, names: Sequence[str]) -> Column:
@@ -49,7 +42,7 @@ def json_object(text: Column, with_literals: bool = False) -> Column:
     def unpack(members: Column) -> Column:
         arrays = {"names": F.map_keys(members), "texts": F.map_values(members)}
         if with_literals:
-            without_strings = F.regexp_replace(text, _STRING, '""')
+            without_strings = F.regexp_replace(_flat(text), rf"{_STRING}|[-+.\deE]{{21,}}", '""')
             arrays["literals"] = F.map_values(F.from_json(without_strings, "map<string,string>", _STRICT))
         return F.struct(*(F.reverse(array).alias(name) for name, array in arrays.items()))
 
@@ -62,7 +55,7 @@ def member_text(members: Column, name: Column | str) -> Column:
 
 
 def member_literal(members: Column, name: Column | str) -> Column:
-    """Like `member_text`, but empty for strings, which tells ``12`` from ``"12"``."""
+    """Like `member_text`, but empty for strings, nested values and very long numbers. It tells ``12`` from ``"12"``."""
     return F.get(members["literals"], _index(members, name))
 
 
@@ -79,9 +72,9 @@ def member_boolean(members: Column, name: Column | str) -> Column:
 
 
 def _parse_object(text: Column, data_type: str, unpack: Callable[[Column], Column]) -> Column:
-    # Numbers that would be respelt are quoted first. Few texts hold one, and looking is cheaper than replacing.
-    suspect = text.rlike(rf":\s*+(?=[-\d]){_RESPELT_NUMBER}")
-    quoted = F.when(suspect, F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+    # Few texts hold a nested value or such a number, and looking is cheaper than replacing.
+    suspect = text.rlike(rf":\s*+(?:[\[{{]|(?=[-\d]){_RESPELT_NUMBER})")
+    quoted = F.when(suspect, F.regexp_replace(_flat(text), _NEXT_NUMBER, '$1"$2"')).otherwise(text)
     # The text is parsed as an array element between two seals that hold its hash. Only if it is
     # exactly one value do both come out in their places.
     digest = F.xxhash64(text).cast("string")
@@ -95,8 +88,11 @@ def _parse_object(text: Column, data_type: str, unpack: Callable[[Column], Colum
         return F.when(intact & content.isNotNull(), unpack(content))
 
     parse = F.from_json(envelope, schema, {**_STRICT, "columnNameOfCorruptRecord": "corrupt"})
-    # As the argument of a lambda, the parse runs once however often it is referred to.
-    return F.explode(F.transform(F.array(parse), unseal))
+    return F.explode(F.array(bind(parse, unseal)))
+
+
+def _flat(text: Column) -> Column:
+    return F.when(text.rlike(r":\s*+[\[{]"), flattened(text)).otherwise(text)
 
 
 def _index(members: Column, name: Column | str) -> Column:

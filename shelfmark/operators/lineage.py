@@ -10,6 +10,9 @@ from shelfmark.schemas import EVENT_TYPES, INGESTION, LAKEHOUSE, QUALITY_GATE, R
 # Quantiles are off by at most one part in this many positions.
 _QUANTILE_ACCURACY = 10_000
 
+# The definitions of the public OpenLineage specification.
+_OPENLINEAGE = "https://openlineage.io/spec/2-0-2/OpenLineage.json#/$defs"
+
 
 def run_states(events: DataFrame, *extra: Column, keep_other_types: bool = False) -> DataFrame:
     """Each run's earliest start and latest end, FAIL winning ties, plus ``extra`` aggregates.
@@ -165,16 +168,26 @@ def audit_flow_counts(events: DataFrame) -> DataFrame:
 def to_run_event_json(events: DataFrame) -> DataFrame:
     """Each distinct event as a JSON ``run_event`` in the layout that OpenLineage collectors read."""
     distinct = events.drop("flow_id", "gate_file").distinct()
-    # Unreadable facets are left out; the others keep their values as text.
-    members = F.col("members")
-    names = F.sort_array(F.array_distinct("members.names"))
-    facets = F.map_from_arrays(names, F.transform(names, lambda name: member_text(members, name)))
-    run_event = F.struct(
+
+    def members_of(json: Column) -> Column:
+        return F.regexp_extract(json, r"(?s)\A\s*\{(.*)\}\s*\z", 1)
+
+    heading = F.struct(
         F.col("event_type").alias("eventType"),
         F.concat(F.translate(time_text(F.col("event_time")), " ", "T"), F.lit("+00:00")).alias("eventTime"),
-        F.struct(F.col("run_id").alias("runId"), F.struct(facets.alias("metrics")).alias("facets")).alias("run"),
         F.expr("struct(job_namespace AS namespace, job_name AS name) AS job"),
         "producer",
+        F.lit(f"{_OPENLINEAGE}/RunEvent").alias("schemaURL"),
+    )
+    # Unreadable facets are left out. The others are copied as written, so every value keeps its JSON type.
+    source = F.struct(F.col("producer").alias("_producer"), F.lit(f"{_OPENLINEAGE}/RunFacet").alias("_schemaURL"))
+    written = members_of(F.translate("facets", "\r\n", "  "))
+    metrics = F.format_string('"metrics":{%s,%s}', written, members_of(F.to_json(source)))
+    run_event = F.format_string(
+        '{%s,"run":{%s,"facets":{%s}}}',
+        members_of(F.to_json(heading)),
+        members_of(F.to_json(F.struct(F.col("run_id").alias("runId")))),
+        F.when(F.size("members.names") > 0, metrics).otherwise(""),
     )
     parsed = distinct.withColumn("members", json_object(F.col("facets")))
-    return parsed.select("event_id", F.to_json(run_event).alias("run_event"))
+    return parsed.select("event_id", run_event.alias("run_event"))

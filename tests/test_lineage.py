@@ -106,6 +106,13 @@ def test_every_event_is_exported_once_and_reads_back(spark, odd_dir):
         assert (found["eventType"], found["run"]["runId"]) == (source["event_type"], source["run_id"])
 
 
-def test_exported_events_carry_their_facets(spark):
-    events = frame(spark, [event(1, "run", "COMPLETE", 0, facets='{"gold": 14}')], "run_events")
-    assert json.loads(to_run_event_json(events).first().run_event)["run"]["facets"] == {"metrics": {"gold": "14"}}
+def test_exported_events_carry_their_facets_with_their_types_and_schemas(spark):
+    facets = {"gold": 14, "share": 0.5, "reason": "14", "passed": True, "parts": [1, None]}
+    written = [json.dumps(facets, indent=1), "{}", '{"cut": ']
+    events = [event(n, "run", "COMPLETE", 0, facets=text, producer="site") for n, text in enumerate(written)]
+    texts = [text for _, text in rows_of(to_run_event_json(frame(spark, events, "run_events")))]
+    full, empty, cut = map(json.loads, texts)
+    metrics = full["run"]["facets"]["metrics"]
+    assert full["schemaURL"].endswith("RunEvent") and metrics.pop("_schemaURL").endswith("RunFacet")
+    assert metrics == facets | {"_producer": "site"} and "\n" not in texts[0]
+    assert empty["run"] == cut["run"] == {"runId": "run", "facets": {}}
