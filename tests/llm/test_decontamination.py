@@ -58,7 +58,8 @@ def test_small_shards_and_several_blocks_mark_what_a_sliding_window_does(spark):
     random = Random(5)
     items = [*enumerate(prose(random, random.randint(3, 12), vocabulary=9) for _ in range(12))]
     items += [(20, None), (21, "?!"), (22, "ONE."), (22, "ONE."), (None, "日本語"), (23, "b c"), (24, items[0][1])]
-    texts = [*ODD_TEXTS, *(prose(random, 60, vocabulary=9) for _ in range(60)), f"{prose(random, 30_000)} b-c", "b", "c"]
+    texts = [*ODD_TEXTS, *(prose(random, 60, vocabulary=9) for _ in range(60))]
+    texts += [f"{prose(random, 30_000)} b-c", "b", "c"]
     rows = [*enumerate(texts), (3, "one"), (None, "one, one")]
     found = find_contamination(documents(spark, rows), benchmark(spark, items), 4, shard_bytes=2_000, block_bytes=300)
     expected = pa.Table.from_pylist([marked_by_hand(*row, items, 4) for row in rows])

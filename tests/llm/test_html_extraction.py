@@ -67,7 +67,8 @@ def test_a_host_outvotes_a_misleading_page_and_its_own_repeated_notice(spark, ei
 
 def test_a_host_may_have_two_templates_and_repeated_pages(spark):
     sources = [f'<div class="a"><p class="lead">{BODY}</p></div>'] * 8 + ['<section class="b">Other.</section>'] * 3
-    assert texts_of(extract_main_text(pages(spark, [("//h/", page) for page in sources]))) == [BODY] * 8 + ["Other."] * 3
+    extracted = extract_main_text(pages(spark, [("//h/", page) for page in sources]))
+    assert texts_of(extracted) == [BODY] * 8 + ["Other."] * 3
 
 
 def test_no_pages_give_no_texts(spark):
@@ -77,7 +78,8 @@ def test_no_pages_give_no_texts(spark):
 def test_tag_soup_is_read_without_failing(spark):
     random = Random(0)
     tags = "p div a b li ul td tr table article h1 h2 form nav svg span header".split()
-    bits = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), "<i hidden>", "x", "y ", "<", "&", '="', "<br/>"]
+    bits = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags)]
+    bits += ["<i hidden>", "x", "y ", "<", "&", '="', "<br/>"]
     rows = [("//h/", "".join(random.choices(bits, k=60))) for _ in range(2_000)]
     texts = texts_of(extract_main_text(pages(spark, rows)))
     assert len(texts) == len(rows) and all(line == line.strip() != "" for text in texts for line in text.splitlines())

@@ -51,7 +51,8 @@ def test_crowds_chains_shared_passages_and_odd_rows_are_grouped_as_by_hand(spark
     texts += [f"{passage} {prose(random, random.randint(3, 30))}" for _ in range(60)]
     texts += [edited(random, text, 1) for text in texts[-100::3]]
     texts += [" ".join(f"n{number}" for number in range(first, first + 47)) for first in range(0, 100, 5)]
-    rows = [*zip(random.sample(range(-500, 500), len(texts)), texts), (None, base), (900, "x y"), (900, "z"), (901, "Z")]
+    rows = [*zip(random.sample(range(-500, 500), len(texts)), texts), (None, base)]
+    rows += [(900, "x y"), (900, "z"), (901, "Z")]
     docs = with_clashing_columns(documents(spark, rows), "component_id", "fingerprint")
     found = jaccard_components(docs, shingle_words=3, threshold=0.8, tile_shingles=3_000)
     assert Counter(rows_of(found)) == Counter(components_by_hand(rows, 3, "0.8"))

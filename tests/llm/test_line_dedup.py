@@ -20,7 +20,8 @@ def test_a_line_goes_only_where_its_own_site_repeats_it_beyond_the_ratio(spark,
         (7, "b", "Menu\nMenu\nMenu", "Menu\nMenu\nMenu", 3, 0),
         *[(8, None, "Menu", "Menu", 1, 0)] * 3,
     ]
-    docs = with_clashing_columns(documents(spark, [(key, text, None, site) for key, site, text, *_ in cases]), "dropped")
+    rows = [(key, text, None, site) for key, site, text, *_ in cases]
+    docs = with_clashing_columns(documents(spark, rows), "dropped")
     cleaned = drop_site_boilerplate(docs, "source", max_ratio=0.5, min_pages=2)
     assert rows_of(cleaned, "doc_id", "text", "n_lines", "n_dropped") == [(case[0], *case[3:]) for case in cases]
     assert_clashing_columns_kept(cleaned, "dropped")

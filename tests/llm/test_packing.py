@@ -67,7 +67,8 @@ def test_odd_rows_and_a_crowd_of_copies_can_be_read_back_from_the_sequences(spar
         ids, lengths = np.frombuffer(assembled[key][0], "<u4").tolist(), assembled[key][1]
         assert lengths == [piece["length"] for piece in held] and ids[sum(lengths) :] == [99_999] * (32 - sum(lengths))
         for piece in held:
-            found.update((piece["doc_id"], piece["start"] + n, ids[piece["offset"] + n]) for n in range(piece["length"]))
+            tokens = enumerate(ids[piece["offset"] :][: piece["length"]], piece["start"])
+            found.update((piece["doc_id"], *token) for token in tokens)
     assert found == Counter((key, *token) for key, text in rows for token in enumerate(ids_of(text)))
 
 

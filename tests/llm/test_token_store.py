@@ -43,7 +43,8 @@ def test_odd_rows_come_back_in_every_way(spark, folder):
     starts = dict(zip(expected, accumulate(map(len, expected.values()), initial=0)))
     asked = sorted([*list(stored)[::2], 2, 2])
     fetched = rows_of(store.fetch(documents(spark, [(key, None) for key in [*asked, 4, None]])))
-    assert fetched == [(key, starts[key], len(expected[key]), np.array(expected[key], "<u4").tobytes()) for key in asked]
+    as_bytes = {key: np.array(ids, "<u4").tobytes() for key, ids in expected.items()}
+    assert fetched == [(key, starts[key], len(expected[key]), as_bytes[key]) for key in asked]
 
 
 def test_a_task_that_dies_while_writing_is_made_good_by_its_retry(spark, folder, monkeypatch):

@@ -57,7 +57,8 @@ def test_whole_texts_and_odd_rows_are_scored_by_their_words_alone(spark, either_
     random = Random(10)
     rows = [(n, prose(random, 40) + f" zorg{n}" * (n % 4 == 0)) for n in range(400)] + [(1_000, None), (None, "zorg")]
     marks = [*((n, int(n % 4 == 0)) for n in range(400)), (0, 0), (1, None), (None, 1), (1_000, 0)]
-    model = train_toxicity_model(with_clashing_columns(documents(spark, rows + rows[:9]), "toxic"), labels(spark, marks))
+    docs = with_clashing_columns(documents(spark, rows + rows[:9]), "toxic")
+    model = train_toxicity_model(docs, labels(spark, marks))
 
     long = prose(random, 200_000)
     asked = [*enumerate([*ODD_TEXTS, long]), (50, f"{long} ZORGISH!"), (51, "zorgs", "de", "a"), (None, "zorgs", "fr")]
