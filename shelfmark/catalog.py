@@ -17,10 +17,25 @@ from shelfmark.queries import (
     submissions,
     topic,
     updates,
+    upkeep,
     uploads,
 )
 
-_MODULES = (submissions, uploads, topic, layers, updates, quality, lineage, indexing, search, answers, runs, streams)
+_MODULES = (
+    submissions,
+    uploads,
+    topic,
+    layers,
+    updates,
+    quality,
+    lineage,
+    indexing,
+    search,
+    answers,
+    runs,
+    upkeep,
+    streams,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

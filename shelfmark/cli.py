@@ -16,8 +16,10 @@ from shelfmark.operators.encoders import hashing_encoder
 from shelfmark.operators.lineage import pair_runs
 from shelfmark.operators.pretrained import cross_encoder_scorer, sentence_encoder
 from shelfmark.operators.quality import gate_rules
+from shelfmark.plans import upkeep
 from shelfmark.plans.answering import answer_from_gold
 from shelfmark.plans.flows import StagedRun
+from shelfmark.plans.gate import enforce_decision, passed_gold
 from shelfmark.plans.ingestion import publish_validated
 from shelfmark.plans.lakehouse import Lakehouse
 from shelfmark.plans.retrieval import Retriever
@@ -69,11 +71,21 @@ def _parser() -> argparse.ArgumentParser:
     part.add_argument("--stage", choices=STAGES, help="run only this stage, as one task of a scheduler")
 
     command("inspect", _inspect).add_argument("csv")
-    command("history", _history).add_argument("lakehouse")
+    for action in (_history, _recount, _gate, _repair, _audit, _tidy):
+        command(action.__name__.lstrip("_"), action).add_argument("lakehouse")
+
+    merge = command("merge", _merge)
+    merge.add_argument("lakehouse")
+    merge.add_argument("data_dir", help="folder with the book_updates table")
+
+    lookup = command("lookup", _lookup)
+    lookup.add_argument("lakehouse")
+    lookup.add_argument("book_id", type=int)
 
     publish = command("publish", _publish)
     publish.add_argument("lakehouse")
     publish.add_argument("csv")
+    publish.add_argument("--batch", type=int, help="a number for these records, so that a retry sends none twice")
 
     ask = command("ask", _ask)
     ask.add_argument("lakehouse")
@@ -138,12 +150,50 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish a validated CSV to the topic."""
     house = _lakehouse(spark, options)
     with house.run_log.stage(INGESTION) as run:
-        run.facets["recordCount"] = publish_validated(Location(spark, options.csv), house.topic)
+        run.facets["recordCount"] = publish_validated(Location(spark, options.csv), house.topic, options.batch)
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge new batches of updates into a lakehouse's Silver."""
+    upkeep.merge(_lakehouse(spark, options), read_input(spark, options.data_dir, "book_updates"))
+
+
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show a book as a lakehouse's Silver holds it."""
+    _lakehouse(spark, options).look_up(options.book_id).show(truncate=60)
+
+
+def _recount(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a lakehouse's Gold up to its Silver."""
+    upkeep.recount(_lakehouse(spark, options))
+
+
+def _gate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check a lakehouse's layers as they are, store the decision, and fail unless all checks pass."""
+    house = _lakehouse(spark, options)
+    upkeep.gate(house, gate_rules(options.current_year)).show(truncate=False)
+    enforce_decision(house.gate_decision)
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Quarantine the Silver rows that break a check, and recount Gold."""
+    upkeep.repair(_lakehouse(spark, options), gate_rules(options.current_year))
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the gate's checks on a lakehouse, and whether its Gold matches its Silver."""
+    upkeep.audit(_lakehouse(spark, options), gate_rules(options.current_year)).show(truncate=False)
+
+
+def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Combine a lakehouse's small files, and list the superseded folders that may now be deleted."""
+    for folder in _lakehouse(spark, options).tidy():
+        print(folder)
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Answer questions about the holdings from a lakehouse's Gold."""
-    gold, asks = _lakehouse(spark, options).gold.read(), _asks(spark, options.question)
+    """Answer questions about the holdings from a lakehouse's Gold, which must have passed the gate."""
+    gold, asks = passed_gold(_lakehouse(spark, options)), _asks(spark, options.question)
     answers = answer_from_gold(gold, asks, SnapshotTable(scratch_folder(spark)), _retriever(options, options.top_k))
     for row in answers.orderBy("ask_id").collect():
         print(row.question, row.answer, row.citation, f"Passage: {row.retrieved_passage}\n", sep="\n")

@@ -37,5 +37,9 @@ class LayerInvariantError(ShelfmarkError):
     """The row counts of Bronze, Silver and Gold contradict each other."""
 
 
+class CountMismatchError(ShelfmarkError):
+    """A table took another number of rows than the job was about to report."""
+
+
 class QualityGateError(ShelfmarkError):
     """The stored gate decision is missing, malformed or negative."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
@@ -66,6 +67,12 @@ class Location:
             stream.write(text.encode())
         draft.move_to(self)
 
+    def read_json(self) -> dict:
+        return json.loads(self.read_text())
+
+    def write_json(self, facts: dict) -> None:
+        self.write_text(json.dumps(facts))
+
     def discard(self) -> None:
         """Delete a folder that the caller made itself."""
         self._files.delete(self._path, True)

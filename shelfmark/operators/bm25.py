@@ -74,9 +74,8 @@ class KeywordSearch:
         With ``pad``, passages that share no token with the question compete too, at score 0.
         """
         asked, workload = self._analyse(questions)
-        one_side_fits = min(workload.question_bytes, self.index.vocabulary.posting_bytes) <= self.broadcast_bytes
         # Pruning counts on every term to raise a score, which a negative idf floor does not.
-        if workload.pairs > self.exhaustive_pairs and one_side_fits and not workload.negative_terms:
+        if workload.pairs > self.exhaustive_pairs and not workload.negative_terms:
             scores = self._score_contenders(asked, workload)
         else:
             scores = self._score_all(asked, workload)
@@ -104,19 +103,20 @@ class KeywordSearch:
 
     def _score_all(self, asked: DataFrame, workload: _Workload) -> DataFrame:
         """The score of every passage that shares a term with a question."""
-        ids, posting_bytes = self.index.ids, self.index.vocabulary.posting_bytes
-        postings = postings_of(self.index.passages)
-        terms = asked.selectExpr("question_id", "inline(asked)")
-        if posting_bytes <= self.broadcast_bytes:
-            pairs = _spread(terms, workload).join(F.broadcast(postings), "term")
-        elif workload.question_bytes <= self.broadcast_bytes:
-            pairs = postings.join(F.broadcast(terms), "term")
-        elif workload.question_bytes <= posting_bytes:
-            pairs = salted_join(postings, terms, ["term"], spread_by=ids)
-        else:
-            pairs = salted_join(terms, postings, ["term"], spread_by=["question_id"])
+        pairs = self._pair_up(asked.selectExpr("question_id", "inline(asked)"), workload)
         gain = F.col("boost") * self._saturation(F.col("tf"))
-        return pairs.groupBy("question_id", *ids).agg(F.sum(gain).alias("score"))
+        return pairs.groupBy("question_id", *self.index.ids).agg(F.sum(gain).alias("score"))
+
+    def _pair_up(self, terms: DataFrame, workload: _Workload) -> DataFrame:
+        """Each question's ``term`` beside each of its postings."""
+        postings, posting_bytes = self.index.postings, self.index.vocabulary.posting_bytes
+        if posting_bytes <= self.broadcast_bytes:
+            return _spread(terms, workload).join(F.broadcast(postings), "term")
+        if workload.question_bytes <= self.broadcast_bytes:
+            return postings.join(F.broadcast(terms), "term")
+        if workload.question_bytes <= posting_bytes:
+            return salted_join(postings, terms, ["term"], spread_by=self.index.ids)
+        return salted_join(terms, postings, ["term"], spread_by=["question_id"])
 
     def _score_contenders(self, asked: DataFrame, workload: _Workload) -> DataFrame:
         """The scores of just those passages that may be among a question's results."""
@@ -125,26 +125,32 @@ class KeywordSearch:
         # Any passages give a valid bound, so about the square root of a term's postings are enough.
         tried = F.xxhash64(*self.index.ids) % F.expr(f"greatest(bigint(sqrt(df / {2 * self.k})), 1)") == 0
         bounds = (
-            self._rank(self._score_in_full(self._follow_leads(trial, workload).where(tried)))
+            self._rank(self._score_in_full(self._follow_leads(trial, workload, tried)))
             .where(F.col("rank") == self.k)
             .select("question_id", (F.col("score") - _TIE_MARGIN).alias("assured"))
         )
         bounded = asked.join(bounds, "question_id", "left").fillna({"assured": 0.0})
         planned = materialize(bounded.withColumn("leads", F.expr(_FEWEST_LEADS)))
-        scores = self._score_in_full(self._follow_leads(planned, workload))
+        scores = self._score_in_full(self._follow_leads(planned, workload, F.lit(True)))
         return scores.where("score >= assured").select("question_id", *self.index.ids, "score")
 
-    def _follow_leads(self, asked: DataFrame, workload: _Workload) -> DataFrame:
-        """Question beside passage, once for each leading ``term`` that the passage holds."""
+    def _follow_leads(self, asked: DataFrame, workload: _Workload, followed: Column) -> DataFrame:
+        """Question beside passage, once for each leading ``term`` that the passage holds and is ``followed``."""
         passages, ids = self.index.passages, list(self.index.ids)
         questions = asked.withColumn("boosts", F.map_from_arrays("asked.term", "asked.boost"))
         lead = F.expr("inline(slice(asked, 1, leads))")
         held = F.explode(F.map_keys("counts")).alias("term")
         if self.index.vocabulary.posting_bytes <= self.broadcast_bytes:
             met = _spread(questions, workload).select("*", lead).join(F.broadcast(passages.select(*ids, held)), "term")
-            return met.join(F.broadcast(passages), ids)
-        met = passages.select("*", held).join(F.broadcast(questions.select("question_id", lead)), "term")
-        return met.join(F.broadcast(questions), "question_id")
+            return met.where(followed).join(F.broadcast(passages), ids)
+        if workload.question_bytes <= self.broadcast_bytes:
+            met = passages.select("*", held).join(F.broadcast(questions.select("question_id", lead)), "term")
+            return met.where(followed).join(F.broadcast(questions), "question_id")
+        # With two large sides, the pairs of leading terms are shuffled: to their question, and then to their passage.
+        met = self._pair_up(questions.select("question_id", lead), workload).where(followed)
+        met = materialize(met.select("question_id", *ids, "term"))
+        posed = materialize(salted_join(met, questions.drop("asked"), ["question_id"], spread_by=ids))
+        return salted_join(posed, passages, ids, spread_by=["question_id"])
 
     def _score_in_full(self, met: DataFrame) -> DataFrame:
         """Keep each pair of question and passage once, at the first term that they share, and add its ``score``."""

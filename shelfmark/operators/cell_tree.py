@@ -1,107 +1,183 @@
 """Hierarchical k-means, which divides any number of embeddings into cells of bounded mean size.
 
-Each node of the tree is fitted in a task of its own from a bounded sample of the vectors that
-reach it. The centres are a table, so their number can grow with the collection.
+A sample only seeds the centres; Lloyd's method then refines them over all vectors. The first level
+is broadcast and needs no shuffle. The centres of further levels are a table, so their number can
+grow with the collection, and the vectors are shuffled once for each such level.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.vectors import to_matrix, to_vectors, unit_rows
-from shelfmark.operators.cells import count_distinct_vectors, fit_centres, sample_distinct_vectors
+from shelfmark.operators.cells import (
+    count_distinct_vectors,
+    fit_centres,
+    nearest_centre,
+    sample_distinct_vectors,
+    scan_cells,
+    sums_by_cell,
+)
+from shelfmark.operators.lookups import Lookup
 from shelfmark.operators.nearest import VectorSearch
 from shelfmark.operators.ordering import rounded, top_k
-from shelfmark.scratch import materialize, materialize_measured
+from shelfmark.schemas import EMBEDDING_SIZE
+from shelfmark.scratch import materialize
 
-# The mean size of a cell grows with the square root of the collection, but never beyond this.
-LARGEST_MEAN_CELL = 8_192
+_CENTRES = "cell bigint, child bigint, embedding array<float>"
+_PLACED = "passage_id bigint, embedding array<float>, cell bigint"
+_BLOCK_VECTORS = 16_384
 
-# The tree gets as many levels as it needs for a node to have no more children than this on average.
-FAN_OUT = 256
 
-# A crowded node gets more children than the others, up to this number. A child's id is its
-# parent's times this number, plus its place among its siblings.
-_MOST_CHILDREN = 1_024
-_SAMPLE_PER_CHILD = 32
-
-_ROOT = "0L AS cell"
+@dataclass(frozen=True)
+class TreeShape:
+    """How a collection is divided."""
+
+    # Leaves per square root of the distinct embeddings. A few questions gain from small cells, which
+    # let them skip more. Linking all entries gains from large ones, as each probe moves a vector.
+    fineness: float = 1 / 2
+    # However coarse, there are enough leaves for them to hold no more than this on average.
+    largest_mean_cell: int = 8_192
+    # The tree gets as many levels as it needs for a node to have no more children than this on average.
+    fan_out: int = 256
+    # Each centre is seeded from so many vectors, and then refined so many times over all of them.
+    seeds_per_centre: int = 32
+    passes: int = 2
+
+    @property
+    def most_children(self) -> int:
+        """A crowded node gets more children, up to this. A child's id is its parent's times this, plus its place."""
+        return 4 * self.fan_out
 
 
 @dataclass(frozen=True)
 class CellTree:
-    """``centres`` has a row for each ``child`` of each ``cell``, with its ``level`` and ``embedding``."""
+    """``centres`` has a row for each ``child`` of each ``cell``, with its ``level``; ``roots`` are those of level 1."""
 
+    roots: pa.Table
     centres: DataFrame
     depth: int
 
     @classmethod
-    def grow(cls, entries: DataFrame, fineness: float, fan_out: int = FAN_OUT) -> CellTree:
-        """Fit a tree with at least ``fineness`` times the square root of the distinct embeddings as leaves."""
+    def grow(cls, entries: DataFrame, shape: TreeShape) -> tuple[CellTree, DataFrame, pa.Table]:
+        """The tree, the entries with the ``cell`` of their leaf, and the sample that seeded the first level."""
         distinct = count_distinct_vectors(entries)
-        leaves = max(1.0, fineness * math.sqrt(distinct), distinct / LARGEST_MEAN_CELL)
-        depth = max(1, math.ceil(math.log(leaves, fan_out)))
-        drawn = sample_distinct_vectors(entries, distinct, math.ceil(leaves * _SAMPLE_PER_CHILD))
-        sample, measured = materialize_measured(drawn.withColumnRenamed("mark", "question_id"), size=F.count("*"))
-
-        levels, placed = [], sample.selectExpr("*", _ROOT)
-        for level in range(1, depth + 1):
-            centres = materialize(_fit_children(placed, max(1.0, measured["size"] / leaves ** (level / depth))))
-            if level < depth:
-                chosen = _nearest_children(placed, centres, level, probes=1)
-                placed = sample.join(chosen.drop("probe"), "question_id")
-                # A node that no sampled vector reaches would get no children, and be a dead end.
-                centres = centres.join(chosen.selectExpr("cell AS child").distinct(), "child", "left_semi")
-            levels.append(centres.withColumn("level", F.lit(level)))
-        return cls(reduce(DataFrame.unionByName, levels), depth)
+        leaves = max(1.0, shape.fineness * math.sqrt(distinct), distinct / shape.largest_mean_cell)
+        depth = max(1, math.ceil(math.log(leaves, shape.fan_out)))
+        children = round(leaves ** (1 / depth))
+        sample = sample_distinct_vectors(entries, distinct, children * shape.seeds_per_centre).toArrow().sort_by("mark")
+
+        directions = np.empty((0, EMBEDDING_SIZE))
+        if sample.num_rows:
+            # At unit length, the centre nearest to a vector does not depend on how that vector is scaled.
+            directions = unit_rows(fit_centres(to_matrix(sample["embedding"]), children))
+            for _ in range(shape.passes):
+                sums, sizes, _ = scan_cells(entries, directions)
+                directions = unit_rows(sums[sizes > 0])
+        roots = _centres_of(0, np.arange(len(directions)), directions)
+        centres = entries.sparkSession.createDataFrame(roots, _CENTRES).withColumn("level", F.lit(1))
+        placed = entries.withColumn("cell", _nearest_roots(roots, 1)[0])
+        for level in range(2, depth + 1):
+            placed, further = _divide(placed, distinct / leaves ** (level / depth), shape)
+            centres = centres.unionByName(further.withColumn("level", F.lit(level)))
+        return cls(roots, centres, depth), placed, sample
 
     def descend(self, questions: DataFrame, probes: int) -> DataFrame:
-        """The leaves nearest to each embedding by beam search: ``question_id``, ``cell`` and ``probe`` from 1."""
+        """Each question (``question_id``, ``embedding``) with the nearest leaves: ``cell``, and ``probe`` from 1."""
         questions = questions.select("question_id", "embedding")
-        placed = questions.selectExpr("*", _ROOT)
-        for level in range(1, self.depth + 1):
-            chosen = _nearest_children(placed, self.centres.where(F.col("level") == level), level, probes)
-            placed = questions.join(chosen, "question_id")
-        return chosen
-
-
-def _fit_children(placed: DataFrame, vectors_per_child: float) -> DataFrame:
-    """Centres within each cell of a sample, in proportion to the cell's share of it."""
-    quotas = placed.groupBy("cell").count().selectExpr(
-        "cell",
-        f"least(greatest(bigint(round(count / {vectors_per_child})), 1), {_MOST_CHILDREN}) AS children",
-        f"greatest(count div (children * {_SAMPLE_PER_CHILD}), 1) AS one_in",
-    )
-    thinned = placed.join(quotas, "cell").where("xxhash64(question_id) % one_in = 0")
-    return thinned.groupBy("cell").applyInArrow(_fit_node, "cell bigint, child bigint, embedding array<float>")
-
-
-def _fit_node(sample: pa.Table) -> pa.Table:
-    cell, children = sample["cell"][0].as_py(), sample["children"][0].as_py()
-    # At unit length, the centre nearest to a vector does not depend on how that vector is scaled.
-    centres = unit_rows(fit_centres(to_matrix(sample.sort_by("question_id")["embedding"]), children))
-    return pa.table(
-        {
-            "cell": np.full(len(centres), cell),
-            "child": cell * _MOST_CHILDREN + np.arange(len(centres)),
-            "embedding": to_vectors(centres.astype(np.float32)),
-        }
+        placed = questions.select("*", F.posexplode(_nearest_roots(self.roots, probes)).alias("probe", "cell"))
+        placed = placed.withColumn("probe", F.col("probe") + 1)
+        search = VectorSearch(("child",), probes, filters=("cell",))
+        for level in range(2, self.depth + 1):
+            centres = self.centres.where(F.col("level") == level)
+            found = search.candidates_by_blocks(materialize(placed), centres, within="cell")
+            nearest = top_k(found, ["question_id"], [rounded("distance"), "child"], probes)
+            placed = questions.join(nearest.selectExpr("question_id", "child AS cell", "rank AS probe"), "question_id")
+        return placed
+
+
+def _centres_of(cell: int, children: np.ndarray, vectors: np.ndarray) -> pa.Table:
+    embeddings = to_vectors(vectors.astype(np.float32))
+    return pa.table({"cell": np.full(len(children), cell), "child": children, "embedding": embeddings})
+
+
+def _nearest_roots(roots: pa.Table, count: int) -> Column:
+    children = roots["child"].to_numpy()
+    directions = to_matrix(roots["embedding"]) if roots.num_rows else np.empty((0, EMBEDDING_SIZE))
+
+    @F.arrow_udf("array<bigint>")
+    def nearest(embeddings: pa.Array) -> pa.Array:
+        return to_vectors(children[np.argsort(to_matrix(embeddings) @ -directions.T, kind="stable")[:, :count]])
+
+    return nearest("embedding")
+
+
+def _divide(placed: DataFrame, cell_size: float, shape: TreeShape) -> tuple[DataFrame, DataFrame]:
+    """Divide every cell into children of about ``cell_size``: the entries in their new cells, and the centres."""
+    placed = materialize(placed.withColumn("mark", F.xxhash64("embedding")))
+    children = f"least(greatest(bigint(round(approx_count_distinct(mark) / {cell_size})), 1), {shape.most_children})"
+    nodes = Lookup.store(
+        placed.groupBy("cell").agg(
+            F.expr(f"{children} AS children"),
+            F.expr(f"greatest(approx_count_distinct(mark) div ({children} * {shape.seeds_per_centre}), 1) AS one_in"),
+            F.expr("min(mark) AS first_mark"),
+            F.expr(f"ceil(count(*) / {_BLOCK_VECTORS}) AS blocks"),
+        )
     )
+    described = nodes.join(placed, ["cell"], spread_by=["passage_id"])
+
+    def seed(sample: pa.Table) -> pa.Table:
+        cell = sample["cell"][0].as_py()
+        found = fit_centres(to_matrix(sample.sort_by("mark")["embedding"]), sample["children"][0].as_py())
+        return _centres_of(cell, cell * shape.most_children + np.arange(len(found)), unit_rows(found))
+
+    seeds = described.where("mark % one_in = 0 OR mark = first_mark").dropDuplicates(["cell", "mark"])
+    centres = materialize(seeds.groupBy("cell").applyInArrow(seed, _CENTRES))
+
+    # The blocks stay where they are for all passes, and only the centres travel to them.
+    blocks = described.selectExpr("passage_id", "embedding", "cell", "pmod(xxhash64(passage_id), blocks) AS block")
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.repartition(tasks, "cell", "block").persist(StorageLevel.DISK_ONLY)
+
+    def with_centres(work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        copies = centres.join(nodes.rows, "cell").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+        return blocks.groupBy("cell", "block").cogroup(copies.groupBy("cell", "block")).applyInArrow(work, schema)
+
+    try:
+        for _ in range(shape.passes):
+            centres = materialize(with_centres(_block_sums, _CENTRES).groupBy("child").applyInArrow(_mean, _CENTRES))
+        return materialize(with_centres(_block_homes, _PLACED)), centres
+    finally:
+        blocks.unpersist()
+
+
+def _assign(block: pa.Table, centres: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The directions of a block, the place of the nearest centre of each, and the centres' ids."""
+    centres, directions = centres.sort_by("child"), unit_rows(to_matrix(block["embedding"]))
+    return directions, nearest_centre(directions, to_matrix(centres["embedding"])), centres["child"].to_numpy()
+
+
+def _block_sums(block: pa.Table, centres: pa.Table) -> pa.Table:
+    directions, members, children = _assign(block, centres)
+    sums, sizes = sums_by_cell(directions, members, len(children))
+    return _centres_of(block["cell"][0].as_py(), children[sizes > 0], sums[sizes > 0])
+
+
+def _block_homes(block: pa.Table, centres: pa.Table) -> pa.Table:
+    _, members, children = _assign(block, centres)
+    return block.select(["passage_id", "embedding"]).append_column("cell", [children[members]])
 
 
-def _nearest_children(placed: DataFrame, centres: DataFrame, level: int, probes: int) -> DataFrame:
-    """One step down: of the children of a vector's present cells, the ``probes`` nearest."""
-    search = VectorSearch(("child",), probes, filters=("cell",))
-    if level == 1:
-        found = search.candidates_in_block(placed, centres)
-    else:
-        found = search.candidates_by_blocks(placed, centres, within="cell")
-    nearest = top_k(found, ["question_id"], [rounded("distance"), "child"], probes)
-    return materialize(nearest.selectExpr("question_id", "child AS cell", "rank AS probe"))
+def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = 0
+    for batch in batches:
+        total += to_matrix(batch["embedding"]).sum(axis=0, keepdims=True)
+    yield from _centres_of(batch["cell"][0].as_py(), batch["child"].to_numpy()[:1], unit_rows(total)).to_batches()

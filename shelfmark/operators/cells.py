@@ -17,6 +17,8 @@ from shelfmark.functions.vectors import squared_norms, to_matrix, unit_rows
 from shelfmark.schemas import EMBEDDING_SIZE
 
 _SAMPLE_PER_CELL = 256
+# With many cells, each is seeded from fewer vectors, so that the sample stays about this size.
+_LARGEST_SAMPLE = 16_384
 _SAMPLE_PASSES = 25
 _SAME_DIRECTION = 1e-12
 _ROWS_PER_STEP = 2_048
@@ -77,7 +79,7 @@ def fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
         earlier, members = members, nearest_centre(directions, centres)
         if np.array_equal(earlier, members):
             break
-        centres = _means(*_sums_by_cell(directions, members, len(centres)), directions)
+        centres = _means(*sums_by_cell(directions, members, len(centres)), directions)
     return centres
 
 
@@ -88,16 +90,17 @@ def refine_cells(entries: DataFrame, cells: int, tolerance: float = 0.02, most_p
     """
     if cells < 1:
         raise ValueError(f"At least one cell must be asked for, not {cells}.")
-    drawn = sample_distinct_vectors(entries, count_distinct_vectors(entries), _SAMPLE_PER_CELL * cells).toArrow()
+    seeds = max(min(_SAMPLE_PER_CELL * cells, _LARGEST_SAMPLE), 2 * cells)
+    drawn = sample_distinct_vectors(entries, count_distinct_vectors(entries), seeds).toArrow()
     if not drawn.num_rows:
         nothing = np.empty((0, EMBEDDING_SIZE))
         return Cells(nothing, nothing)
     sample = to_matrix(drawn.sort_by("mark")["embedding"])
     anchors, spare = fit_centres(sample, cells), unit_rows(sample)
-    sums, sizes, _ = _scan(entries, anchors, anchors)
+    sums, sizes, _ = scan_cells(entries, anchors)
     for _ in range(most_passes):
         centres, all_used = _means(sums, sizes, spare), sizes.all()
-        sums, sizes, moved = _scan(entries, centres, anchors)
+        sums, sizes, moved = scan_cells(entries, centres, anchors)
         if all_used and moved <= tolerance * sizes.sum():
             return Cells(anchors, centres)
         anchors = centres
@@ -111,7 +114,7 @@ def nearest_centre(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(norms - 2 * (part @ centres.T)).argmin(axis=1) for part in parts])
 
 
-def _sums_by_cell(directions: np.ndarray, members: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+def sums_by_cell(directions: np.ndarray, members: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     sums = np.stack([np.bincount(members, values, cells) for values in np.ascontiguousarray(directions.T)], axis=1)
     return sums, np.bincount(members, minlength=cells)
 
@@ -124,21 +127,24 @@ def _means(sums: np.ndarray, sizes: np.ndarray, spare: np.ndarray) -> np.ndarray
     return centres
 
 
-def _scan(entries: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def scan_cells(
+    entries: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Sums and sizes of the cells around ``centres``, and how many entries left their ``earlier`` cell."""
-    shared = entries.sparkSession.sparkContext.broadcast((centres, earlier))
+    shared = entries.sparkSession.sparkContext.broadcast([centres] if earlier is None else [centres, earlier])
     shape = (len(centres), centres.shape[1] + 2)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
         for batch in batches:
             directions = unit_rows(to_matrix(batch["embedding"]))
-            members, before = (nearest_centre(directions, option) for option in shared.value)
-            moved = np.bincount(members, members != before, shape[0])
-            totals += np.column_stack([*_sums_by_cell(directions, members, shape[0]), moved])
+            members, *before = (nearest_centre(directions, option) for option in shared.value)
+            moved = np.bincount(members, members != (before or [members])[0], shape[0])
+            totals += np.column_stack([*sums_by_cell(directions, members, shape[0]), moved])
         yield pa.record_batch({"slot": np.arange(totals.size), "total": totals.ravel()})
 
     partial = entries.select("embedding").mapInArrow(add_up, "slot bigint, total double")
     summed = partial.groupBy("slot").agg(F.sum("total").alias("total")).toArrow().sort_by("slot")
+    shared.destroy()
     totals = summed["total"].to_numpy().reshape(shape)
     return totals[:, :-2], totals[:, -2], totals[:, -1].sum()

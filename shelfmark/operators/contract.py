@@ -78,7 +78,11 @@ class Contract:
     def rejected(self, records: DataFrame) -> DataFrame:
         """The records that fail, as they came, with an ``error`` text on every failing field."""
         require_columns(records, self.names)
-        return records.where(self._failed_fields != "").withColumn("error", self._error_text)
+        return self.explained(records.where(self._failed_fields != ""))
+
+    def explained(self, rejected: DataFrame) -> DataFrame:
+        """Add the ``error`` text to records that are known to fail."""
+        return rejected.withColumn("error", self._error_text)
 
     def errors(self, records: DataFrame, *keep: str) -> DataFrame:
         """One row per failing field: ``keep``, ``field``, ``kind``, ``raw_value`` and ``message``."""

@@ -114,6 +114,7 @@ class KeywordIndex:
     vocabulary: Vocabulary
     ids: tuple[str, ...]
     lowercase: bool = True
+    stored_postings: DataFrame | None = None
 
     @classmethod
     def build(cls, corpus: DataFrame, ids: Sequence[str], text: str, lowercase: bool = True) -> KeywordIndex:
@@ -121,8 +122,13 @@ class KeywordIndex:
         passages = materialize(count_terms(corpus, ids, text, lowercase))
         return cls(passages, Vocabulary.of(passages), tuple(ids), lowercase)
 
+    @property
+    def postings(self) -> DataFrame:
+        """The ids and ``passage_length`` of each passage beside each ``term`` that it holds, with its ``tf``."""
+        return postings_of(self.passages) if self.stored_postings is None else self.stored_postings
+
     def weighted_postings(self) -> DataFrame:
         """The inverted index: every term of every passage with its BM25 ``weight`` there."""
         weight = F.col("idf") * saturation(F.col("tf"), F.col("passage_length"), self.vocabulary.mean_length)
-        postings = self.vocabulary.describe(postings_of(self.passages), self.ids)
+        postings = self.vocabulary.describe(self.postings, self.ids)
         return postings.select("term", *self.ids, "tf", "passage_length", weight.alias("weight"))

@@ -33,12 +33,16 @@ class Lookup:
         stored, measured = materialize_measured(rows, count=F.count("*"), size=F.sum(row_bytes))
         return cls(stored, measured["count"], measured["size"])
 
+    @property
+    def is_small(self) -> bool:
+        return self.size < int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
     def renamed(self, **names: str) -> Lookup:
         return replace(self, rows=self.rows.withColumnsRenamed(names))
 
     def join(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` with the table. ``spread_by`` tells a key's rows apart."""
-        if self.size < int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))):
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), list(keys), how)
         return salted_join(rows, self.rows, keys, spread_by, how)
 

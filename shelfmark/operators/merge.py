@@ -42,17 +42,27 @@ def merge(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return merged.unionByName(inserted).unionByName(source.where(keyless))
 
 
+def over_stored(changes: DataFrame, stored: DataFrame, key: str, remember: Sequence[str] = ()) -> DataFrame:
+    """Each change once for every stored row of its key, or once if there is none.
+
+    ``replaced`` holds the ``remember`` columns of that stored row, and is null for an insert.
+    """
+    # The rows of a key are counted task by task, so that the copies for a hot key are made in many tasks.
+    shares = stored.where(F.isnotnull(key)).select(
+        key, F.struct(key, *remember).alias("replaced"), F.spark_partition_id().alias("_share")
+    )
+    shares = shares.groupBy(key, "replaced", "_share").agg(F.count("*").alias("_rows"))
+    keyless = F.isnull(key)
+    matched = changes.where(~keyless).join(shares, key, "left").repartition(key, "_share")
+    copied = matched.selectExpr(*changes.columns, "replaced", "explode(sequence(1, coalesce(_rows, 1))) AS _copy")
+    return copied.drop("_copy").unionByName(changes.where(keyless), allowMissingColumns=True)
+
+
 def newer_than_stored(
     incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str], remember: Sequence[str] = ()
 ) -> DataFrame:
-    """Each key's newest incoming row, unless the stored row is at least as new.
-
-    ``replaced`` holds the ``order`` and ``remember`` columns of the row that it displaces, if any.
-    """
-    newest = latest_per_key(incoming, [key], order)
-    # The semi join lets a small batch be broadcast, so that the stored table is not shuffled.
-    rivals = stored.join(incoming.select(key).distinct(), key, "left_semi")
-    paired = newest.join(rivals.select(key, F.struct(*order, *remember).alias("replaced")), key, "left")
+    """Each key's newest incoming row `over_stored` rows, unless those are at least as new."""
+    paired = over_stored(latest_per_key(incoming, [key], order), stored, key, [*order, *remember])
     return paired.where(F.isnull("replaced") | (F.struct(*order) > F.struct(*(f"replaced.{c}" for c in order))))
 
 

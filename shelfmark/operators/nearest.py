@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shelfmark.functions.block_matching import BlockMatcher
@@ -42,16 +43,20 @@ class VectorSearch:
         neither does, both are cut into blocks that meet in a shuffle.
         """
         if _has_at_most(questions, self.question_block):
-            matcher, asked, schema = self._matcher, self._questions(questions), self._result_schema(questions, entries)
-            return _scan_against(self._entries(entries), asked, lambda batch, block: matcher.best(block, batch), schema)
+            return self.candidates_for_block(self._questions(questions).toArrow(), entries)
         if _has_at_most(entries, self.entry_block):
             return self.candidates_in_block(questions, entries)
         return self.candidates_by_blocks(questions, entries, within)
 
+    def candidates_for_block(self, questions: pa.Table, entries: DataFrame) -> DataFrame:
+        """`candidates` for one block of questions that is at hand."""
+        matcher, schema = self._matcher, self._result_schema(from_arrow_schema(questions.schema), entries)
+        return _scan_against(self._entries(entries), questions, lambda batch, block: matcher.best(block, batch), schema)
+
     def candidates_in_block(self, questions: DataFrame, entries: DataFrame) -> DataFrame:
         """`candidates` among entries that are known to fit in one block."""
-        schema = self._result_schema(questions, entries)
-        return _scan_against(self._questions(questions), self._entries(entries), self._matcher.best, schema)
+        schema = self._result_schema(questions.schema, entries)
+        return _scan_against(self._questions(questions), self._entries(entries).toArrow(), self._matcher.best, schema)
 
     def candidates_by_blocks(self, questions: DataFrame, entries: DataFrame, within: str | None = None) -> DataFrame:
         """`candidates` for sides of any size. Each value of ``within`` gets its own grid of blocks."""
@@ -75,7 +80,7 @@ class VectorSearch:
 
         asked = placed(self._questions(questions), ("question_id",), "_rows", "_columns")
         stored = placed(self._entries(entries), self.ids, "_columns", "_rows")
-        matcher, schema = self._matcher, self._result_schema(questions, entries)
+        matcher, schema = self._matcher, self._result_schema(questions.schema, entries)
         return asked.cogroup(stored).applyInArrow(lambda left, right: matcher.best(left, right), schema)
 
     def _questions(self, questions: DataFrame) -> DataFrame:
@@ -84,9 +89,9 @@ class VectorSearch:
     def _entries(self, entries: DataFrame) -> DataFrame:
         return entries.select(*self.ids, "embedding", *self.filters)
 
-    def _result_schema(self, questions: DataFrame, entries: DataFrame) -> StructType:
+    def _result_schema(self, questions: StructType, entries: DataFrame) -> StructType:
         ids = (entries.schema[name] for name in self.ids)
-        return StructType([questions.schema["question_id"], *ids, StructField("distance", DoubleType())]).toNullable()
+        return StructType([questions["question_id"], *ids, StructField("distance", DoubleType())]).toNullable()
 
     @property
     def _matcher(self) -> BlockMatcher:
@@ -99,10 +104,10 @@ def _has_at_most(rows: DataFrame, count: int) -> bool:
 
 
 def _scan_against(
-    rows: DataFrame, block: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+    rows: DataFrame, block: pa.Table, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
     """Compare each batch of ``rows`` with a broadcast ``block`` whose size has been checked."""
-    shared = rows.sparkSession.sparkContext.broadcast(block.toArrow())
+    shared = rows.sparkSession.sparkContext.broadcast(block)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import bare_tokens
 from shelfmark.functions.vectors import dot, is_usable
+from shelfmark.operators.lookups import Lookup
 from shelfmark.operators.ordering import rounded
 
 _FEATURES = {
@@ -79,12 +80,12 @@ def pair_features(pairs: DataFrame, questions: DataFrame, passages: DataFrame) -
         vector = F.col("embedding")
         norm = F.when(is_usable(vector), F.sqrt(dot(vector, vector))).alias("norm")
         words = F.array_distinct(bare_tokens(F.coalesce(text, F.lit("")))).alias("words")
-        return rows.select(key, "embedding", norm, words, "category", "language").alias(name)
+        return rows.select(key, F.struct("embedding", norm, words, "category", "language").alias(name))
 
     # Passages are joined first, so that each of their vectors is shuffled once, not once per pair.
-    joined = pairs.join(described(passages, "passage_id", "passage_text", "found"), "passage_id").join(
-        described(questions, "question_id", "question", "asked"), "question_id"
-    )
+    joined = pairs.join(described(passages, "passage_id", "passage_text", "found"), "passage_id")
+    asked = Lookup.store(described(questions, "question_id", "question", "asked"))
+    joined = asked.join(joined, ["question_id"], spread_by=["passage_id"])
     cosine = dot(F.col("asked.embedding"), F.col("found.embedding")) / F.expr("asked.norm * found.norm")
     compared = joined.select(
         "*", cosine.alias("similarity"), F.expr("size(array_intersect(asked.words, found.words)) AS shared")

@@ -26,8 +26,8 @@ def rerank(candidates: DataFrame, text: str, scorer: PairScorer, keep: int) -> D
     return top_k(scorer(pairs).drop("passage"), ["question_id"], [F.desc("score"), "fused_rank"], keep)
 
 
-def coverage_scorer(vocabulary: Vocabulary) -> PairScorer:
-    """Scores the share of a question that a passage covers, rare words counting for more.
+def coverage_scorer(vocabulary: Vocabulary, questions: DataFrame) -> PairScorer:
+    """Scores the share of one of the ``questions`` that a passage covers, rare words counting for more.
 
     Words match as written or without their punctuation. This needs no model weights, and does
     not rank as a trained model would.
@@ -37,7 +37,6 @@ def coverage_scorer(vocabulary: Vocabulary) -> PairScorer:
         return F.array_union(tokens(F.col(name)), bare_tokens(F.col(name)))
 
     def score(pairs: DataFrame) -> DataFrame:
-        questions = pairs.select("question_id", "question").distinct()
         terms = questions.select("question_id", F.explode(forms("question")).alias("term"))
         # The terms are sorted, so that equal texts are summed in the same order and tie exactly.
         weighted = (

@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import MissingInputError, ShelfmarkError, StageOrderError
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
-from shelfmark.operators.layers import distinct_records, retype, retype_accepted, stamp
+from shelfmark.operators.layers import distinct_records, retype_accepted, stamp
 from shelfmark.operators.lineage import restart_points
-from shelfmark.operators.merge import last_changes, merge
 from shelfmark.operators.messages import encode_messages
 from shelfmark.operators.quality import GATE_RULES, Rule
 from shelfmark.plans.answering import write_answer_documents
-from shelfmark.plans.gate import check_stored_layers, enforce_decision, quarantine_offenders
+from shelfmark.plans.gate import check_stored_layers, enforce_decision, passed_gold, quarantine_offenders
 from shelfmark.plans.ingestion import confirm_delivery, publish_validated, split_submissions
 from shelfmark.plans.lakehouse import Lakehouse, rebuild_layers
+from shelfmark.plans.merging import merge_updates
 from shelfmark.plans.retrieval import DEFAULT_RETRIEVER, Retriever
-from shelfmark.schemas import BOOK_FIELDS, DELIVERY_ORDER, INGESTION, LAKEHOUSE, QUALITY_GATE, RETRIEVAL, STAGES
-from shelfmark.scratch import materialize, scratch_scope
+from shelfmark.schemas import BOOK_FIELDS, INGESTION, LAKEHOUSE, QUALITY_GATE, RETRIEVAL, STAGES
+from shelfmark.scratch import scratch_scope
 from shelfmark.sources.run_log import Run
 
 logger = logging.getLogger(__name__)
@@ -161,7 +161,7 @@ class StagedRun:
     def _answer(self, run: Run) -> None:
         house = self.house
         run.facets["chunks_indexed"] = write_answer_documents(
-            house.gold.read(), self.asks, house.collection, house.answers, self.retriever
+            passed_gold(house), self.asks, house.collection, house.answers, self.retriever
         )
 
 
@@ -181,11 +181,11 @@ def refresh_with_updates(
         run.facets["recordCount"] = house.topic.publish(encode_messages(accepted), flow_id)
         confirm_delivery(accepted, house.topic)
     with run_log.stage(LAKEHOUSE) as run:
-        run.facets["bronze"] = house.bronze.replace(stamp(accepted))
+        run.facets["bronze"] = house.bronze.replace(stamp(accepted.select("submission_id", *BOOK_FIELDS)))
         run.facets["silver"] = house.silver.replace(retype_accepted(distinct_records(house.bronze.read())))
     with run_log.stage("merge") as run:
-        changes = materialize(last_changes(updates, "book_id", DELIVERY_ORDER).select(*BOOK_FIELDS))
-        run.facets["silver"] = house.silver.replace(merge(house.silver.read(), stamp(retype(changes)), "book_id"))
+        merge_updates(house, updates)
+        run.facets["silver"] = house.silver.read().count()
         run.facets["gold"] = house.refresh_gold()
     with run_log.stage(QUALITY_GATE) as run:
         check_stored_layers(house, house.layers(), run, rules)

@@ -37,7 +37,8 @@ def check_stored_layers(house: Lakehouse, layers: Layers, run: Run, rules: Seque
     if unfit := [f"{rule.layer}.{rule.check_name}" for rule in invalid_rules(layers, rules)]:
         raise QualityGateError(f"These checks do not fit the stored layers: {', '.join(unfit)}.")
     results = house.check_results.store(check_layers(layers, rules).drop("rule_id"))
-    decision = house.gate_decision.store(decide(results)).first()
+    judged_gold = F.lit(house.gold.version()).cast("bigint")
+    decision = house.gate_decision.store(decide(results).withColumn("gold_version", judged_gold)).first()
     _record(decision, run)
     verdict = {name: F.lit(decision[name]) for name in ("checks_passed", "total_checks", "all_passed")}
     return results.withColumns(verdict)
@@ -54,6 +55,14 @@ def enforce_decision(stored: SnapshotTable) -> None:
     logger.info(verdict.message)
 
 
+def passed_gold(house: Lakehouse) -> DataFrame:
+    """The stored Gold. Raises unless the last decision was a pass, and was made on this very version of it."""
+    enforce_decision(house.gate_decision)
+    if house.gate_decision.read().first().gold_version != house.gold.version():
+        raise QualityGateError("Gold has changed since it last passed the quality gate.")
+    return house.gold.read()
+
+
 def check_with_evidence(layer: str, rows: DataFrame, run: Run, rules: Sequence[Rule] = GATE_RULES) -> DataFrame:
     """Check one table outside the lakehouse, and add each rule's most frequent ``unexpected_value``."""
     layers = {layer: rows}
@@ -69,7 +78,7 @@ def quarantine_offenders(house: Lakehouse, rules: Sequence[Rule] = GATE_RULES) -
     The quarantine is written first and under Silver's version, so a retry loses and repeats nothing.
     """
     version = house.silver.version()
-    clean, offenders = split_by_rules("silver", house.silver.read(), rules)
+    clean, offenders = split_by_rules("silver", house.silver.read().drop("batch_id"), rules)
     house.quarantine.append(offenders, version)
     house.silver.replace(clean)
     house.refresh_gold()
@@ -88,8 +97,8 @@ def promote_loads(
     silver = materialize(latest_per_key(bronze, [*by, "isbn"], LANDING_ORDER))
     layers = {"bronze": bronze, "silver": silver, "gold": count_books(silver, by)}
     decisions.append_batches(decide(check_layers(layers, rules, by), by))
-    passed = [load for (load,) in decisions.read().where("all_passed").select(*by).collect()]
-    logger.info("Published loads %s.", published.append_batches(retype(silver.where(F.col("load_no").isin(passed)))))
+    passed = F.array_contains(decisions.read().where("all_passed").agg(F.collect_set(*by)).scalar(), F.col("load_no"))
+    logger.info("Published loads %s.", published.append_batches(retype(silver.where(passed))))
 
 
 def _record(decision: Row, run: Run) -> None:

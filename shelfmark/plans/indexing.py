@@ -9,7 +9,7 @@ from shelfmark.operators.documents import compare_chunk_lists, with_chunk_list
 from shelfmark.operators.encoders import Encoder
 from shelfmark.schemas import WRITING_ORDER
 from shelfmark.scratch import materialize
-from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.sources.growing_table import KeyedTable
 from shelfmark.sources.tables import SnapshotTable
 
 

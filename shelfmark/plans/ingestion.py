@@ -19,22 +19,23 @@ logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class ValidationCounts:
-    """How many records went to each side."""
+class Validation:
+    """How many records went to each side, and all of them with their ``verdicts``."""
 
     accepted: int
     rejected: int
+    verdicts: DataFrame
 
 
 def split_submissions(
     submissions: DataFrame, accepted: SnapshotTable, rejected: SnapshotTable, contract: Contract = BOOK_CONTRACT
-) -> ValidationCounts:
-    """Store every record as accepted, or as rejected with its reasons. None is dropped."""
-    counts = ValidationCounts(
-        accepted.replace(contract.accepted(submissions)), rejected.replace(contract.rejected(submissions))
-    )
-    logger.info("Accepted %d records and rejected %d.", counts.accepted, counts.rejected)
-    return counts
+) -> Validation:
+    """Judge every record once, and store it as accepted, or as rejected with its reasons. None is dropped."""
+    verdicts = materialize(contract.judge(submissions))
+    passed, failed = (verdicts.where(side).drop("accepted", "failed_fields") for side in ("accepted", "NOT accepted"))
+    split = Validation(accepted.replace(contract.typed(passed)), rejected.replace(contract.explained(failed)), verdicts)
+    logger.info("Accepted %d records and rejected %d.", split.accepted, split.rejected)
+    return split
 
 
 def read_validated(source: Location) -> DataFrame:

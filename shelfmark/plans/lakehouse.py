@@ -1,6 +1,7 @@
-"""The stored layers of the registry, and the job that rebuilds them from the validated CSV."""
+"""The stored layers that all jobs of the registry share, and the jobs that rebuild and tidy them."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,9 @@ from shelfmark.locations import Location
 from shelfmark.operators.layers import count_books, latest_per_isbn, retype, retype_accepted, stamp
 from shelfmark.operators.ordering import latest_per_key
 from shelfmark.plans.ingestion import read_validated
+from shelfmark.schemas import BOOK_FIELDS, BRONZE, BRONZE_SOURCES, GOLD_GROUP, SILVER, SILVER_SOURCES
 from shelfmark.sources.formats import CSV, JSON
+from shelfmark.sources.growing_table import GrowingTable, KeyedTable
 from shelfmark.sources.run_log import RunLog
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 from shelfmark.sources.topics import FolderTopic, Topic
@@ -20,30 +23,74 @@ logger = logging.getLogger(__name__)
 
 
 class Lakehouse:
-    """Everything that a full run stores under one folder. Nothing is created until it is written."""
+    """Everything that the jobs store under one folder. Nothing is created until it is written.
+
+    A version of Gold has the number of the version of Silver that it counts.
+    """
 
     def __init__(self, root: Location, topic: Topic | None = None):
         self.root = root
         self.accepted = SnapshotTable(root / "accepted", CSV)
         self.rejected = SnapshotTable(root / "rejected", CSV)
         self.topic = topic or FolderTopic(root / "topic")
-        self.bronze = SnapshotTable(root / "bronze")
-        self.silver = SnapshotTable(root / "silver")
+        self.bronze = GrowingTable(root / "bronze", BRONZE, tuple(BRONZE_SOURCES))
+        self.silver = KeyedTable(root / "silver", "book_id", schema=SILVER, optional=tuple(SILVER_SOURCES))
         self.gold = SnapshotTable(root / "gold")
         self.quarantine = BatchTable(root / "quarantine", "silver_version")
         self.check_results = SnapshotTable(root / "check_results")
         self.gate_decision = SnapshotTable(root / "gate_decision", JSON)
         self.collection = SnapshotTable(root / "collection")
         self.answers = SnapshotTable(root / "answers", JSON)
+        self.cited_answers = SnapshotTable(root / "cited_answers")
         self.run_log = RunLog(root / "lineage")
 
+    @property
+    def tables(self) -> dict[str, GrowingTable | SnapshotTable]:
+        return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
+
     def layers(self) -> dict[str, DataFrame]:
-        """The three layers as stored, by name."""
-        return {"bronze": self.bronze.read(), "silver": self.silver.read(), "gold": self.gold.read()}
+        """The three layers as stored, by name. Raises, naming it, if one is missing."""
+        return {name: table.read() for name, table in self.tables.items()}
+
+    def look_up(self, book_id: int) -> DataFrame:
+        """The rows of one book in the stored Silver."""
+        return self.silver.read().where(F.col("book_id") == book_id).select(*BOOK_FIELDS, "update_id")
 
     def refresh_gold(self) -> int:
-        """Replace Gold by a count of the stored Silver, and return its number of rows."""
-        return self.gold.replace(count_books(self.silver.read()))
+        """Replace Gold by a count of the stored Silver, unless it is one already, and return its number of rows."""
+        version = self.silver.version()
+        if self.gold.version() == version:
+            return self.gold.read().count()
+        return self.gold.replace(count_books(self.silver.read()), version)
+
+    def upsert(self, changes: DataFrame, batch: int, feed: str) -> None:
+        """Apply one batch of stored `over_stored` rows to Silver, and keep Gold current.
+
+        Each row enters its group and leaves that of the row it ``replaced``. Silver is recounted
+        only if Gold was behind already.
+        """
+        was_current = self.gold.version() == self.silver.version()
+        self.silver.upsert(changes.drop("replaced"), batch, feed)
+        if not was_current:
+            self.refresh_gold()
+            return
+        entered = changes.selectExpr(*GOLD_GROUP, "1")
+        vacated = changes.where("replaced IS NOT NULL").select("replaced.*").selectExpr(*GOLD_GROUP, "-1")
+        moved = self.gold.read().union(entered).union(vacated).groupBy(*GOLD_GROUP)
+        gold = moved.agg(F.sum("number_of_books").alias("number_of_books")).where("number_of_books > 0")
+        self.gold.replace(gold, self.silver.version())
+
+    def tidy(self) -> Sequence[Location]:
+        """Combine the layers' small files, changing no row, and return the superseded folders that remain.
+
+        Copies that this application wrote are deleted. Those of earlier ones are only reported.
+        """
+        self.bronze.compact()
+        self.silver.compact()
+        left = [folder for table in self.tables.values() for folder in table.superseded()]
+        if left:
+            logger.warning("%d superseded folders of earlier runs remain under %s.", len(left), self.root)
+        return left
 
 
 @dataclass(frozen=True)
@@ -71,23 +118,24 @@ class LayerCounts:
 
 def build_on_landed(house: Lakehouse, landed: DataFrame) -> dict[str, DataFrame]:
     """Replace Silver and Gold on top of a Bronze that is stored elsewhere, and return all three."""
-    silver = house.silver.store(retype(latest_per_isbn(landed)))
+    house.silver.replace(retype(latest_per_isbn(landed.drop("load_no"))))
     house.refresh_gold()
-    return {"bronze": landed, "silver": silver, "gold": house.gold.read()}
+    return {"bronze": landed, "silver": house.silver.read(), "gold": house.gold.read()}
 
 
 def rebuild_layers(house: Lakehouse, source: Location) -> LayerCounts:
     """Replace Bronze by the validated CSV, Silver by its last record per ISBN, and Gold by their counts.
 
     The last record is the one with the greatest ``submission_id``; a source without that column
-    is numbered in the order in which it is read.
+    is numbered in the order in which it is read. Columns beyond the book's are not carried over.
     """
     records = read_validated(source)
     if "submission_id" not in records.columns:
         records = records.withColumn("submission_id", F.monotonically_increasing_id())
-    bronze = house.bronze.replace(stamp(records))
-    silver = house.silver.replace(retype_accepted(latest_per_key(house.bronze.read(), ["isbn"], ["submission_id"])))
-    counts = LayerCounts(bronze, silver, house.refresh_gold())
+    stamped = stamp(records.select("submission_id", *BOOK_FIELDS))
+    bronze = house.bronze.replace(stamped)
+    newest = latest_per_key(house.bronze.read().select(stamped.columns), ["isbn"], ["submission_id"])
+    counts = LayerCounts(bronze, house.silver.replace(retype_accepted(newest)), house.refresh_gold())
     counts.check()
     logger.info("Rebuilt the layers: %s", counts)
     return counts

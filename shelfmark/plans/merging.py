@@ -1,28 +1,30 @@
-"""Keeping a Silver table that is keyed on ``book_id`` current, from update batches or new loads."""
+"""Keeping Silver current on ``book_id``, from update batches or new loads."""
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.locations import Location
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
-from shelfmark.operators.layers import count_books, latest_per_book, retype, retype_accepted, stamp
-from shelfmark.operators.merge import group_moves, last_changes, repeated_keys
+from shelfmark.operators.layers import latest_per_book, retype, retype_accepted, stamp
+from shelfmark.operators.merge import last_changes, over_stored, repeated_keys
 from shelfmark.operators.ordering import latest_per_key
-from shelfmark.schemas import BOOK_FIELDS, GOLD_GROUP, ISSUE_ORDER
-from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.plans.lakehouse import Lakehouse
+from shelfmark.schemas import BOOK_FIELDS, GOLD, GOLD_GROUP, ISSUE_ORDER
+from shelfmark.scratch import materialize, scratch_scope
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 
 logger = logging.getLogger(__name__)
 
 SILVER_COLUMNS = (*BOOK_FIELDS, "ingestion_time", "update_id")
 
+# The feeds under which batches reach the layers.
+UPDATES, LOADS = "updates", "loads"
+
 
 def starting_silver(landed: DataFrame) -> DataFrame:
-    """The newest landed record of each book, typed, and written by no update yet."""
-    no_update = F.lit(None).cast("bigint")
-    return retype(latest_per_book(landed)).withColumn("update_id", no_update).select(*SILVER_COLUMNS)
+    """The newest landed record of each book, typed."""
+    return retype(latest_per_book(landed.drop("load_no")))
 
 
 def as_silver_rows(updates: DataFrame, *keep: str) -> DataFrame:
@@ -30,85 +32,58 @@ def as_silver_rows(updates: DataFrame, *keep: str) -> DataFrame:
     return stamp(retype(updates)).select(*SILVER_COLUMNS, *keep)
 
 
-def merge_updates(location: Location, landed: DataFrame, updates: DataFrame) -> KeyedTable:
-    """Upsert the batches that Silver has not seen. In a batch, the last update of a book wins.
+def merge_updates(house: Lakehouse, updates: DataFrame) -> list[int]:
+    """Upsert the batches that the stored Silver has not seen, and return their numbers.
 
-    Each row's ``origin`` says whether the book was kept, updated or inserted since the start.
+    In a batch, the last update of a book wins, and replaces each of the book's rows. Their
+    ``origin`` then says whether the book was updated or has been inserted by an update.
     """
-    silver = KeyedTable(location, "book_id", "batch_no")
-    silver.create_if_absent(starting_silver(landed).withColumn("origin", F.lit("kept")))
-    changes = as_silver_rows(last_changes(updates, "book_id", ISSUE_ORDER, within=["batch_no"]), "batch_no")
-    original = silver.read().where("origin != 'inserted'").selectExpr("book_id", "'updated' AS origin")
-    keyless = F.isnull("book_id")
-    traced = changes.where(~keyless).join(original, "book_id", "left")
-    traced = traced.unionByName(changes.where(keyless), allowMissingColumns=True)
-    logger.info("Merged batches %s.", silver.upsert_batches(traced.fillna({"origin": "inserted"})))
-    return silver
-
-
-def merge_updates_strictly(
-    location: Location, landed: DataFrame, updates: DataFrame, refusals: SnapshotTable
-) -> KeyedTable:
-    """Upsert the batches that name no book twice, and list the others' repeated keys in ``refusals``."""
-    silver = KeyedTable(location, "book_id", "batch_no")
-    silver.create_if_absent(starting_silver(landed))
-    repeats = refusals.store(repeated_keys(updates, "book_id", within=["batch_no"]))
-    refused = dict(repeats.groupBy("batch_no").count().collect())
-    for batch, books in sorted(refused.items()):
-        logger.warning("Refused batch %d: it repeats %d book ids, listed in %s.", batch, books, refusals.location)
-    silver.upsert_batches(as_silver_rows(updates.where(~F.col("batch_no").isin(list(refused))), "batch_no"))
-    return silver
+    new = updates.where(~F.col("batch_no").isin(house.silver.batches(UPDATES)))
+    changes = as_silver_rows(last_changes(new, "book_id", ISSUE_ORDER, within=["batch_no"]), "batch_no")
+    origin = F.expr("IF(replaced IS NULL, 'inserted', coalesce(replaced.origin, 'updated'))")
+    traced = over_stored(changes, house.silver.read(), "book_id", ["origin"]).withColumn("origin", origin)
+    applied = house.silver.upsert_batches(traced.drop("replaced"), "batch_no", UPDATES)
+    logger.info("Merged batches %s.", applied)
+    return applied
+
+
+def merge_updates_strictly(house: Lakehouse, updates: DataFrame) -> list[int]:
+    """Upsert the batches that name no book twice, and list the others' repeated keys in ``refused_batches``."""
+    refusals = SnapshotTable(house.root / "refused_batches")
+    if repeats := refusals.replace(repeated_keys(updates, "book_id", within=["batch_no"])):
+        logger.warning("Refused the batches that repeat book ids; all %d are listed in %s.", repeats, refusals.location)
+    refused = refusals.read().agg(F.collect_set("batch_no")).scalar()
+    return merge_updates(house, updates.where(~F.array_contains(refused, F.col("batch_no"))))
 
 
 class LoadedLayers:
-    """Layers that grow load by load. A load is finished once Gold has a version with its number."""
+    """A lakehouse that grows load by load. A load is finished once ``gold_by_load`` has the Gold that followed it."""
 
-    def __init__(self, root: Location):
-        self.rejected = BatchTable(root / "rejected", "load_no")
-        self.bronze = BatchTable(root / "bronze", "load_no")
-        self.silver = KeyedTable(root / "silver", "book_id", "load_no")
-        self.gold = SnapshotTable(root / "gold", version_column="load_no")
+    def __init__(self, house: Lakehouse):
+        self.house = house
+        self.rejected = BatchTable(house.root / "rejected_by_load", "load_no")
+        self.gold_by_load = BatchTable(house.root / "gold_by_load", "load_no")
 
     def land(self, submissions: DataFrame, contract: Contract = BOOK_CONTRACT) -> None:
         """Append the accepted records of every load that Bronze does not hold yet."""
         accepted = contract.accepted(submissions).select("submission_id", "load_no", *BOOK_FIELDS)
-        logger.info("Landed loads %s.", self.bronze.append_batches(stamp(accepted)))
-
-    def refresh(self, landed: DataFrame, submissions: DataFrame, contract: Contract = BOOK_CONTRACT) -> None:
-        """Take every unfinished load through to Gold, going on from wherever an earlier run stopped.
+        logger.info("Landed loads %s.", self.house.bronze.append_batches(stamp(accepted), "load_no", LOADS))
 
-        Each load is its own atomic write to each table, but a backlog of loads shares one scan.
-        """
-        self.silver.create_if_absent(starting_silver(landed).drop("update_id"))
-        self.gold.declare(count_books(landed).schema)
-        unfinished = submissions.where(~F.col("load_no").isin(self.gold.numbers()))
+    def refresh(self, submissions: DataFrame, contract: Contract = BOOK_CONTRACT) -> None:
+        """Take every unfinished load through to Gold, going on from wherever an earlier run stopped."""
+        self.gold_by_load.declare(GOLD)
+        unfinished = submissions.where(~F.col("load_no").isin(self.gold_by_load.numbers()))
         loads = sorted(load for (load,) in unfinished.select("load_no").distinct().collect())
-        if not loads:
-            return
-        self.rejected.append_batches(contract.rejected(unfinished))
-        self.land(unfinished, contract)
-        arrived = self.bronze.read().where(F.col("load_no").isin(loads))
-        newest = latest_per_key(arrived, ["load_no", "book_id"], ["submission_id"])
-        self.silver.upsert_batches(retype_accepted(newest).drop("submission_id"))
-        self.gold.replace_in_turn(self._gold_after_each(loads))
-
-    def _gold_after_each(self, loads: list[int]) -> DataFrame:
-        """Gold before the first load, moved on by just the books that each load touched."""
-        columns = ["book_id", "load_no", *GOLD_GROUP]
-        before = self.silver.read(before=loads[0]).select(*columns)
-        changes = self.silver.changes.read().where(F.col("load_no").isin(loads)).select(*columns)
-        displaced = before.join(changes.select("book_id"), "book_id", "left_semi")
-        moves = group_moves(displaced.unionByName(changes), "book_id", "load_no").where(f"load_no >= {loads[0]}")
-        opening = count_books(before).selectExpr(f"{loads[0]}L AS load_no", *GOLD_GROUP, "number_of_books AS moved")
-
-        # A group has about one row per load here. Its count holds until its next row.
-        in_time = Window.partitionBy(*GOLD_GROUP).orderBy("load_no")
-        counts = opening.unionByName(moves).withColumns(
-            {"number_of_books": F.sum("moved").over(in_time), "until": F.lead("load_no").over(in_time)}
-        )
-        holds_at = F.filter(
-            F.lit(loads), lambda load: (load >= F.col("load_no")) & (F.isnull("until") | (load < F.col("until")))
-        )
-        return counts.where("number_of_books > 0").select(
-            F.explode(holds_at).alias("load_no"), *GOLD_GROUP, "number_of_books"
-        )
+        if loads:
+            self.rejected.append_batches(contract.rejected(unfinished))
+            self.land(unfinished, contract)
+        for load in loads:
+            with scratch_scope(self.house.root.spark):
+                self._merge(load)
+            self.gold_by_load.append(self.house.gold.read(), load)
+
+    def _merge(self, load: int) -> None:
+        arrived = self.house.bronze.read_batch(load, LOADS).select("submission_id", *BOOK_FIELDS, "ingestion_time")
+        newest = retype_accepted(latest_per_key(arrived, ["book_id"], ["submission_id"]))
+        changes = over_stored(newest, self.house.silver.read_keys(arrived), "book_id", GOLD_GROUP)
+        self.house.upsert(materialize(changes), load, LOADS)

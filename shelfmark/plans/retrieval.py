@@ -14,8 +14,10 @@ from shelfmark.operators.documents import current_texts, split_into_chunks
 from shelfmark.operators.encoders import Encoder, hashing_encoder
 from shelfmark.operators.fusion import RANK_CONSTANT, fuse, stack_lists
 from shelfmark.operators.keyword_index import KeywordIndex
+from shelfmark.operators.lookups import Lookup
 from shelfmark.operators.nearest import VectorSearch
 from shelfmark.operators.rerank import PairScorer, coverage_scorer, rerank
+from shelfmark.operators.skew import salted_join
 from shelfmark.schemas import GOLD_GROUP
 from shelfmark.scratch import materialize
 
@@ -40,7 +42,7 @@ class Retriever:
         dense = VectorSearch(tuple(ids), self.top_k).search(embedded, collection)
         fused = fuse(stack_lists(dense, KeywordSearch(index, self.top_k).search(questions), ids), ids)
         candidates = look_up(fused.join(questions, "question_id"), collection.drop("embedding"), ids)
-        return rerank(candidates, "chunk_text", self.scorer or coverage_scorer(index.vocabulary), keep)
+        return rerank(candidates, "chunk_text", self.scorer or coverage_scorer(index.vocabulary, questions), keep)
 
 
 DEFAULT_RETRIEVER = Retriever()
@@ -80,7 +82,8 @@ class PassageSearch:
     def reranked(self, scorer: PairScorer | None = None, keep: int = 3) -> DataFrame:
         fused = self.hybrid().join(self.questions.select("question_id", "question"), "question_id")
         candidates = look_up(fused, self.passages.select(*_PASSAGE_IDS, "passage_text"), _PASSAGE_IDS)
-        return rerank(candidates, "passage_text", scorer or coverage_scorer(self.index.vocabulary), keep)
+        scorer = scorer or coverage_scorer(self.index.vocabulary, self.questions)
+        return rerank(candidates, "passage_text", scorer, keep)
 
     def cited_answers(self, keep: int = 3) -> DataFrame:
         """One answer document per question, empty if nothing was found."""
@@ -100,8 +103,12 @@ def look_up(results: DataFrame, corpus: DataFrame, ids: Sequence[str]) -> DataFr
     """Attach the corpus columns to search results.
 
     The results are stored first. If they prove small they are broadcast, and the corpus stays put.
+    Otherwise the results for a popular passage are dealt out over several tasks.
     """
-    return materialize(results).join(corpus, list(ids))
+    stored = Lookup.store(results)
+    if stored.is_small:
+        return F.broadcast(stored.rows).join(corpus, list(ids))
+    return salted_join(stored.rows, corpus, ids, spread_by=["question_id"])
 
 
 def search_books(texts: DataFrame, questions: DataFrame, k: int = 5) -> DataFrame:

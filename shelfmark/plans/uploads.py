@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.errors import CountMismatchError
 from shelfmark.functions.parsing import parse_integer, parse_submitted_date
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.layers import retype_accepted, stamp
@@ -11,7 +12,7 @@ from shelfmark.operators.skew import salted_join
 from shelfmark.operators.uploads import describe_files, read_records
 from shelfmark.plans.lakehouse import Lakehouse, LayerCounts
 from shelfmark.schemas import BOOK_FIELDS, SILVER_BOOK, UPLOAD_ORDER
-from shelfmark.scratch import materialize
+from shelfmark.scratch import materialize, materialize_measured
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 
 
@@ -39,15 +40,21 @@ def append_fitting_files(files: DataFrame, table: BatchTable, batch: int | None
                       WHEN extra_columns > 0 THEN 'extra_column'
                       WHEN missing_columns != '' THEN 'missing_column'
                       ELSE coalesce(flaw, 'appended') END AS outcome"""
-    report = materialize(
+    report, reported = materialize_measured(
         describe_files(files)
         .join(flaws, "file_id", "left")
         .selectExpr("file_id", outcome, "record_count")
-        .selectExpr("file_id", "outcome", "IF(outcome = 'appended', record_count, 0) AS rows_appended")
+        .selectExpr("file_id", "outcome", "IF(outcome = 'appended', record_count, 0) AS rows_appended"),
+        fit=F.sum("rows_appended"),
     )
     refused = report.where("outcome != 'appended'").select("file_id")
     fitting = salted_join(records, refused, ["file_id"], spread_by=["record_no"], how="left_anti")
-    table.append(fitting.select(*BOOK_FIELDS), batch)
+    if batch in table.numbers():
+        appended = table.read_batch(batch).count()
+    else:
+        appended = table.append(fitting.select(*BOOK_FIELDS), batch)
+    if appended != reported["fit"]:
+        raise CountMismatchError(f"The files hold {reported['fit']} fitting records, but their batch has {appended}.")
     return report
 
 
@@ -64,6 +71,7 @@ def load_uploads(files: DataFrame, house: Lakehouse, contract: Contract = BOOK_C
         contract.rejected(sound).unionByName(malformed.withColumn("error", reason))
     )
 
-    bronze = house.bronze.replace(stamp(contract.accepted(sound)))
-    silver = house.silver.replace(retype_accepted(latest_per_key(house.bronze.read(), ["isbn"], UPLOAD_ORDER)))
-    return LayerCounts(bronze, silver, house.refresh_gold())
+    accepted = stamp(contract.accepted(sound).select(*UPLOAD_ORDER, *BOOK_FIELDS))
+    bronze = house.bronze.replace(accepted)
+    newest = latest_per_key(house.bronze.read().select(accepted.columns), ["isbn"], UPLOAD_ORDER)
+    return LayerCounts(bronze, house.silver.replace(retype_accepted(newest)), house.refresh_gold())

@@ -1,40 +1,40 @@
 """Vector collections that are stored by cell, so that a search reads only a few cells."""
 
+from __future__ import annotations
+
 import logging
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.vectors import to_vectors
 from shelfmark.locations import Location
-from shelfmark.operators.cell_tree import FAN_OUT, CellTree
+from shelfmark.operators.cell_tree import CellTree, TreeShape
 from shelfmark.operators.cells import refine_cells
 from shelfmark.operators.nearest import VectorSearch
 from shelfmark.operators.ordering import top_k
 from shelfmark.scratch import materialize, materialize_measured
+from shelfmark.sources.folders import VersionedFolder
 from shelfmark.sources.tables import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
-# Cells per square root of the collection's size. A few questions gain from small cells, which let
-# them skip more. Linking all entries gains from large ones, as each probe moves a vector.
-FINE_CELLS, COARSE_CELLS = 1 / 2, 1 / 8
+# Cells for answering questions, and for linking all entries.
+FINE_CELLS, COARSE_CELLS = TreeShape(fineness=1 / 2), TreeShape(fineness=1 / 8)
 
-# Recall is measured on the exact neighbours of about this many stored vectors.
-_TRIALS, _NEIGHBOURS_PER_TRIAL = 256, 5
+_FACTS = "index.json"
+_NEIGHBOURS_PER_TRIAL = 5
 
 # The measurement starts with this many probes, and widens until it misses at most this share of the neighbours.
 _FIRST_PROBES, _MISSED_SHARE = 64, 0.01
 
-# Questions lie farther from their neighbours than stored vectors do, so they probe this many times
-# the cells that the measurement asks for, and never fewer than the second figure.
+# Questions lie farther from their neighbours than stored vectors do, so by default they probe this many
+# times the cells that the measurement asks for, and never fewer than the second figure.
 _QUESTION_ALLOWANCE, _FEWEST_QUESTION_PROBES = 2, 8
 
-# Up to this many probed cells are named in the scan's filter. Beyond that, all cells are read.
-_MOST_NAMED_CELLS = 10_000
-
 
 def store_by_stable_cells(entries: DataFrame, location: Location, cells: int) -> DataFrame:
     """Store the entries in so many settled cells, one folder each, beside the centres; return the entries."""
@@ -48,92 +48,104 @@ def store_by_stable_cells(entries: DataFrame, location: Location, cells: int) ->
 
 
 class VectorIndex:
-    """An inverted-file index of rows with a ``passage_id`` and a usable ``embedding``.
+    """An inverted-file index of rows with a ``passage_id`` and a usable ``embedding``, as stored in a folder.
 
-    It measures its own recall when built, and searches probe as many cells as that calls for.
-    Reported distances are always exact.
+    A search compares a vector with the entries of its ``probes`` nearest cells; more probes find
+    more and cost more. If their number is not given, it is the one that reached the wanted
+    ``recall`` in a trial when the index was built. Reported distances are always exact.
     """
 
     def __init__(self, location: Location):
-        self.entries = SnapshotTable(location / "entries")
-        self.centres = SnapshotTable(location / "centres")
-        self.trials = SnapshotTable(location / "trials")
-
-    def build(self, entries: DataFrame, fineness: float = FINE_CELLS, fan_out: int = FAN_OUT) -> None:
-        """Replace the index. Its tables share a version, which searches use once the last is written."""
-        version = (self.entries.version() or 0) + 1
-        tree = CellTree.grow(entries, fineness, fan_out)
-        homes = tree.descend(_as_questions(entries), probes=1).selectExpr("question_id AS passage_id", "cell")
-        by_cell = entries.join(homes, "passage_id").hint("rebalance", "cell").sortWithinPartitions("cell")
-        size = self.entries.replace(by_cell, version)
-
-        sizes = homes.groupBy(F.col("cell").alias("child")).agg(F.count("*").alias("size"))
-        used = tree.centres.join(sizes.withColumn("level", F.lit(tree.depth)), ["level", "child"], "left")
-        self.centres.replace(used.where(f"level < {tree.depth} OR size > 0"), version)
-        stored_tree = CellTree(self.centres.read(version), tree.depth)
-        self.trials.replace(_probes_needed(self.entries.read(version), size, stored_tree), version)
-
-    def search(self, questions: DataFrame, k: int = 5, recall: float = 0.98) -> DataFrame:
-        """About the ``k`` nearest entries for each question, aiming at the given ``recall``."""
-        probes = max(_FEWEST_QUESTION_PROBES, _QUESTION_ALLOWANCE * self._probes_for(recall))
-        routed = self._route(questions, probes, k)
-        nearby = self._read(self.entries)
-        wanted = [cell for (cell,) in routed.select("cell").distinct().take(_MOST_NAMED_CELLS + 1)]
-        if len(wanted) <= _MOST_NAMED_CELLS:
-            nearby = nearby.where(F.col("cell").isin(wanted))
-        found = VectorSearch(("passage_id",), k, filters=("cell",)).candidates(routed, nearby, within="cell")
+        folder = VersionedFolder(location).current("entries", "centres", _FACTS)
+        self.entries, self.centres = (SnapshotTable(folder / name).read() for name in ("entries", "centres"))
+        self._facts = (folder / _FACTS).read_json()
+
+    @classmethod
+    def build(
+        cls, location: Location, entries: DataFrame, shape: TreeShape = FINE_CELLS, trials: int = 256
+    ) -> VectorIndex:
+        """Replace the index in a folder. Its recall is tried on the exact neighbours of ``trials`` of the entries."""
+        with VersionedFolder(location).replacing() as folder:
+            tree, placed, sample = CellTree.grow(entries.select("passage_id", "embedding"), shape)
+            by_cell = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
+            stored = SnapshotTable(folder / "entries").store(by_cell)
+
+            # Only nodes with entries below them are kept, so that no search runs into a dead end.
+            nodes = ", ".join(
+                f"struct({tree.depth - up} AS level, cell div {shape.most_children**up} AS child)"
+                for up in range(tree.depth)
+            )
+            sizes = stored.selectExpr(f"inline(array({nodes}))").groupBy("level", "child").agg(F.expr("count(*) size"))
+            measured = Observation()
+            used = tree.centres.join(sizes, ["level", "child"]).observe(measured, F.min("size").alias("smallest"))
+            centres = SnapshotTable(folder / "centres").store(used)
+
+            tried = sample.slice(0, trials).rename_columns(["question_id", "embedding"])
+            needed = _probes_needed(tried, stored, CellTree(tree.roots, centres, tree.depth))
+            smallest = measured.get["smallest"] or 1
+            (folder / _FACTS).write_json({"depth": tree.depth, "smallest_cell": smallest, "trial_probes": needed})
+        return cls(location)
+
+    def search(self, questions: DataFrame, k: int = 5, probes: int | None = None, recall: float = 0.98) -> DataFrame:
+        """About the ``k`` nearest entries for each question."""
+        probes = probes or max(_FEWEST_QUESTION_PROBES, _QUESTION_ALLOWANCE * self._probes_for(recall))
+        routed, measured = materialize_measured(self._route(questions, probes, k), routes=F.count("*"))
+        search = VectorSearch(("passage_id",), k, filters=("cell",))
+        if measured["routes"] <= search.question_block:
+            block = routed.toArrow()
+            nearby = self.entries.where(F.col("cell").isin(block["cell"].unique().to_pylist()))
+            found = search.candidates_for_block(block, nearby)
+        else:
+            found = search.candidates_by_blocks(routed, self.entries, within="cell")
         return top_k(found, ["question_id"], ["distance", "passage_id"], k)
 
-    def neighbours(self, k: int = 5, recall: float = 0.9) -> DataFrame:
+    def neighbours(self, k: int = 5, probes: int | None = None, recall: float = 0.9) -> DataFrame:
         """About the ``k`` nearest other entries of every entry."""
-        entries = self._read(self.entries)
-        routed = self._route(_as_questions(entries), self._probes_for(recall), k + 1)
+        asking = self.entries.selectExpr("passage_id AS question_id", "embedding")
+        routed = materialize(self._route(asking, probes or self._probes_for(recall), k + 1))
         # Of many equal vectors only the first few can be anyone's neighbour, so the work on a crowd
         # of copies stays linear.
-        eligible = top_k(entries.withColumn("copy", F.xxhash64("embedding")), ["cell", "copy"], ["passage_id"], k + 1)
+        marked = self.entries.withColumn("copy", F.xxhash64("embedding"))
+        eligible = materialize(top_k(marked, ["cell", "copy"], ["passage_id"], k + 1))
         search = VectorSearch(("passage_id",), k + 1, filters=("cell",))
         found = search.candidates_by_blocks(routed, eligible, within="cell").where("question_id != passage_id")
         return top_k(found, ["question_id"], ["distance", "passage_id"], k).selectExpr(
             "question_id AS passage_id", "rank", "passage_id AS neighbor_id", "distance"
         )
 
-    def _read(self, table: SnapshotTable) -> DataFrame:
-        return table.read(self.trials.version())
+    @cached_property
+    def _tree(self) -> CellTree:
+        return CellTree(self.centres.where("level = 1").toArrow().sort_by("child"), self.centres, self._facts["depth"])
 
     def _probes_for(self, recall: float) -> int:
-        probes = self.trials.read().agg(F.percentile_approx("probe", recall)).first()[0] or 1
-        logger.info("Probing %d cells for a recall of %.2f.", probes, recall)
-        return probes
+        return int(np.quantile(self._facts["trial_probes"] or [1], recall, method="higher"))
 
     def _route(self, questions: DataFrame, probes: int, enough: int) -> DataFrame:
         """One row per question and ``cell`` to search: the ``probes`` nearest, and more until they hold ``enough``."""
-        centres = self._read(self.centres)
-        depth, smallest = centres.selectExpr("coalesce(max(level), 1)", "coalesce(min(size), 1)").first()
-        may_fall_short = probes * smallest < enough
-        chosen = CellTree(centres, depth).descend(questions, enough if may_fall_short else probes)
+        logger.info("Probing %d cells.", probes)
+        may_fall_short = probes * self._facts["smallest_cell"] < enough
+        chosen = self._tree.descend(questions, enough if may_fall_short else probes)
         if may_fall_short:
-            sized = chosen.join(centres.where("size > 0").selectExpr("child AS cell", "size"), "cell")
+            leaves = self.centres.where(F.col("level") == self._tree.depth).selectExpr("child AS cell", "size")
             held = F.sum("size").over(Window.partitionBy("question_id").orderBy("probe"))
-            chosen = materialize(sized.withColumn("held", held).where(f"probe <= {probes} OR held - size < {enough}"))
-        return questions.join(chosen, "question_id").select("question_id", "embedding", "cell")
-
-
-def _as_questions(entries: DataFrame) -> DataFrame:
-    return entries.selectExpr("passage_id AS question_id", "embedding")
-
-
-def _probes_needed(entries: DataFrame, size: int, tree: CellTree) -> DataFrame:
-    """For each true neighbour of some of the ``size`` entries, the ``probe`` at which a search finds it."""
-    trials = materialize(_as_questions(entries.where(F.xxhash64("passage_id") % max(1, size // _TRIALS) == 0)))
-    search = VectorSearch(("passage_id", "cell"), _NEIGHBOURS_PER_TRIAL + 1)
-    exact = search.search(trials, entries).where("question_id != passage_id")
-    neighbours, probes = exact.select("question_id", "passage_id", "cell"), _FIRST_PROBES
+            sized = chosen.join(leaves, "cell").withColumn("held", held)
+            chosen = sized.where(f"probe <= {probes} OR held - size < {enough}")
+        return chosen.select("question_id", "embedding", "cell")
+
+
+def _probes_needed(tried: pa.Table, entries: DataFrame, tree: CellTree) -> list[int]:
+    """For each true neighbour of a few stored vectors, the probe at which a search finds it."""
+    if not tried.num_rows:
+        return []
+    k = _NEIGHBOURS_PER_TRIAL + 1
+    found = VectorSearch(("passage_id", "cell"), k).candidates_for_block(tried, entries)
+    # The nearest is the vector itself.
+    others = top_k(found, ["question_id"], ["distance", "passage_id"], k).where("rank > 1")
+    sought = others.select("question_id", "cell").collect()
+    questions, probes = entries.sparkSession.createDataFrame(tried), _FIRST_PROBES
     while True:
-        found, counts = materialize_measured(
-            neighbours.join(tree.descend(trials, probes), ["question_id", "cell"], "left"),
-            sought=F.count("*"),
-            missed=F.count_if(F.isnull("probe")),
-        )
-        if counts["missed"] <= _MISSED_SHARE * counts["sought"]:
-            return found.fillna({"probe": probes})
-        neighbours, probes = found.drop("probe"), 4 * probes
+        routes = tree.descend(questions, probes).select("question_id", "cell", "probe").collect()
+        reached = {(question, cell): probe for question, cell, probe in routes}
+        if sum(pair not in reached for pair in sought) <= _MISSED_SHARE * len(sought):
+            return sorted(reached.get(pair, probes) for pair in sought)
+        probes *= 4

@@ -33,7 +33,7 @@ def embed_chunks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: Encoder = hashing_encoder
 ) -> DataFrame:
     """Embed every chunk and replace the stored collection with them."""
-    collection = SnapshotTable(output_folder(spark, output_dir) / "collection")
+    collection = SnapshotTable(output_folder(spark, output_dir) / "chunk_collection")
     chunks = split_into_chunks(read_input_spread(spark, data_dir, "book_texts"))
     indexed = embed_collection(chunks, collection, encoder)
     return collection.read().selectExpr(
@@ -79,7 +79,7 @@ def vector_collection_build(
 ) -> DataFrame:
     """Load outside embeddings into a collection at unit length, and quarantine the unusable ones."""
     root = output_folder(spark, output_dir)
-    collection, quarantine = SnapshotTable(root / "collection"), SnapshotTable(root / "quarantine")
+    collection, quarantine = SnapshotTable(root / "passage_collection"), SnapshotTable(root / "passage_quarantine")
     load_embeddings(read_input_spread(spark, data_dir, "passages"), collection, quarantine, keep_existing)
     stored = collection.read().selectExpr("passage_id", "'stored' AS status", "norm", "unit_vector")
     return stored.unionByName(quarantine.read().select("passage_id", "status"), allowMissingColumns=True)

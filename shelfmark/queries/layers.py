@@ -28,9 +28,9 @@ def bronze_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, contract: Contract = BOOK_CONTRACT
 ) -> DataFrame:
     """Land each new load's accepted records once in an append-only Bronze, stamped with the time."""
-    layers = LoadedLayers(output_folder(spark, output_dir))
-    layers.land(read_input(spark, data_dir, "submissions"), contract)
-    return layers.bronze.read().selectExpr("submission_id", "int(load_no) AS load_no", *BOOK_FIELDS, "ingestion_time")
+    house = Lakehouse(output_folder(spark, output_dir))
+    LoadedLayers(house).land(read_input(spark, data_dir, "submissions"), contract)
+    return house.bronze.read().selectExpr("submission_id", "int(batch_id) AS load_no", *BOOK_FIELDS, "ingestion_time")
 
 
 def bronze_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
@@ -42,14 +42,14 @@ def bronze_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFra
 def silver_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace Silver by the distinct landed records, with their final types."""
     silver = retype(distinct_records(read_input(spark, data_dir, "landed_books")))
-    return Lakehouse(output_folder(spark, output_dir)).silver.store(silver)
+    return _store_silver(silver, output_dir)
 
 
 def silver_dedup_by_isbn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace Silver by the newest landed record of each ISBN, with its number of versions."""
     landed = read_input(spark, data_dir, "landed_books").select("record_id", *BOOK_FIELDS, "ingestion_time")
     silver = retype(latest_with_versions(landed))
-    return Lakehouse(output_folder(spark, output_dir)).silver.store(silver)
+    return _store_silver(silver, output_dir)
 
 
 def gold_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,3 +72,9 @@ def isbn_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group book ids that shared ISBNs tie together, where merge key and deduplication key disagree."""
     return bronze_reports.cluster_book_ids(read_input(spark, data_dir, "landed_books"))
+
+
+def _store_silver(rows: DataFrame, output_dir: str | None) -> DataFrame:
+    silver = Lakehouse(output_folder(rows.sparkSession, output_dir)).silver
+    silver.replace(rows)
+    return silver.read().select(rows.columns)

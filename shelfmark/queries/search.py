@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.vectors import is_usable
+from shelfmark.locations import Location
 from shelfmark.operators import relevance
+from shelfmark.operators.cell_tree import TreeShape
 from shelfmark.operators.fusion import RANK_CONSTANT
 from shelfmark.operators.pretrained import cross_encoder_scorer
 from shelfmark.operators.rerank import PairScorer
 from shelfmark.plans.retrieval import PassageSearch, search_books
+from shelfmark.plans.search_index import PassageIndex, refresh_weekly
 from shelfmark.plans.training import LearnedReranker
 from shelfmark.plans.vector_index import COARSE_CELLS, FINE_CELLS, VectorIndex
 from shelfmark.schemas import GOLD_GROUP
 from shelfmark.scratch import output_folder
+from shelfmark.sources.folders import VersionedFolder
 from shelfmark.sources.inputs import read_input
 
 
@@ -32,11 +36,21 @@ def dense_search_filtered(spark: SparkSession, data_dir: str, top_k: int = 5) ->
     return found.selectExpr("question_id", "rank", "passage_id", "0 - distance AS similarity")
 
 
-def dense_search_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None, top_k: int = 5) -> DataFrame:
-    """Build a stored index of the passages, and answer each question from the few cells nearest to it."""
+def dense_search_approx(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_k: int = 5,
+    probes: int = 0,
+    rebuild: bool = False,
+) -> DataFrame:
+    """Answer each question from the few nearest cells of a stored index, which is built if there is none.
+
+    With 0 ``probes``, as many cells are searched as the index found necessary when it was built.
+    """
     questions = read_input(spark, data_dir, "test_questions").where(is_usable(F.col("embedding")))
-    found = _vector_index(spark, data_dir, output_dir, FINE_CELLS).search(questions, top_k)
-    return found.select("question_id", "rank", "passage_id", "distance")
+    index = _vector_index(data_dir, output_folder(spark, output_dir) / "question_index", FINE_CELLS, rebuild)
+    return index.search(questions, top_k, probes).select("question_id", "rank", "passage_id", "distance")
 
 
 def vector_index_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None, top_k: int = 5) -> DataFrame:
@@ -46,10 +60,32 @@ def vector_index_recall(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def passage_neighbor_graph(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_k: int = 5,
+    probes: int = 0,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Link every passage to about its nearest others, comparing it only with the cells near it."""
-    return _vector_index(spark, data_dir, output_dir, COARSE_CELLS).neighbours(top_k)
+    index = _vector_index(data_dir, output_folder(spark, output_dir) / "neighbor_index", COARSE_CELLS, rebuild)
+    return index.neighbours(top_k, probes)
+
+
+def stored_index_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_k: int = 5, rebuild: bool = False
+) -> DataFrame:
+    """Serve hybrid search with sources from a stored index of the passages, which is built if there is none."""
+    folder = output_folder(spark, output_dir) / "passage_index"
+    if rebuild or not VersionedFolder(folder).exists():
+        PassageIndex(folder).build(read_input(spark, data_dir, "passages"))
+    return PassageIndex(folder).search(read_input(spark, data_dir, "test_questions"), top_k)
+
+
+def search_index_upkeep(spark: SparkSession, data_dir: str, output_dir: str | None = None, top_k: int = 5) -> DataFrame:
+    """Keep a keyword index of the books current week by week, and rerun the standing questions after each."""
+    texts, questions = (read_input(spark, data_dir, name) for name in ("book_texts", "test_questions"))
+    return refresh_weekly(texts, questions, output_folder(spark, output_dir), top_k)
 
 
 def hybrid_fusion(spark: SparkSession, data_dir: str, top_k: int = 5, rank_constant: int = RANK_CONSTANT) -> DataFrame:
@@ -119,8 +155,8 @@ def _search(spark: SparkSession, data_dir: str, top_k: int, lowercase: bool = Tr
     return PassageSearch(passages, questions, top_k, lowercase)
 
 
-def _vector_index(spark: SparkSession, data_dir: str, output_dir: str | None, fineness: float) -> VectorIndex:
-    passages = read_input(spark, data_dir, "passages").select("passage_id", "embedding")
-    index = VectorIndex(output_folder(spark, output_dir) / "index")
-    index.build(passages.where(is_usable(F.col("embedding"))), fineness)
-    return index
+def _vector_index(data_dir: str, folder: Location, shape: TreeShape, rebuild: bool) -> VectorIndex:
+    if VersionedFolder(folder).exists() and not rebuild:
+        return VectorIndex(folder)
+    passages = read_input(folder.spark, data_dir, "passages")
+    return VectorIndex.build(folder, passages.where(is_usable(F.col("embedding"))), shape)

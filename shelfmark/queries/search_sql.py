@@ -36,8 +36,7 @@ scored AS (SELECT question_id, passage AS passage_id, score FROM scores),
 keyword AS ({_top_five("scored", "round(score, 6) DESC, passage_id")})
 """
 
-FUSED = f"""
-{_DENSE}, {_KEYWORD},
+_FUSION = """
 fused AS (
     SELECT *, (row_number() OVER (
         PARTITION BY question_id ORDER BY score DESC, dense_rank NULLS LAST, bm25_rank))::INT AS fused_rank
@@ -49,6 +48,8 @@ fused AS (
 )
 """
 
+FUSED = f"{_DENSE}, {_KEYWORD}, {_FUSION}"
+
 BEST_BY_KEYWORD = f"WITH {_KEYWORD} FROM keyword"
 
 NEAREST = f"WITH {_DENSE} FROM dense"
@@ -64,6 +65,15 @@ similarities AS (
 
 FUSED_BY_PASSAGE = f"WITH {FUSED} FROM fused"
 
+FUSED_WITH_SOURCES = f"""
+WITH {_VECTORS},
+cosines AS (
+    SELECT question_id, passage_id, list_cosine_similarity(q.vector, p.vector) AS cosine FROM asked q, stored p
+),
+dense AS ({_top_five("cosines", "round(cosine, 6) DESC, passage_id")}), {_KEYWORD}, {_FUSION}
+SELECT fused.*, passage_text, book_id, category, language FROM fused JOIN passages USING (passage_id)
+"""
+
 FUSED_BY_TEXT = f"""
 WITH {_DENSE}, {postings("passages", "passage_id", "passage_text")}, {keyword_scores(text="question")},
 padded AS (

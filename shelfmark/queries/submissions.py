@@ -16,9 +16,8 @@ def validate_submissions(
 ) -> DataFrame:
     """Split the submissions into accepted and rejected CSV files, and return the verdict on each."""
     house = Lakehouse(output_folder(spark, output_dir))
-    submissions = read_submitted_records(spark, data_dir)
-    split_submissions(submissions, house.accepted, house.rejected, contract)
-    return contract.judge(submissions).select("submission_id", "accepted", "failed_fields")
+    split = split_submissions(read_submitted_records(spark, data_dir), house.accepted, house.rejected, contract)
+    return split.verdicts.select("submission_id", "accepted", "failed_fields")
 
 
 def rejected_books_export(

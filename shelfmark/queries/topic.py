@@ -26,22 +26,29 @@ def publish_accepted_books(
     output_dir: str | None = None,
     topic: Topic | None = None,
     contract: Contract = BOOK_CONTRACT,
+    batch: int = 0,
 ) -> DataFrame:
-    """Store the accepted records as CSV, publish that file as JSON, and return what the topic holds."""
+    """Store the accepted records as CSV, publish that file as JSON, and return what the topic holds.
+
+    A folder topic takes each ``batch`` once, so a retry is safe, and new records need a new number.
+    """
     house = Lakehouse(output_folder(spark, output_dir), topic)
     house.accepted.replace(contract.accepted(read_submitted_records(spark, data_dir)))
     with house.run_log.stage(INGESTION) as run:
-        run.facets["recordCount"] = publish_validated(house.accepted.current_folder(), house.topic)
+        run.facets["recordCount"] = publish_validated(house.accepted.current_folder(), house.topic, batch)
     return decode_typed(house.topic.read(), ACCEPTED_BOOK)
 
 
 def publish_typed_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: Topic | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: Topic | None = None, batch: int = 0
 ) -> DataFrame:
-    """Replay Silver onto the topic, with dates and times as text and nulls kept, and read it back."""
-    topic = Lakehouse(output_folder(spark, output_dir), topic).topic
+    """Replay Silver onto a topic, with dates and times as text and nulls kept, and read it back.
+
+    A folder topic takes each ``batch`` once, so a retry is safe, and a new replay needs a new number.
+    """
+    topic = topic or FolderTopic(output_folder(spark, output_dir) / "replay_topic")
     silver = retype(latest_per_isbn(read_input(spark, data_dir, "landed_books").drop("load_no")))
-    topic.publish(encode_messages(silver, ["record_id", *BOOK_FIELDS, "ingestion_time"]))
+    topic.publish(encode_messages(silver, ["record_id", *BOOK_FIELDS, "ingestion_time"]), batch)
     return decode_typed(topic.read(), f"record_id bigint, {ACCEPTED_BOOK}, ingestion_time string")
 
 

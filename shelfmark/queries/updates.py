@@ -1,34 +1,32 @@
 """Merging updates and new loads into Silver, and auditing what that does."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmark.operators import update_reports
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
-from shelfmark.plans.merging import LoadedLayers, merge_updates, merge_updates_strictly
+from shelfmark.plans.lakehouse import Lakehouse
+from shelfmark.plans.merging import LoadedLayers, merge_updates, merge_updates_strictly, starting_silver
 from shelfmark.schemas import BOOK_FIELDS, GOLD_GROUP
-from shelfmark.scratch import materialize, output_folder
+from shelfmark.scratch import output_folder
 from shelfmark.sources.inputs import read_input
-from shelfmark.sources.tables import SnapshotTable
 
 
 def silver_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the update batches into Silver on ``book_id``, and return the table."""
-    silver = merge_updates(output_folder(spark, output_dir) / "silver", *_landed_and_updates(spark, data_dir))
-    return silver.read().select(*BOOK_FIELDS, "update_id", "origin")
+    silver = _merged(spark, data_dir, output_dir).silver.read()
+    return silver.selectExpr(*BOOK_FIELDS, "update_id", "coalesce(origin, 'kept') AS origin")
 
 
 def silver_merge_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the update batches into Silver, refusing whole any batch that names a book twice."""
-    root = output_folder(spark, output_dir)
-    refusals = SnapshotTable(root / "refused_batches")
-    silver = merge_updates_strictly(root / "silver", *_landed_and_updates(spark, data_dir), refusals)
-    return silver.read().selectExpr(*BOOK_FIELDS, "int(batch_no) AS batch_no")
+    house = _with_silver(spark, data_dir, output_dir)
+    merge_updates_strictly(house, read_input(spark, data_dir, "book_updates"))
+    return house.silver.read().selectExpr(*BOOK_FIELDS, "int(batch_id) AS batch_no")
 
 
 def book_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None, book_id: int = 46) -> DataFrame:
     """Bring the stored Silver up to date and look one book up in it, to confirm an update."""
-    return silver_merge(spark, data_dir, output_dir).where(F.col("book_id") == book_id).drop("origin")
+    return _merged(spark, data_dir, output_dir).look_up(book_id)
 
 
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,19 +41,30 @@ def merge_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace Gold by the counts after the updates, and show how far the earlier counts had gone stale."""
-    drift = materialize(update_reports.compare_gold(*_landed_and_updates(spark, data_dir)))
-    gold = drift.where("books_after > 0").selectExpr(*GOLD_GROUP, "books_after AS number_of_books")
-    SnapshotTable(output_folder(spark, output_dir) / "gold").replace(gold)
-    return drift
+    _merged(spark, data_dir, output_dir).refresh_gold()
+    return update_reports.compare_gold(*_landed_and_updates(spark, data_dir))
 
 
 def incremental_load_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, contract: Contract = BOOK_CONTRACT
 ) -> DataFrame:
     """Take each unfinished load of submissions through Bronze and Silver, and return Gold after each."""
-    layers = LoadedLayers(output_folder(spark, output_dir))
-    layers.refresh(read_input(spark, data_dir, "landed_books"), read_input(spark, data_dir, "submissions"), contract)
-    return layers.gold.history().selectExpr("int(load_no) AS load_no", *GOLD_GROUP, "number_of_books")
+    layers = LoadedLayers(_with_silver(spark, data_dir, output_dir))
+    layers.refresh(read_input(spark, data_dir, "submissions"), contract)
+    return layers.gold_by_load.read().selectExpr("int(load_no) AS load_no", *GOLD_GROUP, "number_of_books")
+
+
+def _with_silver(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lakehouse:
+    """The lakehouse in ``output_dir``. If it has no Silver yet, that starts from the landed records."""
+    house = Lakehouse(output_folder(spark, output_dir))
+    house.silver.create_if_absent(starting_silver(read_input(spark, data_dir, "landed_books")))
+    return house
+
+
+def _merged(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lakehouse:
+    house = _with_silver(spark, data_dir, output_dir)
+    merge_updates(house, read_input(spark, data_dir, "book_updates"))
+    return house
 
 
 def _landed_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -4,9 +4,10 @@ from shelfmark.queries.shared_sql import ACCEPTED, FIELDS, STARTING_BOOKS, TYPED
 
 _PER_BOOK = "book_id, if(book_id IS NULL, update_id, NULL)"
 
+FINAL_UPDATES = f"finals AS ({latest('book_updates', _PER_BOOK, 'batch_no', 'issued_at', 'update_id')})"
+
 _MERGED = f"""
-{STARTING_BOOKS},
-finals AS ({latest("book_updates", _PER_BOOK, "batch_no", "issued_at", "update_id")}),
+{STARTING_BOOKS}, {FINAL_UPDATES},
 merged AS (
     SELECT {TYPED_FIELDS}, update_id, if(book_id IN (SELECT book_id FROM starting), 'updated', 'inserted') AS origin
     FROM finals

@@ -41,6 +41,27 @@ RAW_BOOK = _book_schema()
 ACCEPTED_BOOK = _book_schema(book_id="bigint", publication_year="int")
 SILVER_BOOK = _book_schema(book_id="bigint", publication_year="int", submission_date="date")
 
+# The columns that say where a row of a layer came from. A job fills those that it knows.
+BRONZE_SOURCES = {
+    "submission_id": "bigint",
+    "record_id": "bigint",
+    "message_id": "bigint",
+    "sent_at": "timestamp_ntz",
+    "file_id": "bigint",
+    "record_no": "bigint",
+    "uploaded_at": "timestamp_ntz",
+}
+SILVER_SOURCES = BRONZE_SOURCES | {"versions": "bigint", "update_id": "bigint", "origin": "string"}
+
+
+def _layer_schema(book: str, sources: dict[str, str]) -> str:
+    return ", ".join([book, "ingestion_time timestamp_ntz", *(f"{name} {kind}" for name, kind in sources.items())])
+
+
+BRONZE = _layer_schema(ACCEPTED_BOOK, BRONZE_SOURCES)
+SILVER = _layer_schema(SILVER_BOOK, SILVER_SOURCES)
+GOLD = "category string, language string, number_of_books bigint"
+
 MESSAGE = (
     "message_id bigint, topic_partition int, topic_offset bigint, sent_at timestamp_ntz, "
     "sender string, payload string"

@@ -1,16 +1,11 @@
 """Stored tables: plain folders of files that enforce a schema and never show half a write.
 
-A write goes to a hidden folder and is then renamed to ``<column>=<number>``, so any engine can
-read the result as a partitioned table. Like Spark's streaming checkpoints, this needs a file
-system with atomic rename, and one writer per table at a time.
+Each write is a folder ``<column>=<number>``, so any engine can read the result as a partitioned table.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from uuid import uuid4
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,37 +14,19 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shelfmark.errors import MissingInputError
 from shelfmark.locations import Location
 from shelfmark.operators.guards import conform
+from shelfmark.sources.folders import DeclaredFolder, free, numbers_in, publish, staging_in
 from shelfmark.sources.formats import PARQUET, FileFormat
 
 
-class _NumberedFolders:
+class _NumberedFolders(DeclaredFolder):
     def __init__(self, location: Location, number_column: str, file_format: FileFormat):
-        self.location = location
+        super().__init__(location)
         self.number_column = number_column
         self._format = file_format
-        self._schema_file = location / "_schema.json"
-        self._schema: StructType | None = None
 
     def numbers(self) -> list[int]:
         """The numbers of the completed writes, ascending."""
-        prefix = f"{self.number_column}="
-        names = (name for name in self.location.names() if name.startswith(prefix))
-        return sorted(int(name.removeprefix(prefix)) for name in names)
-
-    def declare(self, schema: StructType | str) -> StructType:
-        """Fix the schema of a new table, and return the one in force. A first write does the same."""
-        if self._schema is None and not self._schema_file.exists():
-            self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._schema_file.write_text(self._schema.json())
-        return self.schema
-
-    @property
-    def schema(self) -> StructType:
-        if self._schema is None:
-            if not self._schema_file.exists():
-                raise MissingInputError(f"There is no table at {self.location}.")
-            self._schema = StructType.fromJson(json.loads(self._schema_file.read_text()))
-        return self._schema
+        return numbers_in(self.location, self.number_column)
 
     def _folder(self, number: int) -> Location:
         return self.location / f"{self.number_column}={number}"
@@ -58,44 +35,19 @@ class _NumberedFolders:
         reader = self._format.reader(self.location.spark).schema(self.schema)
         return reader.load(self._folder(number).uri)
 
-    def _read_many(self, numbers: Sequence[int] | None = None) -> DataFrame:
+    def _read_all(self) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(self.number_column, LongType())])
         reader = self._format.reader(self.location.spark).schema(schema).option("basePath", self.location.uri)
-        return reader.load([self._folder(number).uri for number in (self.numbers() if numbers is None else numbers)])
+        return reader.load([self._folder(number).uri for number in self.numbers()])
 
     def _write_one(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> int:
         written = Observation()
         rows = conform(rows, self.declare(rows.schema)).observe(written, F.count("*").alias("rows"))
-        with self._staging() as staging:
+        with staging_in(self.location) as staging:
             self._format.writer(rows).partitionBy(*partition_by).save(staging.uri)
-            staging.move_to(self._folder(number))
+            publish(staging, self._folder(number))
         return written.get["rows"]
 
-    def _write_each(self, rows: DataFrame) -> list[int]:
-        number = StructField(self.number_column, LongType())
-        declared = self.declare(rows.drop(number.name).schema)
-        rows = conform(rows, StructType([*declared.fields, number]))
-        pending = rows.where(~F.col(number.name).isin(self.numbers()))
-        with self._staging() as staging:
-            self._format.writer(pending).partitionBy(number.name).save(staging.uri)
-            staged = _NumberedFolders(staging, number.name, self._format)
-            numbers = staged.numbers()
-            self._admit(numbers)
-            for each in numbers:
-                staged._folder(each).move_to(self._folder(each))
-        return numbers
-
-    def _admit(self, numbers: Sequence[int]) -> None:
-        """Raise if writes with these numbers must not be added. By default any may."""
-
-    @contextmanager
-    def _staging(self) -> Iterator[Location]:
-        staging = self.location / f"_staging-{uuid4().hex}"
-        try:
-            yield staging
-        finally:
-            staging.discard()
-
 
 class BatchTable(_NumberedFolders):
     """An append-only table. Each batch lands wholly or not at all, and never twice."""
@@ -103,15 +55,12 @@ class BatchTable(_NumberedFolders):
     def __init__(self, location: Location, batch_column: str = "batch_id", file_format: FileFormat = PARQUET):
         super().__init__(location, batch_column, file_format)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> int:
+    def append(self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Add one batch, by default under the next number, and return the number of rows added."""
         present = self.numbers()
         if batch is None:
             batch = max(present, default=0) + 1
-        if batch in present:
-            return 0
-        self._admit([batch])
-        return self._write_one(rows, batch)
+        return 0 if batch in present else self._write_one(rows, batch, partition_by)
 
     def append_batches(self, rows: DataFrame) -> list[int]:
         """Add every new batch named in the rows' batch column, and return their numbers.
@@ -119,11 +68,20 @@ class BatchTable(_NumberedFolders):
         The rows are scanned once, however many batches they hold. The batches then take effect
         one after another in ascending order.
         """
-        return self._write_each(rows)
+        number = StructField(self.number_column, LongType())
+        declared = self.declare(rows.drop(number.name).schema)
+        rows = conform(rows, StructType([*declared.fields, number]))
+        pending = rows.where(~F.col(number.name).isin(self.numbers()))
+        with staging_in(self.location) as staging:
+            self._format.writer(pending).partitionBy(number.name).save(staging.uri)
+            numbers = numbers_in(staging, number.name)
+            for each in numbers:
+                publish(staging / f"{number.name}={each}", self._folder(each))
+        return numbers
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of all batches or of the given ones, with their batch number."""
-        return self._read_many(batches)
+    def read(self) -> DataFrame:
+        """The rows of all batches, with their batch number."""
+        return self._read_all()
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch, without its number."""
@@ -133,7 +91,8 @@ class BatchTable(_NumberedFolders):
 class SnapshotTable(_NumberedFolders):
     """A table that is replaced whole. Its content is the version with the highest number.
 
-    Earlier versions stay, so a table can be rebuilt from itself and a failed write loses nothing.
+    An earlier version is freed only once the new one is complete, so a table can be rebuilt from
+    itself and a failed write loses nothing.
     """
 
     def __init__(self, location: Location, file_format: FileFormat = PARQUET, version_column: str = "version"):
@@ -142,24 +101,21 @@ class SnapshotTable(_NumberedFolders):
     def exists(self) -> bool:
         return bool(self.numbers())
 
-    def version(self, before: int | None = None) -> int | None:
-        """The current version, or the last one numbered below ``before``; None if there is none."""
-        return max((number for number in self.numbers() if before is None or number < before), default=None)
+    def version(self) -> int | None:
+        """The current version; None if there is none."""
+        return max(self.numbers(), default=None)
 
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> int:
-        """Write a new version and return its row count. A ``version`` already there is left alone."""
+        """Write a new version and return its row count. A ``version`` that is not new changes nothing."""
         present = self.numbers()
         if version is None:
             version = max(present, default=0) + 1
-        return 0 if version in present else self._write_one(rows, version, partition_by)
-
-    def replace_in_turn(self, rows: DataFrame) -> list[int]:
-        """Write every new version named in the rows' version column, in one scan and in order."""
-        return self._write_each(rows)
-
-    def create_if_absent(self, rows: DataFrame) -> None:
-        if not self.exists():
-            self.replace(rows)
+        elif present and version <= present[-1]:
+            return 0
+        count = self._write_one(rows, version, partition_by)
+        for earlier in present:
+            free(self._folder(earlier))
+        return count
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the table and return it as stored."""
@@ -170,17 +126,17 @@ class SnapshotTable(_NumberedFolders):
         """The folder with the current files, for readers outside this library."""
         return self._folder(self._current())
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version."""
-        return self._read_one(self._current() if version is None else version)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read_one(self._current())
 
     def read_or_empty(self) -> DataFrame:
         """The current rows of a declared table; none if nothing has been written yet."""
-        return self.read() if self.exists() else self._read_many().drop(self.number_column)
+        return self.read() if self.exists() else self._read_all().drop(self.number_column)
 
-    def history(self) -> DataFrame:
-        """The rows of all versions, with their version number."""
-        return self._read_many()
+    def superseded(self) -> list[Location]:
+        """The earlier versions that are still there, because another application wrote them."""
+        return [self._folder(number) for number in self.numbers()[:-1]]
 
     def _current(self) -> int:
         version = self.version()

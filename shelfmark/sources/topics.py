@@ -1,5 +1,6 @@
 """Topics of JSON messages. Every kind hands its messages over in the `MESSAGE` schema."""
 
+import logging
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,6 +13,8 @@ from shelfmark.schemas import MESSAGE
 from shelfmark.sources.inputs import input_location, stream_parquet
 from shelfmark.sources.tables import BatchTable
 
+logger = logging.getLogger(__name__)
+
 # A message id is its partition followed by this many bits of offset.
 _OFFSET_BITS = 40
 # The lower 33 bits of monotonically_increasing_id count the rows of a task.
@@ -41,6 +44,7 @@ class FolderTopic:
         table = BatchTable(self.location)
         published = table.numbers()
         if batch in published:
+            logger.warning("Batch %d is on the topic at %s already, so nothing is sent.", batch, self.location)
             return table.read_batch(batch).count()
         # Every writing task opens a partition of its own, so offsets need no coordination.
         last = self.read().agg(F.max("topic_partition")).first()[0] if published else None

@@ -15,7 +15,7 @@ from shelfmark.operators.messages import decode_messages
 from shelfmark.operators.ordering import with_next
 from shelfmark.operators.skew import salted_join
 from shelfmark.scratch import materialize
-from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.sources.growing_table import KeyedTable
 from shelfmark.sources.tables import BatchTable
 from shelfmark.streaming.runner import drain
 
@@ -38,27 +38,35 @@ def match_deliveries(
     )
     timeline = BatchTable(folder / "timeline")
     matches = KeyedTable(folder / "matches", "submission_id")
-    matches.changes.declare("submission_id bigint, delivered boolean, message_id bigint, delay_us bigint")
+    matches.declare("submission_id bigint, delivered boolean, message_id bigint, delay_us bigint")
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        timeline.append(arrived.distinct(), batch)
+        dated = arrived.distinct().withColumn("day", F.to_date("moment")).hint("rebalance", "day")
+        timeline.append(dated, batch, partition_by=["day"])
         fresh = timeline.read_batch(batch)
-        earliest, latest = fresh.selectExpr("string(min(moment))", "string(max(moment))").first()
-        if latest is None:
-            return
-        start, end = f"TIMESTAMP_NTZ '{earliest}' - {_DEADLINE}", f"TIMESTAMP_NTZ '{latest}'"
-        nearby = fresh
-        if len(timeline.numbers()) > 1:
-            in_reach = timeline.read().where(f"moment BETWEEN {start} AND {end} + {_DEADLINE}")
-            books = fresh.select("book_id").distinct()
-            entries = in_reach.select(*fresh.columns).distinct()
-            nearby = materialize(salted_join(entries, books, ["book_id"], spread_by=["id"], how="left_semi"))
-        matches.upsert(_first_messages(nearby.where(f"is_message OR moment <= {end}")), batch)
+        nearby = _within_reach(timeline.read(), fresh) if len(timeline.numbers()) > 1 else fresh
+        matches.upsert(_first_messages(nearby), batch)
 
     drain(received.unionByName(sent), folder, handle)
     return matches.read().drop("batch_id")
 
 
+def _within_reach(timeline: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The submissions whose match the fresh entries may change, and the messages that may match them.
+
+    Those are entries about the same book in the hour before, the same hour and the hour after, so
+    a late row adds only its own days to those that are read.
+    """
+    hour = F.expr("unix_date(date(moment)) * 24L + hour(moment)").alias("hour")
+    shifted = fresh.selectExpr("book_id", "moment", "explode(array(-1, 0, 1)) AS shift")
+    shifted = shifted.withColumn("moment", F.expr(f"moment + shift * {_DEADLINE}"))
+    days = [day for (day,) in shifted.selectExpr("date(moment)").distinct().collect()]
+    reach = shifted.groupBy("book_id", hour).agg(F.expr("min(shift) <= 0 AS may_change"))
+    entries = timeline.where(F.col("day").isin(days)).select(*fresh.columns, hour)
+    narrowed = salted_join(entries, reach, ["book_id", "hour"], spread_by=["id"]).where("is_message OR may_change")
+    return materialize(narrowed.select(*fresh.columns).distinct())
+
+
 def _first_messages(timeline: DataFrame) -> DataFrame:
     # At equal times a submission sorts before a message, so a message sent at once still follows it.
     marked = timeline.selectExpr("*", "IF(is_message, struct(id, moment), NULL) AS message")

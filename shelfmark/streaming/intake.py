@@ -3,61 +3,60 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.locations import Location
 from shelfmark.operators.contract import BOOK_CONTRACT, Contract
 from shelfmark.operators.layers import retype_accepted, stamp
-from shelfmark.operators.merge import newer_than_stored
+from shelfmark.operators.merge import newer_than_stored, over_stored
 from shelfmark.operators.messages import decode_messages
 from shelfmark.operators.ordering import latest_per_key
-from shelfmark.plans.merging import as_silver_rows, starting_silver
-from shelfmark.schemas import ACCEPTED_BOOK, BOOK_FIELDS, GOLD_GROUP, ISSUE_ORDER, SENDING_ORDER, SILVER_BOOK
-from shelfmark.sources.keyed_table import KeyedTable
-from shelfmark.sources.tables import BatchTable, SnapshotTable
-from shelfmark.streaming.runner import drain, once_per_message
+from shelfmark.plans.lakehouse import Lakehouse
+from shelfmark.plans.merging import as_silver_rows
+from shelfmark.schemas import BOOK_FIELDS, BRONZE, GOLD, GOLD_GROUP, ISSUE_ORDER, SENDING_ORDER, SILVER
+from shelfmark.scratch import materialize, scratch_scope
+from shelfmark.sources.growing_table import KeyedTable
+from shelfmark.sources.tables import BatchTable
+from shelfmark.streaming.runner import BatchHandler, drain
 
 _MESSAGE_COLUMNS = (*SENDING_ORDER, "sender", "payload")
-_ORIGIN = "sent_at timestamp_ntz, message_id bigint"
-_GROUP = "category string, language string"
+
+# The feeds under which micro-batches reach the layers. Each keeps its progress in a folder of that name.
+_MESSAGES, _STREAMED_UPDATES = "message_stream", "update_stream"
 
 
 class StreamedLayers:
-    """Layers that a topic feeds. Every message lands exactly once, in Bronze or among the rejects."""
+    """A lakehouse that a topic feeds. Every message lands exactly once, in Bronze or among the rejects."""
 
-    def __init__(self, root: Location, contract: Contract = BOOK_CONTRACT):
-        self.root = root
+    def __init__(self, house: Lakehouse, contract: Contract = BOOK_CONTRACT):
+        self.house = house
         self.contract = contract
-        self.rejected = BatchTable(root / "rejected")
-        self.bronze = BatchTable(root / "bronze")
-        self.silver = KeyedTable(root / "silver", "book_id")
-        self.gold = SnapshotTable(root / "gold", version_column="batch_id")
+        self.rejected = BatchTable(house.root / "rejected_messages")
+        self._seen = KeyedTable(house.root / _MESSAGES / "seen", "message_id")
 
     def feed_bronze(self, messages: DataFrame) -> None:
         """Route the stream to Bronze and the rejects."""
-        self._declare_intake()
-        drain(self._judge(messages), self.root, self._route)
+        self._drain(messages, self._route)
 
     def feed_all(self, messages: DataFrame) -> None:
         """Route the stream, and keep Silver and Gold current with every batch."""
-        self._declare_intake()
-        self.silver.changes.declare(
-            f"{_ORIGIN}, {SILVER_BOOK}, ingestion_time timestamp_ntz, replaced struct<{_ORIGIN}, {_GROUP}>"
-        )
-        self.gold.declare(f"{_GROUP}, number_of_books bigint")
+        self.house.silver.declare(SILVER)
+        self.house.gold.declare(GOLD)
 
         def handle(judged: DataFrame, batch: int) -> None:
             self._route(judged, batch)
             self._catch_up()
 
         self._catch_up()
-        drain(self._judge(messages), self.root, handle)
-
-    def _declare_intake(self) -> None:
-        self.rejected.declare(f"{_ORIGIN}, sender string, payload string, reason string")
-        self.bronze.declare(f"{_ORIGIN}, {ACCEPTED_BOOK}, ingestion_time timestamp_ntz")
-
-    def _judge(self, messages: DataFrame) -> DataFrame:
-        judged = self.contract.judge(decode_messages(once_per_message(messages.select(*_MESSAGE_COLUMNS))))
-        return judged.withColumns(
+        self._drain(messages, handle)
+
+    def _drain(self, messages: DataFrame, handle: BatchHandler) -> None:
+        self.rejected.declare("sent_at timestamp_ntz, message_id bigint, sender string, payload string, reason string")
+        self.house.bronze.declare(BRONZE)
+        self._seen.declare("message_id bigint")
+        drain(messages.select(*_MESSAGE_COLUMNS), self.house.root / _MESSAGES, handle, prepare=self._judge_new)
+
+    def _judge_new(self, delivered: DataFrame) -> DataFrame:
+        """Redeliveries are equal rows. Each task drops its own before the shuffle, so a flood does no harm."""
+        new = delivered.distinct().join(self._seen.read_keys(delivered), "message_id", "left_anti")
+        return self.contract.judge(decode_messages(new)).withColumns(
             {
                 "reason": F.expr("IF(decoded, failed_fields, 'not_json')"),
                 "payload": F.expr("IF(accepted, NULL, payload)"),
@@ -67,47 +66,37 @@ class StreamedLayers:
     def _route(self, judged: DataFrame, batch: int) -> None:
         self.rejected.append(judged.where("NOT accepted").select(*_MESSAGE_COLUMNS, "reason"), batch)
         accepted = self.contract.typed(judged.where("accepted"))
-        self.bronze.append(stamp(accepted.select(*SENDING_ORDER, *BOOK_FIELDS)), batch)
+        self.house.bronze.append(stamp(accepted.select(*SENDING_ORDER, *BOOK_FIELDS)), batch, _MESSAGES)
+        self._seen.upsert(judged.select("message_id"), batch)
 
     def _catch_up(self) -> None:
-        """Take every Bronze batch that Gold does not reflect yet through Silver to Gold."""
-        done = self.gold.version()
-        for batch in self.bronze.numbers():
-            if done is None or batch > done:
-                arrived = retype_accepted(self.bronze.read_batch(batch))
-                stored = self.silver.read(before=batch)
-                self.silver.upsert(newer_than_stored(arrived, stored, "book_id", SENDING_ORDER, GOLD_GROUP), batch)
-                self.gold.replace(self._gold_after(batch), batch)
-
-    def _gold_after(self, batch: int) -> DataFrame:
-        """Each changed book enters its group and leaves the one it replaced; Silver is not recounted."""
-        changes = self.silver.changes.read_batch(batch)
-        entered = changes.selectExpr(*GOLD_GROUP, "1")
-        vacated = changes.where("replaced IS NOT NULL").select("replaced.*").selectExpr(*GOLD_GROUP, "-1")
-        return (
-            self.gold.read_or_empty()
-            .union(entered)
-            .union(vacated)
-            .groupBy(*GOLD_GROUP)
-            .agg(F.sum("number_of_books").alias("number_of_books"))
-            .where("number_of_books > 0")
-        )
-
-
-def upsert_update_stream(updates: DataFrame, landed: DataFrame, folder: Location) -> KeyedTable:
+        """Take every batch of messages in Bronze that Silver has not seen through Silver to Gold."""
+        house = self.house
+        merged = set(house.silver.batches(_MESSAGES))
+        for batch in (number for number in house.bronze.batches(_MESSAGES) if number not in merged):
+            landed = house.bronze.read_batch(batch, _MESSAGES).select(*SENDING_ORDER, *BOOK_FIELDS, "ingestion_time")
+            stored = house.silver.read_keys(landed)
+            newer = newer_than_stored(retype_accepted(landed), stored, "book_id", SENDING_ORDER, GOLD_GROUP)
+            with scratch_scope(house.root.spark):
+                house.upsert(materialize(newer), batch, _MESSAGES)
+        if house.silver.version() not in (0, house.gold.version()):
+            house.refresh_gold()
+
+
+def upsert_update_stream(updates: DataFrame, house: Lakehouse) -> None:
     """Keep Silver at each book's most recently issued update; quarantine updates without a book id.
 
-    The stream's state holds the winner for each updated book, so a batch never has to read Silver.
+    The stream's state holds the winner for each updated book.
     """
-    silver = KeyedTable(folder / "silver", "book_id")
-    silver.create_if_absent(starting_silver(landed))
-    quarantine = BatchTable(folder / "quarantine")
+    quarantine = BatchTable(house.root / "keyless_updates")
 
     def handle(winners: DataFrame, batch: int) -> None:
         quarantine.append(winners.where("book_id IS NULL"), batch)
-        silver.upsert(as_silver_rows(winners.where("book_id IS NOT NULL")), batch)
+        changes = as_silver_rows(winners.where("book_id IS NOT NULL"))
+        changes = over_stored(changes, house.silver.read_keys(changes), "book_id").drop("replaced")
+        house.silver.upsert(changes, batch, _STREAMED_UPDATES)
 
     # An update without a book is a group of its own, so it passes through.
     keyed = updates.selectExpr("*", "IF(book_id IS NULL, update_id, NULL) AS stray_id")
-    drain(latest_per_key(keyed, ["book_id", "stray_id"], ISSUE_ORDER).drop("stray_id"), folder, handle)
-    return silver
+    winners = latest_per_key(keyed, ["book_id", "stray_id"], ISSUE_ORDER).drop("stray_id")
+    drain(winners, house.root / _STREAMED_UPDATES, handle)

@@ -9,7 +9,7 @@ from shelfmark.operators.documents import chunk_id, with_chunk_list
 from shelfmark.operators.merge import newer_than_stored
 from shelfmark.plans.answering import KeywordAnswers
 from shelfmark.schemas import WRITING_ORDER
-from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.sources.growing_table import KeyedTable
 from shelfmark.sources.tables import BatchTable
 from shelfmark.streaming.runner import drain
 
@@ -21,10 +21,10 @@ def index_text_stream(texts: DataFrame, folder: Location) -> DataFrame:
     withdrawn book keeps a row that an older text arriving late cannot beat.
     """
     books = KeyedTable(folder / "books", "book_id")
-    books.changes.declare(with_chunk_list(texts).schema)
+    books.declare(with_chunk_list(texts).schema)
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        newer = newer_than_stored(arrived, books.read(before=batch), "book_id", WRITING_ORDER)
+        newer = newer_than_stored(arrived, books.read_keys(arrived), "book_id", WRITING_ORDER)
         books.upsert(with_chunk_list(newer.drop("replaced")), batch)
 
     drain(texts, folder, handle)

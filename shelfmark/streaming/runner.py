@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.locations import Location
 from shelfmark.scratch import scratch_folder, scratch_scope
-from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.sources.growing_table import KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -23,17 +23,21 @@ _STATE_SETTINGS = {
 }
 
 
-def drain(stream: DataFrame, folder: Location, handle: BatchHandler) -> None:
+def drain(
+    stream: DataFrame, folder: Location, handle: BatchHandler, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
     """Hand each micro-batch's new or changed rows to ``handle``, and return once nothing is left.
 
     Progress is kept under ``folder``. After a failure the last batch comes again under the same
     number, so ``handle`` must write under that number. It gets a stored copy of the batch, which
-    it may read any number of times without touching the stream's state again.
+    it may read any number of times without touching the stream's state again. If ``prepare`` is
+    given, the copy is of what that makes of the batch.
     """
 
     def handle_copy(batch: DataFrame, number: int) -> None:
         with scratch_scope(stream.sparkSession):
             copy = scratch_folder(stream.sparkSession).uri
+            batch = prepare(batch) if prepare else batch
             batch.write.parquet(copy)
             # The batch's own session has adaptive execution turned off, so the copy is read in the caller's.
             handle(stream.sparkSession.read.schema(batch.schema).parquet(copy), number)
@@ -52,10 +56,10 @@ def drain_to_files(stream: DataFrame, folder: Location) -> DataFrame:
 def drain_to_keyed_table(aggregates: DataFrame, key: str, folder: Location) -> DataFrame:
     """Keep a table of a streaming aggregation's rows current, writing only those that change."""
     table = KeyedTable(folder / "rows", key)
-    table.changes.declare(aggregates.schema)
+    table.declare(aggregates.schema)
 
     def store(changed: DataFrame, number: int) -> None:
-        if number in table.changes.numbers():
+        if number in table.batches():
             # A replayed batch is stored already, but must still be computed to commit its state.
             changed.write.format("noop").mode("append").save()
         else:
@@ -66,7 +70,7 @@ def drain_to_keyed_table(aggregates: DataFrame, key: str, folder: Location) -> D
 
 
 def once_per_message(messages: DataFrame) -> DataFrame:
-    """The first delivery of each ``message_id``, remembered across batches and restarts."""
+    """The first delivery of each ``message_id``, for streams of narrow rows that go on to an aggregation."""
     # Streaming deduplication has no map-side step, so a flood of one message would fill one task.
     return messages.mapInArrow(_drop_nearby_copies, messages.schema).dropDuplicates(["message_id"])
 

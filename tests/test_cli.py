@@ -52,7 +52,7 @@ def test_stages_run_one_by_one_but_never_past_a_failed_gate(spark, tmp_path, cap
     assert [main([*flow, "--stage", stage], spark) for stage in STAGES] == [0, 0, 1, 1]
     assert "retrieval cannot run before quality_gate" in capsys.readouterr().err
     assert main([*flow, "--stage", "lakehouse"], spark) == 0
-    assert [path.name for path in (tmp_path / "lakehouse" / "silver").glob("version=*")] == ["version=1"]
+    assert [path.name for path in (tmp_path / "lakehouse" / "silver").glob("part=*")] == ["part=000000001-start-1"]
     assert main(["history", str(tmp_path / "lakehouse")], spark) == 0
     shown = capsys.readouterr().out
     assert (shown.count("COMPLETE"), shown.count("FAIL")) == (2, 1)

@@ -1,6 +1,7 @@
 """Whole runs, and what happens when they are halted, interrupted or repeated."""
 
 from datetime import date
+from pathlib import PurePath
 from uuid import UUID
 
 import pytest
@@ -62,7 +63,7 @@ def test_a_resumed_run_quarantines_offenders_and_repeats_nothing(spark, tmp_path
     house = Lakehouse(folder)
     assert rows_of(house.quarantine.read(), "book_id", "broken_checks") == [(3, ["publication_year_reasonable"])]
     assert rows_of(house.silver.read(), "book_id") == [(1,)]
-    assert (house.topic.read().count(), house.bronze.numbers(), house.answers.read().count()) == (3, [1], 1)
+    assert (house.topic.read().count(), house.bronze.version(), house.answers.read().count()) == (3, 1, 1)
 
 
 def test_retrieval_fails_if_the_repair_leaves_nothing(spark, tmp_path):
@@ -100,18 +101,19 @@ def test_bronze_takes_each_load_once_and_leaves_earlier_ones_alone(spark, tmp_pa
 @pytest.mark.parametrize(
     "job, sql, dies_before",
     [
-        (updates.silver_merge, updates_sql.MERGED_SILVER, "changes/batch_no=3"),
-        (updates.incremental_load_merge, updates_sql.GOLD_AFTER_EACH_LOAD, "bronze/load_no=2"),
-        (updates.incremental_load_merge, updates_sql.GOLD_AFTER_EACH_LOAD, "changes/load_no=4"),
-        (updates.incremental_load_merge, updates_sql.GOLD_AFTER_EACH_LOAD, "gold/load_no=2"),
+        (updates.silver_merge, updates_sql.MERGED_SILVER, "silver/*-updates-3"),
+        (updates.incremental_load_merge, updates_sql.GOLD_AFTER_EACH_LOAD, "bronze/*-loads-2"),
+        (updates.incremental_load_merge, updates_sql.GOLD_AFTER_EACH_LOAD, "silver/*-loads-4"),
+        (updates.incremental_load_merge, updates_sql.GOLD_AFTER_EACH_LOAD, "gold/version=3"),
+        (updates.incremental_load_merge, updates_sql.GOLD_AFTER_EACH_LOAD, "gold_by_load/load_no=2"),
     ],
-    ids=["between batches", "in bronze", "in silver", "in gold"],
+    ids=["between batches", "in bronze", "in silver", "in gold", "in the history of gold"],
 )
 def test_an_interrupted_merge_goes_on_where_it_stopped(spark, odd_dir, folder, monkeypatch, job, sql, dies_before):
     move = Location.move_to
 
     def move_or_die(source: Location, target: Location) -> None:
-        if target.uri.endswith(dies_before):
+        if PurePath(target.uri).match(dies_before):
             raise ConnectionError("The application was killed.")
         move(source, target)
 

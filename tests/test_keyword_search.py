@@ -82,6 +82,14 @@ def test_every_strategy_finds_the_exact_top(case, strategy, per_book):
     assert rows_of(found, "question_id", "rank", "n", "score") == search_by_hand(texts, questions, 3, per_book)
 
 
+@pytest.mark.parametrize("case", ["common and rare words"], indirect=True)
+def test_two_large_sides_are_pruned_too(case, monkeypatch):
+    texts, questions, index, asked = case
+    monkeypatch.delattr(KeywordSearch, "_score_all")
+    found = KeywordSearch(index, 3, broadcast_bytes=0, exhaustive_pairs=0).search(asked)
+    assert rows_of(found, "question_id", "rank", "n", "score") == search_by_hand(texts, questions, 3)
+
+
 @pytest.mark.parametrize("strategy", [{}, {"exhaustive_pairs": 0}], ids=["exhaustive", "pruned"])
 def test_a_padded_list_is_filled_with_passages_at_zero(case, strategy):
     texts, questions, index, asked = case

@@ -13,17 +13,19 @@ from shelfmark.operators.messages import decode_messages, decode_typed, encode_m
 from shelfmark.plans.ingestion import confirm_delivery, publish_validated
 from shelfmark.queries import topic as jobs
 from shelfmark.queries.layers_sql import LATEST_PER_ISBN
+from shelfmark.queries.lineage import run_facets
 from shelfmark.queries.shared_sql import ACCEPTED, FIELDS
 from shelfmark.queries.streams import stream_validate_to_bronze
 from shelfmark.schemas import ACCEPTED_BOOK, BOOK_FIELDS
 from shelfmark.sources.topics import FolderTopic, from_kafka_records
-from tests.support import assert_same_rows, at, frame, plan_of, rows_of, run_sql, typed_book
+from tests.support import assert_same_rows, at, frame, plan_of, rows_of, run_sql, typed_book, write_tables
 
 NOT_AN_OBJECT = [
     *(None, "", " ", "null", "12", '"isbn"', "[]", '[{"isbn": "1"}]', "{", '{"isbn": "1', "{'isbn': '1'}", "{isbn: 1}"),
     *('{"isbn": 1,}', '{"isbn": 01}', '{"isbn": 01.5}', '{"isbn": NaN}', '{"isbn": +1}', '{"isbn": 1.}'),
     *('{"isbn": "a\nb"}', '{"isbn": "\\x"}', '{"a": 1 /* note */}', '{"a": [1,]}', "\ufeff{}", '""', "true"),
     *("{} x", "{} {}", "{},{}", "{}]", '{"a": 1}}', '{}],"parts":[{}', '{"isbn": "1\t}'),
+    *('{"a": [1}}', '{"a": [1 2]}', '{"a": {"b"}}', '{"a": {1: 2}}', '{"a": ["\\x"]}', '{"a": [s]}', '{"a": []} []'),
 ]
 ISBN_AS_TEXT = {
     "{}": None,
@@ -45,7 +47,10 @@ ISBN_AS_TEXT = {
     '{"isbn": [1,"a"]}': '[1,"a"]',
     '{"isbn": "at: 1.50, or so"}': "at: 1.50, or so",
     '{"a": {"b": [1.0, {"c": "}"}]}, "d": 2.50, "isbn": 1.50}': "1.50",
+    '{"isbn":\n{ "a" : "\\u0041\\\\]",\t"b": [ ] } , "c": {}}': '{ "a" : "\\u0041\\\\]",\t"b": [ ] }',
 }
+UNUSUAL_VALUES = [*('[{"a":' * (depth // 2) + "[1]" + "}]" * (depth // 2) for depth in (9, 50, 2_000))]
+UNUSUAL_VALUES += ["1" * 1_001, "[1.50, 1e400]"]
 
 
 def decode(spark, payloads) -> dict:
@@ -61,6 +66,22 @@ def test_members_are_read_as_they_are_spelt(spark):
     assert decode(spark, ISBN_AS_TEXT) == {payload: [True, text] for payload, text in ISBN_AS_TEXT.items()}
 
 
+def test_deep_values_and_long_numbers_are_kept_as_written_and_spoil_no_record(spark, tmp_path):
+    record = json.dumps(typed_book(book_id=12345678.0))[1:]
+    payloads = [f'{{"x": {value}, {record[:-1]}, "isbn": {value}}}' for value in UNUSUAL_VALUES]
+    messages = [{"message_id": n, "sent_at": at(n), "payload": payload} for n, payload in enumerate(payloads)]
+    events = [{"event_id": n, "facets": f'{{"x": {value}, "n": 7}}'} for n, value in enumerate(UNUSUAL_VALUES)]
+    data_dir = write_tables(tmp_path, book_messages=messages, run_events=events)
+
+    consumed = rows_of(jobs.consume_topic(spark, data_dir), "message_id", "book_id", "isbn")
+    assert consumed == [(n, "12345678.0", value) for n, value in enumerate(UNUSUAL_VALUES)]
+    routed = rows_of(stream_validate_to_bronze(spark, data_dir))
+    assert routed == [(n, "bronze", "", 12345678, value) for n, value in enumerate(UNUSUAL_VALUES)]
+    facets = rows_of(run_facets(spark, data_dir), "event_id", "facet", "facet_value", "facet_number")
+    assert facets[::2] == [(n, "n", "7", 7) for n in range(len(UNUSUAL_VALUES))]
+    assert facets[1::2] == [(n, "x", value, None) for n, value in enumerate(UNUSUAL_VALUES)]
+
+
 def decode_by_hand(payload: str) -> list:
     try:
         members = json.loads(payload, parse_int=str, parse_float=str)
@@ -133,6 +154,13 @@ def test_a_batch_is_published_once_and_messages_get_their_own_ids(spark, folder)
     assert find_offset_gaps(topic.read()).isEmpty()
 
 
+@pytest.mark.parametrize("job", [jobs.publish_accepted_books, jobs.publish_typed_records], ids=["accepted", "typed"])
+def test_a_retried_job_publishes_nothing_twice_but_a_new_batch_does(spark, odd_dir, folder, job):
+    first = job(spark, odd_dir, folder.uri).toArrow()
+    assert_same_rows(job(spark, odd_dir, folder.uri), first)
+    assert job(spark, odd_dir, folder.uri, batch=5).count() == 2 * first.num_rows
+
+
 def test_a_short_topic_warns_without_failing(spark, folder, caplog):
     books = frame(spark, [typed_book()] * 3, ACCEPTED_BOOK)
     topic = FolderTopic(folder)

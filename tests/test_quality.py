@@ -10,7 +10,7 @@ from shelfmark.locations import Location
 from shelfmark.operators.quality import GATE_RULES, Rule, check_layers, judge_decisions, run_suite
 from shelfmark.plans.gate import check_stored_layers, check_with_evidence, enforce_decision
 from shelfmark.plans.lakehouse import Lakehouse, LayerCounts
-from shelfmark.queries.quality import gated_load_promotion, quality_gate
+from shelfmark.queries.quality import gated_load_promotion, quality_failing_rows, quality_gate, quality_rule_suite
 from shelfmark.sources.inputs import read_input
 from shelfmark.sources.run_log import Run
 from shelfmark.sources.tables import BatchTable
@@ -37,6 +37,15 @@ def test_all_rules_of_a_layer_share_one_narrow_scan(spark, odd_dir):
     assert "struct<book_id:bigint,language:string,publication_year:int>" in plan
 
 
+def test_a_suite_may_have_thousands_of_rules(spark, tmp_path):
+    check = {"layer": "bronze", "check_name": "small", "column_name": "book_id", "kind": "between"}
+    rules = [check | {"rule_id": number, "max_value": number} for number in range(2_500)]
+    data_dir = write_tables(tmp_path, quality_rules=rules, landed_books=[landed(1, book_id=2_400)])
+    found = rows_of(quality_rule_suite(spark, data_dir), "rule_id", "unexpected_count")
+    assert found == [(number, int(number < 2_400)) for number in range(2_500)]
+    assert rows_of(quality_failing_rows(spark, data_dir), "rule_ids") == [(list(range(2_400)),)]
+
+
 def test_a_suite_without_valid_rules_still_reports_each(spark):
     layers = {"bronze": frame(spark, [landed(1)], "landed_books")}
     assert rows_of(run_suite(layers, [Rule(1, "bronze", "odd", "absent", "not_null")])) == [

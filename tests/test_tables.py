@@ -10,10 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfmark.errors import BatchOrderError, DuplicateKeyError, MissingInputError, SchemaMismatchError
+from shelfmark.locations import Location
 from shelfmark.operators.merge import merge
 from shelfmark.scratch import materialize, scratch_scope
+from shelfmark.sources import folders
 from shelfmark.sources.formats import CSV, JSON
-from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.sources.growing_table import GrowingTable, KeyedTable
 from shelfmark.sources.tables import BatchTable, SnapshotTable
 from tests.support import frame, plan_of, rows_of
 
@@ -77,12 +79,24 @@ def test_a_retried_task_adds_and_counts_its_rows_once(spark, folder):
     assert rows_of(table.read(), "id") == [(number,) for number in range(50_000)]
 
 
-def test_a_table_can_be_rebuilt_from_itself(books, folder):
+def test_a_table_can_be_rebuilt_from_itself_and_its_folder_holds_one_copy(spark, books, folder):
     table = SnapshotTable(folder)
     table.replace(books((1, "a"), (2, "b")))
     assert table.replace(table.read().where("id = 2")) == 1
     assert rows_of(table.read()) == [(2, "b")]
-    assert rows_of(table.read(version=1)) == [(1, "a"), (2, "b")]
+    assert rows_of(spark.read.parquet(folder.uri), "id", "title") == [(2, "b")]
+
+
+@pytest.mark.parametrize("kind", [SnapshotTable, GrowingTable])
+def test_a_copy_that_another_application_wrote_is_reported_but_not_deleted(books, folder, monkeypatch, kind):
+    kind(folder).replace(books((1, "theirs")))
+    theirs = set(Path(folder.uri).rglob("*.parquet"))
+    monkeypatch.setattr(folders, "_published", set())
+    table = kind(folder)
+    for title in ("ours", "newest"):
+        table.replace(books((1, title)))
+    (left,) = table.superseded()
+    assert set(Path(left.uri).rglob("*.parquet")) == theirs and rows_of(table.read(), "title") == [("newest",)]
 
 
 def test_reading_a_table_that_was_never_written_says_so(folder):
@@ -110,13 +124,52 @@ def test_upserts_replace_insert_and_never_match_null_keys(books, folder, compact
     table = KeyedTable(folder, "id", compact_after=compact_after)
     table.create_if_absent(books((1, "kept"), (2, "old"), (None, "first stray")))
     table.upsert(books((2, None), (3, "inserted"), (None, "second stray")), 1)
+    after_one = rows_of(table.read())
     table.upsert(books((3, "revised")), 2)
     table.upsert(books((3, "offered again")), 2)
     table.upsert(books((4, "last")), 3)
 
     strays = [(None, "first stray", None), (None, "second stray", 1)]
     assert rows_of(table.read()) == [*strays, (1, "kept", None), (2, None, 1), (3, "revised", 2), (4, "last", 3)]
-    assert rows_of(table.read(before=2)) == [*strays, (1, "kept", None), (2, None, 1), (3, "inserted", 1)]
+    assert after_one == [*strays, (1, "kept", None), (2, None, 1), (3, "inserted", 1)]
+
+
+def test_forty_batches_rewrite_only_the_ranges_that_they_touch_and_leave_one_copy(spark, books, folder):
+    table = KeyedTable(folder, "id", compact_after=20, file_bytes=50_000)
+    table.upsert(spark.range(0, 2_000_000, 100, 1).selectExpr("id", "md5(string(id)) AS title"))
+    table.compact()
+    expected, before = dict(rows_of(table.read(), "id", "title")), set(Path(folder.uri).rglob("*.parquet"))
+    untouched = {path for path in before if path.parent.name != "key_range=0"}
+    for batch in range(40):
+        changes = {batch * 500: f"batch {batch}", 0: f"batch {batch}"}
+        table.upsert(books(*changes.items()))
+        expected |= changes
+    assert before & set(Path(folder.uri).rglob("*.parquet")) == untouched != set()
+
+    looked_up = table.read_keys(books((500, None), (7, None)))
+    assert rows_of(looked_up, "id", "title") == [(500, "batch 1")]
+    assert all("key_range=0" in file for file in looked_up.inputFiles())
+    table.compact()
+    assert rows_of(spark.read.parquet(folder.uri), "id", "title") == sorted(expected.items())
+    assert not table.superseded() and table.append(books((0, "offered again")), 7) == 0
+
+
+def test_feeds_number_their_batches_apart_and_an_interrupted_compaction_loses_nothing(books, folder, monkeypatch):
+    table, expected = GrowingTable(folder), [(1, "loads", -3), (1, "loads", 1), (1, "stream", 1)]
+    for _, feed, batch in expected:
+        table.append(books((1, feed)), batch, feed)
+
+    def die(*_):
+        raise ConnectionError("The application was killed.")
+
+    for dies_in in ("move_to", "discard"):
+        with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+            patched.setattr(Location, dies_in, die)
+            table.compact()
+        assert rows_of(table.read()) == expected
+    assert len(table.read().inputFiles()) == 1 and rows_of(table.read_batch(1, "stream")) == [(1, "stream")]
+    table.compact()
+    assert not table.superseded()
 
 
 def test_a_batch_cannot_slip_in_behind_a_later_one(books, folder):

@@ -5,6 +5,9 @@ import io
 from pathlib import Path
 from random import Random
 
+import pytest
+
+from shelfmark.errors import CountMismatchError
 from shelfmark.locations import Location
 from shelfmark.operators.uploads import infer_column_types, read_records
 from shelfmark.plans.uploads import append_fitting_files
@@ -100,6 +103,14 @@ def test_a_file_that_does_not_fit_leaves_no_row_behind(spark, folder):
     assert rows_of(table.read(), "book_id", "isbn") == [(1, SOUND_BOOK["isbn"])] * 2
 
 
+def test_rows_are_reported_as_appended_only_if_their_batch_holds_them(spark, folder):
+    table, text = BatchTable(folder), f"{','.join(SOUND_BOOK)}\n{','.join(SOUND_BOOK.values())}"
+    for _ in range(2):
+        assert rows_of(append_fitting_files(files_of(spark, text), table, batch=1)) == [(0, "appended", 1)]
+    with pytest.raises(CountMismatchError):
+        append_fitting_files(files_of(spark, text, text), table, batch=1)
+
+
 def test_every_uploaded_record_is_loaded_or_kept_with_a_reason(spark, odd_dir, tmp_path: Path):
     loaded = uploads_to_gold(spark, odd_dir, str(tmp_path)).first().bronze_count
     root = Location(spark, str(tmp_path))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions.vectors import is_usable
+from shelfmark.operators.cell_tree import CellTree, TreeShape
 from shelfmark.operators.nearest import VectorSearch
 from shelfmark.operators.relevance import measure_recall
 from shelfmark.plans.vector_index import VectorIndex
@@ -71,16 +72,30 @@ def test_the_neighbour_graph_finds_eight_in_ten(spark, request, tables):
 def test_an_index_of_several_levels_keeps_every_entry_and_its_recall(spark, request, folder, tables):
     data_dir = request.getfixturevalue(tables)
     questions, passages = (vectors_by_id(spark, data_dir, table) for table in ("test_questions", "passages"))
-    VectorIndex(folder).build(usable(spark, data_dir, "passages"), fineness=2, fan_out=4)
+    VectorIndex.build(folder, usable(spark, data_dir, "passages"), TreeShape(fineness=2, fan_out=4))
 
     index = VectorIndex(folder)
-    assert rows_of(index.centres.read().select("level").distinct()) == [(1,), (2,), (3,)]
-    assert rows_of(index.entries.read(), "passage_id") == [(key,) for key in passages]
+    assert rows_of(index.centres.select("level").distinct()) == [(1,), (2,), (3,)]
+    assert rows_of(index.entries, "passage_id") == [(key,) for key in passages]
     found = index.search(usable(spark, data_dir, "test_questions"))
     assert recall(rows_of(found, "question_id", "rank", "passage_id", "distance"), questions, passages) >= 0.9
     assert recall(rows_of(index.neighbours()), passages, passages, others_only=True) >= 0.8
 
 
+def test_probing_every_cell_is_exact_and_probing_one_is_not(spark, sample_dir, folder):
+    sides = [vectors_by_id(spark, sample_dir, table) for table in ("test_questions", "passages")]
+    found = (rows_of(search.dense_search_approx(spark, sample_dir, folder.uri, probes=probes)) for probes in (1, 999))
+    one, every = (recall(rows, *sides) for rows in found)
+    assert one < every == 1
+
+
+def test_a_centre_is_the_mean_direction_of_all_vectors_and_not_of_its_seeds(spark, sample_dir):
+    tree, _, seeds = CellTree.grow(usable(spark, sample_dir, "passages"), TreeShape(fineness=0, seeds_per_centre=8))
+    total = sum(vector / np.linalg.norm(vector) for vector in vectors_by_id(spark, sample_dir, "passages").values())
+    assert seeds.num_rows < 30
+    np.testing.assert_allclose(tree.roots["embedding"].to_pylist(), [total / np.linalg.norm(total)], atol=1e-6)
+
+
 def test_the_recall_report_agrees_with_a_count_by_hand(spark, sample_dir):
     sides = [vectors_by_id(spark, sample_dir, table) for table in ("test_questions", "passages")]
     by_hand = recall(rows_of(search.dense_search_approx(spark, sample_dir)), *sides)
