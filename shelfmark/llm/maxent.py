@@ -50,7 +50,8 @@ class MaxEnt:
 
     def __init__(self, weights: np.ndarray, slot_mass: np.ndarray):
         _, self._region, self._width = weights.shape
-        self._weights = weights.reshape(-1, self._width)
+        # An unpickled array has its own copy of the type, with which `numpy.add.at` is ten times slower.
+        self._weights = weights.view(np.float32).reshape(-1, self._width)
         self._updates = np.full(len(self._weights), _PRIOR_UPDATES, np.float32)
         within = slot_mass.reshape(self._width, self._width)
         # Softmax 0 picks the class, and softmax 1 + c picks the slot within class c.
