@@ -193,7 +193,8 @@ class KeyedTable(GrowingTable):
     """A batch's rows of a ``key`` replace all earlier rows of it. Rows with a null key never match and are all kept.
 
     Batches are laid over the settled rows on reading, so an upsert costs what the batch holds.
-    Compaction divides a large table into ranges of keys, and rewrites only those that batches touched.
+    Compaction is considered every ``compact_after`` batches. It divides a large table into ranges
+    of keys, and rewrites only those that batches touched.
     """
 
     def __init__(self, location: Location, key: str, compact_after: int = 16, **layout):
@@ -203,12 +204,12 @@ class KeyedTable(GrowingTable):
     def upsert(self, rows: DataFrame, batch: int | None = None, feed: str = _DEFAULT_FEED) -> None:
         """Apply one batch wholly or not at all. A batch that was applied before is skipped."""
         self.append(rows, batch, feed)
-        self._compact_if_due()
+        self._compact_if_due(added=1)
 
     def upsert_batches(self, rows: DataFrame, column: str, feed: str = _DEFAULT_FEED) -> list[int]:
         """Apply every new batch that ``column`` names, ascending; return their numbers."""
         applied = self.append_batches(rows, column, feed)
-        self._compact_if_due()
+        self._compact_if_due(added=len(applied))
         return applied
 
     def read(self) -> DataFrame:
@@ -248,11 +249,14 @@ class KeyedTable(GrowingTable):
             return
         rows = self._overlay(settled, pending).withColumn(_RANGE, self._range_of(ranges))
         files = math.ceil(self._size(settled + pending) / self._file_bytes)
-        self._fold(rows.repartitionByRange(files, _RANGE, self.key, F.xxhash64(*self.schema.names)), ranges)
+        # The hash deals the rows of a hot key out over several files. Spark cannot hash maps.
+        spread = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+        self._fold(rows.repartitionByRange(files, _RANGE, self.key, spread), ranges)
 
-    def _compact_if_due(self) -> None:
+    def _compact_if_due(self, added: int) -> None:
         # Waiting until the batches weigh a share of what must be rewritten keeps the total work linear.
-        if len(self._pending()) >= self._compact_after:
+        pending = len(self._pending())
+        if pending // self._compact_after > (pending - added) // self._compact_after:
             self.compact(least_share=0.25)
 
     def _admit(self, numbers: Sequence[int], applied: Sequence[int]) -> None:

@@ -172,6 +172,13 @@ def test_feeds_number_their_batches_apart_and_an_interrupted_compaction_loses_no
     assert not table.superseded()
 
 
+def test_a_table_with_a_composite_key_and_a_map_can_be_compacted(spark, folder):
+    table = KeyedTable(folder, "key", compact_after=2)
+    for count in (1, 2):
+        table.upsert(spark.sql(f"SELECT struct(1 AS book, 2 AS chunk) AS key, map('word', {count}) AS counts"))
+    assert rows_of(spark.read.parquet(folder.uri), "counts.word") == [(2,)]
+
+
 def test_a_batch_cannot_slip_in_behind_a_later_one(books, folder):
     table = KeyedTable(folder, "id")
     table.upsert(books((1, "newer")), 2)
