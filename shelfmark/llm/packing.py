@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import bounds_of, ranges
-from shelfmark.llm.batches import Compute, binary_array, list_array, text_bytes, with_computed
-from shelfmark.llm.token_ids import ID_TYPE, Encoder, share_tokenizer
+from shelfmark.llm.batches import binary_array, list_array, text_bytes, with_computed
+from shelfmark.llm.token_ids import ID_TYPE, share_encoder
 from shelfmark.operators.ordering import scan_in_order
 from shelfmark.operators.skew import ROWS_PER_TASK
 from shelfmark.scratch import materialize
@@ -48,20 +48,16 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int,
     """
     if sequence_tokens < 1:
         raise ValueError(f"A sequence holds at least one token, not {sequence_tokens}.")
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    encoder = share_encoder(docs.sparkSession, tokenizer_path, end_id)
 
-    def start() -> Compute:
-        encoder = Encoder(tokenizer.value, end_id)
+    def compute(texts: list[bytes]) -> tuple:
+        ids, bounds = encoder().encode(texts)
+        pieces = -(-np.diff(bounds) // sequence_tokens)
+        cuts = np.append(np.repeat(bounds[:-1], pieces) + ranges(0, pieces) * sequence_tokens, len(ids))
+        return np.diff(bounds), list_array(binary_array(ids, cuts), bounds_of(pieces))
 
-        def compute(texts: list[bytes]) -> tuple:
-            ids, bounds = encoder.encode(texts)
-            pieces = -(-np.diff(bounds) // sequence_tokens)
-            cuts = np.append(np.repeat(bounds[:-1], pieces) + ranges(0, pieces) * sequence_tokens, len(ids))
-            return np.diff(bounds), list_array(binary_array(ids, cuts), bounds_of(pieces))
-
-        return compute
-
-    cut = with_computed(docs.select("doc_id", "text"), [text_bytes()], "doc_tokens bigint, cut array<binary>", start)
+    schema = "doc_tokens bigint, cut array<binary>"
+    cut = with_computed(docs.select("doc_id", "text"), [text_bytes()], schema, lambda: compute)
     return cut.select("doc_id", "doc_tokens", F.posexplode("cut").alias("number", "ids")).selectExpr(
         "doc_id",
         f"number * {sequence_tokens}L AS start",

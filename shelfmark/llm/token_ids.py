@@ -1,11 +1,14 @@
 """Turning texts into the ids of a tokenizer file of the ``tokenizers`` library."""
 
+from __future__ import annotations
+
 import json
+import re
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -20,9 +23,17 @@ _REMEMBERED_WORD_BYTES = 64
 _WORDS_PER_CALL = 256
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a local tokenizer file to the executors, which need not have it."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def share_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], Encoder]:
+    """A function that gives any task the encoder of a local tokenizer file, which the executors need not have."""
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        # A worker keeps a broadcast's value from task to task, and so the words that the encoder has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+        return shared.value["encoder"]
+
+    return encoder
 
 
 class Encoder:
@@ -103,17 +114,21 @@ def _splits_at_words(definition: dict) -> bool:
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and all(
-            not (token["lstrip"] or token["rstrip"]) and all("!" <= char <= "~" for char in token["content"])
+            not (token["lstrip"] or token["rstrip"] or re.search("[^!-~]|[,.]", token["content"]))
             for token in definition.get("added_tokens", [])
         )
     )
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each byte and for the end: whether it is a space or line feed after what is surely no white space."""
+    """For each byte and for the end: whether a word surely starts there.
+
+    One does at a space or line feed that follows no white space, and at a comma or point after a letter.
+    """
     blanks = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n"))) + 3
     # White space beyond ASCII starts with byte C2 if it has two bytes, and with E1 to E3 if it has three.
     after_ink = (data[blanks - 1] > ord(" ")) & (data[blanks - 2] != 0xC2) & (data[blanks - 3] - np.uint8(0xE1) > 2)
     starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] - np.uint8(ord("a")) < 26)
     starts[blanks[after_ink]] = True
     return starts

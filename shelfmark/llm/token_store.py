@@ -34,7 +34,7 @@ from shelfmark.errors import MissingInputError
 from shelfmark.llm.arrays import bounds_of, run_starts
 from shelfmark.llm.batches import binary_array, slices_of, text_bytes
 from shelfmark.llm.perfect_hash import PerfectHash
-from shelfmark.llm.token_ids import ID_TYPE, Encoder, share_tokenizer
+from shelfmark.llm.token_ids import ID_TYPE, Encoder, share_encoder
 from shelfmark.locations import Location
 from shelfmark.scratch import materialize
 
@@ -151,12 +151,12 @@ def write_token_store(
         raise FileExistsError(f"{folder} is not empty.")
     folder.make_folder()
     uri = (folder / _MANIFEST).parent.uri
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    id_type = "<u2" if Encoder(tokenizer.value, end_id).largest_id < 1 << 16 else "<u4"
+    encoder = share_encoder(docs.sparkSession, tokenizer_path, end_id)
+    id_type = "<u2" if encoder().largest_id < 1 << 16 else "<u4"
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            yield from _write_shard(chain([first], batches), uri, Encoder(tokenizer.value, end_id), id_type)
+            yield from _write_shard(chain([first], batches), uri, encoder(), id_type)
 
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     ranged = rows.repartitionByRange(shards, "doc_id") if shards else rows.repartitionByRange("doc_id")

@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 
 from shelfmark.errors import MissingInputError
-from shelfmark.llm import queries, token_store
+from shelfmark.llm import queries, token_ids
 from shelfmark.llm.perfect_hash import PerfectHash
 from shelfmark.llm.token_ids import Encoder
 from shelfmark.llm.token_store import TokenStore, write_token_store
@@ -54,7 +54,7 @@ def test_a_task_that_dies_while_writing_is_made_good_by_its_retry(spark, folder,
                 raise ConnectionError("The executor was lost.")
             return super().encode(texts)
 
-    monkeypatch.setattr(token_store, "Encoder", DyingEncoder)
+    monkeypatch.setattr(token_ids, "Encoder", DyingEncoder)
     store = write_token_store(documents(spark, [(1, "a b"), (2, "c")]), folder, tokenizer_path(), end_id=70_000)
     assert store.id_type == "<u4" and sum(store.shard_lengths) == 5
     assert store.get(1).tolist() == [*ids_of("a b")[:-1], 70_000]

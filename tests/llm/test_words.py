@@ -11,7 +11,7 @@ from shelfmark.llm.token_ids import Encoder
 from shelfmark.llm.words import AT_PUNCTUATION, AT_SPACES, Words
 from tests.llm.corpus import ODD_TEXTS, ids_of, tokenizer_path, words_of
 
-BITS = [*"aAbZÉé1'.-\x00\x1c\x7f \t\n\r\x0b\x85\xa0   　日𝒳", "  ", "'s", "abcdefgh", "<|endoftext|>"]
+BITS = [*"aAbZÉé1'.,-\x00\x1c\x7f \t\n\r\x0b\x85\xa0   　日𝒳", "  ", "'s", "abcdefgh", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(BITS), max_size=40).map("".join), max_size=6)
 
 
