@@ -7,8 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.bronze_reports import cluster_book_ids
+from shelfmark.operators.lookups import BROADCAST_SETTING, Lookup
 from shelfmark.operators.ordering import latest_per_key, scan_in_order, top_k, with_next
 from shelfmark.operators.skew import salted_join
+from shelfmark.plans.retrieval import look_up
 from shelfmark.queries.layers import book_identity_clusters
 from tests.odd_tables import ODD_TABLES
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -117,3 +119,20 @@ def test_a_long_chain_and_a_crowded_isbn_are_contracted_on_the_cluster(spark):
     landed = [*chain, *crowd, {"book_id": 9_001, "isbn": "000"}, {"book_id": 9_002, "isbn": "000"}]
     found = cluster_book_ids(frame(spark, landed, "landed_books"))
     assert rows_of(found) == clusters_by_hand(landed)
+
+
+@pytest.mark.parametrize("limit, is_small", [(2_000, True), (1_000, False)])
+def test_a_lookup_is_broadcast_only_within_the_limit_and_joins_alike_beyond_it(spark, many_tasks, limit, is_small):
+    table = spark.sql("SELECT 1L AS key, repeat('x', 1000) AS text")
+    rows = spark.range(25).selectExpr("id AS question_id", "id % 2 AS key")
+    spark.conf.set(BROADCAST_SETTING, limit)
+    try:
+        lookup = Lookup.store(table)
+        assert lookup.is_small == is_small
+        attached = lookup.attach(rows.selectExpr("question_id", "1 AS _salt", "0 AS text"), {"key": F.lit(1)}, F.lit(0))
+        found = look_up(rows, table, ["key"])
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
+    assert rows_of(attached) == [(number, 1, "x" * 1_000) for number in range(25)]
+    assert rows_of(found, "question_id") == [(number,) for number in range(1, 25, 2)]
+    assert ("SortMergeJoin" in plan_of(found)) != is_small
