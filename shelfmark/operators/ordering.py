@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from shelfmark.operators.skew import ROWS_PER_TASK, hot_keys, key_hash
 from shelfmark.scratch import materialize
 
+# Up to this many hot keys are picked out by a list. With more, all keys are scanned as hot ones are.
+LISTED_HOT_KEYS = 1_000
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """For each key, null being one, the row that is greatest by ``order``, plus ``extra`` aggregates.
@@ -77,9 +80,12 @@ class _Scan:
     descending: bool = False
 
     def run(self, rows: DataFrame, rows_per_task: int) -> DataFrame:
-        hot = [hashed for hashed, _ in hot_keys(rows, self.keys, self.order, rows_per_task).collect()]
+        found = hot_keys(rows, self.keys, self.order, rows_per_task).orderBy("_key_hash")
+        hot = [hashed for hashed, _ in found.take(LISTED_HOT_KEYS + 1)]
         if not hot:
             return self._within(rows, self.keys)
+        if len(hot) > LISTED_HOT_KEYS:
+            return self._in_pieces(rows)
         is_hot = key_hash(self.keys).isin(hot)
         return self._within(rows.where(~is_hot), self.keys).unionByName(self._in_pieces(rows.where(is_hot)))
 

@@ -11,14 +11,14 @@ ROWS_PER_TASK = 250_000
 # Keys are sized from so many rows of each task's worth, which is accurate to about 6%.
 _SAMPLED_PER_TASK = 250
 
-# Only this many keys count as hot, which bounds their list at 16 bytes each. Any other key holds
-# less than 1 / _MOST_HOT_KEYS of the rows and is processed as it is.
-_MOST_HOT_KEYS = 10_000
+# Hot keys are listed by a hash with this many values, which bounds their list, at 16 bytes each,
+# without leaving any out. A key that happens to share its hash with a hot one is split with it.
+_KEY_HASHES = 1 << 22
 
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A number that stands for a row's key in `hot_keys`. Without keys, all rows share one."""
-    return F.xxhash64(F.lit(0), *keys)
+    return F.pmod(_full_hash(keys), _KEY_HASHES)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], ids: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -30,11 +30,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], ids: Sequence[str], rows_per_
     one_in = max(1, rows_per_task // _SAMPLED_PER_TASK)
     return (
         rows.where(F.xxhash64(*keys, *ids) % one_in == 0)
-        .groupBy(key_hash(keys).alias("_key_hash"))
+        .groupBy(_full_hash(keys).alias("_key"))
         .agg(F.ceil(F.count("*") * one_in / rows_per_task).alias("_shares"))
         .where("_shares > 1")
-        .orderBy(F.desc("_shares"), "_key_hash")
-        .limit(_MOST_HOT_KEYS)
+        .groupBy(F.pmod("_key", _KEY_HASHES).alias("_key_hash"))
+        .agg(F.max("_shares").alias("_shares"))
     )
 
 
@@ -62,3 +62,7 @@ def salted_join(
     alike = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     right = with_shares(alike).select(*lookup.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt"))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _full_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.bronze_reports import cluster_book_ids
 from shelfmark.operators.lookups import BROADCAST_SETTING, Lookup
-from shelfmark.operators.ordering import latest_per_key, scan_in_order, top_k, with_next
-from shelfmark.operators.skew import salted_join
+from shelfmark.operators.ordering import LISTED_HOT_KEYS, latest_per_key, scan_in_order, top_k, with_next
+from shelfmark.operators.skew import hot_keys, key_hash, salted_join
 from shelfmark.plans.retrieval import look_up
 from shelfmark.queries.layers import book_identity_clusters
 from tests.odd_tables import ODD_TABLES
@@ -89,6 +89,18 @@ def test_a_salted_join_spreads_the_hot_key(spark, many_tasks, skewed):
     assert largest_share(salted_join(skewed, lookup, ["key"], spread_by=["id"], rows_per_task=50)) < 0.5
 
 
+def test_no_hot_key_is_left_whole_however_many_there_are(spark, many_tasks):
+    keys = 20 * LISTED_HOT_KEYS
+    rows = spark.range(3 * keys).selectExpr("id", "id DIV 3 AS key")
+    hot = hot_keys(rows, ["key"], ["id"], rows_per_task=2)
+    assert rows.withColumn("_key_hash", key_hash(["key"])).join(hot, "_key_hash", "anti").isEmpty()
+
+    lookup = spark.range(0, 2 * keys, 2).toDF("key")
+    assert_same_rows(salted_join(rows, lookup, ["key"], spread_by=["id"], rows_per_task=2), rows.join(lookup, "key"))
+    expected = rows.selectExpr("*", "id % 3 AS position", "id % 3 = 2 AS is_last")
+    assert_same_rows(scan_in_order(rows, ["key"], ["id"], rows_per_task=2), expected)
+
+
 def test_keys_are_reduced_before_the_shuffle(skewed):
     assert "partial_max_by" in plan_of(latest_per_key(skewed, ["key"], ["id"]))
     assert "row_number(), 3, Partial" in plan_of(top_k(skewed, ["key"], ["id"], 3))
