@@ -36,7 +36,8 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.1, min_votes: int =
 
     A path wins with ``min_votes`` votes that come from ``min_share`` of the host's pages; equal
     votes go to the path that sorts first. A page is read at the best winner that it has. If it has
-    none, or no host, its own best container counts, the first if several score alike.
+    none, or no host, its own best container counts, the first if several score alike. Paths ignore
+    the numbers in classes; between containers that differ only in those, the votes decide too.
 
     Whole pages are read, however long. Character references are decoded, white space within a
     block becomes one space, and blocks are joined by line feeds. Null or empty HTML gives an empty
@@ -75,7 +76,7 @@ def host_templates(pages: DataFrame, min_share: float, min_votes: int) -> DataFr
 
 
 def _vote(sources: list[bytes]) -> tuple[list, list]:
-    """Per page, a digest of its article, its vote (a path without wording), and the wording of each named part."""
+    """Per page, a digest of its article, its votes (paths without wording), and the wording of each named part."""
     articles, marks = [], []
     for source in sources:
         page = read_page(source.decode(errors="replace"))
@@ -91,7 +92,8 @@ def _vote(sources: list[bytes]) -> tuple[list, list]:
             if part := named[holder]:
                 wordings[part.path_text] = crc32(text.encode(), wordings[part.path_text])
         articles.append(article)
-        marks.append([(best.path_text, None), *wordings.items()] if best else [])
+        votes = dict.fromkeys([best.path_text, best.numbered_path] if best else [])
+        marks.append([*votes.items(), *wordings.items()])
     return articles, marks
 
 
@@ -142,8 +144,9 @@ def _chosen_containers(page: Page, winners: Sequence[str]) -> list[Element]:
     scores = _scores(page)
     for path in winners:
         if found := [container for container in scores if container.path_text == path]:
+            best = max(found, key=lambda container: (container.numbered_path in winners, scores[container]))
             # Containers of one class are parts of one article. Those without a class need have nothing in common.
-            return found if found[0].has_class else [max(found, key=scores.get)]
+            return [part for part in found if part.numbers == best.numbers] if best.has_class else [best]
     best = _best_container(page, scores)
     return [best] if best else []
 

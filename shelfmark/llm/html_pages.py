@@ -37,10 +37,11 @@ _IMPLIED_ENDS = {
 
 # Words in a class, id or role by which sites mark their furniture, and their articles.
 _FURNITURE_WORDS = _names(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+    "ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comentarios "
+    "comment commentaires commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
+    "disqus foot footer gdpr kommentare login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo publicidad publicite recommended related replies reply respond responses share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar trending werbung widget"
 )
 _ARTICLE_WORDS = _names("article articlebody body content entry main post story text")
 # Classes that describe a page's state or subject, such as "has-sidebar", and not the element itself.
@@ -52,6 +53,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _NOT_TEXT}
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 _PATH_STEPS = 5
@@ -62,12 +64,16 @@ _MENU_LINK_SHARE = 0.7
 
 @dataclass(eq=False)
 class Element:
-    """``step`` is the tag and its first class without digits; ``path`` holds the last few steps down to it."""
+    """``step`` is the tag and its first class without digits; ``path`` holds the last few steps down to it.
+
+    The ``numbers`` in its classes may tell it from others on that path, as those of the columns of a grid do.
+    """
 
     tag: str
     step: str
     path: tuple[str, ...]
     parent: Element | None = None
+    numbers: str = ""
     is_furniture: bool = False
     is_suspect: bool = False
     looks_like_article: bool = False
@@ -93,6 +99,10 @@ class Element:
     def path_text(self) -> str:
         return ">".join(self.path)
 
+    @property
+    def numbered_path(self) -> str:
+        return f"{self.path_text} {self.numbers}".rstrip()
+
 
 @dataclass
 class Page:
@@ -213,16 +223,18 @@ class _Reader:
 
 
 def _describe(tag: str, attribute_text: str, parent: Element) -> Element:
-    step, words, hidden = tag, set(), False
+    step, numbers, words, hidden = tag, "", set(), False
     if attribute_text:
-        given = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text.lower())}
+        given = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
         names = f"{given.get('class', '')} {'' if tag in _HEADINGS else given.get('id', '')}".split()
-        names = [name for name in names if not _STATE_CLASS.match(name)]
+        names = [name for name in names if not _STATE_CLASS.match(_hyphenated(name))]
         if names:
-            step = f"{tag}.{re.sub(r'[\d>]+', '', names[0])}"
-        words = set(re.findall("[a-z]+", " ".join([*names, given.get("role", ""), given.get("itemprop", "")])))
-        hidden = "hidden" in given or given.get("aria-hidden") == "true"
-        hidden = hidden or bool(_INVISIBLE.search(given.get("style", "")))
+            step = f"{tag}.{re.sub(r'[\d>]+', '', names[0].lower())}"
+            numbers = " ".join(re.findall(r"\d+", given.get("class") or names[0]))
+        for name in filter(None, [*names, given.get("role"), given.get("itemprop")]):
+            words.update(re.findall("[a-z]+", f"{name.lower()} {_hyphenated(name)}"))
+        hidden = "hidden" in given or given.get("aria-hidden", "").lower() == "true"
+        hidden = hidden or bool(_INVISIBLE.search(given.get("style", "").lower()))
     looks_like_article = tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words)
     # The header of an article holds its title; any other is the site's.
     is_site_header = (tag == "header" or "header" in words) and not (parent.in_article or looks_like_article)
@@ -231,6 +243,8 @@ def _describe(tag: str, attribute_text: str, parent: Element) -> Element:
         step,
         (*parent.path[1 - _PATH_STEPS :], step),
         parent,
+        # The numbers of "text-1" and "text-2" only count the parts of one article.
+        numbers="" if looks_like_article else numbers,
         is_furniture=hidden or tag in _ALWAYS_FURNITURE,
         is_suspect=is_site_header or tag == "form" or not _FURNITURE_WORDS.isdisjoint(words),
         looks_like_article=looks_like_article,
@@ -238,3 +252,8 @@ def _describe(tag: str, attribute_text: str, parent: Element) -> Element:
         has_title=tag == "h1",
         has_main=tag == "main",
     )
+
+
+def _hyphenated(name: str) -> str:
+    """The words of a name such as ``userComments``, in lower case and joined by hyphens."""
+    return "-".join(_NAME_WORD.findall(name)).lower()

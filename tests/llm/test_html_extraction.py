@@ -30,6 +30,8 @@ SINGLE_PAGES = {
     '<title>No</title><script>x = "</p><p>no"</script><style>p{}</style><p>yes<script>cut off': "yes",
     "<article><ul><li>one<li>two</ul><table><tr><th>a<td>b</table>tail</article>": "one\ntwo\na\nb\ntail",
     '<p>seen <span style="display: none">unseen</span><button>Like</button>again</p></div></b>': "seen again",
+    f'<article><p>{BODY}</p><div class="userComments">No.</div><div ID="SideBar">No.</div></article>': BODY,
+    f'<div class="hasSidebar"><p>{BODY}</p><div class="kommentare">Nein.</div></div>': BODY,
     "<div>" * 20_000 + "deep": "deep",
     "<p>&#" + "9" * 5_000 + ";</p>": "�",
     "<article>" + f"<p>{BODY}</p>" * 20_000: "\n".join([BODY] * 20_000),
@@ -71,6 +73,17 @@ def test_a_host_may_have_two_templates_and_repeated_pages(spark):
     assert texts_of(extracted) == [BODY] * 8 + ["Other."] * 3
 
 
+def test_the_votes_tell_numbered_columns_apart_but_join_the_numbered_parts_of_an_article(spark):
+    random = Random(5)
+    articles = [prose(random, 60) for _ in range(11)] + ["Short."]
+    grid = '<div class="col col-4">{}</div><div class="col col-8">{}</div>'
+    parts = '<div class="text-1">{}</div><div class="ad">Buy.</div><div class="text-2">The end.</div>'
+    rows = [("//grid/", grid.format(prose(random, 15), article)) for article in articles]
+    rows += [("//parts/", parts.format(article)) for article in articles]
+    expected = articles + [f"{article}\nThe end." for article in articles]
+    assert texts_of(extract_main_text(pages(spark, rows))) == expected
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
