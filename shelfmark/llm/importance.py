@@ -9,14 +9,14 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import row_sums
 from shelfmark.llm.batches import summarize_texts, text_bytes, with_computed
 from shelfmark.llm.words import KEEPING_PUNCTUATION, Words, ngram_hashes
 from shelfmark.operators.lookups import Lookup
-from shelfmark.scratch import materialize
+from shelfmark.scratch import materialize, materialize_measured
 
 BUCKET_BITS = 14
 
@@ -28,6 +28,8 @@ _PASSAGE_TOKENS = 256
 # Sampling keys are whole numbers, so that the k-th largest can be found exactly, digit by digit.
 _KEY_STEPS = 1 << 24
 _DIGIT_BITS = 16
+# This share of the documents labelled bad is taken to rank below practically all good ones.
+_PLAINLY_BAD = 0.8
 
 
 def importance_resample(
@@ -42,6 +44,29 @@ def importance_resample(
     depends on ``seed``, ``doc_id`` (null too) and ``text``, so a retry selects alike. Rows that tie
     with the k-th, as repeated ones do, are selected with it. With k rows or fewer, all are selected.
     """
+    weighted = _weigh(docs, target, bucket_bits)
+    return _select(weighted, materialize(weighted.select(_sampling_key(seed))), k, seed)
+
+
+def select_by_quality(docs: DataFrame, labels: DataFrame, keep_share: float | None = None, seed: int = 0) -> DataFrame:
+    """`importance_resample` towards the documents that ``labels`` (``doc_id``, ``quality``) mark with 1.
+
+    Unless ``keep_share`` is given, as many are selected as are estimated to be good, rather too
+    many than too few, also where bad documents were labelled far more often than good ones. Null
+    labels are ignored, and of several for one id the lowest counts. Without any labelled bad, all
+    documents are selected.
+    """
+    marked = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.expr("min(quality) = 1 AS is_good"))
+    verdicts = Lookup.store(marked)
+    target = verdicts.join(docs.select("doc_id", "text"), ["doc_id"], spread_by=["text"]).where("is_good")
+    weighted = _weigh(docs, target, BUCKET_BITS)
+    keys, measured = materialize_measured(weighted.select("doc_id", _sampling_key(seed)), count=F.count("*"))
+    if keep_share is None:
+        keep_share = 1 - _least_bad_share(keys, verdicts.join(keys, ["doc_id"], spread_by=["key"]), measured["count"])
+    return _select(weighted, keys, math.ceil(keep_share * measured["count"]), seed)
+
+
+def _weigh(docs: DataFrame, target: DataFrame, bucket_bits: int) -> DataFrame:
     raw, wanted = (_count_ngrams(texts, bucket_bits) for texts in (docs, target))
     raw_shares, prior = (raw + 1) / (raw + 1).sum(), _PRIOR_PER_BUCKET * len(raw)
     log_ratios = np.log((wanted / raw_shares + prior) / (wanted.sum() + prior))
@@ -51,28 +76,39 @@ def importance_resample(
         passages = np.maximum(np.diff(bounds) / _PASSAGE_TOKENS, 1)
         return (row_sums(log_ratios[unigrams] + log_ratios[bigrams], bounds) / passages,)
 
-    weighted = with_computed(docs, [text_bytes()], "log_weight double", lambda: compute)
+    return with_computed(docs, [text_bytes()], "log_weight double", lambda: compute)
+
+
+def _sampling_key(seed: int) -> Column:
+    """The log weight plus Gumbel noise."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
-    key = F.floor((F.col("log_weight") - F.log(-F.log(uniform))) * _KEY_STEPS)
+    return F.floor((F.col("log_weight") - F.log(-F.log(uniform))) * _KEY_STEPS).alias("key")
+
+
+def _select(weighted: DataFrame, keys: DataFrame, k: int, seed: int) -> DataFrame:
     # The weights are computed again for the result, which costs less than joining the keys back to the texts.
-    selected = key >= _kth_largest(materialize(weighted.select(key.alias("key"))), k) if k > 0 else F.lit(False)
-    return weighted.withColumn("selected", selected)
+    return weighted.withColumn("selected", _sampling_key(seed) >= _kth_largest(keys, k) if k > 0 else F.lit(False))
 
 
-def select_by_quality(docs: DataFrame, labels: DataFrame, keep_share: float | None = None, seed: int = 0) -> DataFrame:
-    """`importance_resample` towards the documents that ``labels`` (``doc_id``, ``quality``) mark with 1.
+def _least_bad_share(keys: DataFrame, judged: DataFrame, rows: int) -> float:
+    """The lower of two estimates of the share of bad documents, each less two standard errors.
 
-    Unless ``keep_share`` is given, it is the share of good ones among the labelled documents, plus
-    two standard errors so that chance does not cost good documents. Null labels are ignored, and
-    of several for one id the lowest counts. Without any labels, all documents are selected.
+    One is their share of the labelled documents. The other holds however the labels are balanced:
+    a key below which a known part of those labelled bad lie has that part of all bad ones below it.
     """
-    verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.expr("min(quality) = 1 AS is_good"))
-    judged = Lookup.store(verdicts).join(docs.select("doc_id", "text"), ["doc_id"], spread_by=["text"], how="left")
-    rows, labelled, good = judged.selectExpr("count(*)", "count(is_good)", "count_if(is_good)").first()
-    if keep_share is None:
-        share = good / labelled if labelled else 1
-        keep_share = share + 2 * math.sqrt(share * (1 - share) / max(labelled, 1))
-    return importance_resample(docs, judged.where("is_good"), math.ceil(keep_share * rows), seed)
+    labelled, bad = judged.selectExpr("count(*)", "count_if(NOT is_good)").first()
+    if not bad:
+        return 0
+    plainly_bad = math.ceil(_PLAINLY_BAD * bad)
+    mark = _kth_largest(judged.where("NOT is_good"), bad - plainly_bad + 1)
+    mark = judged.where(~F.col("is_good") & (F.col("key") >= mark)).agg(F.min("key")).first()[0]
+    part = plainly_bad / (bad + 1)
+    by_rank = keys.where(F.col("key") <= mark).count() / rows / min(part + _margin(part, bad), 1)
+    return min(bad / labelled - _margin(bad / labelled, labelled), by_rank)
+
+
+def _margin(share: float, observations: int) -> float:
+    return 2 * math.sqrt(share * (1 - share) / observations)
 
 
 def _hash_ngrams(texts: list[bytes], bucket_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

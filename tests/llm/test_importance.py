@@ -42,6 +42,16 @@ def test_unlabelled_junk_goes_and_odd_rows_are_weighed(spark, either_join):
     assert_clashing_columns_kept(sampled, "is_good")
 
 
+def test_labels_that_are_half_bad_cost_a_mostly_good_corpus_no_good_document(spark):
+    random = Random(7)
+    good = [prose(random, 150) for _ in range(900)]
+    junk = [prose(random, 100).replace(" ", "!!! ") for _ in range(100)]
+    docs = documents(spark, [*enumerate(good), *enumerate(junk, 1_000)])
+    marks = [(first + n, int(first == 0)) for first in (0, 1_000) for n in range(60)]
+    dropped = [key for (key,) in rows_of(select_by_quality(docs, labels(spark, marks)).where("NOT selected"), "doc_id")]
+    assert min(dropped) >= 1_000 and len(dropped) > 0.8 * len(junk)
+
+
 @pytest.mark.parametrize("k, selected", [(0, 0), (1, 3), (3, 3), (9, 3)])
 def test_repeated_rows_share_their_fate(spark, k, selected):
     sampled = importance_resample(documents(spark, [(1, "a")] * 3), documents(spark, []), k)
