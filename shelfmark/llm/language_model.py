@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from shelfmark.llm.arrays import mix, row_sums
 from shelfmark.llm.batches import Compute, binary_array, list_array, summarize_texts, text_bytes, with_computed
 from shelfmark.llm.maxent import FEATURES, Events, MaxEnt
+from shelfmark.llm.model_files import read_model, write_model
 from shelfmark.llm.words import Words
+from shelfmark.locations import Location
 from shelfmark.operators.skew import salted_join
 from shelfmark.scratch import materialize
 
@@ -69,6 +71,21 @@ class LanguageModel:
     train_tokens: int
     distinct_tokens: int
 
+    @classmethod
+    def load(cls, folder: Location) -> LanguageModel:
+        """The model that `save` wrote."""
+        facts, arrays = read_model(folder)
+        share = folder.spark.sparkContext.broadcast
+        head, tail = share((arrays["tokens"], arrays["counts"])), folder.spark.read.parquet((folder / "tail").uri)
+        return cls(ModelShape(**facts.pop("shape")), head, tail, arrays["slot_mass"], share(arrays["weights"]), **facts)
+
+    def save(self, folder: Location) -> None:
+        """Keep the model in a new or empty folder, so that later applications can score with it."""
+        tokens, counts = self.head.value
+        totals = {"train_tokens": self.train_tokens, "distinct_tokens": self.distinct_tokens}
+        arrays = {"tokens": tokens, "counts": counts, "slot_mass": self.slot_mass, "weights": self.weights.value}
+        write_model(folder, totals | {"shape": asdict(self.shape)}, arrays, tail=self.tail)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each row of ``docs``, repeated ones and those without an id included.
 

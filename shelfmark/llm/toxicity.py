@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark import Broadcast
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.batches import Compute, text_bytes, with_computed
+from shelfmark.llm.model_files import read_model, write_model
 from shelfmark.llm.text_cnn import NetworkShape, TextCNN
+from shelfmark.locations import Location
 from shelfmark.operators.lookups import Lookup
 from shelfmark.scratch import materialize
 
@@ -27,6 +29,17 @@ class ToxicityModel:
     shape: NetworkShape
     parameters: Broadcast
 
+    @classmethod
+    def load(cls, folder: Location) -> ToxicityModel:
+        """The model that `save` wrote."""
+        sizes, parameters = read_model(folder)
+        shape = NetworkShape(widths=tuple(sizes.pop("widths")), **sizes)
+        return cls(shape, folder.spark.sparkContext.broadcast(parameters))
+
+    def save(self, folder: Location) -> None:
+        """Keep the model in a new or empty folder, so that later applications can score with it."""
+        write_model(folder, asdict(self.shape), self.parameters.value)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add to every row a ``score`` from 0 to 1, from its whole ``text`` alone. Null is scored as empty."""
         shape, parameters = self.shape, self.parameters
