@@ -14,8 +14,11 @@ from shelfmark.llm.decontamination import decontaminate
 from shelfmark.llm.importance import select_by_quality
 from shelfmark.llm.jaccard_join import drop_near_duplicates
 from shelfmark.llm.line_dedup import drop_site_boilerplate
-from shelfmark.llm.queries import packing_layout, read_table
-from shelfmark.scratch import materialize
+from shelfmark.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
+from shelfmark.llm.queries import END_ID, SEQUENCE_TOKENS, default_tokenizer, packing_layout, read_table
+from shelfmark.locations import Location
+from shelfmark.scratch import materialize, scratch_scope
+from shelfmark.sources.tables import SnapshotTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,6 +76,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def prepare_corpus(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Make the training sequences themselves: each ``sequence_id`` with its padded ``ids`` and its pieces' ``lengths``.
+
+    They are kept as a table under ``output_dir``, beside the documents that each earlier stage left.
+    A stage whose table is there is not run again, so an interrupted job resumes where it stopped;
+    other input needs another folder. A stage's scratch space is freed as soon as its table is complete.
+    """
+    rows = read_table(spark, sf_dir, "documents")
+    for name, stage in [*STAGES[:-1], ("sequences", _padded_sequences)]:
+        table = SnapshotTable(Location(spark, output_dir) / name)
+        if not table.exists():
+            with scratch_scope(spark):
+                table.replace(stage(spark, rows, sf_dir))
+        rows = table.read()
+    return rows
+
+
+def _padded_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    pieces = cut_into_pieces(docs, default_tokenizer(), SEQUENCE_TOKENS, END_ID)
+    return assemble_sequences(place_pieces(pieces, SEQUENCE_TOKENS), SEQUENCE_TOKENS, END_ID)
+
+
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator reads, beside the whole ``row``, where those that it adds cannot replace any."""
     return docs.select(F.struct("*").alias("row"), *needed)

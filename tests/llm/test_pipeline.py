@@ -1,7 +1,9 @@
 """The whole pipeline, on made-up documents that each give one stage something to do."""
 
+from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -48,5 +50,25 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, data_dir):
     assert dict(rows_of(packed)) == {key: len(ids_of(text)) for key, text in final.items()}
 
 
+def test_an_interrupted_preparation_resumes_and_stores_the_ids_of_what_was_kept(spark, data_dir, folder, monkeypatch):
+    def broken(*_):
+        raise ConnectionError("The cluster is gone.")
+
+    text, stages = prose(Random(15), 50), corpus_pipeline.STAGES
+    rows = [{"doc_id": key, "text": value} for key, value in enumerate([text, text, ITEM])]
+    pq.write_table(arrow_table(rows, DOCUMENT), Path(data_dir) / "documents.parquet")
+    failing = [(name, broken) for name, _ in stages]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.prepare_corpus(spark, data_dir, folder.uri)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    (sequence,) = corpus_pipeline.prepare_corpus(spark, data_dir, folder.uri).collect()
+
+    ids = ids_of(text)
+    assert sequence.lengths == [len(ids)]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == ids + [0] * (1_024 - len(ids))
+
+
 def test_no_documents_give_no_sequences(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
