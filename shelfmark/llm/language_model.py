@@ -1,17 +1,21 @@
 """Training a maximum-entropy language model on a corpus, and scoring texts with it.
 
 Tokens are the words between white space, with A to Z lower-cased, and one end token per text.
-A token's probability is ``P(class | history) * P(slot | class, history) * P(token | slot)``. The
-first two factors are those of `shelfmark.llm.maxent`. The most frequent tokens have slots of their
-own. The others share slots by spelling and divide them by their counts, so the vocabulary has no
-limit: its head is broadcast, and its tail stays a table and is joined.
+A token's probability is ``P(class | history) * P(slot | class, history) * P(token | slot, history)``,
+all by the softmaxes of `shelfmark.llm.maxent`. The most frequent tokens have slots of their own. The
+others are dealt to slots by spelling, and further softmaxes divide those until each token is alone.
+
+The vocabulary has no limit. Its head is broadcast. The way to any other token ends, while the texts
+are read, at the rest of its slot; it goes on after a join with the tail, which stays a table.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,10 +26,12 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import mix, row_sums
 from shelfmark.llm.batches import Compute, binary_array, list_array, summarize_texts, text_bytes, with_computed
-from shelfmark.llm.maxent import FEATURES, Events, MaxEnt
+from shelfmark.llm.maxent import FEATURES, Events, MaxEnt, histories_of
 from shelfmark.llm.model_files import read_model, write_model
+from shelfmark.llm.word_trees import RangeTree, SlotTree, divide_slots
 from shelfmark.llm.words import Words
 from shelfmark.locations import Location
+from shelfmark.operators.ordering import scan_in_order
 from shelfmark.operators.skew import salted_join
 from shelfmark.scratch import materialize
 
@@ -35,18 +41,23 @@ _SMOOTHING = 0.5
 _PENDING_COUNTS = 1_000_000
 _PARTITIONS_PER_TRAINER = 4
 _BLOCK_WEIGHTS = 1 << 12
+_BLOCKS_PER_BATCH = 256
+_LEAST_ROW_BITS = 15
+
+_HISTORY = ("last", "second_last", "third_last", "last_slot")
+_RARE = ("token", "slot", *_HISTORY)
+_RARE_SCHEMA = ", ".join(f"{name} bigint" for name in _RARE)
+_CHANGES_SCHEMA = "block bigint, seen bigint, change binary"
 
 
 @dataclass(frozen=True)
 class ModelShape:
-    """The sizes of what every task holds. None of them grows with the corpus."""
+    """The bounds on what every task holds. They decide where a token is handled, never whether it is."""
 
-    # The number of classes, and of slots in each.
+    # The number of answers of a softmax: of classes, of slots in each, and of parts of a divided slot.
     width: int = 32
-    # Each kind of feature is hashed into two to the power of this many rows of weights.
-    row_bits: int = 15
-    # So many tokens stand for themselves in a history; rarer ones stand there for their slot.
-    history_tokens: int = 1024
+    # Each kind of feature is hashed into a weight per training token, in up to two to the power of this many rows.
+    row_bits: int = 17
     # At most so many tokens are broadcast with their counts.
     head_tokens: int = 1 << 19
 
@@ -58,16 +69,41 @@ class ModelShape:
     def own_slots(self) -> int:
         return self.slots // 2
 
+    def new_weights(self, tokens: int) -> np.ndarray:
+        """Weights for so many training tokens. They are kept and sent in half precision, and used in single."""
+        wanted = max((tokens // self.width).bit_length(), _LEAST_ROW_BITS) if tokens else 0
+        return np.zeros((FEATURES, 1 << min(wanted, self.row_bits), self.width), np.float16)
+
+
+class Head(NamedTuple):
+    """The frequent tokens and their counts, most frequent first, and the trees of all tokens."""
+
+    tokens: np.ndarray
+    counts: np.ndarray
+    # The leaf of each of the tokens, followed by that of the rest of each slot.
+    leaves: np.ndarray
+    slot_mass: np.ndarray
+    divided: np.ndarray
+    # Three rows: a slot, a count, and the number of tokens of the tail that have both. Count 0 is "never seen".
+    bands: np.ndarray
+
+    def tree(self, shape: ModelShape) -> SlotTree:
+        return SlotTree(shape.width, self.slot_mass, self.divided)
+
+    def tail_tree(self, shape: ModelShape) -> RangeTree:
+        slots, counts, sizes = self.bands
+        return RangeTree(shape.width, slots, sizes, counts + _SMOOTHING)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Made by `train_language_model`. ``head`` holds the frequent tokens and their counts, most frequent first."""
+    """Made by `train_language_model`. ``head`` holds a `Head`; ``tail`` gives every other token a place in its slot."""
 
     shape: ModelShape
     head: Broadcast
     tail: DataFrame
-    slot_mass: np.ndarray
     weights: Broadcast
+    tail_weights: Broadcast
     train_tokens: int
     distinct_tokens: int
 
@@ -75,15 +111,18 @@ class LanguageModel:
     def load(cls, folder: Location) -> LanguageModel:
         """The model that `save` wrote."""
         facts, arrays = read_model(folder)
+        if "tail_weights" not in arrays:
+            raise ValueError(f"The model at {folder} has no weights for its rare tokens and must be trained again.")
         share = folder.spark.sparkContext.broadcast
-        head, tail = share((arrays["tokens"], arrays["counts"])), folder.spark.read.parquet((folder / "tail").uri)
-        return cls(ModelShape(**facts.pop("shape")), head, tail, arrays["slot_mass"], share(arrays["weights"]), **facts)
+        head = share(Head(*(arrays[name] for name in Head._fields)))
+        tail = folder.spark.read.parquet((folder / "tail").uri)
+        weights = share(arrays["weights"]), share(arrays["tail_weights"])
+        return cls(ModelShape(**facts.pop("shape")), head, tail, *weights, **facts)
 
     def save(self, folder: Location) -> None:
         """Keep the model in a new or empty folder, so that later applications can score with it."""
-        tokens, counts = self.head.value
         totals = {"train_tokens": self.train_tokens, "distinct_tokens": self.distinct_tokens}
-        arrays = {"tokens": tokens, "counts": counts, "slot_mass": self.slot_mass, "weights": self.weights.value}
+        arrays = self.head.value._asdict() | {"weights": self.weights.value, "tail_weights": self.tail_weights.value}
         write_model(folder, totals | {"shape": asdict(self.shape)}, arrays, tail=self.tail)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -93,43 +132,53 @@ class LanguageModel:
         ``score`` (the log10 probability of the whole text) and ``base_score`` (the same under a
         smoothed unigram model). A null or empty text is just the end token. Other columns are ignored.
         """
-        shape, head, slot_mass, weights = self.shape, self.head, self.slot_mass, self.weights
+        shape, head, weights, tail_weights = self.shape, self.head, self.weights, self.tail_weights
 
         def start() -> Compute:
-            tokens_by_rank, counts = head.value
-            ranking, model = pd.Index(tokens_by_rank), MaxEnt(weights.value, slot_mass)
+            ranking = pd.Index(head.value.tokens)
+            model = MaxEnt(weights.value.astype(np.float32), head.value.tree(shape))
             # Rank -1, a token outside the head, takes the last entry.
-            gains = np.append(np.log10(1 + counts / _SMOOTHING), 0)
+            gains = np.append(np.log10(1 + head.value.counts / _SMOOTHING), 0)
 
             def compute(texts: list[bytes]) -> tuple:
-                tokens, ranks, events, bounds = _read_events(texts, ranking, shape)
-                unseen = model.log_probabilities(events) / math.log(10) + np.log10(_SMOOTHING / slot_mass)[events.slots]
-                rare = np.flatnonzero(ranks < 0)
-                rare_tokens = list_array(tokens[rare], np.searchsorted(rare, bounds))
-                return np.diff(bounds), row_sums(unseen, bounds), row_sums(gains[ranks], bounds), rare_tokens
+                read = _Tokens.read(texts, ranking, shape)
+                chances = row_sums(model.log_probabilities(read.events(head.value)), read.bounds)
+                rare_bounds = np.searchsorted(np.flatnonzero(read.ranks < 0), read.bounds)
+                rare = list_array(pa.StructArray.from_arrays(read.rare(), _RARE), rare_bounds)
+                return np.diff(read.bounds), chances, row_sums(gains[read.ranks], read.bounds), rare
 
             return compute
 
-        # Both models score a token as if it were unseen, plus a gain that depends only on its count.
-        schema = "n_tokens bigint, unseen double, gain double, rare array<bigint>"
+        def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tree = head.value.tail_tree(shape)
+            model = MaxEnt(tail_weights.value.astype(np.float32), tree)
+            for batch in batches:
+                chances = model.log_probabilities(_tail_events(batch, tree))
+                yield pa.record_batch({"row": batch["row"], "count": batch["count"], "log_chance": chances})
+
+        # The unigram model scores a token as if it were unseen, plus a gain that depends only on its count.
+        schema = f"n_tokens bigint, log_chance double, gain double, rare array<struct<{_RARE_SCHEMA}>>"
         scanned = with_computed(docs.select("doc_id", "text"), [text_bytes()], schema, start)
         scanned = materialize(scanned.drop("text").withColumn("row", F.monotonically_increasing_id()))
-        rare = scanned.select("row", F.explode("rare").alias("token"))
         found = (
-            salted_join(rare, self.tail, ["token"], spread_by=["row"])
+            salted_join(scanned.select("row", F.inline("rare")), self.tail, ["token"], spread_by=["row"], how="left")
+            .mapInArrow(score_rare, "row bigint, count bigint, log_chance double")
             .groupBy("row")
-            .agg(F.count("*").alias("found"), F.sum(F.log10(1 + F.col("count") / _SMOOTHING)).alias("rare_gain"))
+            .agg(
+                F.count_if(F.isnull("count")).alias("unseen"),
+                F.sum(F.log10(1 + F.col("count") / _SMOOTHING)).alias("rare_gain"),
+                F.sum("log_chance").alias("rare_log_chance"),
+            )
         )
-        gain = F.expr("gain + coalesce(rare_gain, 0)")
         unseen_unigram = math.log10(_SMOOTHING / (self.train_tokens + _SMOOTHING * (self.distinct_tokens + 1)))
-        sums = scanned.withColumn("in_head", F.expr("n_tokens - size(rare)")).drop("rare")
-        return sums.join(found, "row", "left").select(
+        sums = scanned.drop("rare").join(found, "row", "left")
+        return sums.select(
             "doc_id",
             "n_tokens",
-            F.expr("in_head + coalesce(found, 0) AS n_known"),
+            F.expr("n_tokens - coalesce(unseen, 0) AS n_known"),
             F.lit(self.train_tokens).cast("bigint").alias("train_tokens"),
-            (F.col("n_tokens") * unseen_unigram + gain).alias("base_score"),
-            (F.col("unseen") + gain).alias("score"),
+            (F.col("n_tokens") * unseen_unigram + F.expr("gain + coalesce(rare_gain, 0)")).alias("base_score"),
+            (F.expr("log_chance + coalesce(rare_log_chance, 0)") / math.log(10)).alias("score"),
         )
 
 
@@ -143,31 +192,46 @@ def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape(), step
     context = docs.sparkSession.sparkContext
     vocabulary = materialize(_count_tokens(docs, shape))
     least = _least_head_count(vocabulary, shape.head_tokens)
-    frequent = vocabulary.where(F.col("count") >= least).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    tokens, slots, counts = (frequent[name].to_numpy() for name in ("token", "slot", "count"))
-
-    by_slot = vocabulary.groupBy("slot").agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).collect()
-    slot_mass = np.full(shape.slots, _SMOOTHING)
-    for row in by_slot:
-        slot_mass[row.slot] += row.tokens + _SMOOTHING * row.distinct
-    own_mass = counts[: shape.own_slots] + _SMOOTHING
-    np.subtract.at(slot_mass, slots[: shape.own_slots], own_mass)
-    slot_mass[: len(own_mass)] = own_mass
-
-    head = context.broadcast((tokens, counts))
-    weights = np.zeros((FEATURES, 1 << shape.row_bits, shape.width), np.float32)
+    frequent, tail = vocabulary.where(F.col("count") >= least), vocabulary.where(F.col("count") < least)
+    known = _build_head(frequent, tail, shape)
+    _, band_counts, band_sizes = known.bands
+    in_tail = int(band_counts @ band_sizes)
+    total, distinct = int(known.counts.sum()) + in_tail, len(known.tokens) + int(band_sizes[band_counts > 0].sum())
+
+    # Places follow a hash of the token: a join sorts by token, and must not hand them to a trainer in order.
+    numbered = scan_in_order(tail.withColumn("hash", F.xxhash64("token")), ["slot"], ["count", "hash", "token"])
+    tail = materialize(numbered.selectExpr("token", "count", "position + 1 AS place"))
+
+    head, weights, tail_weights = context.broadcast(known), shape.new_weights(total), shape.new_weights(in_tail)
     trainers = max(context.defaultParallelism, docs.select("text").rdd.getNumPartitions() // _PARTITIONS_PER_TRAINER)
     for step in range(steps):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), steps) == step).coalesce(trainers)
         shared = context.broadcast(weights)
-        for block, change in _mean_changes(share, shape, head, slot_mass, shared).collect():
-            weights.ravel()[block * _BLOCK_WEIGHTS :][:_BLOCK_WEIGHTS] += np.frombuffer(change, np.float16)
+        _add_mean(weights, summarize_texts(share, _CHANGES_SCHEMA, partial(_train_head, shape, head, shared)))
         shared.destroy()
-
-    tail = vocabulary.where(F.col("count") < least).select("token", "count")
-    total, distinct = sum(row.tokens for row in by_slot), sum(row.distinct for row in by_slot)
-    return LanguageModel(shape, head, tail, slot_mass, context.broadcast(weights), total, distinct)
+    if in_tail:
+        rare = summarize_texts(docs, _RARE_SCHEMA, partial(_find_rare, shape, head))
+        # The join needs no salt, because these very texts hold each token of the tail less often than any of the head.
+        placed = rare.join(tail, "token").select("slot", "place", *_HISTORY).coalesce(trainers)
+        _add_mean(tail_weights, placed.mapInArrow(partial(_train_tail, shape, head, in_tail), _CHANGES_SCHEMA))
+    return LanguageModel(shape, head, tail, *map(context.broadcast, (weights, tail_weights)), total, distinct)
+
+
+def _build_head(frequent: DataFrame, tail: DataFrame, shape: ModelShape) -> Head:
+    ranked = frequent.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    tokens, slots, counts = (ranked[name].to_numpy() for name in ("token", "slot", "count"))
+    ranks, every_slot = np.arange(len(tokens)), np.arange(shape.slots)
+    slots = np.where(ranks < shape.own_slots, ranks, slots)
+
+    seen = np.stack([column.to_numpy() for column in tail.groupBy("slot", "count").agg(F.count("*")).toArrow().columns])
+    bands = np.hstack([seen, [every_slot, np.zeros_like(every_slot), np.ones_like(every_slot)]])
+    bands = bands[:, np.lexsort((bands[1], bands[0]))]
+    rests = np.bincount(bands[0], bands[2] * (bands[1] + _SMOOTHING))
+    # A slot that one token owns has no rest.
+    owned, others = np.split(every_slot, [min(len(tokens), shape.own_slots)])
+    masses = np.append(counts + _SMOOTHING, rests[others])
+    leaves, slot_mass, divided = divide_slots(shape.width, np.append(slots, others), masses)
+    return Head(tokens, counts, np.insert(leaves, len(tokens), owned), slot_mass, divided, bands)
 
 
 def _read_tokens(texts: list[bytes], shape: ModelShape) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,14 +243,34 @@ def _read_tokens(texts: list[bytes], shape: ModelShape) -> tuple[np.ndarray, np.
     return tokens.view(np.int64), shared.view(np.int64) + shape.own_slots, bounds
 
 
-def _read_events(
-    texts: list[bytes], ranking: pd.Index, shape: ModelShape
-) -> tuple[np.ndarray, np.ndarray, Events, np.ndarray]:
-    tokens, shared_slots, bounds = _read_tokens(texts, shape)
-    ranks = ranking.get_indexer(tokens)
-    slots = np.where((ranks >= 0) & (ranks < shape.own_slots), ranks, shared_slots)
-    symbols = np.where((ranks >= 0) & (ranks < shape.history_tokens), ranks + shape.slots, slots)
-    return tokens, ranks, Events.of(slots, symbols, bounds), bounds
+class _Tokens(NamedTuple):
+    """The tokens of some texts. Those outside the head have the rank -1."""
+
+    hashes: np.ndarray
+    ranks: np.ndarray
+    slots: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def read(cls, texts: list[bytes], ranking: pd.Index, shape: ModelShape) -> _Tokens:
+        hashes, shared_slots, bounds = _read_tokens(texts, shape)
+        ranks = ranking.get_indexer(hashes)
+        return cls(hashes, ranks, np.where((ranks >= 0) & (ranks < shape.own_slots), ranks, shared_slots), bounds)
+
+    def events(self, head: Head) -> Events:
+        leaves = head.leaves[np.where(self.ranks >= 0, self.ranks, len(head.tokens) + self.slots)]
+        return replace(Events.of(self.slots, self.hashes, self.bounds), leaves=leaves)
+
+    def rare(self) -> list[np.ndarray]:
+        """The columns `_RARE` of the tokens outside the head."""
+        rare, histories = np.flatnonzero(self.ranks < 0), histories_of(self.slots, self.hashes, self.bounds)
+        return [column[rare] for column in (self.hashes, self.slots, *histories)]
+
+
+def _tail_events(batch: pa.RecordBatch, tree: RangeTree) -> Events:
+    """A token that has no place in the tail takes place 0, "never seen"."""
+    leaves = tree.first_leaves[batch["slot"].to_numpy()] + batch["place"].fill_null(0).to_numpy()
+    return Events.after(np.stack([batch[name].to_numpy() for name in _HISTORY]), leaves)
 
 
 def _count_tokens(docs: DataFrame, shape: ModelShape) -> DataFrame:
@@ -207,8 +291,8 @@ def _count_tokens(docs: DataFrame, shape: ModelShape) -> DataFrame:
         if pending:
             yield added_up(*np.hstack(pending))
 
-    partial = summarize_texts(docs, "token bigint, slot bigint, count bigint", count)
-    return partial.groupBy("token").agg(F.min("slot").alias("slot"), F.sum("count").alias("count"))
+    by_task = summarize_texts(docs, "token bigint, slot bigint, count bigint", count)
+    return by_task.groupBy("token").agg(F.min("slot").alias("slot"), F.sum("count").alias("count"))
 
 
 def _least_head_count(vocabulary: DataFrame, head_tokens: int) -> float:
@@ -223,22 +307,45 @@ def _least_head_count(vocabulary: DataFrame, head_tokens: int) -> float:
     return least
 
 
-def _mean_changes(
-    docs: DataFrame, shape: ModelShape, head: Broadcast, slot_mass: np.ndarray, weights: Broadcast
-) -> DataFrame:
-    """Train in every task, and average each ``block`` of the ``change`` by the tokens that the tasks saw."""
+def _find_rare(shape: ModelShape, head: Broadcast, slices: Iterator[list[bytes]]) -> Iterator[list[np.ndarray]]:
+    ranking = pd.Index(head.value.tokens)
+    return (_Tokens.read(texts, ranking, shape).rare() for texts in slices)
 
-    def train(slices: Iterator[list[bytes]]) -> Iterator[tuple]:
-        ranking, trained, seen = pd.Index(head.value[0]), weights.value.copy(), 0
-        model = MaxEnt(trained, slot_mass)
-        for texts in slices:
-            tokens, _, events, _ = _read_events(texts, ranking, shape)
-            model.learn(events)
-            seen += len(tokens)
-        if seen:
-            change = (trained - weights.value).astype(np.float16).ravel()
-            blocks = binary_array(change, np.append(np.arange(0, change.size, _BLOCK_WEIGHTS), change.size))
-            yield np.arange(len(blocks)), np.full(len(blocks), seen), blocks
+
+def _train_head(
+    shape: ModelShape, head: Broadcast, weights: Broadcast, slices: Iterator[list[bytes]]
+) -> Iterator[list]:
+    ranking = pd.Index(head.value.tokens)
+    events = (_Tokens.read(texts, ranking, shape).events(head.value) for texts in slices)
+    return _changes(weights.value, head.value.tree(shape), events)
+
+
+def _train_tail(
+    shape: ModelShape, head: Broadcast, tokens: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tree = head.value.tail_tree(shape)
+    for columns in _changes(shape.new_weights(tokens), tree, (_tail_events(batch, tree) for batch in batches)):
+        yield pa.record_batch(columns, names=["block", "seen", "change"])
+
+
+def _changes(weights: np.ndarray, tree: SlotTree | RangeTree, batches: Iterator[Events]) -> Iterator[list]:
+    """Train a copy of the weights, and yield its ``change`` by ``block``, with the number of tokens ``seen``."""
+    trained, seen = weights.astype(np.float32), 0
+    model = MaxEnt(trained, tree)
+    for events in batches:
+        model.learn(events)
+        seen += len(events.leaves)
+    if not seen:
+        return
+    trained -= weights
+    for first in range(0, trained.size, _BLOCKS_PER_BATCH * _BLOCK_WEIGHTS):
+        change = trained.ravel()[first:][: _BLOCKS_PER_BATCH * _BLOCK_WEIGHTS].astype(np.float16)
+        blocks = binary_array(change, np.append(np.arange(0, change.size, _BLOCK_WEIGHTS), change.size))
+        yield [first // _BLOCK_WEIGHTS + np.arange(len(blocks)), np.full(len(blocks), seen), blocks]
+
+
+def _add_mean(weights: np.ndarray, changes: DataFrame) -> None:
+    """Average each ``block`` of the ``change`` by the tokens that the tasks saw, and add it to the weights."""
 
     def average(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, tokens = 0.0, 0
@@ -248,5 +355,8 @@ def _mean_changes(
                 tokens += seen
         yield pa.record_batch({"block": [key[0].as_py()], "change": [(total / tokens).astype(np.float16).tobytes()]})
 
-    changes = summarize_texts(docs, "block bigint, seen bigint, change binary", train)
-    return changes.groupBy("block").applyInArrow(average, "block bigint, change binary")
+    means = changes.groupBy("block").applyInArrow(average, "block bigint, change binary").rdd
+    for block, change in means.collect():
+        weights.ravel()[block * _BLOCK_WEIGHTS :][:_BLOCK_WEIGHTS] += np.frombuffer(change, np.float16)
+    # Otherwise every task's copy of the weights stays on disk until the JVM happens to collect its garbage.
+    means.cleanShuffleDependencies(blocking=True)

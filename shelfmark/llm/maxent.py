@@ -1,8 +1,8 @@
 """The arithmetic of a hashed maximum-entropy language model (Goodman, ICASSP 2001; Mikolov et al., ASRU 2011).
 
-Every token has one of ``width * width`` slots. The model picks one of ``width`` classes and then
-a slot within it, each by a softmax. A feature of the history is hashed to a row of ``width``
-weights, so a token touches only a few rows however large the vocabulary is.
+The model reaches a token by a few softmaxes of ``width`` answers each, along a tree of
+`shelfmark.llm.word_trees`. For each softmax, a feature of the history is hashed to a row of
+``width`` weights, so a token touches only a few rows however large the vocabulary is.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 
 from shelfmark.llm.arrays import mix, ranges
+from shelfmark.llm.word_trees import Choices, RangeTree, SlotTree
 
-# A bigram, two skip bigrams and a trigram. Each is hashed into a region of the weights of its own.
-FEATURES = 4
+# A bigram, two skip bigrams and a trigram of whole tokens, and the slot of the last token, which
+# still tells something after a token never seen. Each is hashed into a region of the weights of its own.
+FEATURES = 5
 
 _BATCH_TOKENS = 2048
 _LEARNING_RATE = 1.0
@@ -25,74 +27,88 @@ _PRIOR_UPDATES = 30
 _LARGEST_STEP = 3.0
 
 
+def histories_of(slots: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Four rows: the three tokens before each one, latest first, and the latest's slot. None is of the text before."""
+    position = ranges(0, np.diff(bounds))
+
+    def back(values: np.ndarray, distance: int) -> np.ndarray:
+        return np.where(position >= distance, np.roll(values, distance) + 1, 0)
+
+    return np.stack([back(tokens, 1), back(tokens, 2), back(tokens, 3), back(slots, 1)])
+
+
 @dataclass(frozen=True)
 class Events:
-    """Tokens to predict: the slot of each, and the hashes of the features of its history."""
+    """Tokens to predict: the leaf of each, and the hashes of the features of its history."""
 
-    slots: np.ndarray
+    leaves: np.ndarray
     features: np.ndarray
 
     @classmethod
-    def of(cls, slots: np.ndarray, symbols: np.ndarray, bounds: np.ndarray) -> Events:
-        """``symbols`` stand for the tokens in a history, which never reaches into the text before."""
-        position = ranges(0, np.diff(bounds))
+    def of(cls, slots: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> Events:
+        """The slots of the tokens of some texts, each after the tokens before it."""
+        return cls.after(histories_of(slots, tokens, bounds), slots)
 
-        def back(values: np.ndarray, distance: int) -> np.ndarray:
-            return np.where(position >= distance, np.roll(values, distance) + 1, 0)
-
-        trigram = back(slots, 1) << 32 | back(slots, 2)
-        features = np.stack([back(symbols, 1), back(symbols, 2), back(symbols, 3), trigram])
-        return cls(slots, (mix(features) >> 2).view(np.int64))
+    @classmethod
+    def after(cls, histories: np.ndarray, leaves: np.ndarray) -> Events:
+        hashes = mix(histories)
+        return cls(leaves, np.vstack([hashes, mix(mix(hashes[0]) + hashes[1])]).view(np.int64))
 
 
 class MaxEnt:
-    """``weights`` has the shape (`FEATURES`, rows, width). While they are 0, a slot is as likely as its mass says."""
+    """``weights`` has the shape (`FEATURES`, rows, width). While they are 0, a leaf is as likely as its mass says.
 
-    def __init__(self, weights: np.ndarray, slot_mass: np.ndarray):
+    An array in place of the ``tree`` holds the masses of ``width * width`` undivided slots.
+    """
+
+    def __init__(self, weights: np.ndarray, tree: SlotTree | RangeTree | np.ndarray):
         _, self._region, self._width = weights.shape
         # An unpickled array has its own copy of the type, with which `numpy.add.at` is ten times slower.
         self._weights = weights.view(np.float32).reshape(-1, self._width)
         self._updates = np.full(len(self._weights), _PRIOR_UPDATES, np.float32)
-        within = slot_mass.reshape(self._width, self._width)
-        # Softmax 0 picks the class, and softmax 1 + c picks the slot within class c.
-        shares = np.vstack([within.sum(axis=1), within])
-        self._log_prior = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+        self._tree = SlotTree(self._width, tree) if isinstance(tree, np.ndarray) else tree
 
     def log_probabilities(self, events: Events) -> np.ndarray:
-        """The natural logarithm of the probability of each token's slot."""
-        total = np.zeros(len(events.slots))
-        for batch, rows, softmax, outcomes in self._choices(events):
-            odds, sums = self._odds(rows, softmax)
-            total[batch] += np.log(odds[np.arange(len(odds)), outcomes] / sums)
+        """The natural logarithm of the probability of each token's leaf."""
+        total = np.zeros(len(events.leaves))
+        for batch, rows, choices in self._choices(events):
+            odds, sums = self._odds(rows, choices.prior)
+            total[batch] = np.bincount(choices.owners, np.log(odds[np.arange(len(odds)), choices.outcomes] / sums))
         return total
 
     def learn(self, events: Events) -> None:
         """Follow the gradient of the log likelihood, in steps that shrink with each row's number of updates."""
-        columns = np.arange(self._width)
-        for _, rows, softmax, outcomes in self._choices(events):
-            gradient, sums = self._odds(rows, softmax)
+        # Adding two weights at a time, as one complex number, halves the cells to scatter to.
+        cell = np.float32 if self._width % 2 else np.complex64
+        weights = self._weights.view(cell)
+        columns = np.arange(weights.shape[1])
+        for _, rows, choices in self._choices(events):
+            gradient, sums = self._odds(rows, choices.prior)
             gradient /= -sums[:, None]
-            gradient[np.arange(len(gradient)), outcomes] += 1
-            before = self._updates[rows]
+            gradient[np.arange(len(gradient)), choices.outcomes] += 1
+            before = self._updates.take(rows)
             np.add.at(self._updates, rows.ravel(), np.float32(1))
-            after = self._updates[rows]
+            after = self._updates.take(rows)
             rates = np.minimum(_LEARNING_RATE / np.sqrt(after), _LARGEST_STEP / np.maximum(after - before, 1))
             for touched, rate in zip(rows, rates, strict=True):
-                cells = (touched * self._width)[:, None] + columns
-                np.add.at(self._weights.ravel(), cells.ravel(), (gradient * rate[:, None]).ravel())
+                cells = (touched * len(columns))[:, None] + columns
+                np.add.at(weights.ravel(), cells.ravel(), (gradient * rate[:, None]).view(cell).ravel())
 
-    def _choices(self, events: Events) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each batch and each of the two factors: the weight rows, the softmax asked, and the right answer."""
+    def _choices(self, events: Events) -> Iterator[tuple[slice, np.ndarray, Choices]]:
+        """For each batch, all choices on the ways to its leaves, and their weight rows."""
         regions = np.arange(FEATURES)[:, None] * self._region
-        for first in range(0, len(events.slots), _BATCH_TOKENS):
+        for first in range(0, len(events.leaves), _BATCH_TOKENS):
             batch = slice(first, first + _BATCH_TOKENS)
-            classes, members = np.divmod(events.slots[batch], self._width)
-            for softmax, outcomes in ((np.zeros_like(classes), classes), (classes + 1, members)):
-                yield batch, ((events.features[:, batch] + softmax) & (self._region - 1)) + regions, softmax, outcomes
-
-    def _odds(self, rows: np.ndarray, softmax: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = self._log_prior.take(softmax, axis=0)
-        for touched in rows:
+            choices = Choices(*map(np.concatenate, zip(*self._tree.choices(events.leaves[batch]), strict=True)))
+            # Each softmax has its own multiplier, so features that share a row in one are apart in the others.
+            hashes = (events.features[:, batch].view(np.uint64) | 1).take(choices.owners, axis=1)
+            hashes *= mix(choices.softmax + 1) | 1
+            yield batch, ((hashes >> 32) * np.uint64(self._region) >> 32).view(np.int64) + regions, choices
+
+    def _odds(self, rows: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        logits = self._weights.take(rows[0], axis=0)
+        for touched in rows[1:]:
             logits += self._weights.take(touched, axis=0)
-        odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
+        odds = np.exp(logits.clip(-30, 30, out=logits), out=logits)
+        odds *= prior
         return odds, odds @ np.ones(self._width, np.float32)

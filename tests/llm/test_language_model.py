@@ -15,7 +15,7 @@ from shelfmark.llm.maxent import FEATURES, Events, MaxEnt
 from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, sample_table, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of
 
-SMALL = ModelShape(width=4, row_bits=10, history_tokens=16, head_tokens=30)
+SMALL = ModelShape(width=4, row_bits=10, head_tokens=30)
 
 
 def test_the_slots_of_any_history_have_probabilities_that_add_up_to_one():
@@ -61,6 +61,45 @@ def test_word_order_counts_and_no_probability_is_invented(spark):
     assert 0.5 < 10 ** scores[0] < sum(10**score for score in scores) <= 1
 
 
+def scores_after(spark, seen: list[str], texts: list[str], shape: ModelShape) -> list[float]:
+    model = train_language_model(documents(spark, enumerate(seen)), shape)
+    return [score for _, score in sorted(rows_of(model.score(documents(spark, enumerate(texts))), "doc_id", "score"))]
+
+
+@pytest.mark.parametrize("head_tokens", [30, 1 << 19])
+def test_rare_words_of_like_spelling_are_told_apart_in_a_history_and_as_the_next_word(spark, head_tokens):
+    common = [" ".join(f"w{n}" for n in range(1500))] * 50
+    right = ["qqa yes", "qqb no", "qqc x y yes", "qqd x y no", "left zza", "right zzb"]
+    swapped = ["qqb yes", "qqa no", "qqd x y yes", "qqc x y no", "left zzb", "right zza"]
+    scores = scores_after(spark, common + right * 20, right + swapped, ModelShape(head_tokens=head_tokens))
+    assert np.subtract(scores[:6], scores[6:]).min() > 0.1
+
+
+def test_the_trigram_is_of_whole_tokens():
+    tokens = np.array([5, 6, 0, 5 + (1 << 62), 6, 0, 5, 7, 0, 5 + (1 << 62), 7, 0])
+    features = Events.of(np.zeros_like(tokens), tokens, np.arange(0, 13, 3)).features[:, 2::3]
+    assert max(len(set(kind)) for kind in features) == 4
+
+
+def test_all_words_of_the_head_and_the_tail_have_own_leaves_whose_probabilities_add_up_to_one(spark):
+    random = Random(2)
+    texts = [" ".join(f"{random.choice('abcde')}{random.randrange(n)}" for _ in range(60)) for n in range(1, 80)]
+    model = train_language_model(documents(spark, enumerate(texts)), SMALL)
+    head, tail_tree = model.head.value, model.head.value.tail_tree(SMALL)
+
+    def chances(weights, tree, leaves: np.ndarray) -> np.ndarray:
+        events = Events.after(np.ones((4, len(leaves)), np.int64), leaves)
+        return np.exp(MaxEnt(weights.value.astype(np.float32), tree).log_probabilities(events))
+
+    leaves = np.delete(head.leaves, len(head.tokens) + np.arange(SMALL.own_slots))
+    assert len(set(leaves)) == len(leaves)
+    assert chances(model.weights, head.tree(SMALL), leaves).sum() == pytest.approx(1)
+    *firsts, end = tail_tree.first_leaves
+    places = sorted(place for size in np.diff(tail_tree.first_leaves) for place in range(1, size))
+    assert sorted(row.place for row in model.tail.collect()) == places and places[-1] > SMALL.width**2
+    assert np.add.reduceat(chances(model.tail_weights, tail_tree, np.arange(end)), firsts) == pytest.approx(1)
+
+
 def test_without_training_rows_nothing_is_known(spark):
     model = train_language_model(documents(spark, []), SMALL)
     assert model.score(documents(spark, [])).isEmpty()

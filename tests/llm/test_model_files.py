@@ -20,7 +20,7 @@ def docs(spark):
 
 
 def test_a_loaded_language_model_scores_as_the_trained_one(docs, folder):
-    model = train_language_model(docs, ModelShape(width=4, row_bits=8, history_tokens=8, head_tokens=20), steps=1)
+    model = train_language_model(docs, ModelShape(width=4, row_bits=8, head_tokens=20), steps=1)
     model.save(folder)
     loaded = LanguageModel.load(folder)
     assert loaded.shape == model.shape and not loaded.tail.isEmpty()
