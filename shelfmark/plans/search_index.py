@@ -94,7 +94,7 @@ class BookIndex:
 
     def search(self, questions: DataFrame, top_k: int = 5) -> DataFrame:
         """The books that match each question best, each with its best chunk."""
-        chunks = self._chunks.read().where("counts IS NOT NULL")
+        chunks = self._chunks.read_in_place().where("counts IS NOT NULL")
         counted = chunks.select(*_CHUNK_IDS, "passage_length", "counts")
         index = KeywordIndex(counted, Vocabulary.of(counted), _CHUNK_IDS)
         found = KeywordSearch(index, top_k, best_per=["book_id"]).search(questions)

@@ -6,11 +6,15 @@ from pathlib import Path
 import pytest
 
 from shelfmark.errors import MissingInputError
+from shelfmark.operators import skew
+from shelfmark.operators.keyword_index import Vocabulary
+from shelfmark.operators.lookups import BROADCAST_SETTING
 from shelfmark.plans.search_index import BookIndex, PassageIndex
 from shelfmark.queries import search, search_sql
+from shelfmark.sources.growing_table import KeyedTable
 from shelfmark.sources.inputs import read_input
 from tests.odd_tables import ODD_TABLES
-from tests.support import NOON, assert_same_rows, run_sql, write_tables
+from tests.support import NOON, assert_same_rows, frame, plan_of, rows_of, run_sql, write_tables
 
 
 @pytest.mark.parametrize("job", [search.stored_index_search, search.dense_search_approx], ids=["hybrid", "approximate"])
@@ -56,3 +60,34 @@ def test_each_week_is_searched_as_the_texts_until_then_even_across_a_crash(spark
         until_then = write_tables(tmp_path / week, book_texts=known, test_questions=questions)
         expected = run_sql(search_sql.BEST_BOOKS, until_then)
         assert_same_rows(found.where(f"week_start = '{week}'").drop("week_start"), expected)
+
+
+@pytest.fixture(params=[{}, {BROADCAST_SETTING: "0"}], ids=["few revisions", "many revisions"])
+def as_if_large(spark, request):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"} | request.param
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_a_search_scans_the_stored_chunks_without_shuffling_them(spark, folder, as_if_large, monkeypatch):
+    index, scanned, vocabulary_of = BookIndex(folder), [], Vocabulary.of
+    for batch, texts in enumerate([{1: "tide", 2: "tide", 3: "dune", 4: "reef"}, {1: "palm", 2: None, 3: "tide"}]):
+        rows = ({"doc_id": 10 * batch + n, "book_id": n, "written_at": NOON, "doc_text": texts[n]} for n in texts)
+        index.apply(frame(spark, rows, "book_texts"), batch)
+    monkeypatch.setattr(Vocabulary, "of", lambda counted: scanned.append(counted) or vocabulary_of(counted))
+    found = index.search(frame(spark, [{"question_id": 1, "question": "tide"}], "test_questions"))
+    assert "Exchange hashpartitioning" not in plan_of(scanned[0])
+    assert rows_of(found, "book_id", "chunk_id") == [(3, "doc_13_chunk_0")]
+
+
+def test_reading_in_place_keeps_repeats_null_keys_and_keys_of_equal_hash(spark, folder, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "_KEY_HASHES", 1)
+    table = KeyedTable(folder, "key")
+    for write, version, keys in [(table.replace, 0, [1, 1, 2, 2, None]), (table.upsert, 1, [1, 3, None])]:
+        write(frame(spark, ({"key": key, "version": version} for key in keys), "version int, key bigint"))
+    current = table.read_in_place()
+    assert current.columns == table.read().columns
+    assert rows_of(current, "key", "version") == [(None, 0), (None, 1), (1, 1), (2, 0), (2, 0), (3, 1)]
