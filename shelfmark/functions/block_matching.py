@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfmark.functions.vectors import squared_norms, to_matrix, unit_rows
+from shelfmark.functions.vectors import VECTORS_PER_STEP, squared_norms, to_matrix, unit_rows
 
 # Distances are computed this many at a time, few enough to stay in the processor's cache.
 _DISTANCES_PER_STEP = 1 << 19
@@ -36,14 +36,12 @@ class BlockMatcher:
 
     def _matches(self, questions: pa.Table, entries: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         """Row numbers of questions and of their nearest entries, and the distances between them."""
-        asked, stored = to_matrix(questions["embedding"]), to_matrix(entries["embedding"])
-        if self.cosine:
-            asked, stored = unit_rows(asked), unit_rows(stored)
+        stored = self._matrix(entries)
         stored_norms = squared_norms(stored)
         filters = [_filter_codes(questions[name], entries[name]) for name in self.filters]
-        step = max(_FEWEST_QUESTIONS_PER_STEP, _DISTANCES_PER_STEP // len(stored))
-        for first in range(0, len(asked), step):
-            part = asked[first : first + step]
+        step = min(VECTORS_PER_STEP, max(_FEWEST_QUESTIONS_PER_STEP, _DISTANCES_PER_STEP // len(stored)))
+        for first in range(0, questions.num_rows, step):
+            part = self._matrix(questions.slice(first, step))
             keys = self._rounded_distances(part, stored, stored_norms)
             for wanted, offered in filters:
                 wish = wanted[first : first + step, None]
@@ -53,6 +51,10 @@ class BlockMatcher:
                 exact = -np.einsum("ij,ij->i", left, right) if self.cosine else squared_norms(left - right)
                 yield first + rows, nearest, exact
 
+    def _matrix(self, rows: pa.Table) -> np.ndarray:
+        matrix = to_matrix(rows["embedding"])
+        return unit_rows(matrix) if self.cosine else matrix
+
     def _rounded_distances(self, asked: np.ndarray, stored: np.ndarray, stored_norms: np.ndarray) -> np.ndarray:
         """All distances in whole millionths, from one matrix product."""
         distances = (asked * (-1 if self.cosine else -2)) @ stored.T

@@ -1,6 +1,7 @@
 """Checks and arithmetic on embeddings, and their conversion to matrices inside tasks."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.schemas import EMBEDDING_SIZE
 
+# A task makes matrices of no more vectors than this at a time, however many Spark hands it.
+VECTORS_PER_STEP = 512
+
 
 def vector_defect(vector: Column, size: int = EMBEDDING_SIZE) -> Column:
     """Why an embedding cannot be searched (missing, wrong_size, not_finite, zero); null if it can."""
@@ -46,6 +50,11 @@ def norm_and_direction(vector: Column) -> Column:
     return F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x, scale)
 
 
+def in_steps(values: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array | pa.ChunkedArray]:
+    """Views of `VECTORS_PER_STEP` values each, in order."""
+    return (values.slice(first, VECTORS_PER_STEP) for first in range(0, len(values), VECTORS_PER_STEP))
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One double-precision row for each of at least one equally long vectors."""
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)

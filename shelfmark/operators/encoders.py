@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from shelfmark.functions.text import bare_tokens
-from shelfmark.functions.vectors import to_vectors, unit_rows
+from shelfmark.functions.vectors import in_steps, to_vectors, unit_rows
 from shelfmark.schemas import EMBEDDING_SIZE
 
 Encoder = Callable[[Column], Column]
@@ -43,7 +43,12 @@ def model_encoder(load: Callable[[], Callable[[Sequence[str]], np.ndarray]]) ->
 
 
 @F.arrow_udf(_VECTOR)
-def _hash_words(texts: pa.Array) -> pa.Array:
+def _hash_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        yield from map(_hashed_vectors, in_steps(batch))
+
+
+def _hashed_vectors(texts: pa.Array) -> pa.Array:
     words = pc.list_flatten(texts).dictionary_encode()
     codes = np.array([zlib.crc32(word.encode()) for word in words.dictionary.to_pylist()], np.int64)
     codes = codes[words.indices.to_numpy()]

@@ -38,7 +38,8 @@ class Retriever:
     def retrieve(self, collection: DataFrame, ids: Sequence[str], questions: DataFrame, keep: int) -> DataFrame:
         """The ``keep`` best chunks for each question, from a collection embedded with this encoder."""
         index = KeywordIndex.build(collection, ids, "chunk_text")
-        embedded = questions.withColumn("embedding", self.encoder(F.col("question")))
+        # A task that both encoded and searched would need a Python process for each of the two.
+        embedded = materialize(questions.select("question_id", self.encoder(F.col("question")).alias("embedding")))
         dense = VectorSearch(tuple(ids), self.top_k).search(embedded, collection)
         fused = fuse(stack_lists(dense, KeywordSearch(index, self.top_k).search(questions), ids), ids)
         candidates = look_up(fused.join(questions, "question_id"), collection.drop("embedding"), ids)
