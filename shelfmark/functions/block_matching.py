@@ -7,11 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfmark.functions.vectors import VECTORS_PER_STEP, squared_norms, to_matrix, unit_rows
+from shelfmark.functions.vectors import VECTORS_PER_STEP, in_steps, squared_norms, to_matrix, unit_rows
 
-# Distances are computed this many at a time, few enough to stay in the processor's cache.
-_DISTANCES_PER_STEP = 1 << 19
-_FEWEST_QUESTIONS_PER_STEP = 64
+# Row numbers of questions and of entries, and the rounded and the exact distances between them.
+_Matches = tuple[np.ndarray, ...]
 
 
 @dataclass(frozen=True)
@@ -27,29 +26,37 @@ class BlockMatcher:
         """Rows of ``question_id``, the entry's ids and ``distance``."""
         for name in self.filters:
             questions = questions.filter(pc.or_(questions[name].is_null(), pc.is_in(questions[name], entries[name])))
-        entries = entries.sort_by([(name, "ascending") for name in self.ids])
-        nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        matches = self._matches(questions, entries) if questions.num_rows and entries.num_rows else ()
-        asked, found, distances = map(np.concatenate, zip(nothing, *matches, strict=True))
+        entries = entries.combine_chunks()
+        by_id = pc.sort_indices(entries, [(name, "ascending") for name in self.ids]).cast(pa.int64())
+        kept = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))
+        for places in in_steps(by_id) if questions.num_rows else ():
+            kept = self._nearest_of([kept, *self._matches(questions, entries.take(places), places.to_numpy())])
+        asked, found, _, distances = kept
         ids = {name: entries[name].take(found) for name in self.ids}
         return pa.table({"question_id": questions["question_id"].take(asked), **ids, "distance": distances})
 
-    def _matches(self, questions: pa.Table, entries: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-        """Row numbers of questions and of their nearest entries, and the distances between them."""
+    def _nearest_of(self, matches: list[_Matches]) -> _Matches:
+        """The ``k`` nearest matches of each question. Of equals, the first wins."""
+        asked, _, keys, _ = columns = [np.concatenate(column) for column in zip(*matches, strict=True)]
+        order = np.lexsort((keys, asked))
+        ranks = np.arange(len(order)) - np.searchsorted(asked[order], asked[order])
+        return tuple(column[order[ranks < self.k]] for column in columns)
+
+    def _matches(self, questions: pa.Table, entries: pa.Table, places: np.ndarray) -> Iterator[_Matches]:
+        """Each question's nearest among some entries, whose row numbers in their block are ``places``."""
         stored = self._matrix(entries)
         stored_norms = squared_norms(stored)
         filters = [_filter_codes(questions[name], entries[name]) for name in self.filters]
-        step = min(VECTORS_PER_STEP, max(_FEWEST_QUESTIONS_PER_STEP, _DISTANCES_PER_STEP // len(stored)))
-        for first in range(0, questions.num_rows, step):
-            part = self._matrix(questions.slice(first, step))
+        for first in range(0, questions.num_rows, VECTORS_PER_STEP):
+            part = self._matrix(questions.slice(first, VECTORS_PER_STEP))
             keys = self._rounded_distances(part, stored, stored_norms)
             for wanted, offered in filters:
-                wish = wanted[first : first + step, None]
+                wish = wanted[first : first + VECTORS_PER_STEP, None]
                 keys[(wish >= 0) & (wish != offered)] = np.inf
-            for rows, nearest in _smallest(keys, self.k):
+            for rows, nearest, rounded in _smallest(keys, self.k):
                 left, right = part[rows], stored[nearest]
                 exact = -np.einsum("ij,ij->i", left, right) if self.cosine else squared_norms(left - right)
-                yield first + rows, nearest, exact
+                yield first + rows, places[nearest], rounded, exact
 
     def _matrix(self, rows: pa.Table) -> np.ndarray:
         matrix = to_matrix(rows["embedding"])
@@ -65,13 +72,14 @@ class BlockMatcher:
         return np.rint(distances, out=distances)
 
 
-def _smallest(keys: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and columns of each row's smallest finite keys, which are used up. Of equals, the first wins."""
+def _smallest(keys: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows, columns and values of each row's smallest finite keys, which are used up. Of equals, the first wins."""
     for _ in range(min(count, keys.shape[1])):
         columns = keys.argmin(axis=1)
-        rows = np.flatnonzero(keys[np.arange(len(keys)), columns] < np.inf)
+        least = keys[np.arange(len(keys)), columns]
+        rows = np.flatnonzero(least < np.inf)
         keys[rows, columns[rows]] = np.inf
-        yield rows, columns[rows]
+        yield rows, columns[rows], least[rows]
 
 
 def _filter_codes(wanted: pa.ChunkedArray, offered: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.vectors import to_matrix, to_vectors, unit_rows
+from shelfmark.functions.vectors import in_steps, to_matrix, to_vectors, unit_rows
 from shelfmark.operators.cells import (
     count_distinct_vectors,
     fit_centres,
@@ -114,8 +114,9 @@ def _nearest_roots(roots: pa.Table, count: int) -> Column:
     directions = to_matrix(roots["embedding"]) if roots.num_rows else np.empty((0, EMBEDDING_SIZE))
 
     @F.arrow_udf("array<bigint>")
-    def nearest(embeddings: pa.Array) -> pa.Array:
-        return to_vectors(children[np.argsort(to_matrix(embeddings) @ -directions.T, kind="stable")[:, :count]])
+    def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for embeddings in (part for batch in batches for part in in_steps(batch)):
+            yield to_vectors(children[np.argsort(to_matrix(embeddings) @ -directions.T, kind="stable")[:, :count]])
 
     return nearest("embedding")
 
@@ -159,21 +160,26 @@ def _divide(placed: DataFrame, cell_size: float, shape: TreeShape) -> tuple[Data
         blocks.unpersist()
 
 
-def _assign(block: pa.Table, centres: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The directions of a block, the place of the nearest centre of each, and the centres' ids."""
-    centres, directions = centres.sort_by("child"), unit_rows(to_matrix(block["embedding"]))
-    return directions, nearest_centre(directions, to_matrix(centres["embedding"])), centres["child"].to_numpy()
+def _assign(block: pa.Table, centres: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The directions of a block, a few at a time, and the place of the nearest centre of each."""
+    anchors = to_matrix(centres["embedding"])
+    for embeddings in in_steps(block["embedding"]):
+        directions = unit_rows(to_matrix(embeddings))
+        yield directions, nearest_centre(directions, anchors)
 
 
 def _block_sums(block: pa.Table, centres: pa.Table) -> pa.Table:
-    directions, members, children = _assign(block, centres)
-    sums, sizes = sums_by_cell(directions, members, len(children))
-    return _centres_of(block["cell"][0].as_py(), children[sizes > 0], sums[sizes > 0])
+    centres, sums, sizes = centres.sort_by("child"), 0, 0
+    for directions, members in _assign(block, centres):
+        further_sums, further_sizes = sums_by_cell(directions, members, centres.num_rows)
+        sums, sizes = sums + further_sums, sizes + further_sizes
+    return _centres_of(block["cell"][0].as_py(), centres["child"].to_numpy()[sizes > 0], sums[sizes > 0])
 
 
 def _block_homes(block: pa.Table, centres: pa.Table) -> pa.Table:
-    _, members, children = _assign(block, centres)
-    return block.select(["passage_id", "embedding"]).append_column("cell", [children[members]])
+    centres = centres.sort_by("child")
+    homes = np.concatenate([members for _, members in _assign(block, centres)])
+    return block.select(["passage_id", "embedding"]).append_column("cell", centres["child"].take(homes))
 
 
 def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

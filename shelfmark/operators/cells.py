@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from shelfmark.functions.vectors import squared_norms, to_matrix, unit_rows
+from shelfmark.functions.vectors import in_steps, squared_norms, to_matrix, unit_rows
 from shelfmark.schemas import EMBEDDING_SIZE
 
 _SAMPLE_PER_CELL = 256
@@ -40,12 +40,13 @@ class Cells:
         shared = entries.sparkSession.sparkContext.broadcast((self.anchors, self.centres))
 
         @F.arrow_udf(StructType([StructField("cell", IntegerType()), StructField("distance", DoubleType())]))
-        def place(embeddings: pa.Array) -> pa.Array:
+        def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             anchors, centres = shared.value
-            directions = unit_rows(to_matrix(embeddings))
-            cells = nearest_centre(directions, anchors)
-            distances = squared_norms(directions - centres[cells])
-            return pa.StructArray.from_arrays([cells.astype(np.int32), distances], names=["cell", "distance"])
+            for embeddings in (part for batch in batches for part in in_steps(batch)):
+                directions = unit_rows(to_matrix(embeddings))
+                cells = nearest_centre(directions, anchors)
+                distances = squared_norms(directions - centres[cells])
+                yield pa.StructArray.from_arrays([cells.astype(np.int32), distances], names=["cell", "distance"])
 
         return entries.withColumn("_place", place("embedding")).select(*entries.columns, "_place.*")
 
@@ -136,8 +137,8 @@ def scan_cells(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
-        for batch in batches:
-            directions = unit_rows(to_matrix(batch["embedding"]))
+        for embeddings in (part for batch in batches for part in in_steps(batch["embedding"])):
+            directions = unit_rows(to_matrix(embeddings))
             members, *before = (nearest_centre(directions, option) for option in shared.value)
             moved = np.bincount(members, members != (before or [members])[0], shape[0])
             totals += np.column_stack([*sums_by_cell(directions, members, shape[0]), moved])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.block_matching import BlockMatcher
 from shelfmark.functions.vectors import to_vectors
+from shelfmark.operators import cell_tree
 from shelfmark.operators.encoders import hashing_encoder
 from shelfmark.operators.nearest import VectorSearch
 from shelfmark.plans.retrieval import Retriever
@@ -63,3 +64,18 @@ def test_questions_are_not_encoded_by_the_tasks_that_search(spark, monkeypatch):
     found = Retriever().retrieve(collection, ["id"], texts.toDF("question_id", "question"), keep=1)
     assert "Python" not in plans[0]
     assert rows_of(found, "question_id", "id") == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_many_entries_are_matched_in_little_memory_and_the_first_ids_win_ties():
+    entries = along_axes("passage_id", np.random.default_rng(0).permutation(MANY))
+    found = in_little_memory(MATCHER.best, along_axes("question_id", np.arange(3)), entries)
+    expected = [(axis, axis + copy * EMBEDDING_SIZE, 0) for axis in range(3) for copy in range(5)]
+    assert sorted(zip(*found.to_pydict().values())) == expected
+
+
+def test_a_large_block_is_divided_among_its_centres_in_little_memory():
+    block = along_axes("passage_id", np.arange(MANY)).append_column("cell", [np.zeros(MANY, np.int64)])
+    centres, axes = along_axes("child", np.flip(np.arange(EMBEDDING_SIZE))), np.arange(MANY) % EMBEDDING_SIZE
+    assert np.array_equal(in_little_memory(cell_tree._block_homes, block, centres)["cell"], axes)
+    sums = in_little_memory(cell_tree._block_sums, block, centres).sort_by("child")
+    assert np.array_equal(sums["embedding"].to_pylist(), np.diag(np.bincount(axes)))
