@@ -136,7 +136,7 @@ class LanguageModel:
 
         def start() -> Compute:
             ranking = pd.Index(head.value.tokens)
-            model = MaxEnt(weights.value.astype(np.float32), head.value.tree(shape))
+            model = MaxEnt(weights.value, head.value.tree(shape))
             # Rank -1, a token outside the head, takes the last entry.
             gains = np.append(np.log10(1 + head.value.counts / _SMOOTHING), 0)
 
@@ -151,7 +151,7 @@ class LanguageModel:
 
         def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree = head.value.tail_tree(shape)
-            model = MaxEnt(tail_weights.value.astype(np.float32), tree)
+            model = MaxEnt(tail_weights.value, tree)
             for batch in batches:
                 chances = model.log_probabilities(_tail_events(batch, tree))
                 yield pa.record_batch({"row": batch["row"], "count": batch["count"], "log_chance": chances})
@@ -330,13 +330,13 @@ def _train_tail(
 
 def _changes(weights: np.ndarray, tree: SlotTree | RangeTree, batches: Iterator[Events]) -> Iterator[list]:
     """Train a copy of the weights, and yield its ``change`` by ``block``, with the number of tokens ``seen``."""
-    trained, seen = weights.astype(np.float32), 0
-    model = MaxEnt(trained, tree)
+    model, seen = MaxEnt(weights, tree), 0
     for events in batches:
         model.learn(events)
         seen += len(events.leaves)
     if not seen:
         return
+    trained = model.weights
     trained -= weights
     for first in range(0, trained.size, _BLOCKS_PER_BATCH * _BLOCK_WEIGHTS):
         change = trained.ravel()[first:][: _BLOCKS_PER_BATCH * _BLOCK_WEIGHTS].astype(np.float16)

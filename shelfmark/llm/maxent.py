@@ -20,6 +20,10 @@ from shelfmark.llm.word_trees import Choices, RangeTree, SlotTree
 FEATURES = 5
 
 _BATCH_TOKENS = 2048
+# The rows of so many choices stay in the processor's cache from being read until they are written back.
+_PART_CHOICES = 1024
+# Two cache lines, which processors fetch together.
+_ALIGNMENT_BYTES = 128
 _LEARNING_RATE = 1.0
 # Rows start as if they had been updated this often, which keeps the first steps small.
 _PRIOR_UPDATES = 30
@@ -58,57 +62,111 @@ class Events:
 class MaxEnt:
     """``weights`` has the shape (`FEATURES`, rows, width). While they are 0, a leaf is as likely as its mass says.
 
+    The model works on a copy in single precision, which is its own ``weights``.
     An array in place of the ``tree`` holds the masses of ``width * width`` undivided slots.
     """
 
     def __init__(self, weights: np.ndarray, tree: SlotTree | RangeTree | np.ndarray):
         _, self._region, self._width = weights.shape
-        # An unpickled array has its own copy of the type, with which `numpy.add.at` is ten times slower.
-        self._weights = weights.view(np.float32).reshape(-1, self._width)
-        self._updates = np.full(len(self._weights), _PRIOR_UPDATES, np.float32)
+        # The last row belongs to no feature. It takes the writes that must have no effect.
+        self._table = _aligned_rows(FEATURES * self._region + 1, self._width)
+        self.weights = self._table[:-1].reshape(weights.shape)
+        self.weights[:] = weights
+        self._updates = np.full(len(self._table), _PRIOR_UPDATES, np.float32)
         self._tree = SlotTree(self._width, tree) if isinstance(tree, np.ndarray) else tree
+        self._ones = np.ones(self._width, np.float32)
+        # Adding two weights at a time, as one complex number, halves the cells to scatter to.
+        self._cells = self._table.view(np.float32 if self._width % 2 else np.complex64)
+        self._columns = np.tile(np.arange(self._cells.shape[1]), FEATURES * _PART_CHOICES)
 
     def log_probabilities(self, events: Events) -> np.ndarray:
         """The natural logarithm of the probability of each token's leaf."""
         total = np.zeros(len(events.leaves))
         for batch, rows, choices in self._choices(events):
-            odds, sums = self._odds(rows, choices.prior)
-            total[batch] = np.bincount(choices.owners, np.log(odds[np.arange(len(odds)), choices.outcomes] / sums))
+            chances = np.empty(len(choices.owners), np.float32)
+            for part, right in self._parts(choices):
+                odds, sums = self._odds(self._read(rows[:, part]), choices, part)
+                chances[part] = odds[right] / sums
+            total[batch] = np.bincount(choices.owners, np.log(chances))
         return total
 
     def learn(self, events: Events) -> None:
-        """Follow the gradient of the log likelihood, in steps that shrink with each row's number of updates."""
-        # Adding two weights at a time, as one complex number, halves the cells to scatter to.
-        cell = np.float32 if self._width % 2 else np.complex64
-        weights = self._weights.view(cell)
-        columns = np.arange(weights.shape[1])
+        """Follow the gradient of the log likelihood, in steps that shrink with each row's number of updates.
+
+        The first step of a row in a batch is written back with the whole row; only further ones are
+        added weight by weight, at the end. The parts of a batch are taken last to first, so no row is
+        read after it is written, and all gradients are those of the weights before the batch.
+        """
+        whole_row = np.dtype((np.void, self._table.strides[0]))
+        table = self._table.view(whole_row).ravel()
         for _, rows, choices in self._choices(events):
-            gradient, sums = self._odds(rows, choices.prior)
-            gradient /= -sums[:, None]
-            gradient[np.arange(len(gradient)), choices.outcomes] += 1
-            before = self._updates.take(rows)
-            np.add.at(self._updates, rows.ravel(), np.float32(1))
-            after = self._updates.take(rows)
-            rates = np.minimum(_LEARNING_RATE / np.sqrt(after), _LARGEST_STEP / np.maximum(after - before, 1))
-            for touched, rate in zip(rows, rates, strict=True):
-                cells = (touched * len(columns))[:, None] + columns
-                np.add.at(weights.ravel(), cells.ravel(), (gradient * rate[:, None]).view(cell).ravel())
+            rates, repeated = map(np.stack, zip(*map(self._count_updates, rows), strict=True))
+            targets, further = np.where(repeated, len(table) - 1, rows), []
+            for part, right in reversed(self._parts(choices)):
+                touched = rows[:, part].ravel()
+                weights = self._read(touched)
+                gradient, sums = self._odds(weights, choices, part)
+                gradient /= (-sums).repeat(self._width)
+                gradient[right] += 1
+                steps = rates[:, part].repeat(self._width, axis=1)
+                steps *= gradient
+                weights += steps
+                table[targets[:, part].ravel()] = weights.view(whole_row).ravel()
+                again = np.flatnonzero(repeated[:, part])
+                further.append((touched[again], steps.reshape(-1, self._width).take(again, axis=0)))
+            for touched, steps in reversed(further):
+                self._add(touched, steps)
 
     def _choices(self, events: Events) -> Iterator[tuple[slice, np.ndarray, Choices]]:
         """For each batch, all choices on the ways to its leaves, and their weight rows."""
-        regions = np.arange(FEATURES)[:, None] * self._region
+        regions = np.arange(FEATURES, dtype=np.uint64)[:, None] * self._region
         for first in range(0, len(events.leaves), _BATCH_TOKENS):
             batch = slice(first, first + _BATCH_TOKENS)
-            choices = Choices(*map(np.concatenate, zip(*self._tree.choices(events.leaves[batch]), strict=True)))
+            choices = self._tree.choices(events.leaves[batch])
             # Each softmax has its own multiplier, so features that share a row in one are apart in the others.
-            hashes = (events.features[:, batch].view(np.uint64) | 1).take(choices.owners, axis=1)
-            hashes *= mix(choices.softmax + 1) | 1
-            yield batch, ((hashes >> 32) * np.uint64(self._region) >> 32).view(np.int64) + regions, choices
-
-    def _odds(self, rows: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = self._weights.take(rows[0], axis=0)
-        for touched in rows[1:]:
-            logits += self._weights.take(touched, axis=0)
+            rows = (events.features[:, batch].view(np.uint64) | 1).take(choices.owners, axis=1)
+            rows *= mix(choices.softmax + 1) | 1
+            rows >>= 32
+            rows *= self._region
+            rows >>= 32
+            rows += regions
+            yield batch, rows.view(np.int64), choices
+
+    def _parts(self, choices: Choices) -> list[tuple[slice, np.ndarray]]:
+        """Runs of the choices, and where the right answers lie among the odds of each run."""
+        count, starts = len(choices.outcomes), np.arange(_PART_CHOICES) * self._width
+        parts = (slice(first, first + _PART_CHOICES) for first in range(0, count, _PART_CHOICES))
+        return [(part, starts[: count - part.start] + choices.outcomes[part]) for part in parts]
+
+    def _read(self, rows: np.ndarray) -> np.ndarray:
+        """For each feature, the weights of its rows end to end."""
+        return self._table.take(rows, axis=0).reshape(FEATURES, -1)
+
+    def _odds(self, weights: np.ndarray, choices: Choices, part: slice) -> tuple[np.ndarray, np.ndarray]:
+        logits = weights[0] + weights[1]
+        for of_feature in weights[2:]:
+            logits += of_feature
         odds = np.exp(logits.clip(-30, 30, out=logits), out=logits)
-        odds *= prior
-        return odds, odds @ np.ones(self._width, np.float32)
+        odds *= choices.priors.take(choices.prior_rows[part], axis=0).ravel()
+        return odds, odds.reshape(-1, self._width) @ self._ones
+
+    def _count_updates(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count an update for each use of a row. Returns its rate, and whether the row has an earlier use."""
+        before, places = self._updates.take(rows), np.arange(len(rows))
+        # For a moment each count gives way to the place of the row's first use, which spares a sort.
+        self._updates.put(rows[::-1], places[::-1].astype(np.float32))
+        firsts = self._updates.take(rows).astype(np.int64)
+        uses = np.bincount(firsts).astype(np.float32).take(firsts)
+        self._updates[rows] = after = before + uses
+        return np.minimum(_LEARNING_RATE / np.sqrt(after), _LARGEST_STEP / uses), firsts != places
+
+    def _add(self, rows: np.ndarray, steps: np.ndarray) -> None:
+        cells = (rows * self._cells.shape[1]).repeat(self._cells.shape[1])
+        cells += self._columns[: len(cells)]
+        np.add.at(self._cells.ravel(), cells, steps.view(self._cells.dtype).ravel())
+
+
+def _aligned_rows(rows: int, width: int) -> np.ndarray:
+    """Zeros in single precision, placed so that a row spans as few cache lines as it can."""
+    memory = np.zeros(4 * rows * width + _ALIGNMENT_BYTES, np.uint8)
+    return np.ndarray((rows, width), np.float32, memory, -memory.ctypes.data % _ALIGNMENT_BYTES)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,12 +11,13 @@ from shelfmark.llm.arrays import bounds_of
 
 
 class Choices(NamedTuple):
-    """Steps on the ways to some leaves: whose step each is, the softmax asked, its prior, and the right answer."""
+    """Steps on the ways to some leaves: whose each is, the softmax asked, the right answer, and its row of priors."""
 
     owners: np.ndarray
     softmax: np.ndarray
-    prior: np.ndarray
     outcomes: np.ndarray
+    prior_rows: np.ndarray
+    priors: np.ndarray
 
 
 class SlotTree:
@@ -33,13 +33,15 @@ class SlotTree:
         # The answer that leads to each softmax, as ``softmax * width + outcome``.
         self._entry = np.concatenate([[-1], np.arange(width), np.asarray(divided, np.int64) + width])
 
-    def choices(self, slots: np.ndarray) -> Iterator[Choices]:
-        owners, answers = np.arange(len(slots)), slots + self._width
+    def choices(self, slots: np.ndarray) -> Choices:
+        owners, answers, levels = np.arange(len(slots)), slots + self._width, []
         while len(owners):
-            softmax, outcomes = np.divmod(answers, self._width)
-            yield Choices(owners, softmax, self._prior.take(softmax, axis=0), outcomes)
-            below_root = softmax > 0
+            softmax = answers // self._width
+            levels.append((owners, softmax, answers))
+            (below_root,) = (softmax > 0).nonzero()
             owners, answers = owners[below_root], self._entry[softmax[below_root]]
+        owners, softmax, answers = map(np.concatenate, zip(*levels, strict=True))
+        return Choices(owners, softmax, answers - softmax * self._width, softmax, self._prior)
 
 
 class RangeTree:
@@ -55,20 +57,22 @@ class RangeTree:
         self._mass_before = np.append(0, np.cumsum(sizes * masses))
         self.first_leaves = bounds[np.searchsorted(slots, np.arange(slots[-1] + 2))]
 
-    def choices(self, leaves: np.ndarray) -> Iterator[Choices]:
+    def choices(self, leaves: np.ndarray) -> Choices:
         following = np.searchsorted(self.first_leaves, leaves, "right")
         owners, firsts, ends = np.arange(len(leaves)), self.first_leaves[following - 1], self.first_leaves[following]
+        levels, priors = [], []
         while len(owners):
             part = (ends - firsts - 1) // self._width + 1
             _, one, each = np.unique(firsts, return_index=True, return_inverse=True)
             edges = np.minimum(firsts[one, None] + part[one, None] * np.arange(self._width + 1), ends[one, None])
-            prior = _shares(np.diff(np.interp(edges, self._bounds, self._mass_before)))
             outcomes = (leaves[owners] - firsts) // part
-            yield Choices(owners, (firsts << 32) + ends, prior.take(each, axis=0), outcomes)
+            levels.append((owners, (firsts << 32) + ends, outcomes, each + sum(map(len, priors))))
+            priors.append(_shares(np.diff(np.interp(edges, self._bounds, self._mass_before))))
             firsts = firsts + outcomes * part
             ends = np.minimum(firsts + part, ends)
             several = ends - firsts > 1
             owners, firsts, ends = owners[several], firsts[several], ends[several]
+        return Choices(*map(np.concatenate, zip(*levels, strict=True)), np.vstack(priors))
 
 
 def divide_slots(width: int, slots: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

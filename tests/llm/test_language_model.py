@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from random import Random
+from unittest.mock import patch
 from zlib import crc32
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from shelfmark.llm import queries, queries_sql
+from shelfmark.llm.arrays import mix
 from shelfmark.llm.language_model import ModelShape, train_language_model
 from shelfmark.llm.maxent import FEATURES, Events, MaxEnt
 from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, sample_table, with_clashing_columns, words_of
@@ -35,6 +37,43 @@ def test_a_skip_feature_learns_what_no_neighbour_tells():
     assert chances[:3].max() < 0.1 and chances[3] > 0.9
 
 
+def skewed_batch(width: int, region: int) -> tuple[Events, np.ndarray]:
+    """Tokens with rare and frequent histories, and per feature the weight rows of their classes, then slots."""
+    tokens = np.random.default_rng(2).zipf(1.1, 2000)
+    events = Events.of(tokens % width**2, tokens, np.array([0, len(tokens)]))
+    softmax = np.append(np.zeros_like(events.leaves), 1 + events.leaves // width)
+    hashes = (np.tile(events.features, 2).view(np.uint64) | 1) * (mix(softmax + 1) | 1)
+    return events, ((hashes >> 32) * region >> 32).astype(np.int64)
+
+
+def test_only_further_steps_of_a_row_are_added_weight_by_weight():
+    width, region = 32, 1 << 15
+    events, rows = skewed_batch(width, region)
+    model = MaxEnt(np.zeros((FEATURES, region, width), np.float32), np.ones(width**2))
+    with patch.object(np, "add", wraps=np.add) as add:
+        model.learn(events)
+    scattered = sum(call.args[2].nbytes // 4 for call in add.at.call_args_list)
+    assert scattered == width * sum(len(touched) - len(set(touched)) for touched in rows)
+
+
+@pytest.mark.parametrize(("width", "region"), [(32, 1 << 12), (3, 50)])
+def test_every_step_of_a_batch_is_taken_from_the_weights_before_it(width, region):
+    events, rows = skewed_batch(width, region)
+    start = np.random.default_rng(3).normal(size=(FEATURES, region, width)).astype(np.float32)
+    outcomes = np.concatenate(np.divmod(events.leaves, width))
+    odds = np.exp(sum(start[feature, rows[feature]] for feature in range(FEATURES)))
+    gradient = np.eye(width)[outcomes] - odds / odds.sum(axis=1, keepdims=True)
+    expected = start.astype(np.float64)
+    for weights, touched in zip(expected, rows.tolist(), strict=True):
+        uses = Counter(touched)
+        for row, direction in zip(touched, gradient, strict=True):
+            weights[row] += min((30 + uses[row]) ** -0.5, 3 / uses[row]) * direction
+
+    model, by_hand = (MaxEnt(weights.astype(np.float32), np.ones(width**2)) for weights in (start, expected))
+    model.learn(events)
+    assert model.log_probabilities(events) == pytest.approx(by_hand.log_probabilities(events), abs=1e-4)
+
+
 def test_counts_are_exact_for_odd_rows_and_for_tokens_outside_the_head(spark, either_join):
     random = Random(1)
     seen = [*enumerate([*ODD_TEXTS, *(prose(random, 80) for _ in range(30))]), (None, "no id"), (3, "one"), (3, "one")]
