@@ -40,8 +40,9 @@ _SMOOTHING = 0.5
 # A task adds up its counts whenever it holds this many.
 _PENDING_COUNTS = 1_000_000
 _PARTITIONS_PER_TRAINER = 4
-_BLOCK_WEIGHTS = 1 << 12
-_BLOCKS_PER_BATCH = 256
+# Each block is averaged as a group of its own, and a group costs far more than its few sums.
+_BLOCK_WEIGHTS = 1 << 15
+_BLOCKS_PER_BATCH = 32
 _LEAST_ROW_BITS = 15
 
 _HISTORY = ("last", "second_last", "third_last", "last_slot")
@@ -263,8 +264,8 @@ class _Tokens(NamedTuple):
 
     def rare(self) -> list[np.ndarray]:
         """The columns `_RARE` of the tokens outside the head."""
-        rare, histories = np.flatnonzero(self.ranks < 0), histories_of(self.slots, self.hashes, self.bounds)
-        return [column[rare] for column in (self.hashes, self.slots, *histories)]
+        rare = np.flatnonzero(self.ranks < 0)
+        return [self.hashes[rare], self.slots[rare], *histories_of(self.slots, self.hashes, self.bounds, rare)]
 
 
 def _tail_events(batch: pa.RecordBatch, tree: RangeTree) -> Events:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from shelfmark.llm.arrays import mix, ranges
+from shelfmark.llm.arrays import mix
 from shelfmark.llm.word_trees import Choices, RangeTree, SlotTree
 
 # A bigram, two skip bigrams and a trigram of whole tokens, and the slot of the last token, which
@@ -20,8 +20,10 @@ from shelfmark.llm.word_trees import Choices, RangeTree, SlotTree
 FEATURES = 5
 
 _BATCH_TOKENS = 2048
-# The rows of so many choices stay in the processor's cache from being read until they are written back.
-_PART_CHOICES = 1024
+# Scoring changes no weight, so it may take more tokens at a time.
+_SCORED_TOKENS = 16384
+# One feature's rows for so many choices stay in the processor's cache while they are worked on.
+_PART_CHOICES = 2048
 # Two cache lines, which processors fetch together.
 _ALIGNMENT_BYTES = 128
 _LEARNING_RATE = 1.0
@@ -31,12 +33,12 @@ _PRIOR_UPDATES = 30
 _LARGEST_STEP = 3.0
 
 
-def histories_of(slots: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Four rows: the three tokens before each one, latest first, and the latest's slot. None is of the text before."""
-    position = ranges(0, np.diff(bounds))
+def histories_of(slots: np.ndarray, tokens: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Four rows: the three tokens before each place in its own text, latest first, and the latest's slot."""
+    position = places - bounds[np.searchsorted(bounds, places, "right") - 1]
 
     def back(values: np.ndarray, distance: int) -> np.ndarray:
-        return np.where(position >= distance, np.roll(values, distance) + 1, 0)
+        return np.where(position >= distance, values.take(places - distance, mode="clip") + 1, 0)
 
     return np.stack([back(tokens, 1), back(tokens, 2), back(tokens, 3), back(slots, 1)])
 
@@ -51,12 +53,18 @@ class Events:
     @classmethod
     def of(cls, slots: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> Events:
         """The slots of the tokens of some texts, each after the tokens before it."""
-        return cls.after(histories_of(slots, tokens, bounds), slots)
+        features, firsts = np.empty((FEATURES, len(tokens)), np.uint64), bounds[:-1][np.diff(bounds) > 0]
+        # A token is hashed once, and its hash is moved on to the histories of the next three.
+        for feature, source in enumerate([mix(tokens + 1), features[0], features[1], mix(slots + 1)]):
+            features[feature, 1:] = source[:-1]
+            features[feature, firsts] = 0
+        features[-1] = _trigrams(features)
+        return cls(slots, features.view(np.int64))
 
     @classmethod
     def after(cls, histories: np.ndarray, leaves: np.ndarray) -> Events:
         hashes = mix(histories)
-        return cls(leaves, np.vstack([hashes, mix(mix(hashes[0]) + hashes[1])]).view(np.int64))
+        return cls(leaves, np.vstack([hashes, _trigrams(hashes)]).view(np.int64))
 
 
 class MaxEnt:
@@ -77,16 +85,20 @@ class MaxEnt:
         self._ones = np.ones(self._width, np.float32)
         # Adding two weights at a time, as one complex number, halves the cells to scatter to.
         self._cells = self._table.view(np.float32 if self._width % 2 else np.complex64)
-        self._columns = np.tile(np.arange(self._cells.shape[1]), FEATURES * _PART_CHOICES)
+        self._columns = np.tile(np.arange(self._cells.shape[1]), _PART_CHOICES)
+        # The two weights in the middle of a row lie on both of its cache lines.
+        shifted = self._table.ravel()[self._width // 2 - 1 :]
+        self._middles = np.frombuffer(shifted, np.complex64, len(shifted) // 2)
+        self._copies = _aligned_rows(FEATURES * _PART_CHOICES, self._width)
 
     def log_probabilities(self, events: Events) -> np.ndarray:
         """The natural logarithm of the probability of each token's leaf."""
         total = np.zeros(len(events.leaves))
-        for batch, rows, choices in self._choices(events):
+        for batch, rows, choices in self._choices(events, _SCORED_TOKENS):
             chances = np.empty(len(choices.owners), np.float32)
             for part, right in self._parts(choices):
-                odds, sums = self._odds(self._read(rows[:, part]), choices, part)
-                chances[part] = odds[right] / sums
+                odds, sums = self._odds((self._read(touched) for touched in rows[:, part]), choices, part)
+                chances[part] = odds.take(right) / sums
             total[batch] = np.bincount(choices.owners, np.log(chances))
         return total
 
@@ -99,38 +111,40 @@ class MaxEnt:
         """
         whole_row = np.dtype((np.void, self._table.strides[0]))
         table = self._table.view(whole_row).ravel()
-        for _, rows, choices in self._choices(events):
-            rates, repeated = map(np.stack, zip(*map(self._count_updates, rows), strict=True))
-            targets, further = np.where(repeated, len(table) - 1, rows), []
+        for _, rows, choices in self._choices(events, _BATCH_TOKENS):
+            counted, further = [self._count_updates(touched) for touched in rows], []
             for part, right in reversed(self._parts(choices)):
-                touched = rows[:, part].ravel()
-                weights = self._read(touched)
-                gradient, sums = self._odds(weights, choices, part)
+                copies = [self._read(touched, place) for place, touched in enumerate(rows[:, part])]
+                gradient, sums = self._odds(iter(copies), choices, part)
                 gradient /= (-sums).repeat(self._width)
                 gradient[right] += 1
-                steps = rates[:, part].repeat(self._width, axis=1)
-                steps *= gradient
-                weights += steps
-                table[targets[:, part].ravel()] = weights.view(whole_row).ravel()
-                again = np.flatnonzero(repeated[:, part])
-                further.append((touched[again], steps.reshape(-1, self._width).take(again, axis=0)))
+                for touched, weights, (rates, repeated) in zip(rows[:, part], copies, counted, strict=True):
+                    steps = rates[part].repeat(self._width)
+                    steps *= gradient
+                    weights += steps
+                    (again,) = repeated[part].nonzero()
+                    further.append((touched.take(again), steps.reshape(-1, self._width).take(again, axis=0)))
+                    touched[again] = len(table) - 1
+                    table.put(touched, weights.view(whole_row), mode="clip")
             for touched, steps in reversed(further):
                 self._add(touched, steps)
 
-    def _choices(self, events: Events) -> Iterator[tuple[slice, np.ndarray, Choices]]:
+    def _choices(self, events: Events, batch_tokens: int) -> Iterator[tuple[slice, np.ndarray, Choices]]:
         """For each batch, all choices on the ways to its leaves, and their weight rows."""
-        regions = np.arange(FEATURES, dtype=np.uint64)[:, None] * self._region
-        for first in range(0, len(events.leaves), _BATCH_TOKENS):
-            batch = slice(first, first + _BATCH_TOKENS)
+        for first in range(0, len(events.leaves), batch_tokens):
+            batch = slice(first, first + batch_tokens)
             choices = self._tree.choices(events.leaves[batch])
             # Each softmax has its own multiplier, so features that share a row in one are apart in the others.
-            rows = (events.features[:, batch].view(np.uint64) | 1).take(choices.owners, axis=1)
-            rows *= mix(choices.softmax + 1) | 1
-            rows >>= 32
-            rows *= self._region
-            rows >>= 32
-            rows += regions
-            yield batch, rows.view(np.int64), choices
+            hashes, multipliers = events.features[:, batch].view(np.uint64) | 1, mix(choices.softmax + 1) | 1
+            all_rows = np.empty((FEATURES, len(multipliers)), np.uint64)
+            for feature, rows in enumerate(all_rows):
+                hashes[feature].take(choices.owners, out=rows, mode="clip")
+                rows *= multipliers
+                rows >>= 32
+                rows *= self._region
+                rows >>= 32
+                rows += feature * self._region
+            yield batch, all_rows.view(np.int64), choices
 
     def _parts(self, choices: Choices) -> list[tuple[slice, np.ndarray]]:
         """Runs of the choices, and where the right answers lie among the odds of each run."""
@@ -138,13 +152,17 @@ class MaxEnt:
         parts = (slice(first, first + _PART_CHOICES) for first in range(0, count, _PART_CHOICES))
         return [(part, starts[: count - part.start] + choices.outcomes[part]) for part in parts]
 
-    def _read(self, rows: np.ndarray) -> np.ndarray:
-        """For each feature, the weights of its rows end to end."""
-        return self._table.take(rows, axis=0).reshape(FEATURES, -1)
-
-    def _odds(self, weights: np.ndarray, choices: Choices, part: slice) -> tuple[np.ndarray, np.ndarray]:
-        logits = weights[0] + weights[1]
-        for of_feature in weights[2:]:
+    def _read(self, rows: np.ndarray, place: int = 0) -> np.ndarray:
+        """A copy of the weights of some rows, end to end. It lasts until the next read to the same ``place``."""
+        # Such short reads wait for memory together, and leave the rows in the cache. Whole rows would wait in turn.
+        self._middles.take(rows * (self._width // 2), mode="clip")
+        copy = self._copies[place * len(rows) : (place + 1) * len(rows)]
+        # No row is out of range. "clip" only spares the check, and the second copy that comes with it.
+        return self._table.take(rows, axis=0, out=copy, mode="clip").ravel()
+
+    def _odds(self, weights: Iterator[np.ndarray], choices: Choices, part: slice) -> tuple[np.ndarray, np.ndarray]:
+        logits = next(weights).copy()
+        for of_feature in weights:
             logits += of_feature
         odds = np.exp(logits.clip(-30, 30, out=logits), out=logits)
         odds *= choices.priors.take(choices.prior_rows[part], axis=0).ravel()
@@ -152,13 +170,15 @@ class MaxEnt:
 
     def _count_updates(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count an update for each use of a row. Returns its rate, and whether the row has an earlier use."""
-        before, places = self._updates.take(rows), np.arange(len(rows))
+        before, places = self._updates.take(rows, mode="clip"), np.arange(len(rows), dtype=np.int32)
         # For a moment each count gives way to the place of the row's first use, which spares a sort.
-        self._updates.put(rows[::-1], places[::-1].astype(np.float32))
-        firsts = self._updates.take(rows).astype(np.int64)
-        uses = np.bincount(firsts).astype(np.float32).take(firsts)
+        marks = self._updates.view(np.int32)
+        marks[rows[::-1]] = places[::-1]
+        firsts = marks.take(rows, mode="clip")
+        repeated, firsts = firsts != places, firsts.astype(np.int64)
+        uses = np.bincount(firsts).astype(np.float32).take(firsts, mode="clip")
         self._updates[rows] = after = before + uses
-        return np.minimum(_LEARNING_RATE / np.sqrt(after), _LARGEST_STEP / uses), firsts != places
+        return np.minimum(_LEARNING_RATE / np.sqrt(after), _LARGEST_STEP / uses), repeated
 
     def _add(self, rows: np.ndarray, steps: np.ndarray) -> None:
         cells = (rows * self._cells.shape[1]).repeat(self._cells.shape[1])
@@ -166,6 +186,10 @@ class MaxEnt:
         np.add.at(self._cells.ravel(), cells, steps.view(self._cells.dtype).ravel())
 
 
+def _trigrams(hashes: np.ndarray) -> np.ndarray:
+    return mix(mix(hashes[0]) + hashes[1])
+
+
 def _aligned_rows(rows: int, width: int) -> np.ndarray:
     """Zeros in single precision, placed so that a row spans as few cache lines as it can."""
     memory = np.zeros(4 * rows * width + _ALIGNMENT_BYTES, np.uint8)

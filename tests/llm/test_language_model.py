@@ -10,10 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfmark.llm import queries, queries_sql
-from shelfmark.llm.arrays import mix
+from shelfmark.llm import language_model, maxent, queries, queries_sql
+from shelfmark.llm.arrays import bounds_of, mix
 from shelfmark.llm.language_model import ModelShape, train_language_model
-from shelfmark.llm.maxent import FEATURES, Events, MaxEnt
+from shelfmark.llm.maxent import FEATURES, Events, MaxEnt, histories_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, sample_table, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -74,6 +74,44 @@ def test_every_step_of_a_batch_is_taken_from_the_weights_before_it(width, region
     assert model.log_probabilities(events) == pytest.approx(by_hand.log_probabilities(events), abs=1e-4)
 
 
+def test_a_token_is_hashed_once_for_the_three_histories_it_is_in():
+    tokens = np.arange(1000) + (1 << 40)
+    with patch.object(maxent, "mix", wraps=mix) as hashing:
+        Events.of(tokens % 16, tokens, np.array([0, len(tokens)]))
+    assert sum(np.count_nonzero(call.args[0] == tokens[500]) for call in hashing.call_args_list) == 1
+
+
+@pytest.mark.parametrize("lengths", [[1], [2, 1], [0, 1, 1, 2, 0, 3, 9, 4, 0]])
+def test_a_history_ends_at_the_start_of_its_text(lengths):
+    slots, tokens = np.random.default_rng(4).integers(-1 << 62, 1 << 62, size=(2, sum(lengths)))
+    bounds, positions = bounds_of(lengths), [position for length in lengths for position in range(length)]
+    by_hand = np.array(
+        [
+            [values[place - back] + 1 if position >= back else 0 for place, position in enumerate(positions)]
+            for values, back in [(tokens, 1), (tokens, 2), (tokens, 3), (slots, 1)]
+        ]
+    )
+    assert np.array_equal(Events.of(slots, tokens, bounds).features, Events.after(by_hand, slots).features)
+    for places in (np.arange(0), np.arange(0, len(tokens), 2), np.arange(len(tokens))):
+        assert np.array_equal(histories_of(slots, tokens, bounds, places), by_hand[:, places])
+
+
+def test_a_token_scores_the_same_among_many_as_alone():
+    random = np.random.default_rng(5)
+    model = MaxEnt(random.normal(size=(FEATURES, 500, 32)).astype(np.float32), random.uniform(0.5, 99, 1024))
+    leaves, features = random.integers(1024, size=40_000), random.integers(1 << 62, size=(FEATURES, 40_000))
+    alone = [model.log_probabilities(Events(leaves[[n]], features[:, [n]]))[0] for n in range(0, 40_000, 199)]
+    assert model.log_probabilities(Events(leaves, features))[::199] == pytest.approx(alone, abs=1e-5)
+
+
+def test_all_weights_are_averaged_in_few_groups(spark):
+    with patch.object(language_model, "_add_mean") as add_mean:
+        train_language_model(documents(spark, [(1, "a a a b c")]), ModelShape(head_tokens=1))
+    weights, changes = add_mean.call_args.args
+    sizes = dict(rows_of(changes.selectExpr("block", "length(change) AS size"), "block", "size"))
+    assert sum(sizes.values()) == weights.nbytes and len(sizes) < 200
+
+
 def test_counts_are_exact_for_odd_rows_and_for_tokens_outside_the_head(spark, either_join):
     random = Random(1)
     seen = [*enumerate([*ODD_TEXTS, *(prose(random, 80) for _ in range(30))]), (None, "no id"), (3, "one"), (3, "one")]
